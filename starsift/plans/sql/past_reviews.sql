@@ -1,0 +1,2 @@
+-- The history with its derived columns.
+SELECT * FROM {all_reviews} WHERE side = 'reference'
