@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ def quoted(name: str) -> str:
 
 def column(source: Column | str) -> Column:
     """The column with exactly this name, or the expression itself."""
-    return F.col(quoted(source)) if isinstance(source, str) else source
+    return F.expr(quoted(source)) if isinstance(source, str) else source
 
 
 def double(number: float) -> str:
@@ -24,6 +26,11 @@ def double(number: float) -> str:
     return f"({float(number)!r}D)"
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or a mapping as one literal, however many entries it has."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def settled(value: Column | str) -> Column:
     """`value` rounded for comparison with a threshold."""
     return F.round(column(value), COMPARED_DECIMALS)

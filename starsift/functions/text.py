@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column
 
+# Unicode white space, as a pattern and as characters. Python also counts four separator controls.
 _WHITE_SPACE = r"(?U)\s"
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+_WHITE_CHARACTERS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
 _WORD = r"[\p{L}\p{N}]+"
 _TOKEN = r"[\p{L}\p{N}_]{2,}"
 
@@ -37,7 +38,7 @@ def word_count(text: Column | str) -> Column:
 
 def folded(text: Column | str) -> Column:
     """Lower case without outer white space: equal for spellings of one name. Null stays null."""
-    return F.lower(F.regexp_replace(column(text), _OUTER_WHITE_SPACE, ""))
+    return F.lower(F.btrim(column(text), F.lit(_WHITE_CHARACTERS)))
 
 
 def words(text: Column | str) -> Column:
@@ -52,8 +53,5 @@ def tokens(text: Column | str) -> Column:
 
 def with_adjacent_pairs(items: Column) -> Column:
     """An array of tokens followed by each pair of neighbours, joined by a space."""
-    count = F.greatest(F.size(items) - 1, F.lit(0))
-    pairs = F.zip_with(
-        F.slice(items, 1, count), F.slice(items, 2, count), lambda left, right: F.concat_ws(" ", left, right)
-    )
-    return F.concat(items, pairs)
+    later = F.slice(items, 2, F.size(items))
+    return F.concat(items, F.transform(later, lambda item, before: F.concat(items[before], F.lit(" "), item)))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,9 +77,7 @@ def tune_risk_model(
     results = run_searches(part(rows, TRAIN), searches, folds, seed)
     effort = [(results.fits // folds, folds, results.fits, time.perf_counter() - started)]
 
-    variants = {(name, "default"): replace(model, threshold=None) for name, model in results.winners.items()}
-    variants |= {(name, "tuned"): results.winners[name] for name in results.sweeps}
-    test_metrics = checkpoint(evaluate_models(variants, part(rows, TEST)))
+    test_metrics = checkpoint(evaluate_models(results.winners, part(rows, TEST)))
     is_final = (F.col("variant") == "tuned") | ~F.col("run_name").isin(list(results.sweeps))
     ranking = checkpoint(leaderboard(test_metrics.where(is_final).drop("variant")))
     tables = {

@@ -9,14 +9,14 @@ orthonormal directions.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from starsift.functions.text import fill_text
 from starsift.ml.batches import arrays, matrix, sum_batches
 from starsift.ml.encoding import LEVEL, level_counts
 from starsift.ml.steps import MISSING_TEXT
-from starsift.operators.columns import stack_texts
+from starsift.operators.columns import numeric_columns, stack_texts
 from starsift.operators.joins import LookupTable
 from starsift.runtime import DENSE_LEVELS, checkpoint, local_frame
 
@@ -34,6 +34,12 @@ _SHARE_TOLERANCE = 1e-10
 _MOST_ITERATIONS = 50
 
 
+class Moments(NamedTuple):
+    rows: int
+    means: np.ndarray
+    covariance: np.ndarray
+
+
 class Level(NamedTuple):
     column_name: str
     category: str
@@ -56,50 +62,67 @@ class FeatureSpace:
         directions = (f"rare_levels_{number + 1}" for number in range(self.rare_width))
         return [*self.numeric, *directions, *(f"{level.column_name}_{level.category}" for level in self.levels)]
 
-    def moments(self, frame: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-        """The number of rows, and the means and population covariance of their coordinates."""
-        first_level, width = self._first_level, len(self.names)
+    def moments(self, frame: DataFrame) -> Moments:
+        """The means and the population covariance of the coordinates, in one pass."""
+        first_level, width, locate = self._first_level, len(self.names), self._level_locator()
         # Two extra coordinates: one that absorbs unknown levels, and the constant 1.
         side = width + 2
 
         def accumulate(batch: pa.RecordBatch, total: np.ndarray) -> None:
             products = total.reshape(side, side)
             numbers = matrix(batch["numbers"])
-            ones = [*matrix(batch["levels"]).T, np.full(len(numbers), side - 1)]
+            ones = [*locate(batch["categories"]), np.full(len(numbers), side - 1)]
             products[:first_level, :first_level] += numbers.T @ numbers
             for positions, (number, values) in product(ones, enumerate(numbers.T)):
                 products[:, number] += np.bincount(positions, values, side)
             for left, right in product(ones, repeat=2):
-                np.add.at(products, (left, right), 1.0)
+                np.add.at(total, left * side + right, 1.0)
 
-        encoded = self._with_rare(frame).select(*self._encoding()).toDF("numbers", "levels")
+        encoded = self._with_rare(frame).select(*self._encoding()).toDF("numbers", "categories")
         products = sum_batches(encoded, side * side, accumulate).reshape(side, side)
         products[:first_level, first_level:] = products[first_level:, :first_level].T
-        rows, scales = int(products[-1, -1]), self._scales
-        means = products[-1, :width] / scales / max(rows, 1)
-        return rows, means, products[:width, :width] / np.outer(scales, scales) / max(rows, 1) - np.outer(means, means)
-
-    def with_linear(self, frame: DataFrame, names: Sequence[str], weights: np.ndarray, offsets: np.ndarray) -> DataFrame:
-        """Add a few linear functions of the coordinates as native expressions, one per column of `weights`."""
-        scaled = (weights.T / self._scales).tolist()
-        functions = {}
-        for name, row, offset in zip(names, scaled, offsets, strict=True):
-            terms = (f"{double(weight)} * {value}" for weight, value in zip(row, self._numbers) if weight)
-            functions[name] = F.expr(" + ".join([double(offset), *terms]))
-            for source in self.categorical:
-                known = {level.category: row[place] for place, level in self._levels_of(source) if row[place]}
-                functions[name] += F.coalesce(_translate(source, known, "double"), F.lit(0.0))
-        return self._with_rare(frame).withColumns(functions).drop(*self._rare_matches)
+        rows = int(products[-1, -1])
+        means = products[-1, :width] / self._scales / max(rows, 1)
+        second = products[:width, :width] / np.outer(self._scales, self._scales) / max(rows, 1)
+        return Moments(rows, means, second - np.outer(means, means))
+
+    def with_weighted_sums(
+        self, frame: DataFrame, weights: np.ndarray, sums: Mapping[str, Collection[str]]
+    ) -> DataFrame:
+        """For each named set of columns, add the weighted sum of their coordinates, as native expressions."""
+        scaled = (weights / self._scales).tolist()
+        terms = {name: [f"{double(weight)} * {quoted(name)}"] for name, weight in zip(self.numeric, scaled) if weight}
+        sources = [source for source in self.categorical if any(source in columns for columns in sums.values())]
+        joined = self._with_rare(frame) if sources else frame
+        for source in sources:
+            place = self.categorical.index(source)
+            rows = [(level.category, scaled[at]) for at, level in self._levels_of(source) if scaled[at]]
+            dense_levels = local_frame(frame.sparkSession, rows, f"_level{place} string, _weight{place} double")
+            same_level = fill_text(source, MISSING_TEXT) == F.col(f"_level{place}")
+            joined = joined.join(F.broadcast(dense_levels), same_level, "left")
+            terms[source] = [f"coalesce(_weight{place}, 0D)"]
+            for number, weight in enumerate(scaled[len(self.numeric) : self._first_level]):
+                terms[source].append(f"{double(weight)} * coalesce(_rare{place}.direction[{number}], 0D)")
+        formulas = (
+            " + ".join(["0D", *(term for source in columns for term in terms.get(source, []))]) + f" AS {name}"
+            for name, columns in sums.items()
+        )
+        return joined.selectExpr(*map(quoted, frame.columns), *formulas)
+
+    def with_linear(self, frame: DataFrame, name: str, weights: np.ndarray, offset: float) -> DataFrame:
+        """Add one linear function of all coordinates."""
+        summed = self.with_weighted_sums(frame, weights, {name: [*self.numeric, *self.categorical]})
+        return summed.withColumn(name, F.expr(f"{name} + {double(offset)}"))
 
     def with_projection(self, frame: DataFrame, name: str, weights: np.ndarray, offsets: np.ndarray) -> DataFrame:
         """Add many linear functions of the coordinates as one array, by a matrix product per batch."""
-        padded = np.vstack([weights / self._scales[:, None], np.zeros(len(offsets))])
+        padded, locate = np.vstack([weights / self._scales[:, None], np.zeros(len(offsets))]), self._level_locator()
 
         @F.arrow_udf("array<double>")
-        def project(numbers: pa.Array, levels: pa.Array) -> pa.Array:
+        def project(numbers: pa.Array, categories: pa.Array) -> pa.Array:
             values = matrix(numbers)
             projected = values @ padded[: values.shape[1]] + offsets
-            for positions in matrix(levels).T:
+            for positions in locate(categories):
                 projected += padded[positions]
             return arrays(projected)
 
@@ -115,7 +138,7 @@ class FeatureSpace:
 
     @property
     def _rare_matches(self) -> list[str]:
-        return [f"_rare_{place}" for place in range(len(self.categorical))] if self.rare else []
+        return [f"_rare{place}" for place in range(len(self.categorical))] if self.rare else []
 
     @property
     def _numbers(self) -> list[str]:
@@ -126,19 +149,28 @@ class FeatureSpace:
         return [f"double({value})" for value in (*map(quoted, self.numeric), *directions)]
 
     def _levels_of(self, source: str) -> list[tuple[int, Level]]:
-        return [item for item in enumerate(self.levels, self._first_level) if item[1].column_name == source]
+        return [(at, level) for at, level in enumerate(self.levels, self._first_level) if level.column_name == source]
 
     def _with_rare(self, frame: DataFrame) -> DataFrame:
         levels = ([F.lit(source), fill_text(source, MISSING_TEXT)] for source in self.categorical)
         return self.rare.attach_as(frame, dict(zip(self._rare_matches, levels))) if self.rare else frame
 
     def _encoding(self) -> tuple[Column, Column]:
-        """The numeric coordinates, and for each categorical column the position of its level."""
-        positions = []
-        for source in self.categorical:
-            known = {level.category: place for place, level in self._levels_of(source)}
-            positions.append(F.coalesce(_translate(source, known, "int"), F.lit(len(self.names))))
-        return F.expr(f"array({', '.join(self._numbers)})"), F.array(*positions).cast("array<int>")
+        """A row as two arrays: its numeric coordinates and its categories."""
+        categories = ", ".join(f"coalesce(string({quoted(name)}), '{MISSING_TEXT}')" for name in self.categorical)
+        return F.expr(f"array({', '.join(self._numbers)})"), F.expr(f"CAST(array({categories}) AS array<string>)")
+
+    def _level_locator(self) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+        """Task code that gives, for each categorical column, the coordinate of every row's level."""
+        unknown = len(self.names)
+        known = [{level.category: at for at, level in self._levels_of(source)} for source in self.categorical]
+
+        def locate(categories: pa.Array) -> Iterator[np.ndarray]:
+            for place, positions in enumerate(known):
+                found = pc.index_in(pc.list_element(categories, place), pa.array(list(positions), pa.string()))
+                yield np.array([*positions.values(), unknown])[found.fill_null(-1).to_numpy()]
+
+        return locate
 
 
 @dataclass(frozen=True, eq=False)
@@ -152,6 +184,11 @@ class Components:
     vectors: np.ndarray
     ratios: np.ndarray
 
+    @property
+    def offsets(self) -> np.ndarray:
+        """What centring adds to each component's score."""
+        return -self.means @ self.vectors
+
     def leading(self, count: int) -> Components:
         return replace(self, vectors=self.vectors[:, :count], ratios=self.ratios[:count])
 
@@ -161,8 +198,9 @@ class Components:
 
     def with_scores(self, frame: DataFrame) -> DataFrame:
         """Add each row's centred coordinates on the components as `pc1`, `pc2` and so on."""
-        names = [f"pc{number + 1}" for number in range(len(self.ratios))]
-        return self.space.with_linear(frame, names, self.vectors, -self.means @ self.vectors)
+        for number, (vector, offset) in enumerate(zip(self.vectors.T, self.offsets), 1):
+            frame = self.space.with_linear(frame, f"pc{number}", vector, offset)
+        return frame
 
     def loadings(self, spark: SparkSession) -> DataFrame:
         """One row per component and selected feature."""
@@ -191,19 +229,13 @@ def level_statistics(frame: DataFrame, columns: Sequence[str], rows: int) -> Dat
     return scaled.selectExpr(*LEVEL, "scale", f"{share} * (1 - {share}) / (scale * scale) AS variance")
 
 
-def filtered_components(
-    frame: DataFrame,
-    numeric: Sequence[str],
-    categorical: Sequence[str],
-    rows: int,
-    thresholds: Iterable[float],
-    share: float,
-) -> dict[float, Components]:
-    """For each variance threshold, the components of the numeric and one-hot features that exceed it.
+def filtered_components(frame: DataFrame, rows: int, thresholds: Iterable[float], share: float) -> dict[float, Components]:
+    """For each variance threshold, the components that explain `share` of the features that exceed it.
 
-    At least the components that explain `share` of the variance are returned.
+    The features are the frame's numeric columns and the one-hot levels of its other columns.
     """
-    thresholds = sorted(set(thresholds))
+    thresholds, numeric = sorted(thresholds), numeric_columns(frame)
+    categorical = [name for name in frame.columns if name not in numeric]
     dense, cutoff, levels = [], -np.inf, None
     if categorical:
         levels = level_statistics(frame, categorical, rows).where(F.col("variance") > thresholds[0])
@@ -213,18 +245,18 @@ def filtered_components(
             cutoff = dense[-1].variance
             dense = [level for level in dense if level.variance > cutoff]
 
-    space = FeatureSpace(list(numeric), list(categorical), dense)
+    space = FeatureSpace(numeric, categorical, dense)
     moments = space.moments(frame)
     fitted = {}
     for threshold in thresholds:
-        fitted[threshold] = _decompose(space, moments, threshold)
+        fitted[threshold] = _decompose(space, moments, threshold).explaining(share)
         if threshold < cutoff:
             rare = levels.where((F.col("variance") > threshold) & (F.col("variance") <= cutoff))
             fitted[threshold] = _with_rare_levels(frame, fitted[threshold], checkpoint(rare), threshold, share)
     return fitted
 
 
-def _decompose(space: FeatureSpace, moments: tuple, threshold: float, rare_variance: float = 0.0) -> Components:
+def _decompose(space: FeatureSpace, moments: Moments, threshold: float, rare_variance: float = 0.0) -> Components:
     rows, means, covariance = moments
     is_direction = np.zeros(len(means), dtype=bool)
     is_direction[len(space.numeric) : len(space.numeric) + space.rare_width] = True
@@ -249,12 +281,12 @@ def _with_rare_levels(frame: DataFrame, start: Components, rare: DataFrame, thre
     categorical = start.space.categorical
     rare_variance = rare.agg(F.sum("variance")).head()[0]
     filled = frame.withColumns({name: fill_text(name, MISSING_TEXT) for name in categorical})
-    current = start.explaining(share)
+    current = start
     for _ in range(_MOST_ITERATIONS):
         count = len(current.ratios)
         if count > len(start.means) + DENSE_LEVELS.default:
             break
-        scores = current.space.with_projection(filled, "scores", current.vectors, -current.means @ current.vectors)
+        scores = current.space.with_projection(filled, "scores", current.vectors, current.offsets)
         sums = stack_texts(scores, categorical, ["scores"]).groupBy(*LEVEL)
         sums = sums.agg(F.expr(f"array({', '.join(f'sum(scores[{n}])' for n in range(count))}) AS sums"))
         directions = sums.join(rare, LEVEL).selectExpr(*LEVEL, "transform(sums, x -> x / scale) AS direction")
@@ -284,9 +316,3 @@ def _orthonormal(directions: DataFrame, count: int) -> dict:
 
     table = LookupTable(directions.withColumn("direction", whiten("direction")), LEVEL)
     return {"rare": table, "rare_width": whitening.shape[1]}
-
-
-def _translate(source: str, mapping: dict, value_type: str) -> Column:
-    """Look a categorical column up in a bounded mapping that travels as one literal."""
-    literal = F.from_json(F.lit(json.dumps(mapping)), f"map<string, {value_type}>")
-    return F.try_element_at(literal, fill_text(source, MISSING_TEXT))

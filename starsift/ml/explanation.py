@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import quoted
+from starsift.functions.expressions import double
 from starsift.ml.components import filtered_components, level_statistics
 from starsift.ml.risk import RiskModel
 from starsift.ml.selection import numeric_variances, with_decision
+from starsift.ml.steps import HIGH_PRESSURE, PRESSURE, PressureFlagModel, derived_names
 from starsift.operators.panel import KEYS, LABEL
 from starsift.operators.sampling import SEED, shuffled
-from starsift.operators.scores import decision_metrics
-from starsift.runtime import local_frame, parallelism
+from starsift.operators.scores import MEAN_DECIMALS, decision_metrics
+from starsift.runtime import checkpoint, local_frame, parallelism
 
 _UNSHUFFLED = -1
 
@@ -51,43 +52,53 @@ def filter_decisions(model: RiskModel, train: DataFrame) -> DataFrame:
 
 def component_map(model: RiskModel, train: DataFrame, rows: DataFrame) -> DataFrame:
     """Each of `rows` on the first two components of the training rows, with its label."""
-    components, space = model.components, model.components.space
+    components = model.components
     if len(components.ratios) < 2:
-        threshold = model.settings.variance_threshold
-        prepared, beyond_first = model.prepare(train, [LABEL]), components.ratios.sum() + 1e-9
-        components = filtered_components(
-            prepared, space.numeric, space.categorical, components.rows_fitted, [threshold], beyond_first
-        )[threshold]
+        threshold, beyond_first = model.settings.variance_threshold, components.ratios.sum() + 1e-9
+        features = model.prepare(train, [LABEL]).drop("_kept")
+        components = filtered_components(features, components.rows_fitted, [threshold], beyond_first)[threshold]
     placed = components.leading(2).with_scores(model.prepare(rows, [*KEYS, LABEL]))
     return placed.select("_kept.*", *(name for name in ("pc1", "pc2") if name in placed.columns))
 
 
 def permutation_importance(model: RiskModel, rows: DataFrame, repeats: int = 20, seed: int = SEED) -> DataFrame:
-    """How far F1 falls when one input column is shuffled across all rows: mean, deviation and rank.
-
-    Each repeat pairs every row with a random donor, through one join on position that serves all
-    columns. The pair then yields one variant per column, with that value taken from the donor.
-    """
-    takers = shuffled(rows, KEYS, [], seed, "taker").select(
-        "_position", LABEL, F.struct(*model.inputs).alias("own")
-    )
-    copies = rows.withColumn("repeat", F.expr(f"explode(sequence(1, {repeats}))"))
-    donors = shuffled(copies, [*KEYS, "repeat"], ["repeat"], seed, "donor").select(
-        "_position", "repeat", F.struct(*model.inputs).alias("donor")
-    )
-    pairs = donors.repartition(parallelism(rows.sparkSession), "_position").join(takers, "_position")
-    variants = pairs.withColumn("variant", F.expr(f"explode(sequence({_UNSHUFFLED}, {len(model.inputs) - 1}))"))
-    mixed = (
-        f"if(variant = {place}, donor.{name}, own.{name}) AS {name}"
-        for place, name in enumerate(map(quoted, model.inputs))
-    )
-    scored = model.transform(variants.selectExpr("repeat", "variant", f"{LABEL} AS outcome", *mixed))
+    """How far F1 falls when one input column is shuffled across all rows: mean, deviation and rank."""
+    scored = shuffled_scores(model, rows, repeats, seed)
     scores = decision_metrics(scored.withColumn("predicted", F.expr("prediction = 1")), ["repeat", "variant"])
 
     baseline = F.expr(f"max(if(variant = {_UNSHUFFLED}, f1, NULL)) OVER (PARTITION BY repeat)")
     drops = scores.withColumn("baseline_f1", baseline).where(f"variant != {_UNSHUFFLED}")
     importance = drops.groupBy(F.lit(model.inputs)[F.col("variant")].alias("column_name"), "baseline_f1").agg(
-        F.expr("round(avg(baseline_f1 - f1), 13) AS importance_mean"),
-        F.expr("round(stddev_pop(baseline_f1 - f1), 13) AS importance_std"),
+        F.expr(f"round(avg(baseline_f1 - f1), {MEAN_DECIMALS}) AS importance_mean"),
+        F.expr(f"round(stddev_pop(baseline_f1 - f1), {MEAN_DECIMALS}) AS importance_std"),
     )
     return importance.selectExpr("*", "row_number() OVER (ORDER BY importance_mean DESC, column_name) AS importance_rank")
+
+
+def shuffled_scores(model: RiskModel, rows: DataFrame, repeats: int, seed: int = SEED) -> DataFrame:
+    """Score every row per `repeat` and `variant`, the number of the input that it takes from its `donor`.
+
+    Each repeat pairs every row with a random donor, through one join on position that serves all inputs.
+    The log-odds are a sum of one part per input, so a variant swaps one part instead of running the
+    model again. Only the helpfulness pressure, which mixes two inputs, is recomputed.
+    """
+    space, weights = model.components.space, model.weights
+    pressure = next(step for step in model.preparation.stages if isinstance(step, PressureFlagModel))
+    mixing = (pressure.rate, pressure.helpfulness)
+    parts = {f"_part{place}": sorted(derived_names(name)) for place, name in enumerate(model.inputs)}
+    split = space.with_weighted_sums(model.prepare(rows, [*KEYS, LABEL, *mixing]), weights, parts)
+    split = checkpoint(split.selectExpr("_kept.*", f"array({', '.join(parts)}) AS parts", f"{' + '.join(parts)} AS total"))
+
+    takers = shuffled(split, KEYS, [], seed, "taker").select("_position", F.struct(*split.columns).alias("own"))
+    copies = split.withColumn("repeat", F.expr(f"explode(sequence(1, {repeats}))"))
+    donors = shuffled(copies, [*KEYS, "repeat"], ["repeat"], seed, "donor")
+    donors = donors.select("_position", "repeat", F.struct(*split.columns).alias("donor"))
+    pairs = donors.repartition(parallelism(rows.sparkSession), "_position").join(takers, "_position")
+    variants = pairs.selectExpr("*", f"explode(sequence({_UNSHUFFLED}, {len(parts) - 1})) AS variant").selectExpr(
+        "*",
+        f"own.{LABEL} AS outcome",
+        "own.total + coalesce(get(donor.parts, variant) - get(own.parts, variant), 0D) AS additive",
+        *(f"if(variant = {model.inputs.index(name)}, donor.{name}, own.{name}) AS {name}" for name in mixing),
+    )
+    mixed = space.with_weighted_sums(model.preparation.transform(variants), weights, {"mixed": [PRESSURE, HIGH_PRESSURE]})
+    return model.with_decision(mixed, f"additive + mixed + {double(model.offset)}")

@@ -7,14 +7,15 @@ each problem takes a proximal Newton step, and about ten passes finish them all.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starsift.ml.batches import matrix, sum_batches
+from starsift.ml.batches import Accumulate, matrix, sum_batches
 
 MOST_PASSES = 200
 # A fit ends when its next step promises less than this share of the objective.
@@ -28,10 +29,10 @@ _PASS_DOUBLES = 4_000_000
 class Problem:
     """Minimise `c` times the class-weighted log loss, plus the L1 norm or half the squared L2 norm.
 
-    The rows are those of `group`, the features the `columns` of their array. The intercept is free.
+    The rows are those of the `groups`, the features the `columns` of their array. The intercept is free.
     """
 
-    group: int
+    groups: tuple[int, ...]
     columns: tuple[int, ...]
     c: float = 1.0
     penalty: str = "l2"
@@ -68,7 +69,9 @@ class Fit:
         response = np.linalg.solve(self._hessian, np.eye(len(self.point))[position])
         start = self.point - response * self.point[position] / response[position]
         columns = self.problem.columns[:position] + self.problem.columns[position + 1 :]
-        return Fit(replace(self.problem, columns=columns), np.delete(start, position))
+        reduced = Fit(replace(self.problem, columns=columns), np.delete(start, position))
+        reduced._hessian = np.delete(np.delete(self._hessian, position, 0), position, 1)
+        return reduced
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
         """Given the sums at `point`, step on from it, or halfway back if it did not pay off."""
@@ -88,7 +91,7 @@ class Fit:
 
 
 def fit_logistic(rows: DataFrame, fits: Sequence[Fit]) -> Sequence[Fit]:
-    """Run fits to convergence on stored rows of `group`, `label` (0 or 1) and `features`."""
+    """Run fits to convergence on stored rows of `group`, `outcome` (0 or 1) and `features`."""
     while waiting := [fit for fit in fits if not fit.finished]:
         if any(fit.passes >= MOST_PASSES for fit in waiting):
             raise RuntimeError(f"Logistic regression did not converge in {MOST_PASSES} passes.")
@@ -102,24 +105,49 @@ def fit_logistic(rows: DataFrame, fits: Sequence[Fit]) -> Sequence[Fit]:
     return fits
 
 
+def predict(rows: DataFrame, fits: Iterable[tuple[int, int, Fit]]) -> DataFrame:
+    """For each (group, number, fit), that group's rows with the number as `model` and the fit's `probability`."""
+    by_group = defaultdict(list)
+    for group, number, fit in fits:
+        by_group[group].append((number, [*fit.problem.columns, -1], fit.point))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group, members, features in _groups(batch):
+                for number, columns, point in by_group[group]:
+                    chance = np.exp(-np.logaddexp(0, -point @ features[columns]))
+                    numbered = members.append_column("model", pa.array(np.full(len(members), number, np.int32)))
+                    yield numbered.append_column("probability", pa.array(chance))
+
+    scored = rows.drop("group", "features").selectExpr("*", "int(NULL) AS model", "double(NULL) AS probability")
+    return rows.mapInArrow(task, scored.schema)
+
+
 def balanced_weights(negatives: int, positives: int) -> tuple[float, float]:
     """Class weights under which both classes weigh the same in total."""
     total = negatives + positives
     return (total / (2 * negatives), total / (2 * positives)) if negatives and positives else (1.0, 1.0)
 
 
-def _derivatives(fits: Sequence[Fit], ends: np.ndarray):
-    by_group: dict[int, list] = {}
+def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """Each group of a batch: its other columns, and its features as rows, ending in a row of ones."""
+    groups = batch["group"].to_numpy()
+    for group in np.unique(groups).tolist():
+        members = batch.filter(groups == group)
+        features = np.vstack([matrix(members["features"]).T, np.ones(len(members))])
+        yield group, members.drop_columns(["group", "features"]), np.ascontiguousarray(features)
+
+
+def _derivatives(fits: Sequence[Fit], ends: np.ndarray) -> Accumulate:
+    by_group = defaultdict(list)
     for fit, start, end in zip(fits, [0, *ends], ends):
-        work = (slice(start, end), [*fit.problem.columns, -1], fit.problem.class_weights, fit.point)
-        by_group.setdefault(fit.problem.group, []).append(work)
+        problem = fit.problem
+        for group in problem.groups:
+            by_group[group].append((slice(start, end), [*problem.columns, -1], problem.class_weights, fit.point))
 
     def accumulate(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        groups = batch["group"].to_numpy()
-        for group in by_group.keys() & set(np.unique(groups).tolist()):
-            rows = batch.filter(groups == group)
-            labels = rows["label"].to_numpy()
-            features = np.vstack([matrix(rows["features"]).T, np.ones(len(labels))]).copy(order="C")
+        for group, members, features in _groups(batch):
+            labels = members["outcome"].to_numpy()
             for place, columns, class_weights, point in by_group[group]:
                 design, weights = features[columns], np.take(class_weights, labels)
                 margins = point @ design

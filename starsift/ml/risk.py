@@ -7,26 +7,26 @@ filter, principal components and logistic regression.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
-from typing import NamedTuple
+from itertools import accumulate
 
 import numpy as np
 from pyspark.ml import Model, Pipeline, PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import column, flag
+from starsift.functions.expressions import flag, quoted
 from starsift.ml.components import Components, FeatureSpace, Level, filtered_components
 from starsift.ml.encoding import LEVEL
 from starsift.ml.logistic import Fit, Problem, balanced_weights, fit_logistic
 from starsift.ml.steps import DateParts, FittedStep, HybridImputer, PressureFlag, RobustScaler, Step
-from starsift.operators.columns import numeric_columns, require_columns, union_all
+from starsift.operators.columns import require_columns, union_all
 from starsift.operators.joins import LookupTable
 from starsift.operators.panel import LABEL
 from starsift.operators.scores import DEFAULT_THRESHOLD
-from starsift.runtime import concurrently, local_frame, measured_checkpoint
+from starsift.runtime import local_frame, measured_checkpoint
 from starsift.sources.releases import Release
 
 # Bookkeeping that splitting adds to the rows; never an input of the model.
@@ -56,7 +56,9 @@ class RiskClassifier(Step):
     settings: RiskSettings = RiskSettings()
 
     def _fit(self, train: DataFrame) -> RiskModel:
-        return fit_risk_models([train], [self.settings])[0][0]
+        design = Design(train, [self.settings])
+        fit_logistic(design.rows, design.fits)
+        return design.model(0)
 
 
 @dataclass(eq=False)
@@ -74,13 +76,26 @@ class RiskModel(Model):
     def __post_init__(self) -> None:
         Model.__init__(self)
 
+    @property
+    def weights(self) -> np.ndarray:
+        """Projection and regression collapsed into one weight per feature."""
+        return np.ascontiguousarray(self.components.vectors) @ self.coefficients
+
+    @property
+    def offset(self) -> float:
+        return self.intercept - float(self.components.means @ self.weights)
+
     def _transform(self, rows: DataFrame) -> DataFrame:
-        rows = rows.drop("probability", "prediction")
-        weights, offsets = _linear_form([self])
-        scored = self.components.space.with_linear(self.prepare(rows, rows.columns), ["margin"], weights, offsets)
+        prepared = self.prepare(rows, rows.columns)
+        scored = self.components.space.with_linear(prepared, "_margin", self.weights, self.offset)
+        return self.with_decision(scored.select("_kept.*", "_margin"), "_margin").drop("_margin")
+
+    def with_decision(self, frame: DataFrame, margin: str) -> DataFrame:
+        """Add the `probability` and `prediction` that follow from the log-odds, given as SQL."""
         probability = F.col("probability")
         decided = probability > DEFAULT_THRESHOLD if self.threshold is None else probability >= self.threshold
-        return scored.select("_kept.*", _probability()).withColumn("prediction", flag(decided))
+        scored = frame.withColumn("probability", F.expr(f"1 / (1 + exp(-({margin})))"))
+        return scored.withColumn("prediction", flag(decided))
 
     def prepare(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The scaled features of some rows, with the raw `keep` columns in the struct `_kept`."""
@@ -128,101 +143,79 @@ class RiskModel(Model):
         )
 
 
-def model_inputs(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in (LABEL, *_BOOKKEEPING)]
+class Design:
+    """Rows on the principal components of a training set, and each candidate's regression on them.
 
-
-def fit_risk_models(trains: Sequence[DataFrame], candidates: Sequence[RiskSettings]) -> list[list[RiskModel]]:
-    """For each training set, one model per candidate.
-
-    No setting affects the preparation or the moments, so a training set is prepared once for all
-    candidates. The regressions of all sets and candidates then share their passes.
+    No setting affects the preparation or the moments, so all candidates share them. Rows for which
+    `held_out` is true take no part in any fit, but are transformed like the others. `rows` holds
+    `group`, `features`, `outcome`, `held_out` and the `keep` columns; its groups are numbered from
+    `first_group`, so that several designs can share the passes of `fit_logistic`.
     """
-    tasks = [partial(_design, train, candidates, first_group=n * len(candidates)) for n, train in enumerate(trains)]
-    designs = concurrently(trains[0].sparkSession, tasks)
-    fit_logistic(union_all(design.rows for design in designs), [fit for design in designs for fit in design.fits])
-    return [
-        [
-            RiskModel(settings, design.inputs, design.preparation, components, fit.coefficients, fit.intercept)
-            for settings, components, fit in zip(candidates, design.components, design.fits)
-        ]
-        for design in designs
-    ]
-
-
-def score_together(models: dict[int, RiskModel], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """`candidate` and `probability` per row and model, for numbered models of one training set."""
-    prepared = next(iter(models.values())).prepare(rows, keep)
-    by_space: dict[FeatureSpace, list[int]] = {}
-    for number, model in models.items():
-        by_space.setdefault(model.components.space, []).append(number)
-    margins = union_all(
-        space.with_projection(prepared, "margins", *_linear_form([models[number] for number in numbers]))
-        .selectExpr("_kept", "posexplode_outer(margins) AS (place, margin)")
-        .withColumn("candidate", F.expr(f"array({', '.join(map(str, numbers))})[place]"))
-        for space, numbers in by_space.items()
-    )
-    return margins.select("_kept.*", "candidate", _probability())
-
-
-class _Design(NamedTuple):
-    """A training set on its components, and each candidate's regression on those rows."""
 
-    inputs: list[str]
-    preparation: PipelineModel
-    rows: DataFrame
-    components: list[Components]
-    fits: list[Fit]
-
-
-def _design(train: DataFrame, candidates: Sequence[RiskSettings], first_group: int) -> _Design:
-    inputs = model_inputs(train)
-    steps = Pipeline(stages=[DateParts(), HybridImputer(), PressureFlag(), RobustScaler(null_as=0.0)])
-    preparation = steps.fit(train.select(*inputs))
-    row_count = preparation.stages[0].rows_fitted
-    if not row_count:
-        raise ValueError("There are no rows to fit the risk model on.")
-    prepared = _prepare(preparation, train, inputs, [LABEL])
-    numeric = numeric_columns(prepared)
-    categorical = [name for name in prepared.columns if name not in (*numeric, "_kept")]
-    share = max(settings.pca_share for settings in candidates)
-    thresholds = [settings.variance_threshold for settings in candidates]
-    fitted = filtered_components(prepared, numeric, categorical, row_count, thresholds, share)
-    fitted = {threshold: components.explaining(share) for threshold, components in fitted.items()}
-
-    # Thresholds that share a feature space form one group of rows, with their scores side by side.
-    blocks: dict[FeatureSpace, list[Components]] = {}
-    places = {}
-    for threshold, components in fitted.items():
-        block = blocks.setdefault(components.space, [])
-        places[threshold] = (first_group + list(blocks).index(components.space), sum(len(c.ratios) for c in block))
-        block.append(components)
-    groups = []
-    for group, (space, block) in enumerate(blocks.items(), first_group):
-        vectors = np.hstack([components.vectors for components in block])
-        scores = space.with_projection(prepared, "features", vectors, -block[0].means @ vectors)
-        groups.append(scores.selectExpr(f"{group} AS group", f"_kept.{LABEL} AS label", "features"))
-    rows, positives = measured_checkpoint(union_all(groups), F.expr(f"count_if(label = 1 AND group = {first_group})"))
-
-    weights = {"none": (1.0, 1.0), "balanced": balanced_weights(row_count - positives, positives)}
-    chosen = [fitted[settings.variance_threshold].explaining(settings.pca_share) for settings in candidates]
-    fits = []
-    for settings, components in zip(candidates, chosen):
-        group, start = places[settings.variance_threshold]
-        columns = tuple(range(start, start + len(components.ratios)))
-        fits.append(Fit(Problem(group, columns, settings.c, settings.penalty, weights[settings.class_weight])))
-    return _Design(inputs, preparation, rows, chosen, fits)
+    def __init__(
+        self,
+        dataset: DataFrame,
+        candidates: Sequence[RiskSettings],
+        held_out: str = "false",
+        keep: Sequence[str] = (),
+        first_group: int = 0,
+    ):
+        self._candidates = candidates
+        self._inputs = [name for name in dataset.columns if name not in (LABEL, *_BOOKKEEPING)]
+        dataset = dataset.selectExpr("*", f"{LABEL} AS outcome", f"{held_out} AS held_out")
+        steps = Pipeline(stages=[DateParts(), HybridImputer(), PressureFlag(), RobustScaler(null_as=0.0)])
+        self._preparation = steps.fit(dataset.where("NOT held_out").selectExpr(*map(quoted, self._inputs)))
+        row_count = self._preparation.stages[0].rows_fitted
+        if not row_count:
+            raise ValueError("There are no rows to fit the risk model on.")
+
+        prepared = _prepare(self._preparation, dataset, self._inputs, ["outcome", "held_out", *keep])
+        share = max(settings.pca_share for settings in candidates)
+        thresholds = {settings.variance_threshold for settings in candidates}
+        self._components = filtered_components(prepared.where("NOT _kept.held_out").drop("_kept"), row_count, thresholds, share)
+        scores, places = _side_by_side(prepared, self._components, first_group)
+        is_positive = f"outcome = 1 AND NOT held_out AND group = {first_group}"
+        self.rows, positives = measured_checkpoint(scores, F.expr(f"count_if({is_positive})"))
+
+        weights = {"none": (1.0, 1.0), "balanced": balanced_weights(row_count - positives, positives)}
+        self.fits = []
+        for settings in candidates:
+            group, start = places[settings.variance_threshold]
+            columns = tuple(range(start, start + len(self._components_of(settings).ratios)))
+            self.fits.append(Fit(Problem((group,), columns, settings.c, settings.penalty, weights[settings.class_weight])))
+
+    def model(self, candidate: int) -> RiskModel:
+        """A candidate's complete model, once its fit has been run."""
+        settings, fit = self._candidates[candidate], self.fits[candidate]
+        return RiskModel(
+            settings, self._inputs, self._preparation, self._components_of(settings), fit.coefficients, fit.intercept
+        )
 
+    def _components_of(self, settings: RiskSettings) -> Components:
+        return self._components[settings.variance_threshold].explaining(settings.pca_share)
 
-def _prepare(preparation: PipelineModel, rows: DataFrame, inputs: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    return preparation.transform(rows.select(*inputs, F.struct(*map(column, keep)).alias("_kept")))
 
+def _side_by_side(
+    prepared: DataFrame, by_threshold: dict[float, Components], first_group: int
+) -> tuple[DataFrame, dict[float, tuple[int, int]]]:
+    """Project on all thresholds' components, and say in which group and at which position each one's scores start.
 
-def _linear_form(models: Sequence[RiskModel]) -> tuple[np.ndarray, np.ndarray]:
-    """Projection and regression collapsed into one weight per feature and one offset, for each model."""
-    weights = np.column_stack([np.ascontiguousarray(m.components.vectors) @ m.coefficients for m in models])
-    return weights, np.array([model.intercept for model in models]) - models[0].components.means @ weights
+    Thresholds that share a feature space form one group of rows.
+    """
+    by_space = defaultdict(dict)
+    for threshold, components in by_threshold.items():
+        by_space[components.space][threshold] = components
+    groups, places = [], {}
+    for group, (space, members) in enumerate(by_space.items(), first_group):
+        starts = accumulate((len(components.ratios) for components in members.values()), initial=0)
+        places |= {threshold: (group, start) for threshold, start in zip(members, starts)}
+        vectors = np.hstack([components.vectors for components in members.values()])
+        offsets = np.hstack([components.offsets for components in members.values()])
+        scores = space.with_projection(prepared, "features", vectors, offsets)
+        groups.append(scores.selectExpr(f"{group} AS group", "features", "_kept.*"))
+    return union_all(groups), places
 
 
-def _probability() -> Column:
-    return F.expr("1 / (1 + exp(-margin)) AS probability")
+def _prepare(preparation: PipelineModel, rows: DataFrame, inputs: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    kept = f"struct({', '.join(map(quoted, keep))}) AS _kept"
+    return preparation.transform(rows.selectExpr(*map(quoted, inputs), kept))

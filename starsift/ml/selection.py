@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import double, quoted
+from starsift.functions.expressions import COMPARED_DECIMALS, double, quoted
 from starsift.functions.grades import variance_decision
 from starsift.ml.encoding import LEVEL, OneHotModel, level_counts
-from starsift.ml.logistic import Fit, Problem, fit_logistic
+from starsift.ml.logistic import Fit, Problem, fit_logistic, predict
 from starsift.operators.columns import stack_numbers
 from starsift.operators.sampling import FOLDS, SEED, stratified_folds
-from starsift.operators.scores import decision_metrics
-from starsift.runtime import checkpoint, local_frame
+from starsift.operators.scores import MEAN_DECIMALS, decision_metrics
+from starsift.runtime import checkpoint
 
 VARIANCE_THRESHOLD = 0.01
-_ALL_ROWS = 0
+_LOOKAHEAD = 6
 
 
 def numeric_variances(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -88,34 +89,42 @@ def eliminate_features(
     features = sorted(features)
     values = ", ".join(f"double({quoted(name)})" for name in features)
     rows = stratified_folds(train, keys, label, folds, seed)
-    rows = checkpoint(rows.selectExpr("fold", f"{quoted(label)} AS label", f"array({values}) AS features"))
-    # Group g holds the rows outside fold g; no row has fold 0, so that group holds them all.
-    groups = rows.withColumn("group", F.expr(f"explode(array_remove(sequence({_ALL_ROWS}, {folds}), fold))"))
+    rows = checkpoint(rows.selectExpr("fold AS group", f"{quoted(label)} AS outcome", f"array({values}) AS features"))
 
-    fits = [Fit(Problem(group, tuple(range(len(features))))) for group in range(folds + 1)]
-    path = [fit_logistic(groups, fits)]
-    for _ in range(len(features) - fewest):
-        fits = [fit.without(int(np.abs(fit.coefficients).round(9).argmin())) for fit in fits]
-        path.append(fit_logistic(groups, fits))
+    everything, all_folds = tuple(range(len(features))), tuple(range(1, folds + 1))
+    trains = [all_folds, *(tuple(other for other in all_folds if other != fold) for fold in all_folds)]
+    whole, *per_fold = _elimination_paths(rows, [Problem(groups, everything) for groups in trains], fewest)
+
+    held_out = [(fold, len(fit.coefficients), fit) for fold, path in zip(all_folds, per_fold) for fit in path]
+    decided = predict(rows.withColumn("fold", F.col("group")), held_out).withColumn("predicted", F.expr("probability > 0.5D"))
+    mean_f1 = decision_metrics(decided, ["model", "fold"]).groupBy("model").agg(F.round(F.avg("f1"), MEAN_DECIMALS))
+    f1_by_count = dict(sorted(mean_f1.collect()))
 
-    f1_by_count = _held_out_f1(rows, [fit for fits in path for fit in fits[1:]], len(features))
     best_count = min(f1_by_count, key=lambda count: (-f1_by_count[count], count))
-    survivors = [set(fits[_ALL_ROWS].problem.columns) for fits in path[: len(features) - best_count + 1]]
-    dropped = [features[(before - after).pop()] for before, after in zip(survivors, survivors[1:])]
-    return Elimination([features[place] for place in sorted(survivors[-1])], dropped, f1_by_count)
-
-
-def _held_out_f1(rows: DataFrame, fits: Sequence[Fit], width: int) -> dict[int, float]:
-    models = []
-    for fit in fits:
-        weights = np.zeros(width)
-        weights[list(fit.problem.columns)] = fit.coefficients
-        models.append((fit.problem.group, len(fit.coefficients), weights.tolist(), fit.intercept))
-    schema = "fold int, feature_count int, weights array<double>, intercept double"
-    model_per_fold_and_count = local_frame(rows.sparkSession, models, schema)
-    margin = "aggregate(zip_with(features, weights, (x, w) -> x * w), intercept, (total, term) -> total + term)"
-    decided = rows.join(F.broadcast(model_per_fold_and_count), "fold").selectExpr(
-        "fold", "feature_count", "label AS outcome", f"{margin} > 0 AS predicted"
-    )
-    per_fold = decision_metrics(decided, ["feature_count", "fold"])
-    return dict(sorted(per_fold.groupBy("feature_count").agg(F.expr("round(avg(f1), 13)")).collect()))
+    *larger, best = (fit for fit in whole if len(fit.coefficients) >= best_count)
+    dropped = [features[fit.problem.columns[_weakest(fit)]] for fit in larger]
+    return Elimination([features[place] for place in best.problem.columns], dropped, f1_by_count)
+
+
+def _elimination_paths(rows: DataFrame, problems: Sequence[Problem], fewest: int) -> list[list[Fit]]:
+    """For each problem, its fits from all features down to `fewest`.
+
+    A fit's curvature predicts the next few drops well, so those are fitted together. A path is then cut
+    at the first drop that the finished fits do not confirm, which keeps the result exact.
+    """
+    paths = [[fit] for fit in fit_logistic(rows, [Fit(problem) for problem in problems])]
+    while any(len(path[-1].coefficients) > fewest for path in paths):
+        for path in paths:
+            for _ in range(min(_LOOKAHEAD, len(path[-1].coefficients) - fewest)):
+                path.append(path[-1].without(_weakest(path[-1])))
+        fit_logistic(rows, [fit for path in paths for fit in path])
+        for path in paths:
+            for place, (before, after) in enumerate(pairwise(path), 1):
+                if before.problem.columns[_weakest(before)] in after.problem.columns:
+                    del path[place:]
+                    break
+    return paths
+
+
+def _weakest(fit: Fit) -> int:
+    return int(np.abs(fit.coefficients).round(COMPARED_DECIMALS).argmin())

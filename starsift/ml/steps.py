@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import iso_timestamp, utc_day
 from starsift.functions.expressions import column, double, flag, quoted
 from starsift.functions.sentiment import helpfulness_pressure
+from starsift.functions.text import fill_text
 from starsift.operators.categories import category_counts, modes
-from starsift.operators.columns import numeric_columns, stack_numbers
+from starsift.operators.columns import numeric_columns, stack_numbers, with_formulas
 from starsift.operators.distributions import distribution, quantile
 from starsift.runtime import concurrently, local_frame
 
@@ -124,17 +125,17 @@ class HybridImputerModel(FittedStep):
     texts: dict[str, str]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        fills, flags = {}, {}
+        formulas, texts = {}, {}
         for name, kind in frame.dtypes:
             if name in self.numbers:
-                fills[name] = F.expr(f"coalesce(double({quoted(name)}), {double(self.numbers[name])})")
+                formulas[name] = f"coalesce(double({quoted(name)}), {double(self.numbers[name])})"
             elif name in self.texts:
                 kind = "string" if self.texts[name] == MISSING_TEXT else kind
-                fills[name] = F.coalesce(column(name).cast(kind), F.lit(self.texts[name]).cast(kind))
+                texts[name] = fill_text(name, self.texts[name]).cast(kind)
             else:
                 continue
-            flags[f"{name}_is_null"] = F.expr(f"int({quoted(name)} IS NULL)")
-        return frame.withColumns(fills | flags)
+            formulas[f"{name}_is_null"] = f"int({quoted(name)} IS NULL)"
+        return with_formulas(frame, formulas).withColumns(texts)
 
     def fill_values(self, spark: SparkSession) -> DataFrame:
         rows = [(name, value, None) for name, value in self.numbers.items()]
@@ -193,7 +194,7 @@ class StandardScaler(Step):
 
     def _fit(self, train: DataFrame) -> ScalerModel:
         columns = self.columns or numeric_columns(train)
-        figures = "count(*), avg(value), stddev_pop(value), min(value), max(value)".split(", ")
+        figures = ("count(*)", "avg(value)", "stddev_pop(value)", "min(value)", "max(value)")
         rows = stack_numbers(train, columns).groupBy("variable").agg(*map(F.expr, figures)).collect()
         learned = {name: values for name, *values in rows}
         return ScalerModel.of({name: learned.get(name, [0, None, None, None, None]) for name in columns})
@@ -216,17 +217,20 @@ class ScalerModel(FittedStep):
         return cls(rows, {name: row[1:] for name, row in figures.items()}, null_as)
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        return frame.selectExpr(*(f"{self.formula(name)} AS {quoted(name)}" for name in frame.columns))
+        return with_formulas(frame, {name: self.formula(name) for name in frame.columns if name in self.columns})
 
     def formula(self, name: str) -> str:
         """The SQL that gives a column's scaled value."""
-        if name not in self.columns:
-            return quoted(name)
         centre, spread, *_ = self.columns[name]
         if centre is None:
             return "double(NULL)"
-        value = quoted(name) if self.null_as is None else f"coalesce({quoted(name)}, {double(self.null_as)})"
-        return f"({value} - {double(centre)}) / {double(_divisor(spread))}"
+        value = f"double({quoted(name)})"
+        if self.null_as is not None:
+            value = f"coalesce({value}, {double(self.null_as)})"
+        # Most flags need neither step, and leaving those out keeps the generated code small enough to compile.
+        if centre != 0:
+            value = f"({value} - {double(centre)})"
+        return value if _divisor(spread) == 1 else f"{value} / {double(spread)}"
 
     def evidence(self, spark: SparkSession) -> DataFrame:
         """Each column's training figures before and after scaling, which carries them along linearly."""
@@ -239,6 +243,11 @@ class ScalerModel(FittedStep):
         return local_frame(spark, rows, schema)
 
 
+def derived_names(source: str) -> set[str]:
+    """The names that `DateParts` and `HybridImputer` can give to what they derive from one column."""
+    return {source + part + flagged for part in ("", "_year", "_month") for flagged in ("", "_is_null")}
+
+
 def _divisor(spread: float) -> float:
     return spread if spread >= _SPREAD_NOISE else 1.0
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import settled
-from starsift.ml.risk import RiskModel, RiskSettings, fit_risk_models, score_together
+from starsift.ml.logistic import fit_logistic, predict
+from starsift.ml.risk import Design, RiskModel, RiskSettings
 from starsift.operators.columns import union_all
 from starsift.operators.panel import KEYS, LABEL
 from starsift.operators.sampling import FOLDS, SEED, stratified_folds
@@ -28,7 +30,7 @@ from starsift.operators.scores import (
     fold_means,
     threshold_sweep,
 )
-from starsift.runtime import checkpoint, local_frame
+from starsift.runtime import checkpoint, concurrently, local_frame
 
 SETTINGS_SCHEMA = "variance_threshold double, pca_share double, c double, penalty string, class_weight string"
 
@@ -82,6 +84,10 @@ class Search:
         chance = random.Random(seed)
         return [self.space.draw(chance) for _ in range(self.candidates)]
 
+    def score(self) -> Column:
+        """What the search maximises, from the columns of `fold_means`."""
+        return settled(self.rank_by.score()) if isinstance(self.rank_by, Blend) else F.col(f"mean_{self.rank_by}")
+
 
 # The searches of the tuning campaign: the default settings alone, a first look by ROC-AUC, a broad
 # search, two that narrow in on strong regularisation, and two wider ones that choose by a blend.
@@ -136,43 +142,52 @@ CAMPAIGN = (BASE, AUC_SEARCH, BROAD_SEARCH, FINE_SEARCH, NARROW_SEARCH, BLENDED_
 class CrossValidation:
     """Candidates fitted on stratified folds, every step without the fold that it then scores.
 
-    With `refit`, they are also fitted on all rows, in the same passes.
+    `out_of_fold` has, per row and candidate number `model`, the row's `fold`, `outcome` and `keep` columns,
+    and the `probability` from the model that never saw it. With `refit`, every candidate is also
+    fitted on all rows. All regressions share their passes.
     """
 
     def __init__(
         self,
-        rows: DataFrame,
+        dataset: DataFrame,
         candidates: Sequence[RiskSettings] = (RiskSettings(),),
         folds: int = FOLDS,
         seed: int = SEED,
+        keep: Sequence[str] = (),
         refit: bool = False,
     ):
-        self.rows = checkpoint(stratified_folds(rows, KEYS, LABEL, folds, seed))
-        trains = [self.rows.where(f"fold != {fold}") for fold in range(1, folds + 1)]
-        models = fit_risk_models(trains + [self.rows] * refit, candidates)
-        self.fold_models = dict(enumerate(models[:folds], 1))
-        self.refitted = models[folds] if refit else []
-        self._numbers = range(len(candidates))
-
-    def out_of_fold(self, candidates: Iterable[int] | None = None, keep: Sequence[str] = ()) -> DataFrame:
-        """Per row and `candidate`: `fold`, `outcome`, and the `probability` of a model that never saw it."""
-        numbers = list(self._numbers if candidates is None else candidates)
-        scored = union_all(
-            score_together({n: models[n] for n in numbers}, self.rows.where(f"fold = {fold}"), [*keep, "fold", LABEL])
-            for fold, models in self.fold_models.items()
+        rows = checkpoint(stratified_folds(dataset, KEYS, LABEL, folds, seed))
+        held_out = [f"fold = {fold}" for fold in range(1, folds + 1)] + (["false"] if refit else [])
+        tasks = (
+            partial(Design, rows, candidates, condition, [*keep, "fold"], first_group=number * len(candidates))
+            for number, condition in enumerate(held_out)
         )
-        return scored.withColumnRenamed(LABEL, "outcome")
+        self._folds = folds
+        self._designs = concurrently(rows.sparkSession, tasks)
+        self._rows = union_all(design.rows for design in self._designs)
+        training = self._rows.where("NOT held_out").select("group", "features", "outcome")
+        fit_logistic(training, [fit for design in self._designs for fit in design.fits])
+        self.out_of_fold = self.scored_by(range(len(candidates)))
+
+    def scored_by(self, candidates: Sequence[int]) -> DataFrame:
+        """The part of `out_of_fold` that belongs to some candidates, without scoring the others."""
+        fits = ((number, design.fits[number]) for design in self._designs for number in candidates)
+        held_out = self._rows.where("held_out").drop("held_out")
+        return predict(held_out, ((fit.problem.groups[0], number, fit) for number, fit in fits))
+
+    def refitted(self, candidate: int) -> RiskModel:
+        return self._designs[self._folds].model(candidate)
 
     def fold_metrics(self) -> DataFrame:
-        return binary_metrics(self.out_of_fold(), ["candidate", "fold"])
+        return binary_metrics(self.out_of_fold, ["model", "fold"])
 
     def stability(self) -> DataFrame:
         """One row per candidate, fold and metric, with the metric's mean and deviation over the folds."""
         sized = self.fold_metrics().selectExpr("*", "tp + fp + fn + tn AS fold_rows", "tp + fn AS fold_positives")
-        long = sized.unpivot(["candidate", "fold", "fold_rows", "fold_positives"], METRICS, "metric", "metric_value")
-        over_folds = "OVER (PARTITION BY candidate, metric)"
+        long = sized.unpivot(["model", "fold", "fold_rows", "fold_positives"], METRICS, "metric", "metric_value")
+        over_folds = "OVER (PARTITION BY model, metric)"
         return long.selectExpr(
-            "candidate",
+            "model",
             "fold",
             "metric",
             "metric_value",
@@ -201,47 +216,35 @@ def run_searches(train: DataFrame, searches: Sequence[Search], folds: int = FOLD
     validation = CrossValidation(train, [settings for _, _, settings in drawn], folds, seed, refit=True)
     listing = local_frame(
         train.sparkSession,
-        [(place, name, number, *astuple(settings)) for place, (name, number, settings) in enumerate(drawn)],
-        f"place int, run_name string, candidate int, {SETTINGS_SCHEMA}",
+        [(model, name, number, *astuple(settings)) for model, (name, number, settings) in enumerate(drawn)],
+        f"model int, run_name string, candidate int, {SETTINGS_SCHEMA}",
     )
-    means = fold_means(validation.fold_metrics(), ["candidate"]).withColumnRenamed("candidate", "place")
-    score = F.coalesce(*(F.when(F.col("run_name") == search.name, _score(search)) for search in searches))
-    best_first = Window.partitionBy("run_name").orderBy(F.desc_nulls_last("score"))
-    ranks = {
-        "score_rank": F.rank().over(best_first),
-        "is_best": F.row_number().over(best_first.orderBy(F.desc_nulls_last("score"), "candidate")) == 1,
-    }
-    candidates = checkpoint(F.broadcast(listing).join(means, "place").withColumn("score", score).withColumns(ranks))
-
-    best = dict(candidates.where("is_best").select("run_name", "place").collect())
-    winners, sweeps = {}, {}
-    for search in searches:
-        name, rule = search.name, search.threshold_rule
-        winners[name] = validation.refitted[best[name]]
-        if rule:
-            sweep = threshold_sweep(validation.out_of_fold([best[name]]), ["candidate"], rule.lowest, rule.highest)
-            sweep = checkpoint(sweep)
-            chosen = best_threshold(sweep, ["candidate"], rule).head()
-            winners[name] = replace(winners[name], threshold=chosen.threshold_pct / 100)
-            sweeps[name] = sweep.drop("candidate")
-    return SearchResults(candidates.drop("place"), winners, sweeps, fits=len(drawn) * folds)
-
-
-def evaluate_models(models: dict[tuple[str, str], RiskModel], rows: DataFrame) -> DataFrame:
-    """One row per `run_name` and `variant`, with the model's settings, threshold and metrics on `rows`."""
-    listing = local_frame(
-        rows.sparkSession,
-        [(n, *names, *astuple(model.settings), model.threshold) for n, (names, model) in enumerate(models.items())],
-        f"candidate int, run_name string, variant string, {SETTINGS_SCHEMA}, threshold double",
+    means = F.broadcast(listing).join(fold_means(validation.fold_metrics(), ["model"]), "model")
+    score = F.coalesce(*(F.when(F.col("run_name") == search.name, search.score()) for search in searches))
+    best_first = "PARTITION BY run_name ORDER BY score DESC NULLS LAST"
+    ranked = means.withColumn("score", score).selectExpr(
+        "*", f"rank() OVER ({best_first}) AS score_rank", f"row_number() OVER ({best_first}, candidate) = 1 AS is_best"
     )
-    scored = score_together(dict(enumerate(models.values())), rows, [LABEL]).withColumnRenamed(LABEL, "outcome")
-    tuned = F.lit([model.threshold for model in models.values()]).cast("array<double>")[F.col("candidate")]
-    predicted = F.coalesce(F.col("probability") >= tuned, F.col("probability") > DEFAULT_THRESHOLD)
-    metrics = F.broadcast(listing).join(binary_metrics(scored, ["candidate"], predicted), "candidate")
-    return metrics.drop("candidate").fillna({"threshold": DEFAULT_THRESHOLD})
-
-
-def _score(search: Search) -> Column:
-    if isinstance(search.rank_by, Blend):
-        return settled(search.rank_by.score())
-    return F.col(f"mean_{search.rank_by}")
+    candidates = checkpoint(ranked)
+
+    best = dict(candidates.where("is_best").select("run_name", "model").collect())
+    winners, sweeps = {name: validation.refitted(model) for name, model in best.items()}, {}
+    for name, rule in ((search.name, search.threshold_rule) for search in searches if search.threshold_rule):
+        sweep = checkpoint(threshold_sweep(validation.scored_by([best[name]]), ["model"], rule.lowest, rule.highest))
+        chosen = best_threshold(sweep, ["model"], rule).head()
+        winners[name] = replace(winners[name], threshold=chosen.threshold_pct / 100)
+        sweeps[name] = sweep.drop("model")
+    return SearchResults(candidates.drop("model"), winners, sweeps, fits=len(drawn) * folds)
+
+
+def evaluate_models(models: Mapping[str, RiskModel], rows: DataFrame) -> DataFrame:
+    """Each `run_name`'s settings and metrics on `rows`: as `variant` default, and as tuned if it has a threshold."""
+    variants = [(name, "default", DEFAULT_THRESHOLD, *astuple(model.settings)) for name, model in models.items()]
+    variants += [(name, "tuned", m.threshold, *astuple(m.settings)) for name, m in models.items() if m.threshold is not None]
+    listing = local_frame(rows.sparkSession, variants, f"run_name string, variant string, threshold double, {SETTINGS_SCHEMA}")
+    scored = union_all(
+        model.transform(rows).select(F.lit(name).alias("run_name"), F.col(LABEL).alias("outcome"), "probability")
+        for name, model in models.items()
+    )
+    predicted = F.expr("if(variant = 'tuned', probability >= threshold, probability > threshold)")
+    return binary_metrics(scored.join(F.broadcast(listing), "run_name"), listing.columns, predicted)

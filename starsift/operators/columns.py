@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def with_formulas(frame: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    """Like `withColumns`, from SQL text, which is much quicker to hand to Spark for dozens of columns."""
+    columns = {name: quoted(name) for name in frame.columns} | dict(formulas)
+    return frame.selectExpr(*(f"{formula} AS {quoted(name)}" for name, formula in columns.items()))
+
+
 def keep_where(frame: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to compute.
 
@@ -70,5 +76,5 @@ def stack_texts(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
 def _stack(frame: DataFrame, names: Sequence[str], values: list[str], keep: Sequence[str]) -> DataFrame:
     kept = [f"_keep_{position}" for position in range(len(keep))]
-    wide = frame.selectExpr(*map(quoted, keep), *values).toDF(*kept, *names)
-    return wide.unpivot(kept, [quoted(name) for name in names], "_name", "_value")
+    formulas = zip([*map(quoted, keep), *values], [*kept, *map(quoted, names)])
+    return frame.selectExpr(*(f"{value} AS {name}" for value, name in formulas)).unpivot(kept, None, "_name", "_value")

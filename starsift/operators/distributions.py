@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import constant
 from starsift.functions.grades import kurtosis_label, skew_label
 from starsift.operators.columns import stack_numbers
 from starsift.operators.ordering import running_totals
@@ -38,9 +39,7 @@ def cumulative(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def distribution(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cumulative value counts of some columns. Each has a row even if the frame is empty."""
-    placeholders = frame.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))).alias("variable"))
-    placeholders = placeholders.selectExpr("variable", "double(NULL) AS value", "0L AS n", "0L AS rows")
-    return cumulative(value_counts(frame, columns).unionByName(placeholders))
+    return cumulative(value_counts(frame, columns).unionByName(_no_rows(frame, columns)))
 
 
 def quantile(share: float, weight: str = "n") -> Column:
@@ -108,12 +107,7 @@ def numeric_summary(values: DataFrame) -> DataFrame:
 def summary_by_class(frame: DataFrame, columns: Sequence[str], target: str, classes: Sequence[str]) -> DataFrame:
     """Compare variables across classes: one row per class and variable, also for classes without rows."""
     counts = value_counts(frame.where(F.col(target).isin(*classes)), columns, [target])
-    placeholders = (
-        frame.sparkSession.range(0, 1, 1, 1)
-        .select(F.explode(F.lit(list(classes))).alias(target))
-        .select(target, F.explode(F.lit(list(columns))).alias("variable"))
-        .selectExpr("*", "double(NULL) AS value", "0L AS n", "0L AS rows")
-    )
+    placeholders = _no_rows(frame, columns).withColumn(target, F.explode(F.lit(list(classes))))
     summary = statistics(cumulative(counts.unionByName(placeholders), [target]), [target], median=0.5)
     return summary.select(target, "variable", "value_count", "mean", "median", "stddev", "minimum", "maximum")
 
@@ -164,3 +158,9 @@ def approx_quantiles(
     )
     listed = sketches.select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))
     return listed.select("variable", "percent", "value_count", F.get("estimates", "position").alias("estimate"))
+
+
+def _no_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A value count of zero for each column, which keeps it in every result."""
+    variables = frame.sparkSession.tvf.explode(constant(list(columns), "array<string>"))
+    return variables.selectExpr("col AS variable", "double(NULL) AS value", "0L AS n", "0L AS rows")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import full_days_between, month_start, month_text
@@ -19,6 +19,7 @@ from starsift.operators.reviews import with_review_features
 
 KEYS = ("product_name", "year_month")
 LABEL = "sales_drop_risk"
+_HISTORY = "PARTITION BY product_name ORDER BY year_month_date NULLS LAST"
 
 # A month declines when any of these limits is reached.
 RATING_DROP = -0.5
@@ -128,30 +129,32 @@ def risk_dataset(reviews: DataFrame) -> DataFrame:
 
 def with_trends(months: DataFrame) -> DataFrame:
     """Add previous values, changes and three-row means. They count a product's rows, not calendar months."""
-    history = _history()
-    last_three = history.rowsBetween(-2, Window.currentRow)
-    rating, rate = F.col("monthly_avg_rating"), F.col("monthly_negative_rate")
-    previous_rating, previous_rate = F.lag(rating).over(history), F.lag(rate).over(history)
-    return months.withColumns(
-        {
-            "prev_month_avg_rating": previous_rating,
-            "prev_month_negative_rate": previous_rate,
-            "rating_change": rating - previous_rating,
-            "negative_rate_change": rate - previous_rate,
-            "rolling_3m_avg_rating": F.avg(rating).over(last_three),
-            "rolling_3m_negative_rate": F.avg(rate).over(last_three),
-        }
+    rating, rate = "monthly_avg_rating", "monthly_negative_rate"
+    return months.selectExpr(
+        "*",
+        f"lag({rating}) OVER ({_HISTORY}) AS prev_month_avg_rating",
+        f"lag({rate}) OVER ({_HISTORY}) AS prev_month_negative_rate",
+        f"{rating} - lag({rating}) OVER ({_HISTORY}) AS rating_change",
+        f"{rate} - lag({rate}) OVER ({_HISTORY}) AS negative_rate_change",
+        f"avg({rating}) OVER ({_HISTORY} ROWS 2 PRECEDING) AS rolling_3m_avg_rating",
+        f"avg({rate}) OVER ({_HISTORY} ROWS 2 PRECEDING) AS rolling_3m_negative_rate",
     )
 
 
 def with_risk_label(panel: DataFrame) -> DataFrame:
     """Label a month 1 if the product's previous month declined, so its own reviews never affect it."""
-    return panel.withColumn(LABEL, F.lag(_declines(), 1, 0).over(_history()))
+    return with_same_month_label(panel).withColumn(LABEL, F.expr(f"lag({LABEL}, 1, 0) OVER ({_HISTORY})"))
 
 
 def with_same_month_label(panel: DataFrame) -> DataFrame:
     """Label a month 1 if it declined itself. This describes the past; as a target it leaks."""
-    return panel.withColumn(LABEL, _declines())
+    declines = (
+        (settled("rating_change") <= RATING_DROP)
+        | (settled("negative_rate_change") >= NEGATIVE_RATE_RISE)
+        | (settled("rolling_3m_negative_rate") >= HIGH_ROLLING_NEGATIVE_RATE)
+        | (settled("monthly_avg_rating") < LOWEST_HEALTHY_RATING)
+    )
+    return panel.withColumn(LABEL, flag(declines))
 
 
 def numeric_features(dataset: DataFrame) -> list[str]:
@@ -177,14 +180,10 @@ def _totals(names: Iterable[str]) -> list[Column]:
     return [F.expr("{}({}) AS {}".format(*TOTALS[name], name)) for name in names]
 
 
-def _history() -> WindowSpec:
-    return Window.partitionBy("product_name").orderBy(F.asc_nulls_last("year_month_date"))
-
-
 def _panel(reviews: DataFrame) -> DataFrame:
-    lifetime = _history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    product = F.struct(*(F.expr(f"{merge}({name})").over(lifetime).alias(name) for name, (merge, _) in TOTALS.items()))
-    months = monthly_totals(reviews).withColumn("product", product)
+    lifetime = f"OVER ({_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    product = ", ".join(f"'{name}', {merge}({name}) {lifetime}" for name, (merge, _) in TOTALS.items())
+    months = monthly_totals(reviews).withColumn("product", F.expr(f"named_struct({product})"))
     return with_trends(months.select(*KEYS, *monthly_columns(), "product"))
 
 
@@ -194,12 +193,3 @@ def _with_product_columns(frame: DataFrame) -> DataFrame:
     return frame.withColumns(
         columns | {"review_period_days": days, "review_frequency": F.try_divide("product.ratings", days)}
     )
-
-
-def _declines() -> Column:
-    return flag(
-        (settled("rating_change") <= RATING_DROP)
-        | (settled("negative_rate_change") >= NEGATIVE_RATE_RISE)
-        | (settled("rolling_3m_negative_rate") >= HIGH_ROLLING_NEGATIVE_RATE)
-        | (settled("monthly_avg_rating") < LOWEST_HEALTHY_RATING)
-    )

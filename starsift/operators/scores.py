@@ -20,6 +20,8 @@ METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 DEFAULT_THRESHOLD = 0.5
 # Runs are ranked on metrics rounded to this many decimals.
 RANKED_DECIMALS = 4
+# Means are rounded far below any real difference, so that the order of a sum cannot break a tie.
+MEAN_DECIMALS = 13
 
 
 @dataclass(frozen=True)
@@ -98,11 +100,8 @@ def with_rates(counts: DataFrame) -> DataFrame:
 
 
 def fold_means(per_fold: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`mean_<metric>` and population `std_<metric>` over folds, null if any fold lacks the metric.
-
-    Means are rounded far below any real difference, so that the order of the sum cannot break a tie.
-    """
-    means = (f"if(count({m}) = count(*), round(avg({m}), 13), NULL) AS mean_{m}" for m in METRICS)
+    """`mean_<metric>` and population `std_<metric>` over folds, null if any fold lacks the metric."""
+    means = (f"if(count({m}) = count(*), round(avg({m}), {MEAN_DECIMALS}), NULL) AS mean_{m}" for m in METRICS)
     deviations = (f"if(count({m}) = count(*), stddev_pop({m}), NULL) AS std_{m}" for m in METRICS)
     return per_fold.groupBy(*by).agg(*map(F.expr, means), *map(F.expr, deviations))
 

@@ -34,15 +34,15 @@ def risk_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's metrics on each of five stratified folds, with their mean and deviation."""
     dataset = checkpoint(risk_dataset(load(spark, data_dir, "reviews")))
-    return CrossValidation(dataset).stability().drop("candidate")
+    return CrossValidation(dataset).stability().drop("model")
 
 
 def risk_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's risk from a model that never saw it; null for test and unseen rows."""
     rows = risk.split_risk_dataset(load(spark, data_dir, "reviews"))
-    scored = CrossValidation(part(rows, TRAIN)).out_of_fold(keep=[*KEYS, "split"]).withColumnRenamed("outcome", LABEL)
+    scored = CrossValidation(part(rows, TRAIN), keep=[*KEYS, "split"]).out_of_fold.withColumnRenamed("outcome", LABEL)
     others = rows.where(F.col("split") != TRAIN).select(*KEYS, LABEL, "split")
-    return others.unionByName(scored.drop("candidate"), allowMissingColumns=True)
+    return others.unionByName(scored.drop("model"), allowMissingColumns=True)
 
 
 def risk_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
