@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.coercion import read_as
-from starsift.functions.expressions import column
+from starsift.functions.expressions import column, constant
 from starsift.operators.columns import require_columns
 from starsift.runtime import measured_checkpoint
 from starsift.sources.tables import is_csv, read_table, with_row_numbers
@@ -81,26 +81,29 @@ def parse_exports(files: DataFrame) -> ParsedExports:
     A file without a required header and a record with more fields than its header are refused and
     reported. Absent columns, missing trailing fields, empty fields and unreadable values are null.
     """
-    files = files.withColumn("header_line", F.regexp_extract("csv_text", _HEADER, 1))
-    headers, width = measured_checkpoint(files.select("file_name", "header_line"), F.max(_field_count("header_line")))
+    lines = files.withColumn("header_line", F.regexp_extract("csv_text", _HEADER, 1))
+    lines = lines.withColumn("header_count", _field_count("header_line"))
+    headers, width = measured_checkpoint(lines.drop("csv_text"), F.max("header_count"))
     names = F.transform(_fields("header_line", width), lambda name: F.trim(name))
-    missing = F.array_except(F.lit(list(REQUIRED_HEADERS)), names)
+    missing = F.array_except(constant(list(REQUIRED_HEADERS), "array<string>"), "header")
 
-    body = F.when(F.size(missing) == 0, F.regexp_replace("csv_text", _HEADER, ""))
+    declared = [header for header, _, _ in EXPORT_SCHEMA]
+    places = F.transform(constant(declared, "array<string>"), lambda header: F.array_position("header", header) - 1)
+    body = F.when(F.size(missing) == 0, F.regexp_extract("csv_text", f"{_HEADER}((?s).*)", 2))
     records = (
-        files.select("file_name", names.alias("header"), body.alias("body"))
-        .select("file_name", "header", F.explode_outer(F.regexp_extract_all("body", F.lit(_RECORD))).alias("record"))
+        lines.withColumn("header", names)
+        .select("file_name", "header_count", places.alias("places"), body.alias("body"))
+        .withColumn("record", F.explode_outer(F.regexp_extract_all("body", F.lit(_RECORD))))
         .where(F.col("record").rlike(r"[^ \t]"))
-        .withColumns({"field_count": _field_count("record"), "header_count": F.size("header")})
+        .withColumn("field_count", _field_count("record"))
     )
     accepted = records.where("field_count <= header_count").withColumn("fields", _fields("record", width))
-    reviews = accepted.select(
-        "file_name", *_typed(lambda header: F.expr(f"get(fields, int(array_position(header, '{header}')) - 1)"))
-    )
+    values = _typed(lambda header: F.expr(f"get(fields, int(places[{declared.index(header)}]))"))
+    audit = headers.withColumn("header", names).select("file_name", missing.alias("missing_columns"))
     return ParsedExports(
-        reviews,
-        headers.select("file_name", missing.alias("missing_columns")).where("size(missing_columns) > 0"),
-        records.where("field_count > header_count").drop("header"),
+        accepted.select("file_name", *values),
+        audit.where("size(missing_columns) > 0"),
+        records.where("field_count > header_count").select("file_name", "record", "field_count", "header_count"),
     )
 
 

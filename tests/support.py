@@ -12,6 +12,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.runtime import BROADCAST_BYTES, TASK_ROWS
+
+# Limits so low that even tiny tables take the plans meant for huge ones, in a far-off time zone.
+LARGE_SCALE = {
+    TASK_ROWS.key: 100,
+    BROADCAST_BYTES.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
 TABLES = (
     "reviews",
     "recent_reviews",
