@@ -102,7 +102,9 @@ def export_split_dataset(
     return release
 
 
-def filter_by_variance(spark: SparkSession, reviews: str, output: str, threshold: float = VARIANCE_THRESHOLD) -> Release:
+def filter_by_variance(
+    spark: SparkSession, reviews: str, output: str, threshold: float = VARIANCE_THRESHOLD
+) -> Release:
     """Write the `decisions` on all numeric and one-hot features, the reduced `dataset`, and `feature_counts`."""
     dataset = checkpoint(risk_dataset(read_reviews(spark, reviews)))
     features = numeric_features(dataset)
@@ -127,8 +129,8 @@ def select_features(spark: SparkSession, reviews: str, output: str, fewest: int
     start = {VOLUME, *(row.column_name for row in varying.collect())}
     result = eliminate_features(train, start, KEYS, LABEL, fewest, seed=seed)
 
-    count = len(result.selected)
-    ranking = [(name, name in result.selected, result.rank(name), count, result.f1_by_count[count]) for name in data.features]
+    choice = (len(result.selected), result.f1_by_count[len(result.selected)])
+    ranking = [(name, name in result.selected, result.rank(name), *choice) for name in data.features]
     schema = "feature string, selected boolean, elimination_rank int, selected_count int, cv_f1 double"
     with publish(spark, output) as release:
         release.write(

@@ -35,9 +35,8 @@ def explore_reviews(spark: SparkSession, reviews: str, output: str) -> Release:
     """
     table = read_reviews(spark, reviews)
     numbers = with_variables(table).select(*CORRELATED_VARIABLES, "sentiment", review_time(table).alias("review_ts"))
-    numbers, counts = concurrently(
-        spark, [partial(checkpoint, numbers), partial(checkpoint, categories.category_counts(table, CATEGORICAL_COLUMNS))]
-    )
+    counts = categories.category_counts(table, CATEGORICAL_COLUMNS)
+    numbers, counts = concurrently(spark, [partial(checkpoint, numbers), partial(checkpoint, counts)])
     values = distributions.distribution(numbers, NUMERIC_VARIABLES)
     limits = outliers.outlier_limits(values)
     analyses: dict[str, Callable[[], DataFrame]] = {
@@ -70,7 +69,7 @@ def find_outliers(spark: SparkSession, reviews: str, output: str) -> Release:
         release.write({"outliers": keep_where(flagged, F.expr("has_iqr_outlier OR size(zscore_variables) > 0"))})
         share = release.table("outliers").agg(F.count_if("has_iqr_outlier").alias("outlier_reviews"))
         share = share.withColumn("row_count", numbers.agg(F.count("*")).scalar())
-        release.write({"share": share.withColumn("outlier_pct", F.expr("try_divide(100 * outlier_reviews, row_count)"))})
+        release.write({"share": share.selectExpr("*", "try_divide(100 * outlier_reviews, row_count) AS outlier_pct")})
     return release
 
 

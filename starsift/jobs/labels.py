@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.panel import KEYS, LABEL, merged_totals, monthly_columns, monthly_totals, with_risk_label, with_trends
+from starsift.operators import panel
+from starsift.operators.panel import KEYS, LABEL
 from starsift.runtime import checkpoint
 from starsift.sources.exports import read_reviews
 from starsift.sources.keyed import KeyedTable
@@ -40,7 +41,7 @@ def merge_risk_labels(spark: SparkSession, batch: str, batch_name: str, output:
     months = stored.unionByName(arrived, allowMissingColumns=True).repartition("product_name")
     # Rows of the batch are those that have no label yet.
     merged = months.groupBy(*KEYS, "year_month_date").agg(
-        *merged_totals(_TOTALS),
+        *panel.merged_totals(_TOTALS),
         F.expr(f"min_by(first_batch, {LABEL} IS NULL) AS first_batch"),
         F.expr(f"if(count({LABEL}) = count(*), max({LABEL}), NULL) AS untouched_label"),
     )
@@ -50,9 +51,9 @@ def merge_risk_labels(spark: SparkSession, batch: str, batch_name: str, output:
 
 
 def _batch_totals(spark: SparkSession, reviews: str, name: str) -> DataFrame:
-    return monthly_totals(read_reviews(spark, reviews), _TOTALS).withColumn("first_batch", F.lit(name))
+    return panel.monthly_totals(read_reviews(spark, reviews), _TOTALS).withColumn("first_batch", F.lit(name))
 
 
 def _labelled(totals: DataFrame) -> DataFrame:
-    months = totals.select("*", *monthly_columns(_FIGURES))
-    return with_risk_label(with_trends(months)).select(*months.columns, LABEL)
+    months = totals.select("*", *panel.monthly_columns(_FIGURES))
+    return panel.with_risk_label(panel.with_trends(months)).select(*months.columns, LABEL)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -66,13 +67,13 @@ def monitor_quality(
     require_columns(filter(None, (target_column, prediction_column)), reference=before, current=after)
     shared = shared_columns(before, after)
     counts = paired_category_counts(before, after, sorted({*before.columns, *after.columns}))
-    quality, drift = concurrently(
-        spark,
-        [lambda: quality_summary(counts, schema_status(before, after)), lambda: drift_report(before, after, shared, counts)],
-    )
-    tables = {"quality": quality, "drift": drift}
+    parts = {
+        "quality": partial(quality_summary, counts, schema_status(before, after)),
+        "drift": partial(drift_report, before, after, shared, counts),
+    }
+    tables = dict(zip(parts, concurrently(spark, parts.values())))
     if target_column and prediction_column:
-        tables |= _performance_tables(PerformanceComparison.of(before, after, target_column, prediction_column))
+        tables |= _performance_tables(PerformanceComparison(before, after, target_column, prediction_column))
     with publish(spark, output) as release:
         _write_stamped(release, tables)
     return release
@@ -93,7 +94,7 @@ def monitor_performance(
     in `metrics.json` for audit, and a summary.
     """
     before, after = read_table(spark, reference, infer_types=False), read_table(spark, current, infer_types=False)
-    tables = _performance_tables(PerformanceComparison.of(before, after, target_column, prediction_column))
+    tables = _performance_tables(PerformanceComparison(before, after, target_column, prediction_column))
     with publish(spark, output) as release:
         _write_stamped(release, tables)
         audit = _audit_document(release)
@@ -120,7 +121,7 @@ def _performance_tables(comparison: PerformanceComparison) -> dict[str, DataFram
     return {
         "metrics": comparison.metric_deltas(),
         "classes": comparison.class_deltas(),
-        "confusion_matrices": comparison.confusion_matrices(),
+        "confusion_matrices": comparison.confusion_matrices,
         "sides": comparison.sides(),
     }
 
@@ -151,8 +152,8 @@ def _write_stamped(release: Release, tables: Mapping[str, DataFrame]) -> None:
 
 def _write_summary(release: Release, title: str, facts: Mapping[str, str], summary_output: str | None) -> None:
     """Write `summary.md` into the release and, if a folder for summaries is given, a stamped copy there."""
-    lines = [f"# {title}, {release.time:%Y-%m-%d %H:%M:%S} UTC", "", *(f"- {name}: {fact}" for name, fact in facts.items())]
-    text = "\n".join(lines) + "\n"
+    heading = f"# {title}, {release.time:%Y-%m-%d %H:%M:%S} UTC\n\n"
+    text = heading + "".join(f"- {name}: {fact}\n" for name, fact in facts.items())
     release.write_document("summary.md", text)
     if summary_output:
         name = title.lower().replace(" ", "_")

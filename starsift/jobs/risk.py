@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starsift.ml.explanation import component_map, component_summary, filter_decisions
 from starsift.ml.risk import RiskClassifier, RiskModel, RiskSettings
 from starsift.ml.tuning import BASE, CAMPAIGN, Search, evaluate_models, run_searches
-from starsift.operators.columns import union_all
+from starsift.operators.columns import tagged_union
 from starsift.operators.panel import KEYS, LABEL, monthly_totals, risk_dataset
+from starsift.operators.performance import class_metrics, confusion_counts
 from starsift.operators.reviews import concatenate
 from starsift.operators.sampling import FOLDS, SEED, TEST, TRAIN, part, stratified_split, verify_disjoint
 from starsift.operators.scores import binary_metrics, compare_with_base, leaderboard
@@ -29,7 +30,11 @@ def split_risk_dataset(reviews: DataFrame, seed: int = SEED) -> DataFrame:
 def train_risk_model(
     spark: SparkSession, reviews: str, output: str, seed: int = SEED, settings: RiskSettings = RiskSettings()
 ) -> Release:
-    """Fit on train and save the model, with all rows' `predictions`, `metrics` per split and `fit_evidence`."""
+    """Fit the model on train and save it, with the `predictions` for all rows.
+
+    `metrics` (with the confusion counts) and `classes` report on each split; `fit_evidence` shows how
+    many rows each step was fitted on.
+    """
     rows = split_risk_dataset(read_reviews(spark, reviews), seed)
     verify_disjoint(rows, KEYS)
     model = RiskClassifier(settings).fit(part(rows, TRAIN))
@@ -38,7 +43,8 @@ def train_risk_model(
         model.save_to(release)
         release.write({"predictions": predictions, "fit_evidence": model.fit_evidence(spark)})
         scored = release.table("predictions").withColumnRenamed(LABEL, "outcome")
-        release.write({"metrics": binary_metrics(scored, ["split"])})
+        counts = confusion_counts(scored, "outcome", "prediction", ["split"])
+        release.write({"metrics": binary_metrics(scored, ["split"]), "classes": class_metrics(counts, ["split"])})
     return release
 
 
@@ -87,7 +93,7 @@ def tune_risk_model(
         "effort": local_frame(spark, effort, "candidates int, folds int, fits int, seconds double"),
     }
     if results.sweeps:
-        tables["thresholds"] = union_all(sweep.withColumn("run_name", F.lit(n)) for n, sweep in results.sweeps.items())
+        tables["thresholds"] = tagged_union("run_name", **results.sweeps)
     if BASE.name in results.winners:
         tables["base_comparison"] = compare_with_base(ranking, BASE.name)
     with publish(spark, output) as release:

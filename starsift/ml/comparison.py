@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import tokens
 from starsift.ml.text_models import class_sizes, with_class_numbers
-from starsift.operators.columns import union_all
+from starsift.operators.columns import tagged_union
 from starsift.operators.performance import class_metrics, confusion_counts, confusion_matrix, overall_metrics
 from starsift.operators.scores import binary_metrics
 from starsift.runtime import checkpoint, concurrently
@@ -28,12 +28,12 @@ FOREST_TERMS = 256
 
 def compare_classifiers(train: DataFrame, test: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Fit on `labelled` rows; return each `model_name`'s test metrics with verdicts, and its confusion matrix."""
-    classes, predictions = _test_predictions(train, test, seed)
+    predictions = _test_predictions(train, test, seed)
     counts = checkpoint(confusion_counts(predictions, "target", "prediction", ["model_name"]))
-    overall = overall_metrics(class_metrics(counts, classes, ["model_name"]), ["model_name"])
+    overall = overall_metrics(class_metrics(counts, ["model_name"]), ["model_name"])
 
-    one_against_rest = predictions.selectExpr("model_name", "label", "posexplode(probabilities) AS (class, probability)")
-    one_against_rest = one_against_rest.withColumn("outcome", F.expr("int(label = class)"))
+    per_class = predictions.selectExpr("model_name", "label", "posexplode(probabilities) AS (class, probability)")
+    one_against_rest = per_class.withColumn("outcome", F.expr("int(label = class)"))
     auc_per_model = binary_metrics(one_against_rest, ["model_name", "class"]).groupBy("model_name").avg("roc_auc")
 
     meets = " AND ".join(f"{metric} >= {target}D" for metric, target in QUALITY_TARGETS.items())
@@ -44,44 +44,42 @@ def compare_classifiers(train: DataFrame, test: DataFrame, seed: int) -> tuple[D
         f"coalesce({meets}, false) AS meets_targets",
         "row_number() OVER (ORDER BY macro_f1 DESC, model_name) = 1 AS is_best",
     )
-    return results, confusion_matrix(counts, classes, ["model_name"])
+    return results, confusion_matrix(counts, ["model_name"])
 
 
-def _test_predictions(train: DataFrame, test: DataFrame, seed: int) -> tuple[list[str], DataFrame]:
-    sizes = class_sizes(train)
-    classes = list(sizes)
-    train, test = (with_class_numbers(rows, classes).withColumn("tokens", tokens("text")) for rows in (train, test))
-    tfidf = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=VOCABULARY_SIZE),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-        ]
-    ).fit(train)
-    # Halfway to balanced, on a log scale: enough to find the small classes without flooding them.
-    weights = F.lit([(max(sizes.values()) / size) ** 0.5 for size in sizes.values()])
-    features = checkpoint(tfidf.transform(train).select("label", "features", weights[F.col("label")].alias("weight")))
-
-    frequent = list(range(min(FOREST_TERMS, len(tfidf.stages[1].idf))))
+def _learners(terms: int, seed: int) -> dict[str, Estimator]:
+    frequent = VectorSlicer(inputCol="features", outputCol="frequent", indices=list(range(min(FOREST_TERMS, terms))))
     forest = RandomForestClassifier(
         featuresCol="frequent", weightCol="weight", numTrees=16, maxDepth=12, maxBins=4, seed=seed
     )
-    learners = {
+    return {
         "logistic_regression": LogisticRegression(weightCol="weight", family="multinomial", regParam=0.01, maxIter=25),
         "naive_bayes": NaiveBayes(weightCol="weight"),
-        "random_forest": Pipeline(stages=[VectorSlicer(inputCol="features", outputCol="frequent", indices=frequent), forest]),
+        "random_forest": Pipeline(stages=[frequent, forest]),
     }
-    models = concurrently(train.sparkSession, [partial(learner.fit, features) for learner in learners.values()])
 
+
+def _test_predictions(train: DataFrame, test: DataFrame, seed: int) -> DataFrame:
+    sizes = class_sizes(train)
+    classes = list(sizes)
+    train, test = (with_class_numbers(rows, classes).withColumn("tokens", tokens("text")) for rows in (train, test))
+    counting = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=VOCABULARY_SIZE)
+    weighting = [IDF(inputCol="counts", outputCol="weights"), Normalizer(inputCol="weights", outputCol="features")]
+    tfidf = Pipeline(stages=[counting, *weighting]).fit(train)
+
+    # Halfway to balanced, on a log scale: enough to find the small classes without flooding them.
+    weights = F.lit([(max(sizes.values()) / size) ** 0.5 for size in sizes.values()])
+    features = checkpoint(tfidf.transform(train).select("label", "features", F.get(weights, "label").alias("weight")))
     held_out = checkpoint(tfidf.transform(test).select("target", "label", "features"))
-    predictions = union_all(
-        model.transform(held_out).select(
-            F.lit(name).alias("model_name"),
+
+    def predictions(learner: Estimator) -> DataFrame:
+        return learner.fit(features).transform(held_out).select(
             "target",
             "label",
-            F.lit(classes)[F.col("prediction").cast("int")].alias("prediction"),
+            F.get(F.lit(classes), F.col("prediction").cast("int")).alias("prediction"),
             vector_to_array("probability").alias("probabilities"),
         )
-        for name, model in zip(learners, models)
-    )
-    return classes, checkpoint(predictions)
+
+    learners = _learners(len(tfidf.stages[1].idf), seed)
+    scored = concurrently(train.sparkSession, [partial(predictions, learner) for learner in learners.values()])
+    return checkpoint(tagged_union("model_name", **dict(zip(learners, scored))))

@@ -1,181 +1,50 @@
 """One-hot encoding, variance filter and principal components, from one pass of second moments.
 
-One-hot features are never laid out as columns. The scale and variance of a level follow from its
-count, so the filter runs on the table of counts. A bounded number of levels then enter the
-covariance matrix. With a filter threshold near 0 there can be any number of rarer ones: their part
-of the components is found by subspace iteration in a table, and reaches the matrix as a few
-orthonormal directions.
+The scale and variance of a one-hot level follow from its count, so the filter runs on the table of
+counts. A threshold of 0.01 passes at most a hundred levels per column, and those enter the
+covariance matrix directly. A threshold near 0 can pass any number. Beyond a limit, their part of the
+components is found by subspace iteration in a table, and reaches the matrix as a few directions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+import json
+import threading
+import warnings
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import double, quoted
+from starsift.functions.expressions import double
 from starsift.functions.text import fill_text
 from starsift.ml.batches import arrays, matrix, sum_batches
 from starsift.ml.encoding import LEVEL, level_counts
+from starsift.ml.feature_space import FeatureSpace, Level, Moments
 from starsift.ml.steps import MISSING_TEXT
 from starsift.operators.columns import numeric_columns, stack_texts
 from starsift.operators.joins import LookupTable
-from starsift.runtime import DENSE_LEVELS, checkpoint, local_frame
+from starsift.runtime import DENSE_LEVELS, checkpoint, local_frame, measured_checkpoint
+from starsift.sources.releases import Release
 
-# Subspace iteration stops once no component's share of the variance moves by more than this.
+# Subspace iteration resolves the components with this many times the variance of the largest rare level.
+_RESOLUTION = 20
+# It stops once no component's share of the variance moves by more than this.
 _SHARE_TOLERANCE = 1e-10
-_MOST_ITERATIONS = 50
-
-
-class Moments(NamedTuple):
-    rows: int
-    means: np.ndarray
-    covariance: np.ndarray
-
-
-class Level(NamedTuple):
-    column_name: str
-    category: str
-    scale: float
-    variance: float
-
-
-@dataclass(frozen=True, eq=False)
-class FeatureSpace:
-    """A row's coordinates, in order: numeric columns, directions among the rare levels, dense levels."""
-
-    numeric: Sequence[str]
-    categorical: Sequence[str] = ()
-    levels: Sequence[Level] = ()
-    rare: LookupTable | None = None
-    rare_width: int = 0
-
-    @property
-    def names(self) -> list[str]:
-        directions = (f"rare_levels_{number + 1}" for number in range(self.rare_width))
-        return [*self.numeric, *directions, *(f"{level.column_name}_{level.category}" for level in self.levels)]
-
-    def moments(self, frame: DataFrame) -> Moments:
-        """The means and the population covariance of the coordinates, in one pass."""
-        first_level, width, locate = self._first_level, len(self.names), self._level_locator()
-        # Two extra coordinates: one that absorbs unknown levels, and the constant 1.
-        side = width + 2
-
-        def accumulate(batch: pa.RecordBatch, total: np.ndarray) -> None:
-            products = total.reshape(side, side)
-            numbers = matrix(batch["numbers"])
-            ones = [*locate(batch["categories"]), np.full(len(numbers), side - 1)]
-            products[:first_level, :first_level] += numbers.T @ numbers
-            for positions, (number, values) in product(ones, enumerate(numbers.T)):
-                products[:, number] += np.bincount(positions, values, side)
-            for left, right in product(ones, repeat=2):
-                np.add.at(total, left * side + right, 1.0)
-
-        encoded = self._with_rare(frame).select(*self._encoding()).toDF("numbers", "categories")
-        products = sum_batches(encoded, side * side, accumulate).reshape(side, side)
-        products[:first_level, first_level:] = products[first_level:, :first_level].T
-        rows = int(products[-1, -1])
-        means = products[-1, :width] / self._scales / max(rows, 1)
-        second = products[:width, :width] / np.outer(self._scales, self._scales) / max(rows, 1)
-        return Moments(rows, means, second - np.outer(means, means))
-
-    def with_weighted_sums(
-        self, frame: DataFrame, weights: np.ndarray, sums: Mapping[str, Collection[str]]
-    ) -> DataFrame:
-        """For each named set of columns, add the weighted sum of their coordinates, as native expressions."""
-        scaled = (weights / self._scales).tolist()
-        terms = {name: [f"{double(weight)} * {quoted(name)}"] for name, weight in zip(self.numeric, scaled) if weight}
-        sources = [source for source in self.categorical if any(source in columns for columns in sums.values())]
-        joined = self._with_rare(frame) if sources else frame
-        for source in sources:
-            place = self.categorical.index(source)
-            rows = [(level.category, scaled[at]) for at, level in self._levels_of(source) if scaled[at]]
-            dense_levels = local_frame(frame.sparkSession, rows, f"_level{place} string, _weight{place} double")
-            same_level = fill_text(source, MISSING_TEXT) == F.col(f"_level{place}")
-            joined = joined.join(F.broadcast(dense_levels), same_level, "left")
-            terms[source] = [f"coalesce(_weight{place}, 0D)"]
-            for number, weight in enumerate(scaled[len(self.numeric) : self._first_level]):
-                terms[source].append(f"{double(weight)} * coalesce(_rare{place}.direction[{number}], 0D)")
-        formulas = (
-            " + ".join(["0D", *(term for source in columns for term in terms.get(source, []))]) + f" AS {name}"
-            for name, columns in sums.items()
-        )
-        return joined.selectExpr(*map(quoted, frame.columns), *formulas)
-
-    def with_linear(self, frame: DataFrame, name: str, weights: np.ndarray, offset: float) -> DataFrame:
-        """Add one linear function of all coordinates."""
-        summed = self.with_weighted_sums(frame, weights, {name: [*self.numeric, *self.categorical]})
-        return summed.withColumn(name, F.expr(f"{name} + {double(offset)}"))
-
-    def with_projection(self, frame: DataFrame, name: str, weights: np.ndarray, offsets: np.ndarray) -> DataFrame:
-        """Add many linear functions of the coordinates as one array, by a matrix product per batch."""
-        padded, locate = np.vstack([weights / self._scales[:, None], np.zeros(len(offsets))]), self._level_locator()
-
-        @F.arrow_udf("array<double>")
-        def project(numbers: pa.Array, categories: pa.Array) -> pa.Array:
-            values = matrix(numbers)
-            projected = values @ padded[: values.shape[1]] + offsets
-            for positions in locate(categories):
-                projected += padded[positions]
-            return arrays(projected)
-
-        return self._with_rare(frame).withColumn(name, project(*self._encoding())).drop(*self._rare_matches)
-
-    @property
-    def _first_level(self) -> int:
-        return len(self.numeric) + self.rare_width
-
-    @property
-    def _scales(self) -> np.ndarray:
-        return np.array([1.0] * self._first_level + [level.scale for level in self.levels])
-
-    @property
-    def _rare_matches(self) -> list[str]:
-        return [f"_rare{place}" for place in range(len(self.categorical))] if self.rare else []
-
-    @property
-    def _numbers(self) -> list[str]:
-        directions = (
-            " + ".join(f"coalesce({match}.direction[{number}], 0D)" for match in self._rare_matches)
-            for number in range(self.rare_width)
-        )
-        return [f"double({value})" for value in (*map(quoted, self.numeric), *directions)]
-
-    def _levels_of(self, source: str) -> list[tuple[int, Level]]:
-        return [(at, level) for at, level in enumerate(self.levels, self._first_level) if level.column_name == source]
-
-    def _with_rare(self, frame: DataFrame) -> DataFrame:
-        levels = ([F.lit(source), fill_text(source, MISSING_TEXT)] for source in self.categorical)
-        return self.rare.attach_as(frame, dict(zip(self._rare_matches, levels))) if self.rare else frame
-
-    def _encoding(self) -> tuple[Column, Column]:
-        """A row as two arrays: its numeric coordinates and its categories."""
-        categories = ", ".join(f"coalesce(string({quoted(name)}), '{MISSING_TEXT}')" for name in self.categorical)
-        return F.expr(f"array({', '.join(self._numbers)})"), F.expr(f"CAST(array({categories}) AS array<string>)")
-
-    def _level_locator(self) -> Callable[[pa.Array], Iterator[np.ndarray]]:
-        """Task code that gives, for each categorical column, the coordinate of every row's level."""
-        unknown = len(self.names)
-        known = [{level.category: at for at, level in self._levels_of(source)} for source in self.categorical]
-
-        def locate(categories: pa.Array) -> Iterator[np.ndarray]:
-            for place, positions in enumerate(known):
-                found = pc.index_in(pc.list_element(categories, place), pa.array(list(positions), pa.string()))
-                yield np.array([*positions.values(), unknown])[found.fill_null(-1).to_numpy()]
-
-        return locate
+_MOST_ITERATIONS = 12
+# One decomposition already uses every core; those of several folds at once would only obstruct each other.
+_ONE_AT_A_TIME = threading.Lock()
 
 
 @dataclass(frozen=True, eq=False)
 class Components:
-    """Principal components, one per column of `vectors`; features that the filter removed have entry 0."""
+    """Principal components, one per column of `vectors`, and their shares of the variance as `ratios`.
+
+    Features that the variance filter has not `selected` have entry 0.
+    """
 
     space: FeatureSpace
     rows_fitted: int
@@ -183,6 +52,10 @@ class Components:
     means: np.ndarray
     vectors: np.ndarray
     ratios: np.ndarray
+    total_variance: float
+
+    def __len__(self) -> int:
+        return len(self.ratios)
 
     @property
     def offsets(self) -> np.ndarray:
@@ -190,11 +63,11 @@ class Components:
         return -self.means @ self.vectors
 
     def leading(self, count: int) -> Components:
-        return replace(self, vectors=self.vectors[:, :count], ratios=self.ratios[:count])
+        return replace(self, vectors=self.vectors[:, :count].copy(), ratios=self.ratios[:count])
 
     def explaining(self, share: float, strictly: bool = True) -> Components:
         """The fewest components that explain more than `share` of the variance, or else at least it."""
-        return self.leading(1 + int(np.searchsorted(np.cumsum(self.ratios), share, "right" if strictly else "left")))
+        return self.leading(1 + int(np.searchsorted(self.ratios.cumsum(), share, "right" if strictly else "left")))
 
     def with_scores(self, frame: DataFrame) -> DataFrame:
         """Add each row's centred coordinates on the components as `pc1`, `pc2` and so on."""
@@ -204,15 +77,32 @@ class Components:
 
     def loadings(self, spark: SparkSession) -> DataFrame:
         """One row per component and selected feature."""
-        names, cumulative = self.space.names, np.cumsum(self.ratios)
+        names, cumulative = self.space.names, self.ratios.cumsum()
         rows = [
             (number + 1, names[feature], self.vectors[feature, number], self.ratios[number], cumulative[number])
-            for number in range(len(self.ratios))
+            for number in range(len(self))
             for feature in np.flatnonzero(self.selected)
         ]
         schema = "component int, feature string, loading double, explained_ratio double, cumulative_ratio double"
         return local_frame(spark, rows, schema)
 
+    def save_to(self, release: Release, name: str) -> None:
+        space = {field: value for field, value in vars(self.space).items() if field != "rare"}
+        document = json.dumps(vars(self) | {"space": space}, default=np.ndarray.tolist)
+        release.write_document(f"{name}/components.json", document)
+        if self.space.rare:
+            release.write({f"{name}/rare_levels": self.space.rare.table})
+
+    @classmethod
+    def load_from(cls, release: Release, name: str) -> Components:
+        stored = json.loads(release.document(f"{name}/components.json"))
+        space = stored.pop("space")
+        space["levels"] = [Level(*level) for level in space["levels"]]
+        if space["rare_width"]:
+            space["rare"] = LookupTable(release.table(f"{name}/rare_levels"), LEVEL)
+        fields = {field: np.array(value) if isinstance(value, list) else value for field, value in stored.items()}
+        return cls(FeatureSpace(**space), **fields)
+
 
 def principal_components(frame: DataFrame, columns: Sequence[str]) -> Components:
     """All principal components of some null-free numeric columns."""
@@ -229,83 +119,102 @@ def level_statistics(frame: DataFrame, columns: Sequence[str], rows: int) -> Dat
     return scaled.selectExpr(*LEVEL, "scale", f"{share} * (1 - {share}) / (scale * scale) AS variance")
 
 
-def filtered_components(frame: DataFrame, rows: int, thresholds: Iterable[float], share: float) -> dict[float, Components]:
+def filtered_components(
+    frame: DataFrame, rows: int, thresholds: Iterable[float], share: float
+) -> dict[float, Components]:
     """For each variance threshold, the components that explain `share` of the features that exceed it.
 
     The features are the frame's numeric columns and the one-hot levels of its other columns.
     """
     thresholds, numeric = sorted(thresholds), numeric_columns(frame)
     categorical = [name for name in frame.columns if name not in numeric]
-    dense, cutoff, levels = [], -np.inf, None
-    if categorical:
-        levels = level_statistics(frame, categorical, rows).where(F.col("variance") > thresholds[0])
-        most = DENSE_LEVELS.of(frame)
-        dense = [Level(*row) for row in levels.orderBy(F.desc("variance"), *LEVEL).limit(most + 1).collect()]
-        if len(dense) > most:
-            cutoff = dense[-1].variance
-            dense = [level for level in dense if level.variance > cutoff]
-
-    space = FeatureSpace(numeric, categorical, dense)
+    variance, most = F.col("variance"), DENSE_LEVELS.of(frame)
+    levels = level_statistics(frame, categorical, rows).where(variance > thresholds[0])
+    largest = [Level(*row) for row in levels.orderBy(variance.desc(), *LEVEL).limit(most + 1).collect()]
+    cutoff = largest[-1].variance if len(largest) > most else -np.inf
+
+    space = FeatureSpace(numeric, categorical, [level for level in largest if level.variance > cutoff])
     moments = space.moments(frame)
     fitted = {}
     for threshold in thresholds:
-        fitted[threshold] = _decompose(space, moments, threshold).explaining(share)
+        components = _decompose(space, moments, threshold)
         if threshold < cutoff:
-            rare = levels.where((F.col("variance") > threshold) & (F.col("variance") <= cutoff))
-            fitted[threshold] = _with_rare_levels(frame, fitted[threshold], checkpoint(rare), threshold, share)
+            rare = levels.where((variance > threshold) & (variance <= cutoff))
+            components = _with_rare_levels(frame, components, rare, threshold, share, _RESOLUTION * cutoff)
+        fitted[threshold] = components.explaining(share)
     return fitted
 
 
 def _decompose(space: FeatureSpace, moments: Moments, threshold: float, rare_variance: float = 0.0) -> Components:
-    rows, means, covariance = moments
-    is_direction = np.zeros(len(means), dtype=bool)
-    is_direction[len(space.numeric) : len(space.numeric) + space.rare_width] = True
-    selected = (np.diag(covariance) > threshold) | is_direction
-    total = np.diag(covariance)[selected & ~is_direction].sum() + rare_variance
-
-    variances, axes = np.linalg.eigh(covariance[np.ix_(selected, selected)])
-    vectors = np.zeros((len(means), len(variances)))
+    own_variances = np.diag(moments.covariance)
+    selected = own_variances > threshold
+    selected[space.directions] = False
+    total = float(own_variances[selected].sum() + rare_variance) or 1.0
+    selected[space.directions] = True
+
+    with _ONE_AT_A_TIME:
+        variances, axes = np.linalg.eigh(moments.covariance[np.ix_(selected, selected)])
+    vectors = np.zeros((len(selected), len(variances)))
     vectors[selected] = axes[:, ::-1]
     # Each component's entry of largest magnitude is made positive.
     vectors *= np.sign(vectors[np.abs(vectors).round(12).argmax(axis=0), np.arange(len(variances))])
-    return Components(space, rows, selected, means, vectors, np.maximum(variances[::-1], 0) / (total or 1.0))
+    ratios = np.maximum(variances[::-1], 0) / total
+    return Components(space, moments.rows, selected, moments.means, vectors, ratios, total)
 
 
-def _with_rare_levels(frame: DataFrame, start: Components, rare: DataFrame, threshold: float, share: float) -> Components:
-    """Extend components to the rare levels.
+def _with_rare_levels(
+    frame: DataFrame, dense: Components, rare: DataFrame, threshold: float, share: float, least_variance: float
+) -> Components:
+    """Extend the components of the dense features to the rare levels.
 
     A level's entry in a component is proportional to the sum of its rows' scores on it. Each
     iteration takes those sums as directions and solves the eigenproblem again with them. The error
-    shrinks by the ratio of a rare level's variance to a kept component's, so two or three suffice.
+    shrinks by the ratio of a rare level's variance to the component's, so two or three suffice.
+
+    Below `least_variance` there is about one component per category. A share that would need those
+    has no model of bounded size, so the components stop there, with a warning.
     """
-    categorical = start.space.categorical
-    rare_variance = rare.agg(F.sum("variance")).head()[0]
-    filled = frame.withColumns({name: fill_text(name, MISSING_TEXT) for name in categorical})
-    current = start
+
+    def wanted(components: Components) -> Components:
+        resolved = int(np.sum(components.ratios * components.total_variance > least_variance))
+        return components.explaining(share).leading(max(resolved, 1))
+
+    rare, rare_variance = measured_checkpoint(rare, F.sum("variance"))
+    total = dense.total_variance + rare_variance
+    current = wanted(replace(dense, ratios=dense.ratios * dense.total_variance / total, total_variance=total))
     for _ in range(_MOST_ITERATIONS):
-        count = len(current.ratios)
-        if count > len(start.means) + DENSE_LEVELS.default:
+        table, width = _orthonormal(_score_sums(frame, current, rare), len(current))
+        space = replace(dense.space, rare=table, rare_width=width)
+        previous, current = current, wanted(_decompose(space, space.moments(frame), threshold, rare_variance))
+        if len(current) == len(previous) and np.abs(current.ratios - previous.ratios).max() <= _SHARE_TOLERANCE:
             break
-        scores = current.space.with_projection(filled, "scores", current.vectors, current.offsets)
-        sums = stack_texts(scores, categorical, ["scores"]).groupBy(*LEVEL)
-        sums = sums.agg(F.expr(f"array({', '.join(f'sum(scores[{n}])' for n in range(count))}) AS sums"))
-        directions = sums.join(rare, LEVEL).selectExpr(*LEVEL, "transform(sums, x -> x / scale) AS direction")
-        space = replace(start.space, **_orthonormal(checkpoint(directions), count))
-        previous, current = current, _decompose(space, space.moments(frame), threshold, rare_variance).explaining(share)
-        if len(current.ratios) == count and np.allclose(current.ratios, previous.ratios, 0, _SHARE_TOLERANCE):
-            return current
-    raise RuntimeError(
-        f"A variance share of {share} needs the components of single rare categories; "
-        f"lower it, or raise the variance threshold of {threshold} or {DENSE_LEVELS.key}."
-    )
-
-
-def _orthonormal(directions: DataFrame, count: int) -> dict:
+    if current.ratios.sum() <= share:
+        warnings.warn(
+            f"At variance threshold {threshold} the components explain {current.ratios.sum():.3f}, not {share}: "
+            f"the rest lies in single rare categories. Raise the threshold or {DENSE_LEVELS.key}.",
+            stacklevel=2,
+        )
+    return current
+
+
+def _score_sums(frame: DataFrame, components: Components, rare: DataFrame) -> DataFrame:
+    """Per rare level, `direction`: the sums of its feature times the score on each component."""
+    categorical = components.space.categorical
+    filled = frame.withColumns({name: fill_text(name, MISSING_TEXT) for name in categorical})
+    scores = components.space.with_projection(filled, "scores", components.vectors, components.offsets)
+    sums = ", ".join(f"sum(scores[{number}])" for number in range(len(components)))
+    per_level = stack_texts(scores, categorical, ["scores"]).groupBy(*LEVEL).agg(F.expr(f"array({sums}) AS sums"))
+    return checkpoint(per_level.join(rare, LEVEL).selectExpr(*LEVEL, "transform(sums, x -> x / scale) AS direction"))
+
+
+def _orthonormal(directions: DataFrame, width: int) -> tuple[LookupTable, int]:
+    """An orthonormal basis of the same span, and its dimension."""
+
     def accumulate(batch: pa.RecordBatch, total: np.ndarray) -> None:
         values = matrix(batch["direction"])
         total += (values.T @ values).ravel()
 
-    gram = sum_batches(directions.select("direction"), count * count, accumulate).reshape(count, count)
+    gram = sum_batches(directions.select("direction"), width * width, accumulate).reshape(width, width)
     squares, axes = np.linalg.eigh(gram)
     independent = squares > 1e-12 * squares.max()
     whitening = axes[:, independent] / np.sqrt(squares[independent])
@@ -314,5 +223,4 @@ def _orthonormal(directions: DataFrame, count: int) -> dict:
     def whiten(direction: pa.Array) -> pa.Array:
         return arrays(matrix(direction) @ whitening)
 
-    table = LookupTable(directions.withColumn("direction", whiten("direction")), LEVEL)
-    return {"rare": table, "rare_width": whitening.shape[1]}
+    return LookupTable(directions.withColumn("direction", whiten("direction")), LEVEL), whitening.shape[1]

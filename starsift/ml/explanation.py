@@ -2,44 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import double
+from starsift.functions.expressions import constant, double
 from starsift.ml.components import filtered_components, level_statistics
 from starsift.ml.risk import RiskModel
 from starsift.ml.selection import numeric_variances, with_decision
-from starsift.ml.steps import HIGH_PRESSURE, PRESSURE, PressureFlagModel, derived_names
+from starsift.ml.steps import HIGH_PRESSURE, PRESSURE, PRESSURE_INPUTS, derived_names
 from starsift.operators.panel import KEYS, LABEL
 from starsift.operators.sampling import SEED, shuffled
 from starsift.operators.scores import MEAN_DECIMALS, decision_metrics
-from starsift.runtime import checkpoint, local_frame, parallelism
+from starsift.runtime import checkpoint, parallelism
 
 _UNSHUFFLED = -1
 
 
 def component_summary(spark: SparkSession, model: RiskModel, top: int = 10) -> DataFrame:
     """One row per component: its variance share, its coefficient, and its features of largest loading."""
-    components, names = model.components, model.components.space.names
-    by_weight = sorted(range(len(components.ratios)), key=lambda number: -abs(model.coefficients[number]))
-    rows = []
-    for number, cumulative in enumerate(components.ratios.cumsum()):
-        loadings = zip(names, abs(components.vectors[:, number]).round(12).tolist(), components.selected)
-        leading = sorted((-size, name) for name, size, selected in loadings if selected)[:top]
-        rows.append(
-            (
-                number + 1,
-                components.ratios[number],
-                cumulative,
-                model.coefficients[number],
-                by_weight.index(number) + 1,
-                [name for _, name in leading],
-                [-size for size, _ in leading],
-            )
-        )
-    schema = """component int, explained_ratio double, cumulative_ratio double, coefficient double,
-        coefficient_rank int, top_features array<string>, top_loadings array<double>"""
-    return local_frame(spark, rows, schema)
+    loadings = model.components.loadings(spark).withColumn("size", F.round(F.abs("loading"), MEAN_DECIMALS))
+    summary = loadings.groupBy("component", "explained_ratio", "cumulative_ratio").agg(
+        F.expr(f"slice(sort_array(collect_list(struct(-size, feature, size))), 1, {top}) AS top")
+    )
+    coefficient = F.get(constant(model.coefficients.tolist(), "array<double>"), F.col("component") - 1)
+    return summary.select(
+        "component",
+        "explained_ratio",
+        "cumulative_ratio",
+        coefficient.alias("coefficient"),
+        F.row_number().over(Window.orderBy(F.abs(coefficient).desc(), "component")).alias("coefficient_rank"),
+        F.expr("top.feature AS top_features"),
+        F.expr("top.size AS top_loadings"),
+    )
 
 
 def filter_decisions(model: RiskModel, train: DataFrame) -> DataFrame:
@@ -53,7 +47,7 @@ def filter_decisions(model: RiskModel, train: DataFrame) -> DataFrame:
 def component_map(model: RiskModel, train: DataFrame, rows: DataFrame) -> DataFrame:
     """Each of `rows` on the first two components of the training rows, with its label."""
     components = model.components
-    if len(components.ratios) < 2:
+    if len(components) < 2:
         threshold, beyond_first = model.settings.variance_threshold, components.ratios.sum() + 1e-9
         features = model.prepare(train, [LABEL]).drop("_kept")
         components = filtered_components(features, components.rows_fitted, [threshold], beyond_first)[threshold]
@@ -63,42 +57,47 @@ def component_map(model: RiskModel, train: DataFrame, rows: DataFrame) -> DataFr
 
 def permutation_importance(model: RiskModel, rows: DataFrame, repeats: int = 20, seed: int = SEED) -> DataFrame:
     """How far F1 falls when one input column is shuffled across all rows: mean, deviation and rank."""
-    scored = shuffled_scores(model, rows, repeats, seed)
-    scores = decision_metrics(scored.withColumn("predicted", F.expr("prediction = 1")), ["repeat", "variant"])
-
+    scored = shuffled_scores(model, rows, repeats, seed).withColumn("predicted", F.expr("prediction = 1"))
     baseline = F.expr(f"max(if(variant = {_UNSHUFFLED}, f1, NULL)) OVER (PARTITION BY repeat)")
-    drops = scores.withColumn("baseline_f1", baseline).where(f"variant != {_UNSHUFFLED}")
-    importance = drops.groupBy(F.lit(model.inputs)[F.col("variant")].alias("column_name"), "baseline_f1").agg(
+    scores = decision_metrics(scored, ["repeat", "variant"]).withColumns(
+        {"baseline_f1": baseline, "column_name": F.get(constant(model.inputs, "array<string>"), "variant")}
+    )
+    importance = scores.where(f"variant != {_UNSHUFFLED}").groupBy("column_name", "baseline_f1").agg(
         F.expr(f"round(avg(baseline_f1 - f1), {MEAN_DECIMALS}) AS importance_mean"),
         F.expr(f"round(stddev_pop(baseline_f1 - f1), {MEAN_DECIMALS}) AS importance_std"),
     )
-    return importance.selectExpr("*", "row_number() OVER (ORDER BY importance_mean DESC, column_name) AS importance_rank")
+    most_important_first = Window.orderBy(F.desc("importance_mean"), "column_name")
+    return importance.withColumn("importance_rank", F.row_number().over(most_important_first))
 
 
 def shuffled_scores(model: RiskModel, rows: DataFrame, repeats: int, seed: int = SEED) -> DataFrame:
     """Score every row per `repeat` and `variant`, the number of the input that it takes from its `donor`.
 
-    Each repeat pairs every row with a random donor, through one join on position that serves all inputs.
     The log-odds are a sum of one part per input, so a variant swaps one part instead of running the
     model again. Only the helpfulness pressure, which mixes two inputs, is recomputed.
     """
     space, weights = model.components.space, model.weights
-    pressure = next(step for step in model.preparation.stages if isinstance(step, PressureFlagModel))
-    mixing = (pressure.rate, pressure.helpfulness)
-    parts = {f"_part{place}": sorted(derived_names(name)) for place, name in enumerate(model.inputs)}
-    split = space.with_weighted_sums(model.prepare(rows, [*KEYS, LABEL, *mixing]), weights, parts)
-    split = checkpoint(split.selectExpr("_kept.*", f"array({', '.join(parts)}) AS parts", f"{' + '.join(parts)} AS total"))
-
-    takers = shuffled(split, KEYS, [], seed, "taker").select("_position", F.struct(*split.columns).alias("own"))
-    copies = split.withColumn("repeat", F.expr(f"explode(sequence(1, {repeats}))"))
-    donors = shuffled(copies, [*KEYS, "repeat"], ["repeat"], seed, "donor")
-    donors = donors.select("_position", "repeat", F.struct(*split.columns).alias("donor"))
-    pairs = donors.repartition(parallelism(rows.sparkSession), "_position").join(takers, "_position")
+    parts = {f"_part{place}": derived_names(name) for place, name in enumerate(model.inputs)}
+    itemised = space.with_weighted_sums(model.prepare(rows, [*KEYS, LABEL, *PRESSURE_INPUTS]), weights, parts)
+    itemised = itemised.selectExpr("_kept.*", f"array({', '.join(parts)}) AS parts", f"{' + '.join(parts)} AS total")
+
+    pairs = _with_donors(checkpoint(itemised), repeats, seed)
     variants = pairs.selectExpr("*", f"explode(sequence({_UNSHUFFLED}, {len(parts) - 1})) AS variant").selectExpr(
         "*",
         f"own.{LABEL} AS outcome",
         "own.total + coalesce(get(donor.parts, variant) - get(own.parts, variant), 0D) AS additive",
-        *(f"if(variant = {model.inputs.index(name)}, donor.{name}, own.{name}) AS {name}" for name in mixing),
+        *(f"if(variant = {model.inputs.index(name)}, donor.{name}, own.{name}) AS {name}" for name in PRESSURE_INPUTS),
     )
-    mixed = space.with_weighted_sums(model.preparation.transform(variants), weights, {"mixed": [PRESSURE, HIGH_PRESSURE]})
+    pressures = model.preparation.transform(variants)
+    mixed = space.with_weighted_sums(pressures, weights, {"mixed": [PRESSURE, HIGH_PRESSURE]})
     return model.with_decision(mixed, f"additive + mixed + {double(model.offset)}")
+
+
+def _with_donors(rows: DataFrame, repeats: int, seed: int) -> DataFrame:
+    """Per `repeat`, a random one-to-one pairing of each row (`own`) with a `donor`: a join on position."""
+    whole_row = F.struct(*rows.columns)
+    takers = shuffled(rows, KEYS, [], seed, "taker").select("_position", whole_row.alias("own"))
+    copies = rows.withColumn("repeat", F.expr(f"explode(sequence(1, {repeats}))"))
+    donors = shuffled(copies, [*KEYS, "repeat"], ["repeat"], seed, "donor")
+    donors = donors.select("_position", "repeat", whole_row.alias("donor"))
+    return donors.repartition(parallelism(rows.sparkSession), "_position").join(takers, "_position")

@@ -18,12 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import flag, quoted
-from starsift.ml.components import Components, FeatureSpace, Level, filtered_components
-from starsift.ml.encoding import LEVEL
+from starsift.ml.components import Components, filtered_components
 from starsift.ml.logistic import Fit, Problem, balanced_weights, fit_logistic
 from starsift.ml.steps import DateParts, FittedStep, HybridImputer, PressureFlag, RobustScaler, Step
 from starsift.operators.columns import require_columns, union_all
-from starsift.operators.joins import LookupTable
 from starsift.operators.panel import LABEL
 from starsift.operators.scores import DEFAULT_THRESHOLD
 from starsift.runtime import local_frame, measured_checkpoint
@@ -79,7 +77,7 @@ class RiskModel(Model):
     @property
     def weights(self) -> np.ndarray:
         """Projection and regression collapsed into one weight per feature."""
-        return np.ascontiguousarray(self.components.vectors) @ self.coefficients
+        return self.components.vectors @ self.coefficients
 
     @property
     def offset(self) -> float:
@@ -109,34 +107,25 @@ class RiskModel(Model):
         return local_frame(spark, rows, "step string, rows_fitted bigint")
 
     def save_to(self, release: Release, name: str = "model") -> None:
-        components, space = self.components, self.components.space
-        if space.rare:
-            release.write({f"{name}_rare_levels": space.rare.table})
+        self.components.save_to(release, name)
         document = {
             "settings": asdict(self.settings),
             "inputs": self.inputs,
             "preparation": [step.to_dict() for step in self.preparation.stages],
-            "space": {field: getattr(space, field) for field in ("numeric", "categorical", "levels", "rare_width")},
-            "rows_fitted": components.rows_fitted,
-            "components": {f: getattr(components, f).tolist() for f in ("selected", "means", "vectors", "ratios")},
             "coefficients": self.coefficients.tolist(),
             "intercept": self.intercept,
             "threshold": self.threshold,
         }
-        release.write_document(f"{name}.json", json.dumps(document))
+        release.write_document(f"{name}/model.json", json.dumps(document))
 
     @classmethod
     def load_from(cls, release: Release, name: str = "model") -> RiskModel:
-        stored = json.loads(release.document(f"{name}.json"))
-        space = stored["space"] | {"levels": [Level(*level) for level in stored["space"]["levels"]]}
-        if space["rare_width"]:
-            space["rare"] = LookupTable(release.table(f"{name}_rare_levels"), LEVEL)
-        arrays = {field: np.array(values) for field, values in stored["components"].items()}
+        stored = json.loads(release.document(f"{name}/model.json"))
         return cls(
             RiskSettings(**stored["settings"]),
             stored["inputs"],
             PipelineModel([FittedStep.from_dict(step) for step in stored["preparation"]]),
-            Components(FeatureSpace(**space), stored["rows_fitted"], **arrays),
+            Components.load_from(release, name),
             np.array(stored["coefficients"]),
             stored["intercept"],
             stored["threshold"],
@@ -172,7 +161,8 @@ class Design:
         prepared = _prepare(self._preparation, dataset, self._inputs, ["outcome", "held_out", *keep])
         share = max(settings.pca_share for settings in candidates)
         thresholds = {settings.variance_threshold for settings in candidates}
-        self._components = filtered_components(prepared.where("NOT _kept.held_out").drop("_kept"), row_count, thresholds, share)
+        train = prepared.where("NOT _kept.held_out").drop("_kept")
+        self._components = filtered_components(train, row_count, thresholds, share)
         scores, places = _side_by_side(prepared, self._components, first_group)
         is_positive = f"outcome = 1 AND NOT held_out AND group = {first_group}"
         self.rows, positives = measured_checkpoint(scores, F.expr(f"count_if({is_positive})"))
@@ -181,8 +171,9 @@ class Design:
         self.fits = []
         for settings in candidates:
             group, start = places[settings.variance_threshold]
-            columns = tuple(range(start, start + len(self._components_of(settings).ratios)))
-            self.fits.append(Fit(Problem((group,), columns, settings.c, settings.penalty, weights[settings.class_weight])))
+            columns = tuple(range(start, start + len(self._components_of(settings))))
+            problem = Problem((group,), columns, settings.c, settings.penalty, weights[settings.class_weight])
+            self.fits.append(Fit(problem))
 
     def model(self, candidate: int) -> RiskModel:
         """A candidate's complete model, once its fit has been run."""
@@ -207,7 +198,7 @@ def _side_by_side(
         by_space[components.space][threshold] = components
     groups, places = [], {}
     for group, (space, members) in enumerate(by_space.items(), first_group):
-        starts = accumulate((len(components.ratios) for components in members.values()), initial=0)
+        starts = accumulate(map(len, members.values()), initial=0)
         places |= {threshold: (group, start) for threshold, start in zip(members, starts)}
         vectors = np.hstack([components.vectors for components in members.values()])
         offsets = np.hstack([components.offsets for components in members.values()])

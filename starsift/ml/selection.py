@@ -16,7 +16,7 @@ from starsift.ml.encoding import LEVEL, OneHotModel, level_counts
 from starsift.ml.logistic import Fit, Problem, fit_logistic, predict
 from starsift.operators.columns import stack_numbers
 from starsift.operators.sampling import FOLDS, SEED, stratified_folds
-from starsift.operators.scores import MEAN_DECIMALS, decision_metrics
+from starsift.operators.scores import DEFAULT_THRESHOLD, MEAN_DECIMALS, decision_metrics
 from starsift.runtime import checkpoint
 
 VARIANCE_THRESHOLD = 0.01
@@ -40,7 +40,11 @@ class VarianceFilter:
     """
 
     def __init__(
-        self, frame: DataFrame, numeric: Sequence[str], categorical: Sequence[str], threshold: float = VARIANCE_THRESHOLD
+        self,
+        frame: DataFrame,
+        numeric: Sequence[str],
+        categorical: Sequence[str],
+        threshold: float = VARIANCE_THRESHOLD,
     ):
         share = f"review_count / {double(frame.count())}"
         levels = level_counts(frame, categorical).selectExpr(*LEVEL, f"{share} * (1 - {share}) AS variance")
@@ -96,7 +100,8 @@ def eliminate_features(
     whole, *per_fold = _elimination_paths(rows, [Problem(groups, everything) for groups in trains], fewest)
 
     held_out = [(fold, len(fit.coefficients), fit) for fold, path in zip(all_folds, per_fold) for fit in path]
-    decided = predict(rows.withColumn("fold", F.col("group")), held_out).withColumn("predicted", F.expr("probability > 0.5D"))
+    scored = predict(rows.withColumn("fold", F.col("group")), held_out)
+    decided = scored.withColumn("predicted", F.col("probability") > DEFAULT_THRESHOLD)
     mean_f1 = decision_metrics(decided, ["model", "fold"]).groupBy("model").agg(F.round(F.avg("f1"), MEAN_DECIMALS))
     f1_by_count = dict(sorted(mean_f1.collect()))
 

@@ -25,6 +25,7 @@ from starsift.runtime import concurrently, local_frame
 MISSING_TEXT = "missing"
 PRESSURE = "negative_helpfulness_pressure"
 HIGH_PRESSURE = f"high_{PRESSURE}"
+PRESSURE_INPUTS = ("monthly_negative_rate", "monthly_avg_helpful")
 
 _DATE_TYPES = ("date", "timestamp", "timestamp_ntz")
 _DATE_NAME_HINTS = ("date", "year_month")
@@ -147,26 +148,22 @@ class HybridImputerModel(FittedStep):
 class PressureFlag(Step):
     """Learn above which quantile the helpfulness pressure counts as high."""
 
-    rate: str = "monthly_negative_rate"
-    helpfulness: str = "monthly_avg_helpful"
     share: float = 0.75
 
     def _fit(self, train: DataFrame) -> PressureFlagModel:
-        pressures = train.select(helpfulness_pressure(self.rate, self.helpfulness).alias(PRESSURE))
+        pressures = train.select(helpfulness_pressure(*PRESSURE_INPUTS).alias(PRESSURE))
         rows, threshold = _per_variable(pressures, [PRESSURE], F.sum("rows"), quantile(self.share))[PRESSURE]
-        return PressureFlagModel(rows, self.rate, self.helpfulness, threshold)
+        return PressureFlagModel(rows, threshold)
 
 
 @dataclass(eq=False)
 class PressureFlagModel(FittedStep):
     """Add the helpfulness pressure, and a flag for exceeding the learned threshold."""
 
-    rate: str
-    helpfulness: str
     threshold: float | None
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        pressure = helpfulness_pressure(self.rate, self.helpfulness)
+        pressure = helpfulness_pressure(*PRESSURE_INPUTS)
         return frame.withColumns({PRESSURE: pressure, HIGH_PRESSURE: flag(pressure - self.threshold > _PRESSURE_NOISE)})
 
 
@@ -243,9 +240,9 @@ class ScalerModel(FittedStep):
         return local_frame(spark, rows, schema)
 
 
-def derived_names(source: str) -> set[str]:
+def derived_names(source: str) -> list[str]:
     """The names that `DateParts` and `HybridImputer` can give to what they derive from one column."""
-    return {source + part + flagged for part in ("", "_year", "_month") for flagged in ("", "_is_null")}
+    return [source + part + flagged for part in ("", "_year", "_month") for flagged in ("", "_is_null")]
 
 
 def _divisor(spread: float) -> float:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import settled
 from starsift.ml.logistic import fit_logistic, predict
 from starsift.ml.risk import Design, RiskModel, RiskSettings
-from starsift.operators.columns import union_all
+from starsift.operators.columns import tagged_union, union_all
 from starsift.operators.panel import KEYS, LABEL
 from starsift.operators.sampling import FOLDS, SEED, stratified_folds
 from starsift.operators.scores import (
@@ -115,7 +115,9 @@ FINE_SEARCH = Search(
 )
 NARROW_SEARCH = Search(
     "iteration_3",
-    SearchSpace([0.0075, 0.01, 0.0125, 0.015], [0.825, 0.85, 0.875], LogUniform(0.0008, 0.02), class_weights=["balanced"]),
+    SearchSpace(
+        [0.0075, 0.01, 0.0125, 0.015], [0.825, 0.85, 0.875], LogUniform(0.0008, 0.02), class_weights=["balanced"]
+    ),
     candidates=50,
     threshold_rule=BEST_F1,
 )
@@ -239,12 +241,15 @@ def run_searches(train: DataFrame, searches: Sequence[Search], folds: int = FOLD
 
 def evaluate_models(models: Mapping[str, RiskModel], rows: DataFrame) -> DataFrame:
     """Each `run_name`'s settings and metrics on `rows`: as `variant` default, and as tuned if it has a threshold."""
-    variants = [(name, "default", DEFAULT_THRESHOLD, *astuple(model.settings)) for name, model in models.items()]
-    variants += [(name, "tuned", m.threshold, *astuple(m.settings)) for name, m in models.items() if m.threshold is not None]
-    listing = local_frame(rows.sparkSession, variants, f"run_name string, variant string, threshold double, {SETTINGS_SCHEMA}")
-    scored = union_all(
-        model.transform(rows).select(F.lit(name).alias("run_name"), F.col(LABEL).alias("outcome"), "probability")
+    variants = [
+        (name, variant, threshold, *astuple(model.settings))
         for name, model in models.items()
-    )
+        for variant, threshold in (("default", DEFAULT_THRESHOLD), ("tuned", model.threshold))
+        if threshold is not None
+    ]
+    schema = f"run_name string, variant string, threshold double, {SETTINGS_SCHEMA}"
+    listing = local_frame(rows.sparkSession, variants, schema)
+    scored = tagged_union("run_name", **{name: model.transform(rows) for name, model in models.items()})
+    scored = scored.select("run_name", F.col(LABEL).alias("outcome"), "probability")
     predicted = F.expr("if(variant = 'tuned', probability >= threshold, probability > threshold)")
     return binary_metrics(scored.join(F.broadcast(listing), "run_name"), listing.columns, predicted)

@@ -38,6 +38,13 @@ def top_values(counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def top_category_rows(frame: DataFrame, name: str, k: int = 5) -> DataFrame:
+    """The rows that have one of a column's `k` most frequent non-null values. The filter reaches the scan."""
+    value = column(name)
+    largest = frame.where(value.isNotNull()).groupBy(value.alias("value")).count().orderBy(F.desc("count"), "value")
+    return frame.where(value.isin([row.value for row in largest.take(k)]))
+
+
 def categorical_profile(counts: DataFrame, rare_at_most: int = RARE_AT_MOST) -> DataFrame:
     """One row per column, ranked by cardinality, with its dominant value and its number of rare values."""
     per_column = counts.groupBy("column_name").agg(

@@ -11,6 +11,8 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType
 
 from starsift.functions.expressions import quoted
 
+SIDES = ("reference", "current")
+
 
 def require_columns(columns: Iterable[str], **frames: DataFrame) -> None:
     """Fail before any work starts, naming every missing column and the input that lacks it."""
@@ -40,6 +42,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def tagged_union(tag: str, /, **frames: DataFrame) -> DataFrame:
+    """All frames' rows, each with its frame's name in the column `tag`."""
+    return union_all(frame.withColumn(tag, F.lit(name)) for name, frame in frames.items())
+
+
 def with_formulas(frame: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Like `withColumns`, from SQL text, which is much quicker to hand to Spark for dozens of columns."""
     columns = {name: quoted(name) for name in frame.columns} | dict(formulas)
@@ -54,8 +61,10 @@ def keep_where(frame: DataFrame, condition: Column) -> DataFrame:
     return frame.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
-def per_feature(frame: DataFrame, keep: Sequence[str], features: Sequence[str], **values: Callable[[str], str]) -> DataFrame:
-    """Long form with several value columns: one row per `feature`, each value given as SQL by the feature's name."""
+def per_feature(
+    frame: DataFrame, keep: Sequence[str], features: Sequence[str], **values: Callable[[str], str]
+) -> DataFrame:
+    """Long form with several value columns: one row per `feature`, whose name gives each value's SQL."""
     cells = [cell for name in features for cell in (F.lit(name), *(F.expr(value(name)) for value in values.values()))]
     return frame.select(*keep, F.stack(F.lit(len(features)), *cells).alias("feature", *values))
 

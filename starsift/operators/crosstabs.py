@@ -11,7 +11,9 @@ from starsift.functions.expressions import column, quoted
 from starsift.functions.grades import imbalance_level
 from starsift.functions.sentiment import SENTIMENTS
 from starsift.operators.columns import stack_texts
+from starsift.operators.joins import lookup
 from starsift.operators.ordering import top_k
+from starsift.runtime import checkpoint
 
 
 def class_balance(frame: DataFrame, target: str) -> DataFrame:
@@ -29,6 +31,13 @@ def class_balance(frame: DataFrame, target: str) -> DataFrame:
     return balance.withColumn("imbalance_level", imbalance_level(F.col("imbalance_ratio")))
 
 
+def contingency(frame: DataFrame, rows: str, columns: str) -> DataFrame:
+    """The non-empty cells of two columns of any cardinality, with each cell's share of its row."""
+    cells = checkpoint(frame.groupBy(column(rows), column(columns)).agg(F.count("*").alias("review_count")))
+    totals = cells.groupBy(column(rows)).agg(F.sum("review_count").alias("_total"))
+    return lookup(cells, totals, [rows]).withColumn("share_pct", F.expr("100 * review_count / _total")).drop("_total")
+
+
 def crosstab(
     frame: DataFrame, by: Sequence[str], target: str = "sentiment", classes: Sequence[str] = SENTIMENTS
 ) -> DataFrame:

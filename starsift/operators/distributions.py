@@ -112,6 +112,11 @@ def summary_by_class(frame: DataFrame, columns: Sequence[str], target: str, clas
     return summary.select(target, "variable", "value_count", "mean", "median", "stddev", "minimum", "maximum")
 
 
+def means_by_class(frame: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """The `mean` of each `variable` per class, in one aggregate."""
+    return stack_numbers(frame, columns, [target]).groupBy(target, "variable").agg(F.avg("value").alias("mean"))
+
+
 def trimmed_boxes(frame: DataFrame, columns: Sequence[str], target: str, keep_share: float = 0.95) -> DataFrame:
     """Box-plot figures per class, after cutting each variable at a quantile of all rows."""
     counts = checkpoint(value_counts(frame, columns, [target]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column, double, flag, ratio_or_zero, settled
 from starsift.functions.text import char_count, word_count
-from starsift.operators.columns import numeric_columns, stack_numbers, stack_texts, union_all
+from starsift.operators.columns import SIDES, numeric_columns, stack_numbers, stack_texts, tagged_union
 from starsift.operators.distributions import quantile
 from starsift.operators.ordering import running_totals
 from starsift.runtime import checkpoint, concurrently, local_frame
@@ -33,7 +33,6 @@ MISSING_CATEGORY = "__MISSING__"
 NUMERIC, CATEGORICAL = "numérica", "categórica/texto"
 # Column names that are taken for free text unless others are given.
 TEXT_COLUMNS = ("reviews.text", "review_text", "review_texto", "text", "content", "review")
-SIDES = ("reference", "current")
 
 _REPORT_SCHEMA = """
     column_name string, feature_type string, reference_missing_rate double, current_missing_rate double,
@@ -259,7 +258,7 @@ def _with_shares(counts: DataFrame) -> DataFrame:
 
 
 def _both_sides(stack: Callable, reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return union_all(
-        stack(frame, [name for name in columns if name in frame.columns]).withColumn("side", F.lit(side))
-        for side, frame in zip(SIDES, (reference, current))
-    )
+    def stacked(frame: DataFrame) -> DataFrame:
+        return stack(frame, [name for name in columns if name in frame.columns])
+
+    return tagged_union("side", reference=stacked(reference), current=stacked(current))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column
-from starsift.operators.distributions import distribution, statistics
+from starsift.operators.columns import keep_where
+from starsift.operators.distributions import distribution, quantile, statistics
 from starsift.runtime import checkpoint
 
 IQR_REACH = 1.5
@@ -46,15 +47,21 @@ def with_outlier_flags(frame: DataFrame, limits: DataFrame) -> DataFrame:
     """List on each row, alphabetically, the variables that break each rule. Null breaks neither."""
     by_iqr, by_zscore = [], []
     for limit in sorted(limits.collect(), key=lambda row: row.variable):
-        value = column(limit.variable)
-        by_iqr.append(F.when(_outside_fences(value, F.lit(limit.lower_fence), F.lit(limit.upper_fence)), limit.variable))
-        by_zscore.append(F.when(_far_from_mean(value, F.lit(limit.mean), F.lit(limit.stddev)), limit.variable))
+        name, value = limit.variable, column(limit.variable)
+        by_iqr.append(F.when(_outside_fences(value, F.lit(limit.lower_fence), F.lit(limit.upper_fence)), name))
+        by_zscore.append(F.when(_far_from_mean(value, F.lit(limit.mean), F.lit(limit.stddev)), name))
     flagged = frame.withColumns(
         {"iqr_variables": F.array_compact(F.array(*by_iqr)), "zscore_variables": F.array_compact(F.array(*by_zscore))}
     )
     return flagged.withColumn("has_iqr_outlier", F.size("iqr_variables") > 0)
 
 
+def up_to_quantile(frame: DataFrame, name: str, share: float = 0.95) -> DataFrame:
+    """The rows whose value is at or below a quantile of its column."""
+    (cutoff,) = distribution(frame, [name]).agg(quantile(share)).head()
+    return keep_where(frame, column(name) <= F.lit(cutoff))
+
+
 def winsorize(frame: DataFrame, columns: Sequence[str], lower: float = 0.01, upper: float = 0.99) -> DataFrame:
     """Add `<column>_winsorized`: the value clipped to two quantiles of its column. Null stays null."""
     bounds = statistics(distribution(frame, columns), low=lower, high=upper).select("variable", "low", "high")

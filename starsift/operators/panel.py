@@ -117,14 +117,17 @@ def product_month_panel(reviews: DataFrame) -> DataFrame:
     return _panel(reviews).drop("product")
 
 
-def panel_with_products(reviews: DataFrame) -> DataFrame:
-    """The panel with each product's all-time features on every row."""
-    return _with_product_columns(_panel(reviews)).drop("product")
+def panel_with_products(reviews: DataFrame, point_in_time: bool = False) -> DataFrame:
+    """The panel with its product's features on every row: all-time ones, or those known by the month's end."""
+    return _with_product_columns(_panel(reviews, point_in_time)).drop("product")
 
 
-def risk_dataset(reviews: DataFrame) -> DataFrame:
-    """The modelling dataset: product-months, product features and the lagged label, without its inputs."""
-    return with_risk_label(panel_with_products(reviews)).drop(*LEAKING_COLUMNS)
+def risk_dataset(reviews: DataFrame, point_in_time: bool = False) -> DataFrame:
+    """The modelling dataset: product-months, product features and the lagged label, without its inputs.
+
+    All-time product features let a row see later months; `point_in_time` closes that gap.
+    """
+    return with_risk_label(panel_with_products(reviews, point_in_time)).drop(*LEAKING_COLUMNS)
 
 
 def with_trends(months: DataFrame) -> DataFrame:
@@ -166,9 +169,9 @@ def with_yearly_totals(dataset: DataFrame) -> DataFrame:
 
     A product therefore counts once for every month that it has in the year.
     """
-    counts = ("negative_reviews", "neutral_reviews", "positive_reviews")
+    totals = (F.sum(f"{kind}_reviews").alias(f"total_{kind}_reviews") for kind in ("negative", "neutral", "positive"))
     dated = dataset.withColumn("review_year", F.substring("year_month", 1, 4).try_cast("int"))
-    total_per_year = dated.groupBy(F.col("review_year").alias("_year")).agg(*(F.sum(n).alias(f"total_{n}") for n in counts))
+    total_per_year = dated.groupBy(F.col("review_year").alias("_year")).agg(*totals)
     return dated.join(F.broadcast(total_per_year), F.expr("review_year <=> _year")).drop("_year")
 
 
@@ -180,8 +183,9 @@ def _totals(names: Iterable[str]) -> list[Column]:
     return [F.expr("{}({}) AS {}".format(*TOTALS[name], name)) for name in names]
 
 
-def _panel(reviews: DataFrame) -> DataFrame:
-    lifetime = f"OVER ({_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+def _panel(reviews: DataFrame, point_in_time: bool = False) -> DataFrame:
+    last_month = "CURRENT ROW" if point_in_time else "UNBOUNDED FOLLOWING"
+    lifetime = f"OVER ({_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND {last_month})"
     product = ", ".join(f"'{name}', {merge}({name}) {lifetime}" for name, (merge, _) in TOTALS.items())
     months = monthly_totals(reviews).withColumn("product", F.expr(f"named_struct({product})"))
     return with_trends(months.select(*KEYS, *monthly_columns(), "product"))

@@ -1,19 +1,19 @@
 """Classification quality from target and predicted labels, and its change between two datasets.
 
-Scored rows are reduced to confusion counts in one aggregate; all else is arithmetic on those.
+Scored rows are reduced to confusion counts in one aggregate; all else is arithmetic on those. Only
+rows with both labels are evaluated, but a label counts even if it occurs on incomplete rows alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import column, ratio_or_zero, settled
-from starsift.operators.columns import require_columns, union_all
-from starsift.operators.drift import SIDES
+from starsift.functions.expressions import column, constant, ratio_or_zero, settled
+from starsift.operators.columns import SIDES, require_columns, tagged_union
 from starsift.runtime import CLASS_LABELS, checkpoint
 
 # A fall of this much raises an alert.
@@ -24,37 +24,29 @@ CLASS_F1_DROP = 0.10
 CLASS_METRICS = ("precision", "recall", "f1")
 OVERALL_METRICS = ("accuracy", *(f"{mean}_{metric}" for mean in ("macro", "weighted") for metric in CLASS_METRICS))
 
-_EVALUATED = "if(target_label IS NULL OR predicted_label IS NULL, 0, row_count)"
+_LABELS = ("target_label", "predicted_label")
 
 
 def confusion_counts(scored: DataFrame, target: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """`row_count` per group, `target_label` and `predicted_label`, as text. Incomplete rows are counted too."""
-    labels = (
-        column(target).cast("string").alias("target_label"),
-        column(prediction).cast("string").alias("predicted_label"),
-    )
+    labels = (column(source).cast("string").alias(name) for source, name in zip((target, prediction), _LABELS))
     return scored.groupBy(*by, *labels).agg(F.count("*").alias("row_count"))
 
 
-def class_labels(frame: DataFrame, *columns: str) -> list[str]:
-    """The distinct non-null values of some label columns, in code point order."""
-    most = CLASS_LABELS.of(frame)
-    values = frame.select(F.explode(F.array(*map(column, columns)))).dropna().distinct()
-    labels = sorted(label for (label,) in values.limit(most + 1).collect())
-    if len(labels) > most:
-        raise ValueError(f"Over {most} distinct class labels; check the columns or raise {CLASS_LABELS.key}.")
-    return labels
-
-
-def class_metrics(counts: DataFrame, labels: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Support, precision, recall and F1 per group and label, 0 when undefined, over the complete rows."""
-    tallies = counts.withColumn("label", _each(labels)).groupBy(*by, "label").agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr(f"sum(if(target_label = label, {_EVALUATED}, 0)) AS support"),
-        F.expr(f"sum(if(predicted_label = label, {_EVALUATED}, 0)) AS predicted"),
-        F.expr("sum(if(target_label = label AND predicted_label = label, row_count, 0)) AS hits"),
+def class_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and `label`: support, precision, recall and F1 (0 when undefined), and the group's `row_count`."""
+    evaluated = F.expr("if(target_label IS NULL OR predicted_label IS NULL, 0, row_count)")
+    # A cell counts once for its true label and once for its predicted one.
+    roles = counts.withColumn("evaluated", evaluated).selectExpr(
+        "*", "stack(2, true, target_label, false, predicted_label) AS (is_target, label)"
+    )
+    tallies = roles.groupBy(*by, "label").agg(
+        F.expr(f"sum(sum(if(is_target, row_count, 0))) OVER (PARTITION BY {', '.join(by)}) AS row_count"),
+        F.expr("sum(if(is_target, evaluated, 0)) AS support"),
+        F.expr("sum(if(is_target, 0, evaluated)) AS predicted"),
+        F.expr("sum(if(is_target AND target_label = predicted_label, evaluated, 0)) AS hits"),
     )
-    return tallies.withColumns(
+    return tallies.dropna(subset="label").withColumns(
         {
             "precision": ratio_or_zero("hits", "predicted"),
             "recall": ratio_or_zero("hits", "support"),
@@ -63,139 +55,160 @@ def class_metrics(counts: DataFrame, labels: Sequence[str], by: Sequence[str] =
     )
 
 
-def overall_metrics(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def overall_metrics(classes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Row counts, accuracy, and the plain and support-weighted means of `class_metrics`."""
     return classes.groupBy(*by).agg(
         F.expr("max(row_count) AS row_count"),
         F.expr("sum(support) AS evaluated_rows"),
         F.expr("max(row_count) - sum(support) AS dropped_rows"),
-        ratio_or_zero("sum(hits)", "sum(support)").alias("accuracy"),
-        *(F.expr(f"avg({metric}) AS macro_{metric}") for metric in CLASS_METRICS),
-        *(ratio_or_zero(f"sum({m} * support)", "sum(support)").alias(f"weighted_{m}") for m in CLASS_METRICS),
+        *(F.expr(f"{formula} AS {name}") for name, formula in _overall_formulas().items()),
     )
 
 
-def confusion_matrix(counts: DataFrame, labels: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Each group's complete rows per pair of labels, with zeros for the pairs that never occur."""
-    zeros = counts.select(*by).distinct().withColumn("target_label", _each(labels))
-    zeros = zeros.withColumn("predicted_label", _each(labels)).withColumn("row_count", F.lit(0))
-    cells = counts.unionByName(zeros).dropna(subset=["target_label", "predicted_label"])
-    return cells.groupBy(*by, "target_label", "predicted_label").agg(F.sum("row_count").alias("row_count"))
+def confusion_matrix(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's evaluated rows for every pair of labels that any group has, zeros included.
 
+    The result is a square, so a column with too many distinct values to be a label is refused.
+    """
+    most = CLASS_LABELS.of(counts)
+    distinct = counts.select(F.explode(F.array(*_LABELS))).dropna().distinct()
+    labels = [label for (label,) in distinct.limit(most + 1).collect()]
+    if len(labels) > most:
+        raise ValueError(f"Over {most} distinct class labels; check the columns or raise {CLASS_LABELS.key}.")
 
-@dataclass(frozen=True)
-class PerformanceComparison:
-    """A model's results on reference and current data, measured over the labels that either has."""
+    zeros = counts.select(*by).distinct().withColumn("row_count", F.lit(0))
+    for name in _LABELS:
+        zeros = zeros.withColumn(name, F.explode(constant(labels, "array<string>")))
+    cells = counts.dropna(subset=_LABELS).unionByName(zeros)
+    return cells.groupBy(*by, *_LABELS).agg(F.sum("row_count").alias("row_count"))
 
-    counts: DataFrame
-    labels: list[str]
 
-    @classmethod
-    def of(cls, reference: DataFrame, current: DataFrame, target: str, prediction: str) -> PerformanceComparison:
-        require_columns([target, prediction], reference=reference, current=current)
-        counts = union_all(
-            confusion_counts(frame, target, prediction).withColumn("side", F.lit(side))
-            for side, frame in zip(SIDES, (reference, current))
-        )
-        counts = checkpoint(counts)
-        return cls(counts, class_labels(counts, "target_label", "predicted_label"))
+class PerformanceComparison:
+    """A model's results on reference and current data, both measured over the labels that either has."""
 
-    def require_evaluated_rows(self) -> None:
-        evaluated = {side for (side,) in self.counts.dropna().select("side").distinct().collect()}
-        for side in SIDES:
-            if side not in evaluated:
-                raise ValueError(f"The {side} data has no row with both a target and a prediction.")
+    def __init__(self, reference: DataFrame, current: DataFrame, target: str, prediction: str):
+        require_columns([target, prediction], reference=reference, current=current)
+        counts = (confusion_counts(scored, target, prediction) for scored in (reference, current))
+        self._counts = checkpoint(_with_shared_labels(*counts))
 
+    @cached_property
     def classes(self) -> DataFrame:
-        return class_metrics(self.counts, self.labels, ["side"])
+        return checkpoint(class_metrics(self._counts, ["side"]))
 
+    @cached_property
     def confusion_matrices(self) -> DataFrame:
-        return confusion_matrix(self.counts, self.labels, ["side"])
+        return confusion_matrix(self._counts, ["side"])
+
+    def require_evaluated_rows(self) -> None:
+        evaluated = dict(self.classes.groupBy("side").sum("support").collect())
+        for side in SIDES:
+            if not evaluated.get(side):
+                raise ValueError(f"The {side} data has no row with both a target and a prediction.")
 
     def class_deltas(self) -> DataFrame:
         """One row per label with both sides' metrics, the change in F1 and its status."""
-        paired = self.classes().groupBy("label").agg(*_side_by_side("support", *CLASS_METRICS))
-        deltas = paired.withColumn("f1_delta", F.expr("current_f1 - reference_f1"))
-        return deltas.withColumn("status", F.when(_fell("f1_delta", CLASS_F1_DROP), "Alerta").otherwise("OK"))
+        shown = (f"{side}_{name}" for name in ("support", *CLASS_METRICS) for side in SIDES)
+        status = F.when(F.col("has_fallen"), "Alerta").otherwise("OK")
+        return _paired_classes(self.classes, []).select("label", *shown, "f1_delta", status.alias("status"))
 
     def metric_deltas(self) -> DataFrame:
         """One row per overall metric with its change, and on every row the alert and the classes behind it."""
-        dropped = sorted(row.label for row in self.class_deltas().where("status != 'OK'").select("label").collect())
-        long = overall_metrics(self.classes(), ["side"]).unpivot("side", list(OVERALL_METRICS), "metric", "value")
-        deltas = long.groupBy("metric").agg(*_side_by_side("value"))
-        metric = F.col("metric")
-        alarming = ((metric == "accuracy") & _fell("delta", ACCURACY_DROP)) | (
-            (metric == "macro_f1") & _fell("delta", MACRO_F1_DROP)
+        pairs = ", ".join(f"'{name}', reference_{name}, current_{name}" for name in OVERALL_METRICS)
+        long = _verdicts(self.classes, []).selectExpr(
+            "*", f"stack({len(OVERALL_METRICS)}, {pairs}) AS (metric, reference_value, current_value)"
         )
-        return deltas.withColumn("delta", F.expr("current_value - reference_value")).withColumns(
-            {
-                "status": F.when(settled("delta") < 0, "Baja").otherwise("Mejora/estable"),
-                "classes_with_f1_drop": F.lit(dropped).cast("array<string>"),
-                "alert_detected": F.bool_or(alarming).over(Window.partitionBy()) | F.lit(bool(dropped)),
-            }
+        delta = F.expr("current_value - reference_value")
+        return long.select(
+            "metric",
+            "reference_value",
+            "current_value",
+            delta.alias("delta"),
+            F.when(settled(delta) < 0, "Baja").otherwise("Mejora/estable").alias("status"),
+            "classes_with_f1_drop",
+            "alert_detected",
         )
 
     def sides(self) -> DataFrame:
         """One row per side with its overall metrics, and its class metrics and confusion matrix nested."""
-        matrix_rows = self.confusion_matrices().groupBy("side", F.col("target_label").alias("label")).agg(
+        matrix_rows = self.confusion_matrices.groupBy("side", F.col("target_label").alias("label")).agg(
             F.expr("sort_array(collect_list(struct(predicted_label, row_count))).row_count AS cells")
         )
-        nested = self.classes().join(matrix_rows, ["side", "label"]).groupBy("side").agg(
+        per_class = "struct(label, support, precision, recall, f1 AS f1_score)"
+        nested = self.classes.join(matrix_rows, ["side", "label"]).groupBy("side").agg(
             F.expr("sort_array(collect_list(label)) AS labels"),
             F.expr("sort_array(collect_list(struct(label, cells))).cells AS confusion_values"),
-            F.expr("sort_array(collect_list(struct(label, support, precision, recall, f1 AS f1_score)))").alias(
-                "class_metrics"
-            ),
+            F.expr(f"sort_array(collect_list({per_class})) AS class_metrics"),
         )
-        return overall_metrics(self.classes(), ["side"]).join(nested, "side")
+        return overall_metrics(self.classes, ["side"]).join(nested, "side")
 
 
 def performance_by_period(reference: DataFrame, current: DataFrame, period: str) -> DataFrame:
     """Compare each period's confusion counts with the reference's, over the labels that either has.
 
     The reference is copied to every period as its few confusion cells. A period's figures are null
-    if it or the reference has no complete row.
+    if it or the reference has no row to evaluate.
     """
-    labels = class_labels(reference.unionByName(current.drop(period)), "target_label", "predicted_label")
-    cells = reference.agg(F.collect_list(F.struct("target_label", "predicted_label", "row_count"))).scalar()
+    cells = reference.agg(F.collect_list(F.struct(*_LABELS, "row_count"))).scalar()
     copies = current.select(period).distinct().withColumn("cells", cells).select(period, F.inline("cells"))
-    counts = copies.withColumn("side", F.lit("reference")).unionByName(current.withColumn("side", F.lit("current")))
+    periods = _verdicts(class_metrics(_with_shared_labels(copies, current), [period, "side"]), [period])
+    figures = {
+        "accuracy": "current_accuracy",
+        "macro_f1": "current_macro_f1",
+        "accuracy_delta": "accuracy_delta",
+        "macro_f1_delta": "macro_f1_delta",
+        "alert_detected": "alert_detected",
+    }
+    measured = (f"if(accuracy_delta IS NULL, NULL, {source}) AS {name}" for name, source in figures.items())
+    return periods.selectExpr(period, "row_count", "evaluated_rows", *measured)
+
+
+def _with_shared_labels(reference: DataFrame, current: DataFrame) -> DataFrame:
+    """Both sides' confusion counts, each with the other's cells added at count 0."""
+    cells = tagged_union("origin", reference=reference, current=current)
+    mirrored = cells.withColumn("side", F.explode(F.lit(list(SIDES))))
+    return mirrored.withColumn("row_count", F.expr("if(side = origin, row_count, 0)")).drop("origin")
+
+
+def _overall_formulas(prefix: str = "") -> dict[str, str]:
+    """Each overall metric as an aggregate of the per-class columns whose names start with `prefix`."""
+    support = f"{prefix}support"
+    return (
+        {"accuracy": f"try_divide(sum({prefix}hits), sum({support}))"}
+        | {f"macro_{name}": f"avg({prefix}{name})" for name in CLASS_METRICS}
+        | {f"weighted_{name}": f"try_divide(sum({prefix}{name} * {support}), sum({support}))" for name in CLASS_METRICS}
+    )
 
-    occurs = counts.select(period, F.explode(F.array("target_label", "predicted_label")).alias("label")).distinct()
-    classes = class_metrics(counts, labels, [period, "side"]).unionByName(occurs, allowMissingColumns=True)
-    classes = classes.groupBy(period, "label").agg(
-        F.expr("bool_or(side IS NULL AND label IS NOT NULL) AS occurs"),
-        *_side_by_side("row_count", "support", "hits", "f1"),
+
+def _paired_classes(classes: DataFrame, by: Sequence[str]) -> DataFrame:
+    side_by_side = (
+        F.expr(f"max(if(side = '{side}', {name}, NULL)) AS {side}_{name}")
+        for name in ("row_count", "support", "hits", *CLASS_METRICS)
+        for side in SIDES
     )
-    accuracy = {side: f"try_divide(sum({side}_hits), sum({side}_support))" for side in SIDES}
-    macro_f1 = {side: f"avg(if(occurs, {side}_f1, NULL))" for side in SIDES}
-    periods = classes.groupBy(period).agg(
+    paired = classes.groupBy(*by, "label").agg(*side_by_side).selectExpr("*", "current_f1 - reference_f1 AS f1_delta")
+    return paired.withColumn("has_fallen", _fell("f1_delta", CLASS_F1_DROP))
+
+
+def _verdicts(classes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group with both sides' overall metrics and the alert."""
+    overall = (
+        F.expr(f"{formula} AS {side}_{name}")
+        for side in SIDES
+        for name, formula in _overall_formulas(f"{side}_").items()
+    )
+    compared = _paired_classes(classes, by).groupBy(*by).agg(
+        *overall,
         F.expr("max(current_row_count) AS row_count"),
         F.expr("sum(current_support) AS evaluated_rows"),
-        F.expr("sum(current_support) > 0 AND sum(reference_support) > 0 AS measured"),
-        F.expr(f"{accuracy['current']} AS accuracy"),
-        F.expr(f"{macro_f1['current']} AS macro_f1"),
-        F.expr(f"{accuracy['current']} - {accuracy['reference']} AS accuracy_delta"),
-        F.expr(f"{macro_f1['current']} - {macro_f1['reference']} AS macro_f1_delta"),
-        F.expr("min(current_f1 - reference_f1) AS worst_f1_delta"),
+        F.expr("sort_array(collect_list(if(has_fallen, label, NULL))) AS classes_with_f1_drop"),
     )
+    deltas = (f"current_{name} - reference_{name} AS {name}_delta" for name in ("accuracy", "macro_f1"))
     alert = (
         _fell("accuracy_delta", ACCURACY_DROP)
         | _fell("macro_f1_delta", MACRO_F1_DROP)
-        | _fell("worst_f1_delta", CLASS_F1_DROP)
+        | (F.size("classes_with_f1_drop") > 0)
     )
-    figures = ("accuracy", "macro_f1", "accuracy_delta", "macro_f1_delta", "alert_detected")
-    return periods.withColumn("alert_detected", alert).selectExpr(
-        period, "row_count", "evaluated_rows", *(f"if(measured, {name}, NULL) AS {name}" for name in figures)
-    )
-
-
-def _each(labels: Sequence[str]) -> Column:
-    return F.explode_outer(F.lit(list(labels)).cast("array<string>"))
-
-
-def _side_by_side(*names: str) -> list[Column]:
-    return [F.expr(f"max(if(side = '{side}', {name}, NULL)) AS {side}_{name}") for name in names for side in SIDES]
+    return compared.selectExpr("*", *deltas).withColumn("alert_detected", alert)
 
 
 def _fell(delta: str, drop: float) -> Column:

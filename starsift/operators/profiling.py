@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import quoted
+from starsift.functions.expressions import constant, quoted
 from starsift.operators.categories import category_counts
-from starsift.operators.columns import numeric_columns, stack_texts, union_all
+from starsift.operators.columns import numeric_columns, stack_texts, tagged_union
 
 # A text column whose values average more code points than this is free text, not a category.
 FREE_TEXT_LENGTH = 30
@@ -47,18 +45,18 @@ def approx_cardinality(frame: DataFrame) -> DataFrame:
     return per_column.selectExpr("column_name", "null_count", "estimate + int(null_count > 0) AS distinct_estimate")
 
 
-def null_counts(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def null_counts(frame: DataFrame) -> DataFrame:
     """`row_count` and `null_count` per `column_name`."""
-    columns = list(frame.columns if columns is None else columns)
-    filled = ", ".join(f"count({quoted(name)})" for name in columns)
+    filled = ", ".join(f"count({quoted(name)})" for name in frame.columns)
     counted = frame.selectExpr("count(*) AS row_count", f"array({filled}) AS filled")
-    listed = counted.select("*", F.posexplode(F.lit(columns)).alias("position", "column_name"))
+    names = constant(frame.columns, "array<string>")
+    listed = counted.select("*", F.posexplode(names).alias("position", "column_name"))
     return listed.selectExpr("column_name", "row_count", "row_count - filled[position] AS null_count")
 
 
 def null_report(**stages: DataFrame) -> DataFrame:
     """Nulls per column at several stages: `<stage>` and `<stage>_pct`, 0 where a stage lacks the column."""
-    counts = union_all(null_counts(frame).withColumn("stage", F.lit(stage)) for stage, frame in stages.items())
+    counts = tagged_union("stage", **{stage: null_counts(frame) for stage, frame in stages.items()})
     figures = []
     for stage in stages:
         figures.append(f"sum(if(stage = '{stage}', null_count, 0)) AS {stage}")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.columns import numeric_columns
+from starsift.operators.columns import SIDES, numeric_columns
 from starsift.operators.distributions import cumulative, statistics
-from starsift.operators.drift import SIDES
 from starsift.runtime import local_frame
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column, double
 from starsift.operators.ordering import running_totals
+from starsift.runtime import parallelism
 
 SEED = 42
 FOLDS = 5
@@ -21,6 +22,8 @@ TRAIN, TEST, UNSEEN = "train", "test", "unseen"
 THREE_WAY = {UNSEEN: 0.15, TEST: 0.25}
 
 _BUCKETS_PER_PARTITION = 16
+_COPIES_PER_BATCH = 1_000
+_PLAN_COLUMNS = ("class_rows", "oversample_copies", "undersample_kept")
 
 
 def shuffled(frame: DataFrame, keys: Sequence[str], strata: Sequence[str], seed: int, purpose: str) -> DataFrame:
@@ -114,26 +117,25 @@ def rebalance_plan(frame: DataFrame, keys: Sequence[str], label: str, seed: int
     return shuffled(frame, keys, [label], seed, "rebalance").withColumns(plan).drop("_position", "_class_start")
 
 
-def oversampled(plan: DataFrame, copies_per_task_row: int = 1_000) -> DataFrame:
+def oversampled(plan: DataFrame) -> DataFrame:
     """The rows of a `rebalance_plan`, each as often as planned and numbered in `copy_no`.
 
     A row of a tiny class can need millions of copies. Beyond the first batch, its copies are dealt
     out in batches over all tasks before they are made.
     """
-    step = copies_per_task_row
-    first_batches = plan.withColumn("_first", F.lit(1).cast("bigint"))
+    batch = _COPIES_PER_BATCH
+    first_batches = plan.withColumn("_first", F.expr("1L"))
     later_batches = (
-        plan.where(f"oversample_copies > {step}")
-        .withColumn("_first", F.expr(f"explode(sequence({step + 1}L, oversample_copies, {step}L))"))
-        .repartition("_first")
+        plan.where(f"oversample_copies > {batch}")
+        .withColumn("_first", F.expr(f"explode(sequence({batch + 1}L, oversample_copies, {batch}L))"))
+        .repartition(parallelism(plan.sparkSession))
     )
-    copy_no = F.expr(f"explode(sequence(_first, least(_first + {step - 1}, oversample_copies)))")
-    copies = first_batches.unionByName(later_batches).withColumn("copy_no", copy_no)
-    return copies.drop("_first", "class_rows", "oversample_copies", "undersample_kept")
+    copy_no = F.expr(f"explode(sequence(_first, least(_first + {batch - 1}, oversample_copies)))")
+    return first_batches.unionByName(later_batches).withColumn("copy_no", copy_no).drop("_first", *_PLAN_COLUMNS)
 
 
 def undersampled(plan: DataFrame) -> DataFrame:
-    return plan.where("undersample_kept").drop("class_rows", "oversample_copies", "undersample_kept")
+    return plan.where("undersample_kept").drop(*_PLAN_COLUMNS)
 
 
 def _draw(keys: Sequence[str], seed: int, purpose: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double, ratio_or_zero, settled
-from starsift.operators.columns import union_all
+from starsift.operators.columns import tagged_union
 from starsift.operators.ordering import running_totals, top_k
 from starsift.runtime import checkpoint
 
@@ -138,9 +138,8 @@ def tuned_thresholds(log: DataFrame, rules: Mapping[str, ThresholdRule]) -> Data
     sweep = threshold_sweep(log.withColumn("is_test", F.isnull("fold")), ["run_name", "is_test"], lowest, highest)
     test_f1 = F.expr("max(if(is_test, f1, 0D)) OVER (PARTITION BY run_name, threshold_pct)")
     out_of_fold = checkpoint(sweep.withColumn("test_f1", test_f1).where("NOT is_test"))
-    chosen = union_all(
-        best_threshold(out_of_fold, ["run_name"], rule).withColumn("rule", F.lit(name)) for name, rule in rules.items()
-    )
+    choices = {name: best_threshold(out_of_fold, ["run_name"], rule) for name, rule in rules.items()}
+    chosen = tagged_union("rule", **choices)
     return chosen.select("run_name", "rule", "threshold_pct", "precision", "recall", "f1", "fell_back", "test_f1")
 
 

@@ -7,17 +7,34 @@ a query's result, `sql/<name>.sql` does, for DuckDB, and the tests compare the t
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
 import re
-from importlib import resources
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame, SparkSession
 
 _SQL = resources.files(__name__) / "sql"
 
 
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of `(spark, data_dir)` in this package, by name."""
+    modules = (import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
 def has_reference_sql(name: str) -> bool:
     return (_SQL / f"{name}.sql").is_file()
 
 
 def reference_sql(name: str) -> str:
-    """The SQL of a result. `{other_name}` in a file stands for the SQL of that name, as a subquery."""
-    sql = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL of a query or of a shared part. `{other_name}` in a file stands for that SQL as a subquery."""
+    folder = _SQL if has_reference_sql(name) else _SQL / "shared"
+    sql = (folder / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{([a-z_]{5,})\}", lambda match: f"(\n{reference_sql(match[1])})", sql)

@@ -26,6 +26,12 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosstabs.class_balance(_rated(spark, data_dir), "sentiment")
 
 
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count and share of each star rating, those outside 1-5 included."""
+    ratings = crosstabs.class_balance(load(spark, data_dir, "reviews"), "review_rating")
+    return ratings.select("review_rating", "review_count", "share_pct")
+
+
 def sentiment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment counts and shares per category, brand, manufacturer, product and recommendation."""
     return crosstabs.crosstab_by_column(_rated(spark, data_dir), CROSSED_COLUMNS).drop("total_reviews")

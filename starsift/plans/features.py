@@ -30,6 +30,13 @@ def review_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to ask the shop to send again: each export with missing columns or overlong records."""
+    release = run_job(cleaning.ingest_exports, spark, data_dir, "review_exports")
+    records = release.table("refused_records").groupBy("file_name").agg(F.count("*").alias("refused_records"))
+    return release.table("refused_files").unionByName(records, allowMissingColumns=True)
+
+
 def review_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's calendar, text and polarity features, as stored."""
     return run_job(features.build_review_features, spark, data_dir, "reviews").table("reviews").select(
@@ -71,6 +78,20 @@ def risk_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(features.build_risk_dataset, spark, data_dir, "reviews").table("dataset")
 
 
+def point_in_time_risk_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main product features as they stood at the end of each month, so that no row sees later reviews."""
+    return panel.risk_dataset(load(spark, data_dir, "reviews"), point_in_time=True).select(
+        *KEYS,
+        "total_reviews",
+        "avg_rating",
+        "negative_review_rate",
+        "avg_helpful_votes",
+        "last_review_date",
+        "review_frequency",
+        LABEL,
+    )
+
+
 def same_month_risk_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-months labelled by their own decline, with the figures that decide it."""
     return run_job(features.build_same_month_dataset, spark, data_dir, "reviews").table("dataset").select(

@@ -8,7 +8,7 @@ from starsift.functions.dates import year_month
 from starsift.functions.expressions import COMPARED_DECIMALS
 from starsift.jobs import monitoring
 from starsift.operators import drift, drift_history
-from starsift.operators.columns import numeric_columns
+from starsift.operators.columns import SIDES, numeric_columns
 from starsift.operators.panel import risk_dataset
 from starsift.operators.performance import PerformanceComparison
 from starsift.operators.reviews import NUMERIC_VARIABLES, PRODUCT_ATTRIBUTES, review_time, with_variables
@@ -43,7 +43,8 @@ def risk_dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which risk features differ between the dataset built from the history and from the recent reviews."""
     reference, current = (risk_dataset(load(spark, data_dir, side)) for side in REVIEW_SIDES)
     comparison = drift.NumericComparison(reference, current, numeric_columns(reference), COMPARED_DECIMALS)
-    return comparison.drift().selectExpr("variable AS column_name", *_MISSING_RATES, "psi", "ks_p_value", "drift_detected")
+    report = comparison.drift().withColumnRenamed("variable", "column_name")
+    return report.select("column_name", *_MISSING_RATES, "psi", "ks_p_value", "drift_detected")
 
 
 def monthly_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def numeric_psi_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_drift_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variable's exact two-sample Kolmogorov-Smirnov test, with both sides' mean and median."""
     tests = drift.NumericComparison(*_variables(spark, data_dir), NUMERIC_VARIABLES).tests()
-    figures = (f"{side}_{figure}" for figure in ("count", "mean", "median") for side in drift.SIDES)
+    figures = (f"{side}_{figure}" for figure in ("count", "mean", "median") for side in SIDES)
     return tests.select("variable", *figures, "ks_statistic", "ks_p_value")
 
 
@@ -98,7 +99,7 @@ def class_metric_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted labels on both sides, over one shared set of labels."""
-    return _comparison(spark, data_dir).confusion_matrices()
+    return _comparison(spark, data_dir).confusion_matrices
 
 
 def _variables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -107,4 +108,4 @@ def _variables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _comparison(spark: SparkSession, data_dir: str) -> PerformanceComparison:
     reference, current = (load(spark, data_dir, side) for side in SCORED_SIDES)
-    return PerformanceComparison.of(reference, current, "target_label", "predicted_label")
+    return PerformanceComparison(reference, current, "target_label", "predicted_label")

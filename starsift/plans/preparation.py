@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 from starsift.jobs import datasets
 from starsift.ml.components import Components, principal_components
 from starsift.ml.encoding import OneHot
-from starsift.ml.steps import HIGH_PRESSURE, PRESSURE, DateParts, HybridImputer, PressureFlag, RobustScaler, StandardScaler
-from starsift.operators.columns import per_feature, union_all
+from starsift.ml.steps import (
+    HIGH_PRESSURE,
+    PRESSURE,
+    PRESSURE_INPUTS,
+    DateParts,
+    HybridImputer,
+    PressureFlag,
+    RobustScaler,
+    StandardScaler,
+)
+from starsift.operators.columns import per_feature, tagged_union
+from starsift.operators.distributions import means_by_class
 from starsift.operators.panel import KEYS, LABEL, numeric_features, product_month_panel, risk_dataset
 from starsift.operators.profiling import null_report
 from starsift.operators.reviews import NUMERIC_VARIABLES, PRODUCT_ATTRIBUTES, with_variables
@@ -27,7 +37,8 @@ def date_part_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year and month of each new review's date columns; null for one that the history showed unreadable."""
     history, batch = _history_and_batch(spark, data_dir)
     parts = DateParts().fit(history).transform(batch)
-    return parts.selectExpr("row_no", *_int_or_null(parts, [f"{n}_{p}" for n in DATE_COLUMNS for p in ("year", "month")]))
+    names = [f"{name}_{unit}" for name in DATE_COLUMNS for unit in ("year", "month")]
+    return parts.selectExpr("row_no", *_int_or_null(parts, names))
 
 
 def hybrid_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +46,8 @@ def hybrid_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     history, batch = _history_and_batch(spark, data_dir)
     filled = HybridImputer(IMPUTED_COLUMNS).fit(history).transform(batch)
     filled = filled.withColumn("review_rating", F.col("review_rating").cast("double"))
-    return filled.selectExpr("row_no", *IMPUTED_COLUMNS, *_int_or_null(filled, [f"{n}_is_null" for n in IMPUTED_COLUMNS]))
+    flags = [f"{name}_is_null" for name in IMPUTED_COLUMNS]
+    return filled.selectExpr("row_no", *IMPUTED_COLUMNS, *_int_or_null(filled, flags))
 
 
 def imputation_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +77,17 @@ def imputation_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def helpfulness_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past and new product-months' helpfulness pressure, flagged as high by the history's 75th percentile."""
     train, new = map(product_month_panel, _history_and_batch(spark, data_dir))
-    train = checkpoint(train.select(*KEYS, "monthly_negative_rate", "monthly_avg_helpful"))
+    train = checkpoint(train.select(*KEYS, *PRESSURE_INPUTS))
     model = PressureFlag().fit(train)
     threshold = F.lit(model.threshold).cast("double").alias("threshold")
-    flagged = model.transform(_train_and_new(train, new.select(*train.columns)))
+    flagged = model.transform(tagged_union("dataset", train=train, new=new.select(*train.columns)))
     return flagged.select("dataset", *KEYS, PRESSURE, threshold, HIGH_PRESSURE)
 
 
 def pressure_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the helpfulness pressure is higher in risky product-months than in safe ones."""
     dataset = risk_dataset(load(spark, data_dir, "reviews"))
-    dataset = checkpoint(dataset.select(LABEL, "monthly_negative_rate", "monthly_avg_helpful"))
+    dataset = checkpoint(dataset.select(LABEL, *PRESSURE_INPUTS))
     return PressureFlag().fit(dataset).transform(dataset).groupBy(LABEL).agg(
         F.count("*").alias("product_months"),
         F.avg(PRESSURE).alias("mean_pressure"),
@@ -83,6 +95,12 @@ def pressure_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def risk_features_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numeric feature's mean in risky and in safe product-months."""
+    dataset = risk_dataset(load(spark, data_dir, "reviews"))
+    return means_by_class(dataset, numeric_features(dataset), LABEL)
+
+
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new review's product, brand and category as the one-hot features that the history defines."""
     history, batch = _history_and_batch(spark, data_dir)
@@ -120,6 +138,11 @@ def scaled_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_feature(paired, KEYS, features, imputed_value="double({})".format, scaled_value="scaled.{}".format)
 
 
+def scaling_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exported feature's median, interquartile range and extremes before and after scaling."""
+    return run_job(datasets.export_scaled_dataset, spark, data_dir, "reviews").table("scaling")
+
+
 def encoded_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported product-months' one-hot features and their year's review totals."""
     encoded = run_job(datasets.export_encoded_dataset, spark, data_dir, "reviews").table("encoded")
@@ -131,7 +154,8 @@ def leakage_safe_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported train and test rows, one row per feature, filled and scaled by train statistics only."""
     dataset = run_job(datasets.export_split_dataset, spark, data_dir, "reviews").table("dataset.csv")
     features = [name for name in numeric_features(dataset) if not name.endswith("_is_null")]
-    long = per_feature(dataset, [*KEYS, "split", LABEL], features, was_null="{}_is_null".format, feature_value="double({})".format)
+    values = {"was_null": "{}_is_null".format, "feature_value": "double({})".format}
+    long = per_feature(dataset, [*KEYS, "split", LABEL], features, **values)
     return long.select(*KEYS, "feature", "split", LABEL, "was_null", "feature_value")
 
 
@@ -156,18 +180,14 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     train, new = map(risk_dataset, _history_and_batch(spark, data_dir))
     train = checkpoint(train)
     preparation, components = _standardised_components(train)
-    placed = components.leading(2).with_scores(preparation.transform(_train_and_new(train, new)))
-    return placed.select("dataset", *KEYS, LABEL, "pc1", "pc2")
+    rows = preparation.transform(tagged_union("dataset", train=train, new=new))
+    return components.leading(2).with_scores(rows).select("dataset", *KEYS, LABEL, "pc1", "pc2")
 
 
 def _history_and_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "reviews"), load(spark, data_dir, "recent_reviews")
 
 
-def _train_and_new(train: DataFrame, new: DataFrame) -> DataFrame:
-    return union_all(rows.withColumn("dataset", F.lit(name)) for name, rows in (("train", train), ("new", new)))
-
-
 def _int_or_null(frame: DataFrame, names: list[str]) -> list[str]:
     """Keep the result's columns fixed even where a step had no reason to add one."""
     return [name if name in frame.columns else f"int(NULL) AS {name}" for name in names]

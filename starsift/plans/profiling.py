@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import cleaning, exploration
-from starsift.operators import categories, duplicates, profiling
+from starsift.operators import categories, crosstabs, duplicates, profiling
 from starsift.operators.reviews import CATEGORICAL_COLUMNS, PRODUCT_ATTRIBUTES, REVIEW_IDENTITY, duplicate_bases
 from starsift.plans.running import run_job
 from starsift.sources.tables import load
@@ -60,6 +60,17 @@ def rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.rare_values(_category_counts(spark, data_dir))
 
 
+def top_category_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews of the five largest product categories, for comparing those categories."""
+    reviews = load(spark, data_dir, "reviews").select("row_no", "primary_category", "review_rating")
+    return categories.top_category_rows(reviews, "primary_category")
+
+
+def brand_manufacturer_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which manufacturers stand behind each brand, and with what share of its reviews."""
+    return crosstabs.contingency(load(spark, data_dir, "reviews"), "brand", "manufacturer")
+
+
 def brand_case_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand spelling and the most frequent spelling of the same brand."""
     return run_job(cleaning.merge_spellings, spark, data_dir, "reviews").table("spellings")

@@ -62,7 +62,8 @@ def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 def categorical_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """How redundant brand, manufacturer and user name are: Cramér's V and their rate of equal values."""
     filled = (fill_text(name, token).alias(name) for name, token in ASSOCIATED_COLUMNS.items())
-    return association.categorical_association(load(spark, data_dir, "reviews").select(*filled), list(ASSOCIATED_COLUMNS))
+    reviews = load(spark, data_dir, "reviews").select(*filled)
+    return association.categorical_association(reviews, reviews.columns)
 
 
 def iqr_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +83,12 @@ def outlier_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(exploration.find_outliers, spark, data_dir, "reviews").table("outliers").drop(*NUMERIC_VARIABLES)
 
 
+def typical_length_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews up to the 95th percentile of length, so that a few very long ones do not flatten a plot."""
+    lengths = _variables(spark, data_dir).select("row_no", "review_length_words", "sentiment")
+    return outliers.up_to_quantile(lengths, "review_length_words")
+
+
 def winsorized_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's votes and lengths, also clipped to their 1st and 99th percentiles."""
     return outliers.winsorize(_variables(spark, data_dir).select("row_no", *CLIPPED_VARIABLES), CLIPPED_VARIABLES)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.ml.text_models import fit_naive_bayes
-from starsift.plans.text import training_texts
+from starsift.jobs.sentiment import fit_sentiment_model
+from starsift.plans.running import run_job
 from starsift.runtime import scratch_path
-from starsift.sources.releases import latest, publish
+from starsift.sources.releases import latest
 from starsift.sources.tables import table_path
 from starsift.streaming import jobs
 
@@ -37,8 +37,7 @@ def stream_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's predicted sentiment counts, as a saved naive Bayes model classifies arriving reviews."""
-    model, output = scratch_path(spark, "naive_bayes"), scratch_path(spark, "classified_reviews")
-    with publish(spark, model) as release:
-        fit_naive_bayes(training_texts(spark, data_dir)).save_to(release)
+    model = run_job(fit_sentiment_model, spark, data_dir, "labelled_texts").output
+    output = scratch_path(spark, "classified_reviews")
     jobs.classify_arrivals(spark, model, table_path(data_dir, "recent_reviews"), output).awaitTermination()
     return jobs.predicted_sentiment_counts(spark, output)

@@ -49,7 +49,9 @@ def product_months(spark: SparkSession, output: str) -> DataFrame:
     return KeyedTable(spark, output, KEYS).read()
 
 
-def watch_performance(spark: SparkSession, reference: str, scored: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def watch_performance(
+    spark: SparkSession, reference: str, scored: str, output: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Publish `months` after each batch: every month's accuracy and F1 against the reference, with alerts."""
     labels = ("target_label", "predicted_label")
     baseline = checkpoint(confusion_counts(read_table(spark, reference), *labels))
@@ -79,7 +81,9 @@ def watch_category_drift(
     return start(category_counts(stream, WATCHED_COLUMNS, ["year_month"]), "complete", output, pace, store)
 
 
-def classify_arrivals(spark: SparkSession, model: str, reviews: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def classify_arrivals(
+    spark: SparkSession, model: str, reviews: str, output: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Classify arriving reviews with a saved model, appending to `predictions` and to the per-product `tallies`."""
     classifier = TextClassifier.load_from(latest(spark, model))
     # A review that is sent twice counts twice, so rows are told apart by their place in their file.

@@ -31,7 +31,9 @@ def arriving(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFra
     return reader.parquet(path)
 
 
-def start(stream: DataFrame, mode: str, output: str, pace: Pace, store: Callable[[DataFrame, str], None]) -> StreamingQuery:
+def start(
+    stream: DataFrame, mode: str, output: str, pace: Pace, store: Callable[[DataFrame, str], None]
+) -> StreamingQuery:
     """Run a stream whose `store` publishes each micro-batch under `output`, with the label it is given.
 
     Offsets and state are kept under `output` too, so the same call resumes after a stop. A batch that

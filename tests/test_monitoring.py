@@ -139,4 +139,4 @@ def test_the_audit_document_counts_a_label_seen_only_on_an_incomplete_row(spark,
 def test_a_column_of_identifiers_is_refused_as_a_label(spark):
     scored = spark.range(50).selectExpr("id AS y", "id AS p")
     with settings(spark, {CLASS_LABELS.key: 10}), pytest.raises(ValueError, match="Over 10"):
-        PerformanceComparison.of(scored, scored, "y", "p")
+        PerformanceComparison(scored, scored, "y", "p").sides()

@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from starsift.jobs.labels import merge_risk_labels, store_risk_labels

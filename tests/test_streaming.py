@@ -6,11 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starsift.ml.text_models import fit_naive_bayes
+from starsift.jobs.sentiment import fit_sentiment_model
 from starsift.plans import reference_sql
-from starsift.plans.text import training_texts
 from starsift.sources import files
-from starsift.sources.releases import accumulated, latest, publish, releases
+from starsift.sources.releases import accumulated, latest, releases
 from starsift.streaming import jobs
 from starsift.streaming.runner import Pace
 from tests.support import assert_same_rows, run_sql
@@ -68,8 +67,7 @@ def test_category_drift(spark, odd_dir, output, replay):
 
 
 def test_sentiment_scoring(spark, odd_dir, output, replay):
-    with publish(spark, f"{output}-model") as model:
-        fit_naive_bayes(training_texts(spark, odd_dir)).save_to(model)
+    model = fit_sentiment_model(spark, f"{odd_dir}/labelled_texts.parquet", f"{output}-model")
     replay("recent_reviews", lambda inbox: jobs.classify_arrivals(spark, model.output, inbox, output, FILE_BY_FILE))
     counts = jobs.predicted_sentiment_counts(spark, output)
     assert_same_rows(counts, run_sql(reference_sql("stream_sentiment_scoring"), odd_dir))
