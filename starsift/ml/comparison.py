@@ -62,6 +62,8 @@ def _learners(terms: int, seed: int) -> dict[str, Estimator]:
 def _test_predictions(train: DataFrame, test: DataFrame, seed: int) -> DataFrame:
     sizes = class_sizes(train)
     classes = list(sizes)
+    if len(classes) < 2:
+        raise ValueError("Comparing classifiers needs training rows of at least two classes.")
     train, test = (with_class_numbers(rows, classes).withColumn("tokens", tokens("text")) for rows in (train, test))
     counting = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=VOCABULARY_SIZE)
     weighting = [IDF(inputCol="counts", outputCol="weights"), Normalizer(inputCol="weights", outputCol="features")]

@@ -17,7 +17,7 @@ from starsift.ml.logistic import Fit, Problem, fit_logistic, predict
 from starsift.operators.columns import stack_numbers
 from starsift.operators.sampling import FOLDS, SEED, stratified_folds
 from starsift.operators.scores import DEFAULT_THRESHOLD, MEAN_DECIMALS, decision_metrics
-from starsift.runtime import checkpoint
+from starsift.runtime import checkpoint, measured_checkpoint
 
 VARIANCE_THRESHOLD = 0.01
 _LOOKAHEAD = 6
@@ -93,7 +93,10 @@ def eliminate_features(
     features = sorted(features)
     values = ", ".join(f"double({quoted(name)})" for name in features)
     rows = stratified_folds(train, keys, label, folds, seed)
-    rows = checkpoint(rows.selectExpr("fold AS group", f"{quoted(label)} AS outcome", f"array({values}) AS features"))
+    rows = rows.selectExpr("fold AS group", f"{quoted(label)} AS outcome", f"array({values}) AS features")
+    rows, row_count = measured_checkpoint(rows)
+    if not row_count:
+        raise ValueError("There are no rows to select features on.")
 
     everything, all_folds = tuple(range(len(features))), tuple(range(1, folds + 1))
     trains = [all_folds, *(tuple(other for other in all_folds if other != fold) for fold in all_folds)]

@@ -25,6 +25,7 @@ CLASS_METRICS = ("precision", "recall", "f1")
 OVERALL_METRICS = ("accuracy", *(f"{mean}_{metric}" for mean in ("macro", "weighted") for metric in CLASS_METRICS))
 
 _LABELS = ("target_label", "predicted_label")
+_EVALUATED = "if(target_label IS NULL OR predicted_label IS NULL, 0, row_count)"
 
 
 def confusion_counts(scored: DataFrame, target: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
@@ -35,9 +36,8 @@ def confusion_counts(scored: DataFrame, target: str, prediction: str, by: Sequen
 
 def class_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and `label`: support, precision, recall and F1 (0 when undefined), and the group's `row_count`."""
-    evaluated = F.expr("if(target_label IS NULL OR predicted_label IS NULL, 0, row_count)")
     # A cell counts once for its true label and once for its predicted one.
-    roles = counts.withColumn("evaluated", evaluated).selectExpr(
+    roles = counts.withColumn("evaluated", F.expr(_EVALUATED)).selectExpr(
         "*", "stack(2, true, target_label, false, predicted_label) AS (is_target, label)"
     )
     tallies = roles.groupBy(*by, "label").agg(
@@ -159,7 +159,10 @@ def performance_by_period(reference: DataFrame, current: DataFrame, period: str)
         "alert_detected": "alert_detected",
     }
     measured = (f"if(accuracy_delta IS NULL, NULL, {source}) AS {name}" for name, source in figures.items())
-    return periods.selectExpr(period, "row_count", "evaluated_rows", *measured)
+    sizes = current.groupBy(period).agg(
+        F.expr("sum(row_count) AS row_count"), F.expr(f"sum({_EVALUATED}) AS evaluated_rows")
+    )
+    return sizes.join(periods.selectExpr(period, *measured), period, "left")
 
 
 def _with_shared_labels(reference: DataFrame, current: DataFrame) -> DataFrame:
@@ -182,7 +185,7 @@ def _overall_formulas(prefix: str = "") -> dict[str, str]:
 def _paired_classes(classes: DataFrame, by: Sequence[str]) -> DataFrame:
     side_by_side = (
         F.expr(f"max(if(side = '{side}', {name}, NULL)) AS {side}_{name}")
-        for name in ("row_count", "support", "hits", *CLASS_METRICS)
+        for name in ("support", "hits", *CLASS_METRICS)
         for side in SIDES
     )
     paired = classes.groupBy(*by, "label").agg(*side_by_side).selectExpr("*", "current_f1 - reference_f1 AS f1_delta")
@@ -198,8 +201,6 @@ def _verdicts(classes: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     compared = _paired_classes(classes, by).groupBy(*by).agg(
         *overall,
-        F.expr("max(current_row_count) AS row_count"),
-        F.expr("sum(current_support) AS evaluated_rows"),
         F.expr("sort_array(collect_list(if(has_fallen, label, NULL))) AS classes_with_f1_drop"),
     )
     deltas = (f"current_{name} - reference_{name} AS {name}_delta" for name in ("accuracy", "macro_f1"))

@@ -1,9 +1,12 @@
 -- Each variable's residual is what remains after projecting out the other three, one after another.
 WITH complete AS (
-    SELECT [review_rating, num_helpful, review_length_chars, review_length_words]::DOUBLE[] AS v, unnest([0, 1, 2, 3]) AS i
-    FROM {past_reviews} WHERE review_rating IS NOT NULL AND num_helpful IS NOT NULL
+    -- An incomplete review is all zeros, which adds nothing to any sum.
+    SELECT review_rating + num_helpful IS NOT NULL AS is_complete, unnest([0, 1, 2, 3]) AS i,
+        if(is_complete, [review_rating, num_helpful, review_length_chars, review_length_words], [0, 0, 0, 0]) AS v
+    FROM {past_reviews}
 ), rotated AS (
-    SELECT i, v[i + 1] AS target, v[(i + 1) % 4 + 1] AS a, v[(i + 2) % 4 + 1] AS b, v[(i + 3) % 4 + 1] AS c FROM complete
+    SELECT i, v[i + 1] AS target, v[(i + 1) % 4 + 1] AS a, v[(i + 2) % 4 + 1] AS b, v[(i + 3) % 4 + 1] AS c
+    FROM complete
 ), without_a AS (
     SELECT i, target,
         target - coalesce(a * sum(target * a) OVER fit / nullif(sum(a * a) OVER fit, 0), 0) AS y,
@@ -16,7 +19,7 @@ WITH complete AS (
         c - coalesce(b * sum(c * b) OVER (PARTITION BY i) / nullif(sum(b * b) OVER (PARTITION BY i), 0), 0) AS c
     FROM without_a
 ), sums AS (
-    SELECT i, count(*) AS complete_rows, sum(target * target) AS total,
+    SELECT i, (SELECT count(*) FROM complete WHERE is_complete AND i = 0) AS complete_rows, sum(target * target) AS total,
         sum(y * y) - coalesce(pow(sum(y * c), 2) / nullif(sum(c * c), 0), 0) AS residual
     FROM without_b GROUP BY i
 )
