@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructType
 
 from starsift.runtime import parallelism
 
@@ -19,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 # The most bytes of partial sums that are added up in one place.
 MERGE_BYTES = 256 * 1024 * 1024
 
+_PARTIAL_SUM = StructType().add("mask", BinaryType()).add("values", BinaryType())
+
 Accumulate = Callable[[pa.RecordBatch, np.ndarray], None]
 
 
@@ -34,8 +37,8 @@ def sum_batches(frame: DataFrame, size: int, accumulate: Accumulate, merge_bytes
         tasks = math.ceil(tasks / fan_in)
         partials = _sum_per_task(partials.repartition(tasks), size, _add_partials)
     total = np.zeros(size)
-    for (partial,) in partials.collect():
-        total += np.frombuffer(partial)
+    for batch in partials.toArrow().to_batches():
+        _add_partials(batch, total)
     return total
 
 
@@ -56,11 +59,14 @@ def _sum_per_task(frame: DataFrame, size: int, accumulate: Accumulate) -> DataFr
         total = np.zeros(size)
         for batch in batches:
             accumulate(batch, total)
-        yield pa.RecordBatch.from_pydict({"partial": [total.tobytes()]})
+        # A task sees few of the terms or categories, so only its non-zero entries travel.
+        filled = total != 0
+        yield pa.RecordBatch.from_pydict({"mask": [np.packbits(filled).tobytes()], "values": [total[filled].tobytes()]})
 
-    return frame.mapInArrow(task, "partial binary")
+    return frame.mapInArrow(task, _PARTIAL_SUM)
 
 
 def _add_partials(batch: pa.RecordBatch, total: np.ndarray) -> None:
-    for partial in batch["partial"]:
-        total += np.frombuffer(partial.as_buffer())
+    for mask, values in zip(batch["mask"], batch["values"]):
+        filled = np.unpackbits(np.frombuffer(mask.as_buffer(), np.uint8)).view(bool)
+        total[np.flatnonzero(filled)] += np.frombuffer(values.as_buffer())

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, VectorSlicer
+from pyspark.ml.feature import IDF, Binarizer, CountVectorizer, Normalizer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,15 +48,21 @@ def compare_classifiers(train: DataFrame, test: DataFrame, seed: int) -> tuple[D
     return results, confusion_matrix(counts, ["model_name"])
 
 
-def _learners(terms: int, seed: int) -> dict[str, Estimator]:
-    frequent = VectorSlicer(inputCol="features", outputCol="frequent", indices=list(range(min(FOREST_TERMS, terms))))
-    forest = RandomForestClassifier(
-        featuresCol="frequent", weightCol="weight", numTrees=16, maxDepth=12, maxBins=4, seed=seed
-    )
+def _learners(vocabulary: Sequence[str], idf: Sequence[float], seed: int) -> dict[str, Estimator]:
+    # Bagging and the sampling of split points would tie the forest to the layout of the rows. On
+    # present-or-absent features and all rows it is repeatable; its trees differ by the features they try.
+    by_frequency = sorted(range(len(vocabulary)), key=lambda index: (idf[index], vocabulary[index]))
+    forest = [
+        VectorSlicer(inputCol="features", outputCol="frequent", indices=by_frequency[:FOREST_TERMS]),
+        Binarizer(inputCol="frequent", outputCol="present"),
+        RandomForestClassifier(
+            featuresCol="present", weightCol="weight", numTrees=16, maxDepth=12, maxBins=2, bootstrap=False, seed=seed
+        ),
+    ]
     return {
         "logistic_regression": LogisticRegression(weightCol="weight", family="multinomial", regParam=0.01, maxIter=25),
         "naive_bayes": NaiveBayes(weightCol="weight"),
-        "random_forest": Pipeline(stages=[frequent, forest]),
+        "random_forest": Pipeline(stages=forest),
     }
 
 
@@ -65,14 +72,15 @@ def _test_predictions(train: DataFrame, test: DataFrame, seed: int) -> DataFrame
     if len(classes) < 2:
         raise ValueError("Comparing classifiers needs training rows of at least two classes.")
     train, test = (with_class_numbers(rows, classes).withColumn("tokens", tokens("text")) for rows in (train, test))
-    counting = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=VOCABULARY_SIZE)
+    counting = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=VOCABULARY_SIZE).fit(train)
+    train, test = (checkpoint(counting.transform(rows).select("target", "label", "counts")) for rows in (train, test))
     weighting = [IDF(inputCol="counts", outputCol="weights"), Normalizer(inputCol="weights", outputCol="features")]
-    tfidf = Pipeline(stages=[counting, *weighting]).fit(train)
+    tfidf = Pipeline(stages=weighting).fit(train)
 
-    # Halfway to balanced, on a log scale: enough to find the small classes without flooding them.
-    weights = F.lit([(max(sizes.values()) / size) ** 0.5 for size in sizes.values()])
-    features = checkpoint(tfidf.transform(train).select("label", "features", F.get(weights, "label").alias("weight")))
-    held_out = checkpoint(tfidf.transform(test).select("target", "label", "features"))
+    # About halfway to balanced on a log scale, which finds the small classes without flooding them.
+    # Whole numbers add up exactly in any order.
+    weights = F.lit([round((max(sizes.values()) / size) ** 0.5, 0) for size in sizes.values()])
+    features, held_out = tfidf.transform(train).withColumn("weight", F.get(weights, "label")), tfidf.transform(test)
 
     def predictions(learner: Estimator) -> DataFrame:
         return learner.fit(features).transform(held_out).select(
@@ -82,6 +90,6 @@ def _test_predictions(train: DataFrame, test: DataFrame, seed: int) -> DataFrame
             vector_to_array("probability").alias("probabilities"),
         )
 
-    learners = _learners(len(tfidf.stages[1].idf), seed)
+    learners = _learners(counting.vocabulary, tfidf.stages[0].idf.toArray(), seed)
     scored = concurrently(train.sparkSession, [partial(predictions, learner) for learner in learners.values()])
     return checkpoint(tagged_union("model_name", **dict(zip(learners, scored))))
