@@ -1,4 +1,7 @@
-"""Jobs that impute, scale, encode and reduce the product-month dataset."""
+"""Jobs that impute, scale, encode and reduce the product-month dataset.
+
+The scaling jobs also save their fitted steps, so that `load_steps` can treat new rows the same way.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.ml.encoding import OneHot
 from starsift.ml.selection import VARIANCE_THRESHOLD, VarianceFilter, eliminate_features, numeric_variances
-from starsift.ml.steps import HybridImputer, RobustScaler, ScalerModel
+from starsift.ml.steps import HybridImputer, HybridImputerModel, RobustScaler, ScalerModel, save_steps
 from starsift.operators.columns import numeric_columns
 from starsift.operators.panel import (
     KEYS,
@@ -38,6 +41,7 @@ class SplitDataset:
     raw: DataFrame
     scaled: DataFrame
     features: list[str]
+    imputer: HybridImputerModel
     scaler: ScalerModel
 
     @classmethod
@@ -48,7 +52,7 @@ class SplitDataset:
         imputer = HybridImputer([*features, "brand", "primary_category"], complete_too=True).fit(part(raw, TRAIN))
         filled = imputer.transform(raw)
         scaler = RobustScaler([name for name in features if name != VOLUME]).fit(part(filled, TRAIN))
-        return cls(raw, scaler.transform(filled), features, scaler)
+        return cls(raw, scaler.transform(filled), features, imputer, scaler)
 
 
 def export_scaled_dataset(spark: SparkSession, reviews: str, output: str) -> Release:
@@ -58,9 +62,11 @@ def export_scaled_dataset(spark: SparkSession, reviews: str, output: str) -> Rel
     not for evaluating a model.
     """
     dataset = _same_month_dataset(spark, reviews)
-    imputed = HybridImputer(numeric_features(dataset)).fit(dataset).transform(dataset)
+    imputer = HybridImputer(numeric_features(dataset)).fit(dataset)
+    imputed = imputer.transform(dataset)
     scaler = RobustScaler(numeric_features(imputed)).fit(imputed)
     with publish(spark, output) as release:
+        save_steps([imputer, scaler], release)
         release.write(
             {
                 "imputed": imputed,
@@ -98,6 +104,7 @@ def export_split_dataset(
         test_after=part(data.scaled, TEST).select(*data.features),
     )
     with publish(spark, output) as release:
+        save_steps([data.imputer, data.scaler], release)
         release.write({"dataset.csv": data.scaled, "nulls": nulls, "scaling": _scaling_report(spark, data.scaler)})
     return release
 

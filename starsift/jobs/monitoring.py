@@ -17,7 +17,7 @@ from starsift.operators.columns import require_columns, shared_columns
 from starsift.operators.drift import TEXT_COLUMNS, drift_report, paired_category_counts, with_text_measures
 from starsift.operators.performance import OVERALL_METRICS, PerformanceComparison
 from starsift.operators.quality import quality_summary, schema_status
-from starsift.runtime import concurrently
+from starsift.runtime import checkpoint, concurrently
 from starsift.sources import files
 from starsift.sources.releases import Release, publish
 from starsift.sources.tables import read_table
@@ -66,7 +66,7 @@ def monitor_quality(
     before, after = (_monitored(spark, path, text_columns) for path in (reference, current))
     require_columns(filter(None, (target_column, prediction_column)), reference=before, current=after)
     shared = shared_columns(before, after)
-    counts = paired_category_counts(before, after, sorted({*before.columns, *after.columns}))
+    counts = checkpoint(paired_category_counts(before, after, sorted({*before.columns, *after.columns})))
     parts = {
         "quality": partial(quality_summary, counts, schema_status(before, after)),
         "drift": partial(drift_report, before, after, shared, counts),

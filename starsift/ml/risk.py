@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import flag, quoted
 from starsift.ml.components import Components, filtered_components
 from starsift.ml.logistic import Fit, Problem, balanced_weights, fit_logistic
-from starsift.ml.steps import DateParts, FittedStep, HybridImputer, PressureFlag, RobustScaler, Step
+from starsift.ml.steps import DateParts, HybridImputer, PressureFlag, RobustScaler, Step, load_steps, save_steps
 from starsift.operators.columns import require_columns, union_all
 from starsift.operators.panel import LABEL
 from starsift.operators.scores import DEFAULT_THRESHOLD
@@ -107,11 +107,11 @@ class RiskModel(Model):
         return local_frame(spark, rows, "step string, rows_fitted bigint")
 
     def save_to(self, release: Release, name: str = "model") -> None:
+        save_steps(self.preparation.stages, release, f"{name}/steps.json")
         self.components.save_to(release, name)
         document = {
             "settings": asdict(self.settings),
             "inputs": self.inputs,
-            "preparation": [step.to_dict() for step in self.preparation.stages],
             "coefficients": self.coefficients.tolist(),
             "intercept": self.intercept,
             "threshold": self.threshold,
@@ -124,7 +124,7 @@ class RiskModel(Model):
         return cls(
             RiskSettings(**stored["settings"]),
             stored["inputs"],
-            PipelineModel([FittedStep.from_dict(step) for step in stored["preparation"]]),
+            PipelineModel(load_steps(release, f"{name}/steps.json")),
             Components.load_from(release, name),
             np.array(stored["coefficients"]),
             stored["intercept"],

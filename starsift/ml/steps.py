@@ -6,6 +6,7 @@ those results as literals, so a chain of fitted steps compiles into a single sta
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -21,6 +22,7 @@ from starsift.operators.categories import category_counts, modes
 from starsift.operators.columns import numeric_columns, stack_numbers, with_formulas
 from starsift.operators.distributions import distribution, quantile
 from starsift.runtime import concurrently, local_frame
+from starsift.sources.releases import Release
 
 MISSING_TEXT = "missing"
 PRESSURE = "negative_helpfulness_pressure"
@@ -50,13 +52,15 @@ class FittedStep(Model):
     def __post_init__(self) -> None:
         Model.__init__(self)
 
-    def to_dict(self) -> dict:
-        return {"kind": type(self).__name__, "state": asdict(self)}
 
-    @staticmethod
-    def from_dict(stored: dict) -> FittedStep:
-        kinds = {kind.__name__: kind for kind in FittedStep.__subclasses__()}
-        return kinds[stored["kind"]](**stored["state"])
+def save_steps(steps: Sequence[FittedStep], release: Release, name: str = "steps.json") -> None:
+    stored = [{"kind": type(step).__name__, "state": asdict(step)} for step in steps]
+    release.write_document(name, json.dumps(stored))
+
+
+def load_steps(release: Release, name: str = "steps.json") -> list[FittedStep]:
+    kinds = {kind.__name__: kind for kind in FittedStep.__subclasses__()}
+    return [kinds[step["kind"]](**step["state"]) for step in json.loads(release.document(name))]
 
 
 @dataclass(eq=False)

@@ -200,19 +200,24 @@ def fails_variation_test() -> Column:
 
 
 def paired_category_counts(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each side's count, and how many of those were null, per `column_name` and `category` of either side."""
+    """Per `column_name` and `category` of either side: each side's count, its share, and how many were null."""
     long = _both_sides(stack_texts, reference, current, columns).withColumnRenamed("category", "text")
-    cells = long.groupBy("column_name", F.coalesce("text", F.lit(MISSING_CATEGORY)).alias("category"))
-    counts = cells.agg(
-        *(F.expr(f"count_if(side = '{side}') AS {side}_count") for side in SIDES),
-        *(F.expr(f"count_if(side = '{side}' AND text IS NULL) AS {side}_nulls") for side in SIDES),
-    )
-    return checkpoint(counts)
+    figures = []
+    for side, frame in zip(SIDES, (reference, current)):
+        figures += [
+            f"count_if(side = '{side}') AS {side}_count",
+            f"count_if(side = '{side}') / {max(frame.count(), 1)}L AS {side}_share",
+            f"count_if(side = '{side}' AND text IS NULL) AS {side}_nulls",
+        ]
+    category = F.coalesce("text", F.lit(MISSING_CATEGORY)).alias("category")
+    return long.groupBy("column_name", category).agg(*map(F.expr, figures))
 
 
 def category_shift(counts: DataFrame) -> DataFrame:
     """The aligned shares of `paired_category_counts`, marking new and leading categories."""
-    return _with_shares(counts).selectExpr(
+    counts = checkpoint(counts)
+    top_per_column = counts.groupBy("column_name").agg(*map(_top_category, SIDES))
+    return counts.join(F.broadcast(top_per_column), "column_name").selectExpr(
         "column_name",
         "category",
         *(f"{side}_count" for side in SIDES),
@@ -229,13 +234,14 @@ def categorical_drift(counts: DataFrame) -> DataFrame:
         details += [
             F.expr(f"sum({side}_count) AS {side}_rows"),
             ratio_or_zero(f"sum({side}_nulls)", f"sum({side}_count)").alias(f"{side}_missing_rate"),
+            _top_category(side),
             F.expr(f"max({side}_share) AS {side}_top_share"),
         ]
     reference, current = (f"({side}_share + {double(PSI_SMOOTHING)})" for side in SIDES)
     # The normalising constants cancel inside the logarithm, so one pass over the cells is enough.
     log_ratio = f"ln({current} / {reference})"
     psi = f"sum({current} * {log_ratio}) / sum({current}) - sum({reference} * {log_ratio}) / sum({reference})"
-    drift = _with_shares(counts).groupBy("column_name", "reference_top", "current_top").agg(
+    drift = counts.groupBy("column_name").agg(
         *details,
         F.expr(f"{psi} AS psi"),
         F.expr("sum(abs(current_share - reference_share)) / 2 AS tvd"),
@@ -245,16 +251,8 @@ def categorical_drift(counts: DataFrame) -> DataFrame:
     return drift.withColumn("drift_detected", verdict)
 
 
-def _with_shares(counts: DataFrame) -> DataFrame:
-    total_per_column = counts.groupBy("column_name").agg(
-        *(F.expr(f"sum({side}_count) AS {side}_total") for side in SIDES),
-        *(
-            F.expr(f"min(if({side}_count > 0, struct(-{side}_count, category), NULL)).category AS {side}_top")
-            for side in SIDES
-        ),
-    )
-    shares = {f"{side}_share": ratio_or_zero(f"{side}_count", f"{side}_total") for side in SIDES}
-    return counts.join(F.broadcast(total_per_column), "column_name").withColumns(shares)
+def _top_category(side: str) -> Column:
+    return F.expr(f"min(if({side}_count > 0, struct(-{side}_count, category), NULL)).category AS {side}_top")
 
 
 def _both_sides(stack: Callable, reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -65,17 +65,19 @@ def overall_metrics(classes: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def confusion_matrix(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's evaluated rows for every pair of labels that any group has, zeros included.
-
-    The result is a square, so a column with too many distinct values to be a label is refused.
-    """
+def few_labels(counts: DataFrame) -> list[str]:
+    """The labels of confusion counts. A column with too many distinct values to be a label is refused."""
     most = CLASS_LABELS.of(counts)
     distinct = counts.select(F.explode(F.array(*_LABELS))).dropna().distinct()
     labels = [label for (label,) in distinct.limit(most + 1).collect()]
     if len(labels) > most:
         raise ValueError(f"Over {most} distinct class labels; check the columns or raise {CLASS_LABELS.key}.")
+    return labels
 
+
+def confusion_matrix(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's evaluated rows for every pair of labels that any group has, zeros included."""
+    labels = few_labels(counts)
     zeros = counts.select(*by).distinct().withColumn("row_count", F.lit(0))
     for name in _LABELS:
         zeros = zeros.withColumn(name, F.explode(constant(labels, "array<string>")))
@@ -145,9 +147,10 @@ class PerformanceComparison:
 def performance_by_period(reference: DataFrame, current: DataFrame, period: str) -> DataFrame:
     """Compare each period's confusion counts with the reference's, over the labels that either has.
 
-    The reference is copied to every period as its few confusion cells. A period's figures are null
-    if it or the reference has no row to evaluate.
+    The reference is copied to every period as its confusion cells, once they are known to be few. A
+    period's figures are null if it or the reference has no row to evaluate.
     """
+    few_labels(reference)
     cells = reference.agg(F.collect_list(F.struct(*_LABELS, "row_count"))).scalar()
     copies = current.select(period).distinct().withColumn("cells", cells).select(period, F.inline("cells"))
     periods = _verdicts(class_metrics(_with_shared_labels(copies, current), [period, "side"]), [period])

@@ -18,6 +18,7 @@ from starsift.ml.steps import (
     PressureFlag,
     RobustScaler,
     StandardScaler,
+    load_steps,
 )
 from starsift.operators.columns import per_feature, tagged_union
 from starsift.operators.distributions import means_by_class
@@ -131,11 +132,9 @@ def numeric_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported product-month dataset, one row per feature with its imputed and scaled value."""
     release = run_job(datasets.export_scaled_dataset, spark, data_dir, "reviews")
-    imputed = release.table("imputed")
-    features = numeric_features(imputed)
-    scaled = release.table("scaled.csv").select(F.struct(*KEYS).alias("key"), F.struct(*features).alias("scaled"))
-    paired = imputed.join(scaled, F.struct(*KEYS) == F.col("key"))
-    return per_feature(paired, KEYS, features, imputed_value="double({})".format, scaled_value="scaled.{}".format)
+    imputed, (_, scaler) = release.table("imputed"), load_steps(release)
+    values = {"imputed_value": "double({})".format, "scaled_value": scaler.formula}
+    return per_feature(imputed, KEYS, numeric_features(imputed), **values)
 
 
 def scaling_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 HOT_PRODUCT = 'Kettle, 7" "Deluxe"\nSecond line'
-PRODUCTS = ["Lamp", "lamp", "Lamp ", "Back\\slash\r\nBook", "", "missing", "__MISSING__", "東京 Fan", "\U0001f642", "￮"]
+PRODUCTS = ["Lamp", "lamp", "Lamp ", "Back\\slash\r\nB", "", "missing", "__MISSING__", "東京", "\U0001f642", "\uffee"]
 BRANDS = ["Acme", "acme", "Acme ", "ÉCLAIR", "éclair", "Ec lair", "missing", "", None]
 UNREADABLE_DATES = [None, "", "unknown", "2022-02-30", "31/12/2022", "2022-01-01,2022-01-02", "2022-01-01\n", "2022-03"]
-ODD_TEXTS = [None, "", " \t\n", "　", "a", "a b c", "café CAFÉ", "snake_case it's 東京 \U0001f44d ²"]
+ODD_TEXTS = [None, "", " \t\n", "\u3000", "a", "a\u00a0b\u2003c", "cafe\u0301 CAFÉ", "snake_case it's 東京 \U0001f44d ²"]
 WORDS = {
     "Negativo": ["broken", "awful", "refund", "Never", "slow"],
     "Neutral": ["okay", "average", "fine", "plain", "slow"],
@@ -46,7 +46,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "scored_current": _scored(chance, datetime(2024, 1, 1, tzinfo=UTC), accuracy=0.7),
         "risk_scores": _risk_scores(chance),
         "stop_words": pa.table({"word": STOP_WORDS}),
-        "review_exports": pa.table({"file_name": ["a.csv"], "csv_text": ["name,reviews.date,reviews.rating,reviews.text"]}),
+        "review_exports": pa.table({"file_name": ["a.csv"], "csv_text": ["name\nLamp\n"]}),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -67,7 +67,8 @@ def _reviews(chance: random.Random, count: int, years: list[int], products: list
     rows = []
     for number in range(count - 10):
         product = HOT_PRODUCT if number % 3 == 0 else chance.choice([*products, None, f"Rare {number % 9}"])
-        rating = None if product == "lamp" else chance.choices([5, 4, 3, 2, 1, 0, 10, None], [60, 20, 5, 4, 5, 1, 1, 4])[0]
+        (rating,) = chance.choices([5, 4, 3, 2, 1, 0, 10, None], [60, 20, 5, 4, 5, 1, 1, 4])
+        rating = None if product == "lamp" else rating
         day = f"{chance.choice(years)}-{chance.randint(1, 12):02}-{chance.choice([1, 15, 28]):02}"
         moment = day + chance.choice(["", "T00:00:00.000Z", "T23:30:00", "T01:00:00+09:00", "T22:15:07.5-05:00"])
         undated = product == "Lamp " or chance.random() < 0.06
@@ -101,7 +102,8 @@ def _reviews(chance: random.Random, count: int, years: list[int], products: list
             }
         )
     rows += chance.choices(rows, k=10)
-    return review_table([{"row_no": row_no, **row} for row_no, row in zip(chance.sample(range(5 * count), count), rows)])
+    row_numbers = chance.sample(range(5 * count), count)
+    return review_table([{"row_no": row_no, **row} for row_no, row in zip(row_numbers, rows)])
 
 
 def _scored(chance: random.Random, start: datetime, accuracy: float) -> pa.Table:

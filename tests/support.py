@@ -81,8 +81,8 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 
 def _rows(table: pa.Table) -> list[dict]:
-    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
-    return pa.table(list(columns), table.column_names).to_pylist()
+    naive = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
+    return table.cast(pa.schema(naive)).to_pylist()
 
 
 def _sort_key(value: object) -> str:

@@ -8,7 +8,7 @@ import pytest
 
 from starsift.jobs.cleaning import ingest_exports
 from starsift.operators.panel import product_features
-from starsift.plans.features import review_csv_ingest
+from starsift.plans.features import export_refusals, review_csv_ingest
 from starsift.sources.exports import EXPORT_SCHEMA, REQUIRED_HEADERS, parse_exports, read_reviews
 from starsift.sources.releases import latest
 from tests.support import assert_same_rows, data_dir
@@ -17,7 +17,7 @@ HEADER = "name,reviews.date,reviews.rating,reviews.text"
 # Made up for the test, and in places malformed on purpose.
 FILES = {
     "plain.csv": f'{HEADER}\nLamp,2020-01-05,5," two\r\nlines, ""quoted"" \\"\n\n  \nFan,soon,five,7" wide\n#Mug\n',
-    "shuffled.csv": '\n reviews.text ,extra,"name",reviews.rating,reviews.date\r\n,x, Lamp ,4,2020-01-05T10:00:00+09:00',
+    "shuffled.csv": '\n reviews.text ,x,"name",reviews.rating,reviews.date\r\n,x, Lamp ,4,2020-01-05T10:00:00+09:00',
     "overlong.csv": f'{HEADER}\r\nLamp,,,,\r\nLamp,,,"a,b",stray\r\n,,,\r\n"",,1,"{"long, " * 20_000}"\r\n',
     "lacking.csv": "name,reviews.date\nLamp,2020-01-05\n",
     "bare.csv": HEADER,
@@ -40,6 +40,10 @@ def parse(text: str | None, data_type: str):
     return value.replace(tzinfo=value.tzinfo or UTC) if isinstance(value, datetime) else value
 
 
+def sample_exports():
+    return pq.read_table(f"{data_dir('sf0.01')}/review_exports.parquet").to_pandas().itertuples(index=False)
+
+
 def read_with_python(files, schema: pa.Schema) -> pa.Table:
     rows = []
     for file_name, text in files:
@@ -54,8 +58,7 @@ def read_with_python(files, schema: pa.Schema) -> pa.Table:
 
 def test_the_sample_exports_read_as_with_python(spark):
     found = review_csv_ingest(spark, data_dir("sf0.01")).toArrow()
-    files = pq.read_table(f"{data_dir('sf0.01')}/review_exports.parquet").to_pandas().itertuples(index=False)
-    assert_same_rows(found, read_with_python(files, found.schema))
+    assert_same_rows(found, read_with_python(sample_exports(), found.schema))
 
 
 def test_awkward_files_are_read_or_reported_and_a_rerun_doubles_nothing(spark, tmp_path, output):
@@ -78,7 +81,19 @@ def test_awkward_files_are_read_or_reported_and_a_rerun_doubles_nothing(spark, t
 
 def test_refused_files_name_all_their_missing_columns(spark):
     refused = parse_exports(spark.createDataFrame(FILES.items(), ["file_name", "csv_text"])).refused_files
-    assert dict(refused.collect()) == {"lacking.csv": ["reviews.rating", "reviews.text"], "empty.csv": list(REQUIRED_HEADERS)}
+    expected = {"lacking.csv": ["reviews.rating", "reviews.text"], "empty.csv": list(REQUIRED_HEADERS)}
+    assert dict(refused.collect()) == expected
+
+
+def test_refusals_of_the_sample_exports(spark):
+    expected = {}
+    for name, text in sample_exports():
+        header, *lines = csv.reader(io.StringIO(text, newline=""))
+        missing = [required for required in REQUIRED_HEADERS if required not in map(str.strip, header)]
+        overlong = sum(len(line) > len(header) for line in lines)
+        if missing or overlong:
+            expected[name] = (missing, None) if missing else (None, overlong)
+    assert {row[0]: row[1:] for row in export_refusals(spark, data_dir("sf0.01")).collect()} == expected
 
 
 def test_a_single_export_feeds_the_jobs_directly(spark, tmp_path):

@@ -22,8 +22,9 @@ def test_dates_are_read_and_cut_into_months_in_utc(spark, zone):
         "2023-12-31T23:30:00-05:00": "2024-01",
         "2024-01-01T03:00:00.123456789+09:00": "2023-12",
     }
-    unreadable = ["2023-02-29", "0000-01-01", "2023-1-1", " 2023-01-01", "2023-01-01 10:00:00", "2023-01-01T25:00:00", "2023"]
-    expected |= dict.fromkeys([*unreadable, "2023-01-01\n", "2023-01-01,2023-01-02", "", None])
+    impossible = ["2023-02-29", "0000-01-01", "2023-01-01T25:00:00"]
+    malformed = ["2023-1-1", " 2023-01-01", "2023-01-01 10:00:00", "2023", "2023-01-01\n", "2023-01-01,2023-01-02"]
+    expected |= dict.fromkeys([*impossible, *malformed, "", None])
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         assert apply(spark, lambda value: dates.year_month(dates.iso_timestamp(value)), expected) == expected
 

@@ -40,7 +40,8 @@ def test_every_problem_of_a_batch_reaches_its_own_optimum(spark, data):
         if fit.problem.penalty == "l2":
             np.testing.assert_allclose(pull, fit.coefficients, atol=1e-3)
         else:
-            np.testing.assert_allclose(pull, np.where(fit.coefficients, np.sign(fit.coefficients), pull.clip(-1, 1)), atol=1e-3)
+            allowed = np.where(fit.coefficients, np.sign(fit.coefficients), pull.clip(-1, 1))
+            np.testing.assert_allclose(pull, allowed, atol=1e-3)
         assert fit.passes < 25
 
 
@@ -48,8 +49,8 @@ def test_every_problem_of_a_batch_reaches_its_own_optimum(spark, data):
 def test_agreement_with_spark_ml(spark, data, penalty, mix):
     rows = stored(spark, data[0][:, [0, 2]], data[1])
     (fit,) = fit_logistic(rows, [Fit(Problem((0,), (0, 1), 0.1, penalty))])
-    learner = LogisticRegression(labelCol="outcome", regParam=1 / 30, elasticNetParam=mix, standardization=False, tol=1e-12)
-    model = learner.fit(rows.withColumn("features", array_to_vector("features")))
+    learner = LogisticRegression(regParam=1 / 30, elasticNetParam=mix, standardization=False, tol=1e-12)
+    model = learner.fit(rows.select(array_to_vector("features"), "outcome").toDF("features", "label"))
     np.testing.assert_allclose(fit.point, [*model.coefficients, model.intercept], atol=1e-5)
 
 

@@ -46,7 +46,9 @@ def test_constant_and_valueless_columns_have_no_bins_and_no_distance(spark):
 
 
 def test_each_period_drifts_as_if_it_were_compared_alone(spark):
-    reference = spark.range(300).selectExpr("sin(id) AS smooth", "int(id % 50 = 0) AS rare", "1 AS flat", "int(NULL) AS never")
+    reference = spark.range(300).selectExpr(
+        "sin(id) AS smooth", "int(id % 50 = 0) AS rare", "1 AS flat", "int(NULL) AS never"
+    )
     current = spark.range(90).selectExpr(
         "nullif(id % 3, 0) AS period",
         "if(id % 3 = 1, NULL, sin(id) + id % 3) AS smooth",
@@ -64,7 +66,8 @@ def test_each_period_drifts_as_if_it_were_compared_alone(spark):
 def test_approximate_drift_of_the_logged_confidence(spark, odd_dir):
     for folder in (odd_dir, data_dir("sf0.01")):
         reference, current = (
-            pd.read_parquet(f"{folder}/scored_{side}.parquet").dropna(subset="confidence") for side in ("reference", "current")
+            pd.read_parquet(f"{folder}/scored_{side}.parquet").dropna(subset="confidence")
+            for side in ("reference", "current")
         )
         months = current.groupby(current.scored_at.dt.strftime("%Y-%m")).confidence
         found = {row[0]: row[1:] for row in approx_numeric_drift(spark, folder).collect()}
@@ -76,11 +79,14 @@ def test_approximate_drift_of_the_logged_confidence(spark, odd_dir):
 
 def test_approximate_drift_holds_next_to_heavy_ties_and_without_a_reference(spark):
     reference = spark.range(50_000).selectExpr("if(id % 3 = 0, 0.5D, id / 50000) AS x")
-    current = spark.range(3_000).selectExpr("id % 3 AS period", "array(0.4999999D, 0.5000001D, id / 1000 - 1)[id % 3] AS x")
+    current = spark.range(3_000).selectExpr(
+        "id % 3 AS period", "array(0.4999999D, 0.5000001D, id / 1000 - 1)[id % 3] AS x"
+    )
     known, arrived = reference.toPandas().x, current.toPandas()
     for row in approx_ks_by_period(reference, current, "x", "period").collect():
         assert row.ks_estimate == pytest.approx(exact_ks(known, arrived.x[arrived.period == row.period]), abs=0.005)
-    assert {row[1:] for row in approx_ks_by_period(reference.limit(0), current, "x", "period").collect()} == {(0, 1_000, 0)}
+    unreferenced = approx_ks_by_period(reference.limit(0), current, "x", "period")
+    assert {row[1:] for row in unreferenced.collect()} == {(0, 1_000, 0)}
 
 
 def test_drift_reports_are_stamped_summarised_and_kept(spark, write_csv, tmp_path, output):
@@ -90,7 +96,8 @@ def test_drift_reports_are_stamped_summarised_and_kept(spark, write_csv, tmp_pat
     runs = [monitor_drift(spark, reference, current, output, summary_output=str(summaries)) for _ in range(2)]
 
     rows = {row.column_name: row for row in runs[0].table("drift").collect()}
-    assert set(rows) == {"reviews.text", "shop", "stars", *(f"reviews_text_{n}" for n in ("char_count", "word_count", "empty"))}
+    measures = {"reviews_text_char_count", "reviews_text_word_count", "reviews_text_empty"}
+    assert set(rows) == {"reviews.text", "shop", "stars", *measures}
     shop, words = rows["shop"], rows["reviews_text_word_count"]
     assert (shop.reference_top, shop.current_top, shop.new_categories, shop.current_rows) == ("north", "south", 1, 20)
     assert (words.reference_mean, words.current_median) == (3, 0)
@@ -130,8 +137,9 @@ def test_the_audit_document_counts_a_label_seen_only_on_an_incomplete_row(spark,
     assert (audit["alert_detected"], audit["classes_with_f1_drop"]) == (True, ["a", "b"])
     assert audit["deltas"] == pytest.approx({"accuracy": -0.5, "macro_f1": 2 / 9 - 2 / 3, "weighted_f1": 1 / 3 - 1})
     assert (audit["reference"]["dropped_rows"], audit["reference"]["metrics"]["macro_f1"]) == (1, pytest.approx(2 / 3))
-    assert audit["current"]["confusion_matrix"] == {"labels": ["a", "b", "c"], "values": [[1, 0, 0], [1, 0, 0], [0, 0, 0]]}
-    assert audit["current"]["class_metrics"][0] == {"label": "a", "support": 1, "precision": 0.5, "recall": 1, "f1_score": 2 / 3}
+    matrix, classes = audit["current"]["confusion_matrix"], audit["current"]["class_metrics"]
+    assert matrix == {"labels": ["a", "b", "c"], "values": [[1, 0, 0], [1, 0, 0], [0, 0, 0]]}
+    assert classes[0] == {"label": "a", "support": 1, "precision": 0.5, "recall": 1, "f1_score": 2 / 3}
     summary = release.document("summary.md")
     assert "ALERTA" in summary and release.path("metrics.json") in summary
 

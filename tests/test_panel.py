@@ -13,7 +13,8 @@ SCHEMA = "row_no bigint, product_name string, review_date string, review_rating
 def reviews(spark, *rows, brand="Acme"):
     frame = spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], SCHEMA)
     fixed = {"brand": brand, "primary_category": "Home", "review_title": "", "review_text": "fine"}
-    return frame.withColumns({name: F.lit(value) for name, value in (fixed | {"do_recommend": True, "num_helpful": 0.0}).items()})
+    fixed |= {"do_recommend": True, "num_helpful": 0.0}
+    return frame.withColumns({name: F.lit(value) for name, value in fixed.items()})
 
 
 def labels(dataset):
@@ -28,7 +29,8 @@ def test_trends_count_rows_and_the_undated_month_comes_last(spark):
 
 
 def test_a_month_is_labelled_by_the_one_before_it(spark):
-    dataset = risk_dataset(reviews(spark, ("Lamp", "2020-01-05", 5), ("Lamp", "2020-02-05", 1), ("Lamp", "2020-03-05", 5)))
+    rows = [("Lamp", "2020-01-05", 5), ("Lamp", "2020-02-05", 1), ("Lamp", "2020-03-05", 5)]
+    dataset = risk_dataset(reviews(spark, *rows))
     assert labels(dataset) == {"2020-01": 0, "2020-02": 0, "2020-03": 1}
     assert not set(LEAKING_COLUMNS) & set(dataset.columns)
 
@@ -55,7 +57,11 @@ def test_the_dataset_takes_one_pruned_scan_two_shuffles_and_no_join(spark):
 
 def test_a_late_review_corrects_the_next_label_and_merging_again_changes_nothing(spark, tmp_path, output):
     good = [(name, f"2020-0{month}-05", 5) for name in ("Lamp", "Fan") for month in (1, 3)]
-    batches = {"history": good, "late": [("Lamp", "2020-02-05", 1)], "more": [("Lamp", "2020-03-09", 4), ("Mug", None, 5)]}
+    batches = {
+        "history": good,
+        "late": [("Lamp", "2020-02-05", 1)],
+        "more": [("Lamp", "2020-03-09", 4), ("Mug", None, 5)],
+    }
     paths = {name: str(tmp_path / name) for name in batches}
     for name, rows in batches.items():
         reviews(spark, *rows).write.parquet(paths[name])

@@ -1,15 +1,22 @@
-import json
-
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 
 from starsift.jobs import datasets
-from starsift.ml.steps import DateParts, FittedStep, HybridImputer, PressureFlag, RobustScaler, StandardScaler
+from starsift.ml.steps import (
+    DateParts,
+    HybridImputer,
+    PressureFlag,
+    RobustScaler,
+    StandardScaler,
+    load_steps,
+    save_steps,
+)
 from starsift.operators.panel import KEYS, LABEL, risk_dataset
 from starsift.operators.sampling import stratified_folds
 from starsift.plans import preparation, reference_sql
+from starsift.sources.releases import publish
 from starsift.sources.tables import load
 from tests import brute_force
 from tests.support import assert_same_rows, data_dir, run_sql
@@ -23,22 +30,25 @@ def risk_rows(folder: str, side: str = "reference") -> pd.DataFrame:
 @pytest.mark.parametrize("scaler", [RobustScaler, StandardScaler])
 def test_a_column_without_spread_is_centred_not_erased(spark, scaler):
     train = spark.range(30, numPartitions=7).selectExpr("0.1D AS flat", "double(NULL) AS empty")
-    assert scaler().fit(train).transform(spark.sql("SELECT 2.1D AS flat, 1D AS empty")).head() == pytest.approx((2.0, None))
+    batch = spark.sql("SELECT 2.1D AS flat, 1D AS empty")
+    assert scaler().fit(train).transform(batch).head() == pytest.approx((2.0, None))
 
 
 def test_imputation_of_empty_complete_and_tied_columns(spark):
     schema = "number int, text string, flag boolean, no_number double, no_text string, complete int"
-    train = spark.createDataFrame([(1, "b", True, None, None, 1), (4, "B", None, None, None, 1), (None,) * 5 + (1,)], schema)
+    rows = [(1, "b", True, None, None, 1), (4, "B", None, None, None, 1), (None, None, None, None, None, 1)]
+    train = spark.createDataFrame(rows, schema)
     batch = spark.createDataFrame([(None,) * 6], schema)
     assert HybridImputer().fit(train).transform(batch).head() == (2.5, "B", True, 0.0, "missing", None, 1, 1, 1, 1, 1)
     assert HybridImputer(complete_too=True).fit(train).transform(batch).head().complete == 1
 
 
-def test_fitted_steps_survive_a_round_trip_through_json(spark, odd_dir):
+def test_fitted_steps_survive_saving_and_loading(spark, odd_dir, output):
     dataset = risk_dataset(load(spark, odd_dir, "reviews"))
     model = Pipeline(stages=[DateParts(), HybridImputer(), PressureFlag(), RobustScaler()]).fit(dataset)
-    restored = [FittedStep.from_dict(json.loads(json.dumps(step.to_dict()))) for step in model.stages]
-    assert_same_rows(Pipeline(stages=restored).fit(dataset).transform(dataset), model.transform(dataset), tolerance=0)
+    with publish(spark, output) as release:
+        save_steps(model.stages, release)
+    assert_same_rows(PipelineModel(load_steps(release)).transform(dataset), model.transform(dataset), tolerance=0)
 
 
 def test_the_split_dataset_is_filled_and_scaled_by_train_alone(spark, odd_dir):
@@ -50,7 +60,8 @@ def test_the_split_dataset_is_filled_and_scaled_by_train_alone(spark, odd_dir):
     raw, train = risk_rows(odd_dir), months.split == "train"
     filled = raw.fillna(raw[train].median())
     ranges = filled[train].quantile(0.75) - filled[train].quantile(0.25)
-    expected = ((filled - filled[train].median()) / ranges.where(ranges >= 1e-9, 1)).assign(monthly_reviews=raw.monthly_reviews)
+    expected = (filled - filled[train].median()) / ranges.where(ranges >= 1e-9, 1)
+    expected["monthly_reviews"] = raw.monthly_reviews
     wide = long.pivot(index=list(KEYS), columns="feature")
     assert wide.feature_value.shape == raw.shape == (len(months), 28)
     np.testing.assert_allclose(wide.feature_value[raw.columns], expected, atol=1e-9)
@@ -97,7 +108,8 @@ def test_components_and_projection_match_a_singular_value_decomposition(spark):
     kept = 1 + np.sum(shares.cumsum() < 0.95)
 
     found = preparation.pca_components(spark, folder).toPandas()
-    np.testing.assert_allclose(found.pivot(index="component", columns="feature").loading[train.columns], axes[:kept], atol=1e-8)
+    loadings = found.pivot(index="component", columns="feature").loading
+    np.testing.assert_allclose(loadings[train.columns], axes[:kept], atol=1e-8)
     np.testing.assert_allclose(found.groupby("component").cumulative_ratio.max(), shares.cumsum()[:kept])
 
     placed = preparation.pca_projection(spark, folder).toPandas().fillna("").set_index(["dataset", *KEYS]).sort_index()

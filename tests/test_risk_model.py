@@ -88,6 +88,12 @@ def test_a_model_that_keeps_every_category_matches_a_dense_fit(spark, rows, outp
     np.testing.assert_allclose(ordered(loaded.transform(rows)).probability, expected, atol=1e-6)
 
 
+def test_components_stop_with_a_warning_where_only_single_categories_are_left(spark, rows):
+    with settings(spark, {DENSE_LEVELS.key: 12}), pytest.warns(UserWarning, match="single rare categories"):
+        fitted = RiskClassifier(RiskSettings(0.0, 0.999_999_9)).fit(part(rows, "train"))
+    assert fitted.transform(rows).where("probability IS NULL").isEmpty()
+
+
 def test_invalid_requests_are_refused(rows, model):
     with pytest.raises(ValueError, match="settings"):
         RiskSettings(penalty="elastic")
@@ -136,7 +142,8 @@ def test_searches_choose_on_train_and_are_judged_on_test(spark, odd_dir, rows, o
         best = found.score.argmax()
         assert np.flatnonzero(found.is_best).tolist() == [best]
 
-        test = known.assign(probability=risk_probabilities(known, known.split == "train", drawn[best])).query("split == 'test'")
+        refitted = risk_probabilities(known, known.split == "train", drawn[best])
+        test = known.assign(probability=refitted).query("split == 'test'")
         result = board.loc[search.name]
         assert result.f1 == pytest.approx(f1_score(test[LABEL], test.probability >= result.threshold))
         saved = RiskModel.load_from(release, f"models/{search.name}")
@@ -170,7 +177,8 @@ def test_swapping_one_part_equals_scoring_the_shuffled_rows(rows, model):
     )
     paired = scored.join(keyed.toDF("own_key", "own"), "own_key").join(keyed.toDF("donor_key", "donor"), "donor_key")
     mixed = (f"if(variant = {n}, donor.{name}, own.{name}) AS {name}" for n, name in enumerate(model.inputs))
-    found = model.transform(paired.selectExpr("swapped", "repeat", "variant", "string(donor_key) AS donor", *mixed)).toPandas()
+    variants = paired.selectExpr("swapped", "repeat", "variant", "string(donor_key) AS donor", *mixed)
+    found = model.transform(variants).toPandas()
     np.testing.assert_allclose(found.swapped, found.probability, atol=1e-12)
     assert found.groupby(["repeat", "variant"]).donor.nunique().tolist() == [test.count()] * 2 * 36
 

@@ -53,8 +53,9 @@ def test_folds_are_even_per_class_and_overall(spark, rows, odd_dir):
 
 
 def test_overlapping_splits_and_impossible_shares_are_refused(spark, rows):
+    overlapping = spark.createDataFrame([(1, "train"), (1, "test"), (2, "test")], ["id", "split"])
     with pytest.raises(ValueError, match="1 keys"):
-        sampling.verify_disjoint(spark.createDataFrame([(1, "train"), (1, "test"), (2, "test")], ["id", "split"]), ["id"])
+        sampling.verify_disjoint(overlapping, ["id"])
     with pytest.raises(ValueError, match="between 0 and 1"):
         sampling.stratified_split(rows, ["id"], "label", {"test": 25})
 
@@ -70,7 +71,8 @@ def test_a_sample_is_exact_repeatable_and_even(spark):
 
 def test_review_sample_takes_3000_or_all(spark, odd_dir):
     for folder in (odd_dir, data_dir("sf0.01")):
-        sample, eligible = classes.review_sample(spark, folder).toPandas(), rated_rows(folder).dropna(subset="num_helpful")
+        sample = classes.review_sample(spark, folder).toPandas()
+        eligible = rated_rows(folder).dropna(subset="num_helpful")
         assert set(sample.eligible_rows) == {len(eligible)}
         assert sample.row_no.nunique() == len(sample.merge(eligible)) == min(3_000, len(eligible))
 

@@ -64,7 +64,9 @@ def test_a_perfect_fit_has_no_inflation_factor(spark):
     assert factors == {"a": None, "b": None, "c": None, "d": pytest.approx((x.d**2).sum() / (residual**2).sum())}
 
 
-@pytest.mark.parametrize("table", [[[12, 5], [3, 9]], [[7, 0], [0, 4]], [[5, 5], [5, 6]], [[4, 0, 1], [0, 6, 2]], [[3, 4]]])
+@pytest.mark.parametrize(
+    "table", [[[12, 5], [3, 9]], [[7, 0], [0, 4]], [[5, 5], [5, 6]], [[4, 0, 1], [0, 6, 2]], [[3, 4]]]
+)
 def test_chi_square_covers_empty_cells_and_corrects_two_by_two_tables(spark, table):
     observed = np.array(table)
     rows = [(str(a), str(b)) for (a, b), count in np.ndenumerate(observed) for _ in range(count)]

@@ -9,7 +9,7 @@ from starsift.jobs.monitoring import monitor_performance
 from starsift.ml.text_models import TextClassifier, fit_logistic_regression, fit_naive_bayes, labelled
 from starsift.operators.words import clean_text
 from starsift.plans import text as queries
-from starsift.runtime import BROADCAST_COEFFICIENTS
+from starsift.runtime import BROADCAST_BYTES, BROADCAST_COEFFICIENTS
 from starsift.sources.releases import publish
 from starsift.sources.tables import load
 from tests.brute_force import f1_score, softmax_probabilities, tfidf_matrices
@@ -17,8 +17,8 @@ from tests.support import assert_same_rows, data_dir, settings
 
 
 def texts(spark, *rows):
-    frame = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "row_no bigint, text string, target string")
-    return labelled(frame, "text", "target")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return labelled(spark.createDataFrame(numbered, "row_no bigint, text string, target string"), "text", "target")
 
 
 def predictions(spark, model, *new):
@@ -43,7 +43,8 @@ def test_logistic_regression_reaches_the_optimum(spark, odd_dir, limits):
     new = pd.read_parquet(f"{odd_dir}/recent_reviews.parquet").dropna(subset="review_text").sort_values("row_no")
     known, unknown = tfidf_matrices(train.review_text.tolist(), new.review_text.tolist())
     with settings(spark, limits):
-        found = queries.sentiment_logistic_regression(spark, odd_dir).toPandas().pivot(index="row_no", columns="sentiment")
+        found = queries.sentiment_logistic_regression(spark, odd_dir).toPandas()
+    found = found.pivot(index="row_no", columns="sentiment")
     np.testing.assert_allclose(found.probability, softmax_probabilities(known, train.sentiment, unknown), atol=0.003)
     np.testing.assert_allclose(found.probability.sum(axis=1), 1)
     assert found.is_predicted.idxmax(axis=1).equals(found.probability.idxmax(axis=1))
@@ -90,7 +91,8 @@ def test_the_best_model_scores_a_batch_that_the_monitor_can_read(spark, models,
     release = jobs.score_sentiment_batch(spark, models, f"{data_dir('sf0.01')}/recent_reviews.parquet", output)
     batch = pd.read_parquet(f"{data_dir('sf0.01')}/recent_reviews.parquet")
     scored = release.table("predictions").toPandas().merge(batch, on="row_no", how="outer", validate="1:1")
-    assert set(scored.model_name) == {max(jobs.logged_runs(spark, models).collect(), key=lambda run: run.f1_macro).model_name}
+    best = max(jobs.logged_runs(spark, models).collect(), key=lambda run: run.f1_macro)
+    assert set(scored.model_name) == {best.model_name}
     assert scored.prediction.isna().equals(scored.review_text.isna())
     complete = scored.dropna(subset=["prediction", "rating_sentiment"])
     expected = macro_f1(complete.rating_sentiment, complete.prediction)
@@ -125,7 +127,15 @@ def test_the_comparison_agrees_with_its_confusion_matrices(spark, output):
         assert len(own) == row.test_rows == pytest.approx(0.2 * row.labelled_rows, abs=1.5)
         assert row.macro_f1 == pytest.approx(macro_f1(own.target_label, own.predicted_label))
         assert row.roc_auc > 0.8
-        assert row.meets_targets == (row.accuracy >= 0.8 and min(row.macro_precision, row.macro_recall, row.macro_f1) >= 0.75)
+        weakest = min(row.macro_precision, row.macro_recall, row.macro_f1)
+        assert row.meets_targets == (row.accuracy >= 0.8 and weakest >= 0.75)
+
+
+def test_common_and_rare_terms_add_up_when_the_vocabulary_is_not_broadcast(spark, odd_dir, monkeypatch):
+    expected = queries.sentiment_naive_bayes(spark, odd_dir)
+    monkeypatch.setattr("starsift.ml.text_models.COMMON_TERM_SHARE", 0.25)
+    with settings(spark, {BROADCAST_BYTES.key: 1_200}):
+        assert_same_rows(queries.sentiment_naive_bayes(spark, odd_dir), expected)
 
 
 def test_a_long_stop_list_is_joined_with_the_same_result(spark, odd_dir):
