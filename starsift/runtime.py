@@ -54,6 +54,9 @@ def build_session(master: str | None = None, settings: dict[str, Any] | None = N
         "spark.ui.enabled": "false",
         # Call-site capture makes every Column operation several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Folds and passes repeat the same generated code; these let them share its compiled form.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
