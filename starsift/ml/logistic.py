@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starsift.ml.batches import Accumulate, matrix, sum_batches
+from starsift.runtime import cached
 
 MOST_PASSES = 200
 # A fit ends when its next step promises less than this share of the objective.
@@ -92,16 +93,11 @@ class Fit:
 
 def fit_logistic(rows: DataFrame, fits: Sequence[Fit]) -> Sequence[Fit]:
     """Run fits to convergence on stored rows of `group`, `outcome` (0 or 1) and `features`."""
-    while waiting := [fit for fit in fits if not fit.finished]:
-        if any(fit.passes >= MOST_PASSES for fit in waiting):
-            raise RuntimeError(f"Logistic regression did not converge in {MOST_PASSES} passes.")
-        ends = np.cumsum([1 + fit.problem.width + fit.problem.width**2 for fit in waiting])
-        ends = ends[: max(1, np.searchsorted(ends, _PASS_DOUBLES))]
-        active = waiting[: len(ends)]
-        totals = sum_batches(rows, int(ends[-1]), _derivatives(active, ends))
-        for fit, sums in zip(active, np.split(totals, ends[:-1])):
-            width = fit.problem.width
-            fit.advance(sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width))
+    with cached(rows):
+        while waiting := [fit for fit in fits if not fit.finished]:
+            if any(fit.passes >= MOST_PASSES for fit in waiting):
+                raise RuntimeError(f"Logistic regression did not converge in {MOST_PASSES} passes.")
+            _one_pass(rows, waiting)
     return fits
 
 
@@ -129,6 +125,17 @@ def balanced_weights(negatives: int, positives: int) -> tuple[float, float]:
     return (total / (2 * negatives), total / (2 * positives)) if negatives and positives else (1.0, 1.0)
 
 
+def _one_pass(rows: DataFrame, waiting: Sequence[Fit]) -> None:
+    """Advance as many fits as one pass has room for. Their sums lie end to end in one vector."""
+    ends = np.cumsum([1 + fit.problem.width + fit.problem.width**2 for fit in waiting])
+    ends = ends[: max(1, np.searchsorted(ends, _PASS_DOUBLES))]
+    active = waiting[: len(ends)]
+    totals = sum_batches(rows, int(ends[-1]), _derivatives(active, ends))
+    for fit, sums in zip(active, np.split(totals, ends[:-1])):
+        width = fit.problem.width
+        fit.advance(sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width))
+
+
 def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
     """Each group of a batch: its other columns, and its features as rows, ending in a row of ones."""
     groups = batch["group"].to_numpy()

@@ -17,7 +17,7 @@ from starsift.ml.logistic import Fit, Problem, fit_logistic, predict
 from starsift.operators.columns import stack_numbers
 from starsift.operators.sampling import FOLDS, SEED, stratified_folds
 from starsift.operators.scores import DEFAULT_THRESHOLD, MEAN_DECIMALS, decision_metrics
-from starsift.runtime import checkpoint, measured_checkpoint
+from starsift.runtime import cached, checkpoint, measured_checkpoint
 
 VARIANCE_THRESHOLD = 0.01
 _LOOKAHEAD = 6
@@ -100,7 +100,8 @@ def eliminate_features(
 
     everything, all_folds = tuple(range(len(features))), tuple(range(1, folds + 1))
     trains = [all_folds, *(tuple(other for other in all_folds if other != fold) for fold in all_folds)]
-    whole, *per_fold = _elimination_paths(rows, [Problem(groups, everything) for groups in trains], fewest)
+    with cached(rows):
+        whole, *per_fold = _elimination_paths(rows, [Problem(groups, everything) for groups in trains], fewest)
 
     held_out = [(fold, len(fit.coefficients), fit) for fold, path in zip(all_folds, per_fold) for fit in path]
     scored = predict(rows.withColumn("fold", F.col("group")), held_out)

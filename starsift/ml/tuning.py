@@ -30,7 +30,7 @@ from starsift.operators.scores import (
     fold_means,
     threshold_sweep,
 )
-from starsift.runtime import checkpoint, concurrently, local_frame
+from starsift.runtime import cached, checkpoint, concurrently, local_frame
 
 SETTINGS_SCHEMA = "variance_threshold double, pca_share double, c double, penalty string, class_weight string"
 
@@ -165,7 +165,8 @@ class CrossValidation:
             for number, condition in enumerate(held_out)
         )
         self._folds = folds
-        self._designs = concurrently(rows.sparkSession, tasks)
+        with cached(rows):
+            self._designs = concurrently(rows.sparkSession, tasks)
         self._rows = union_all(design.rows for design in self._designs)
         training = self._rows.where("NOT held_out").select("group", "features", "outcome")
         fit_logistic(training, [fit for design in self._designs for fit in design.fits])
@@ -252,4 +253,6 @@ def evaluate_models(models: Mapping[str, RiskModel], rows: DataFrame) -> DataFra
     scored = tagged_union("run_name", **{name: model.transform(rows) for name, model in models.items()})
     scored = scored.select("run_name", F.col(LABEL).alias("outcome"), "probability")
     predicted = F.expr("if(variant = 'tuned', probability >= threshold, probability > threshold)")
-    return binary_metrics(scored.join(F.broadcast(listing), "run_name"), listing.columns, predicted)
+    keys = ["run_name", "variant", "threshold"]
+    metrics = binary_metrics(scored.join(F.broadcast(listing.select(*keys)), "run_name"), keys, predicted)
+    return F.broadcast(listing).join(metrics, keys)

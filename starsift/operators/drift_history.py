@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import column, double
-from starsift.operators.distributions import value_counts
+from starsift.functions.expressions import column, double, ratio_or_zero
+from starsift.operators.columns import SIDES
+from starsift.operators.distributions import distribution, value_counts
 from starsift.operators.drift import (
     MISSING_CATEGORY,
     PSI_SMOOTHING,
@@ -39,33 +41,13 @@ def numeric_drift_by_period(reference: DataFrame, current: DataFrame, columns: S
     Bin edges join a period's values as points without weight. Both distribution functions are read
     at all these points, which gives the KS statistic and, by differences, the counts per bin.
     """
+    group = [period, "variable"]
     history, batch = concurrently(
         reference.sparkSession,
-        [
-            lambda: running_totals(value_counts(reference, columns), ["variable"], ["value"], ["n"]),
-            lambda: checkpoint(value_counts(current, columns, [period])),
-        ],
-    )
-    group = [period, "variable"]
-    history_per_variable = history.groupBy("variable").agg(
-        deciles("n").alias("deciles"), F.expr("sum(rows - n) / sum(rows) AS missing_rate")
-    )
-    periods = batch.groupBy(*group).agg(
-        F.expr("sum(rows) AS current_rows"),
-        F.expr("sum(rows - n) / sum(rows) AS current_missing_rate"),
-        F.expr("min(value) AS low"),
-        F.expr("max(value) AS high"),
+        [partial(distribution, reference, columns), partial(checkpoint, value_counts(current, columns, [period]))],
     )
-    low, high = F.expr("least(low, deciles[0])"), F.expr("greatest(high, element_at(deciles, -1))")
-    comparable = F.expr("low IS NOT NULL AND deciles[0] IS NOT NULL") & (low < high)
-    edges = F.array_append(bin_edges(F.col("deciles"), low, high), float("inf"))
-    marks = periods.join(F.broadcast(history_per_variable), "variable", "left").select(
-        *group,
-        "current_rows",
-        F.expr("current_missing_rate - coalesce(missing_rate, 0D) AS missing_rate_change"),
-        F.posexplode_outer(F.when(comparable, edges)).alias("bin_no", "value"),
-    )
-    points = batch.drop("rows").unionByName(marks, allowMissingColumns=True).fillna({"n": 0})
+    edges = _edges_per_period(history, batch, group)
+    points = batch.drop("rows").unionByName(edges, allowMissingColumns=True).fillna({"n": 0})
     # An edge sorts before an equal value, so its running total counts the values below it.
     points = _with_reference(running_totals(points, group, ["value", "n"], ["n"]), history)
 
@@ -78,18 +60,9 @@ def numeric_drift_by_period(reference: DataFrame, current: DataFrame, columns: S
         F.expr(f"coalesce(max(if(n > 0, {_KS_GAP}, NULL)), 0D) AS ks_statistic"),
         F.expr(f"sort_array(collect_list(if(bin_no IS NULL, NULL, {below}))) AS below"),
     )
-    kept = [*group, "current_rows", "missing_rate_change", "ks_statistic", "ks_p_value"]
-    bins = (
-        tests.withColumn("ks_p_value", ks_p_value())
-        .selectExpr(*kept, "below", "posexplode_outer(below) AS (bin_no, upper)")
-        .selectExpr(
-            *kept,
-            "upper.reference - coalesce(get(below, bin_no - 1).reference, 0) AS reference_count",
-            "upper.current - coalesce(get(below, bin_no - 1).current, 0) AS current_count",
-        )
-    )
-    drift = with_psi(bins, group).groupBy(*kept).agg(F.expr("coalesce(max(psi), 0D) AS psi"))
-    return drift.withColumn("drift_detected", has_drifted(F.col("missing_rate_change")) | fails_ks_test())
+    tests = tests.withColumn("ks_p_value", ks_p_value()).drop("reference_count", "current_count")
+    verdict = has_drifted(F.col("missing_rate_change")) | fails_ks_test()
+    return _with_binned_psi(tests, group).withColumn("drift_detected", verdict)
 
 
 def approx_ks_by_period(
@@ -159,6 +132,39 @@ class CategoryBaseline:
         )
 
 
+def _edges_per_period(history: DataFrame, batch: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each bin's upper edge as `value`, with its period's size and change in missing rate.
+
+    A period that cannot be compared has one row without an edge.
+    """
+    history_per_variable = history.groupBy("variable").agg(
+        deciles("n").alias("deciles"), ratio_or_zero("sum(rows - n)", "sum(rows)").alias("reference_missing_rate")
+    )
+    periods = batch.groupBy(*group).agg(
+        F.expr("sum(rows) AS current_rows"),
+        F.expr("sum(rows - n) / sum(rows) AS current_missing_rate"),
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+    )
+    low, high = F.expr("least(low, deciles[0])"), F.expr("greatest(high, element_at(deciles, -1))")
+    comparable = F.expr("low IS NOT NULL AND deciles[0] IS NOT NULL") & (low < high)
+    edges = F.array_append(bin_edges(F.col("deciles"), low, high), math.inf)
+    return periods.join(F.broadcast(history_per_variable), "variable").select(
+        *group,
+        "current_rows",
+        F.expr("current_missing_rate - reference_missing_rate AS missing_rate_change"),
+        F.posexplode_outer(F.when(comparable, edges)).alias("bin_no", "value"),
+    )
+
+
+def _with_binned_psi(tests: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Replace `below`, both sides' counts under each bin's upper edge, by the `psi` of those bins."""
+    kept = [name for name in tests.columns if name != "below"]
+    in_bin = (f"upper.{side} - coalesce(get(below, bin_no - 1).{side}, 0) AS {side}_count" for side in SIDES)
+    bins = tests.selectExpr("*", "posexplode_outer(below) AS (bin_no, upper)").selectExpr(*kept, *in_bin)
+    return with_psi(bins, group).groupBy(*kept).agg(F.expr("coalesce(max(psi), 0D) AS psi"))
+
+
 def _with_reference(points: DataFrame, history: DataFrame) -> DataFrame:
     """Add the reference's count at, through and in total for each point. A value has one point per period."""
     weights = history.selectExpr("variable", "value", "n").union(points.selectExpr("variable", "value", "0L"))

@@ -9,5 +9,6 @@ WITH sweep AS {threshold_scores}, chosen AS (
     QUALIFY row_number() OVER (PARTITION BY run_name ORDER BY f1 DESC, "precision" DESC, threshold_pct) = 1
         AND max("precision") OVER (PARTITION BY run_name) < 0.35
 )
-SELECT run_name, rule, threshold_pct, chosen."precision", chosen.recall, chosen.f1, fell_back, coalesce(test.f1, 0) AS test_f1
+SELECT run_name, rule, threshold_pct, chosen."precision", chosen.recall, chosen.f1, fell_back,
+    coalesce(test.f1, 0) AS test_f1
 FROM chosen LEFT JOIN (FROM sweep WHERE is_test) test USING (run_name, threshold_pct)

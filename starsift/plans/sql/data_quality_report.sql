@@ -5,5 +5,6 @@ SELECT side, column_name,
     min(number) AS minimum, avg(number) AS mean, median(number) AS median, max(number) AS maximum,
     stddev_samp(number) AS stddev
 FROM (
-    SELECT *, if(kind IN ('INTEGER', 'BIGINT', 'DOUBLE'), TRY_CAST(category AS DOUBLE), NULL) AS number FROM {monitored_cells}
+    SELECT *, if(kind IN ('INTEGER', 'BIGINT', 'DOUBLE'), TRY_CAST(category AS DOUBLE), NULL) AS number
+    FROM {monitored_cells}
 ) GROUP BY side, column_name, kind

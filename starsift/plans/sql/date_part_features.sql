@@ -3,7 +3,8 @@ WITH moments AS (
     FROM (SELECT *, category AS date_text FROM {review_cells} WHERE column_name LIKE '%date%')
 ), learned AS (
     SELECT row_no, column_name,
-        if(column_name IN (SELECT column_name FROM moments WHERE side = 'reference' AND moment IS NOT NULL), moment, NULL)
+        if(column_name IN (SELECT column_name FROM moments WHERE side = 'reference' AND moment IS NOT NULL), moment,
+            NULL)
             AS moment
     FROM moments WHERE side = 'current'
 )

@@ -1,5 +1,6 @@
 WITH panel AS {product_month_panel}, cells AS (
-    SELECT unnest(['year_month', 'brand', 'primary_category']) AS name, unnest([year_month, brand, primary_category]) AS value
+    SELECT unnest(['year_month', 'brand', 'primary_category']) AS name,
+        unnest([year_month, brand, primary_category]) AS value
     FROM panel
 ), modes AS (
     SELECT name, first(value ORDER BY n DESC, value) AS value

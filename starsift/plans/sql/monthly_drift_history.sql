@@ -1,7 +1,8 @@
 WITH cells AS {review_variables}, compared_numbers AS (
     SELECT coalesce(year_month, '') AS period, variable, side, value FROM cells WHERE side = 'current'
     UNION ALL
-    SELECT unnest((SELECT list(DISTINCT coalesce(year_month, '')) FROM cells WHERE side = 'current')), variable, side, value
+    SELECT unnest((SELECT list(DISTINCT coalesce(year_month, '')) FROM cells WHERE side = 'current')), variable, side,
+        value
     FROM cells WHERE side = 'reference'
 )
 SELECT nullif(period, '') AS year_month, variable, current_rows,

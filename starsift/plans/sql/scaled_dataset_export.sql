@@ -8,7 +8,8 @@ WITH wide AS (
 ), cells AS (
     FROM wide UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (product_name, year_month))))
 ), imputed AS (
-    SELECT product_name, year_month, feature, coalesce(value, median(value) OVER (PARTITION BY feature), 0) AS imputed_value
+    SELECT product_name, year_month, feature,
+        coalesce(value, median(value) OVER (PARTITION BY feature), 0) AS imputed_value
     FROM cells
     UNION ALL
     SELECT product_name, year_month, feature || '_is_null', (value IS NULL)::DOUBLE
@@ -18,4 +19,5 @@ WITH wide AS (
         quantile_cont(imputed_value, 0.75) - quantile_cont(imputed_value, 0.25) AS iqr
     FROM imputed GROUP BY feature
 )
-SELECT imputed.*, (imputed_value - centre) / if(iqr < 1e-9, 1, iqr) AS scaled_value FROM imputed JOIN scales USING (feature)
+SELECT imputed.*, (imputed_value - centre) / if(iqr < 1e-9, 1, iqr) AS scaled_value FROM imputed JOIN scales
+    USING (feature)

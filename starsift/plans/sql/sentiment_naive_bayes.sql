@@ -1,5 +1,6 @@
 WITH train AS {training_tokens}, counts AS (
-    SELECT row_no, sentiment, documents, term, count(*) AS uses FROM (SELECT *, unnest(tokens) AS term FROM train) GROUP BY ALL
+    SELECT row_no, sentiment, documents, term, count(*) AS uses FROM (SELECT *, unnest(tokens) AS term FROM train)
+    GROUP BY ALL
 ), vocabulary AS (
     SELECT term, ln((1 + max(documents)) / (1 + count(*))) + 1 AS idf FROM counts GROUP BY term
 ), classes AS (
@@ -22,7 +23,9 @@ WITH train AS {training_tokens}, counts AS (
     SELECT row_no, unnest((SELECT list(classes) FROM classes), recursive := true)
     FROM recent_reviews WHERE review_text IS NOT NULL
 ), scores AS (
-    SELECT row_no, sentiment, sum(part) - max(sum(part)) OVER (PARTITION BY row_no) AS score FROM evidence GROUP BY row_no, sentiment
+    SELECT row_no, sentiment, sum(part) - max(sum(part)) OVER (PARTITION BY row_no) AS score FROM evidence
+    GROUP BY row_no, sentiment
 )
-SELECT row_no, first(sentiment ORDER BY round(score, 11) DESC, sentiment) AS prediction, 1 / sum(exp(score)) AS probability
+SELECT row_no, first(sentiment ORDER BY round(score, 11) DESC, sentiment) AS prediction,
+    1 / sum(exp(score)) AS probability
 FROM scores GROUP BY row_no

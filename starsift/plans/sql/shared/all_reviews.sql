@@ -4,7 +4,8 @@ WITH both_sides AS (
     UNION ALL BY NAME
     SELECT 'current' AS side, * EXCLUDE (review_channel) REPLACE (review_id::VARCHAR AS review_id) FROM recent_reviews
 ), dated AS (
-    SELECT *, (SELECT moment FROM {iso_timestamp}) AS review_ts FROM (SELECT *, review_date AS date_text FROM both_sides)
+    SELECT *, (SELECT moment FROM {iso_timestamp}) AS review_ts
+    FROM (SELECT *, review_date AS date_text FROM both_sides)
 )
 SELECT * EXCLUDE (date_text),
     strftime(review_ts, '%Y-%m') AS year_month,

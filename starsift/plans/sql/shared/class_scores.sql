@@ -1,6 +1,7 @@
 -- Per period, side and label of the outer query's scored rows: support, precision, recall and F1.
 WITH labels AS (
-    SELECT DISTINCT * FROM (SELECT period, unnest([target_label, predicted_label]) AS label FROM scored) WHERE label IS NOT NULL
+    SELECT DISTINCT * FROM (SELECT period, unnest([target_label, predicted_label]) AS label FROM scored)
+    WHERE label IS NOT NULL
 ), tallies AS (
     SELECT period, side, label, count(*) AS row_count,
         count(predicted_label) FILTER (target_label = label) AS support,

@@ -7,5 +7,6 @@ SELECT run_name, fold, count(*) AS row_count, avg((predicted = outcome)::INT) AS
     sum(predicted * outcome) / greatest(sum(predicted), 1) AS "precision",
     sum(predicted * outcome) / greatest(sum(outcome), 1) AS recall,
     2 * sum(predicted * outcome) / greatest(sum(predicted + outcome), 1) AS f1,
-    (sum(mean_rank * outcome) - sum(outcome) * (sum(outcome) + 1) / 2) / nullif(sum(outcome) * sum(1 - outcome), 0) AS roc_auc
+    (sum(mean_rank * outcome) - sum(outcome) * (sum(outcome) + 1) / 2) / nullif(sum(outcome) * sum(1 - outcome), 0)
+        AS roc_auc
 FROM ranked GROUP BY run_name, fold

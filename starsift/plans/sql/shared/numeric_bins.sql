@@ -1,6 +1,7 @@
 -- PSI bins of the outer query's compared_numbers (period, variable, side, value).
 WITH sorted AS (
-    SELECT period, variable, list(value ORDER BY value) FILTER (side = 'reference') AS v, min(value) AS lo, max(value) AS hi
+    SELECT period, variable, list(value ORDER BY value) FILTER (side = 'reference') AS v, min(value) AS lo,
+        max(value) AS hi
     FROM compared_numbers WHERE value IS NOT NULL GROUP BY period, variable HAVING count(DISTINCT side) = 2 AND lo < hi
 ), cuts AS (
     SELECT period, variable,
@@ -17,7 +18,8 @@ WITH sorted AS (
         if(bin_no = len(edges) - 2, NULL, edges[bin_no + 2]) AS upper_edge
     FROM (SELECT *, unnest(range(len(edges) - 1)) AS bin_no FROM edged)
 ), counted AS (
-    SELECT bins.*, count(*) FILTER (side = 'reference') AS reference_count, count(*) FILTER (side = 'current') AS current_count
+    SELECT bins.*, count(*) FILTER (side = 'reference') AS reference_count,
+        count(*) FILTER (side = 'current') AS current_count
     FROM bins LEFT JOIN compared_numbers n ON n.period = bins.period AND n.variable = bins.variable
         AND value >= coalesce(lower_edge, '-inf'::DOUBLE) AND value < coalesce(upper_edge, 'inf'::DOUBLE)
     GROUP BY ALL
@@ -26,4 +28,5 @@ WITH sorted AS (
         (current_count + 1e-6) / sum(current_count + 1e-6) OVER (PARTITION BY period, variable) AS c
     FROM counted
 )
-SELECT * EXCLUDE (r, c), (c - r) * ln(c / r) AS psi_term, sum(psi_term) OVER (PARTITION BY period, variable) AS psi FROM shares
+SELECT * EXCLUDE (r, c), (c - r) * ln(c / r) AS psi_term, sum(psi_term) OVER (PARTITION BY period, variable) AS psi
+FROM shares

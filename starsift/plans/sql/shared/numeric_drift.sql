@@ -10,7 +10,8 @@ WITH gaps AS (
     SELECT period, variable, count(*) FILTER (side = 'current') AS current_rows,
         coalesce(avg((value IS NULL)::INT) FILTER (side = 'reference'), 0) AS reference_missing_rate,
         coalesce(avg((value IS NULL)::INT) FILTER (side = 'current'), 0) AS current_missing_rate,
-        count(value) FILTER (side = 'reference') AS reference_count, count(value) FILTER (side = 'current') AS current_count,
+        count(value) FILTER (side = 'reference') AS reference_count,
+        count(value) FILTER (side = 'current') AS current_count,
         avg(value) FILTER (side = 'reference') AS reference_mean, avg(value) FILTER (side = 'current') AS current_mean,
         median(value) FILTER (side = 'reference') AS reference_median,
         median(value) FILTER (side = 'current') AS current_median, coalesce(max(gap), 0) AS ks_statistic,
@@ -21,4 +22,5 @@ WITH gaps AS (
 SELECT tests.*, coalesce(binned_psi, 0) AS psi,
     round(psi, 9) >= 0.2 OR round(ks_p_value, 9) < 0.05
         OR round(abs(current_missing_rate - reference_missing_rate), 9) >= 0.1 AS drift_detected
-FROM tests LEFT JOIN (SELECT period, variable, max(psi) AS binned_psi FROM {numeric_bins} GROUP BY ALL) USING (period, variable)
+FROM tests LEFT JOIN (SELECT period, variable, max(psi) AS binned_psi FROM {numeric_bins} GROUP BY ALL)
+    USING (period, variable)

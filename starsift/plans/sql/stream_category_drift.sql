@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT side, coalesce(year_month, '') AS month, unnest(['brand', 'manufacturer', 'primary_category']) AS column_name,
+    SELECT side, coalesce(year_month, '') AS month,
+        unnest(['brand', 'manufacturer', 'primary_category']) AS column_name,
         unnest([brand, manufacturer, primary_category]) AS category
     FROM {all_reviews}
 ), compared_texts AS (

@@ -1,5 +1,6 @@
 WITH uses AS (
-    SELECT row_no, documents, unnest(tokens || [tokens[i] || ' ' || tokens[i + 1] FOR i IN range(1, len(tokens))]) AS term
+    SELECT row_no, documents,
+        unnest(tokens || [tokens[i] || ' ' || tokens[i + 1] FOR i IN range(1, len(tokens))]) AS term
     FROM {training_tokens}
 ), counts AS (
     SELECT row_no, term, count(*) AS term_count, count(*) OVER (PARTITION BY term) AS doc_count,

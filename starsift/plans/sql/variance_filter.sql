@@ -13,8 +13,10 @@ WITH numbers AS (
         count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS share
     FROM cells JOIN modes USING (column_name) GROUP BY column_name, category
 ), variances AS (
-    SELECT variable AS column_name, NULL::VARCHAR AS category, var_pop(filled) AS variance FROM numbers GROUP BY variable
+    SELECT variable AS column_name, NULL::VARCHAR AS category, var_pop(filled) AS variance FROM numbers
+    GROUP BY variable
     UNION ALL
     SELECT column_name, category, share * (1 - share) FROM shares
 )
-SELECT *, variance > 0.01 AS selected, if(selected, 'Seleccionada', 'Eliminada por baja varianza') AS decision FROM variances
+SELECT *, variance > 0.01 AS selected, if(selected, 'Seleccionada', 'Eliminada por baja varianza') AS decision
+FROM variances

@@ -19,7 +19,8 @@ WITH complete AS (
         c - coalesce(b * sum(c * b) OVER (PARTITION BY i) / nullif(sum(b * b) OVER (PARTITION BY i), 0), 0) AS c
     FROM without_a
 ), sums AS (
-    SELECT i, (SELECT count(*) FROM complete WHERE is_complete AND i = 0) AS complete_rows, sum(target * target) AS total,
+    SELECT i, (SELECT count(*) FROM complete WHERE is_complete AND i = 0) AS complete_rows,
+        sum(target * target) AS total,
         sum(y * y) - coalesce(pow(sum(y * c), 2) / nullif(sum(c * c), 0), 0) AS residual
     FROM without_b GROUP BY i
 )

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -93,6 +94,18 @@ def measured_checkpoint(frame: DataFrame, measure: Column | None = None) -> tupl
     return stored, observation.get["measure"] or 0
 
 
+@contextmanager
+def cached(stored: DataFrame) -> Iterator[DataFrame]:
+    """Keep a checkpointed frame on the executors while a block makes many passes over it."""
+    if stored.is_cached:
+        yield stored
+        return
+    try:
+        yield stored.persist()
+    finally:
+        stored.unpersist()
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for work that costs much more than the size of its input suggests."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
