@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from starsift.operators.categories import spellings, with_canonical_spelling
 from starsift.operators.duplicates import first_per_key
@@ -14,10 +15,14 @@ from starsift.sources.releases import Release, publish
 
 
 def ingest_exports(spark: SparkSession, exports: str, output: str) -> Release:
-    """Read CSV exports into the typed table `reviews`, and report `refused_files` and `refused_records`."""
+    """Read CSV exports into the typed table `reviews`, and report `refused_files` and `refused_records`.
+
+    The table gets a `row_no`, so the other jobs can read it as it is.
+    """
     parsed = parse_exports(spread(read_export_files(spark, exports)))
+    numbered = parsed.reviews.select(F.monotonically_increasing_id().alias("row_no"), "*")
     with publish(spark, output) as release:
-        release.write(parsed._asdict())
+        release.write(parsed._asdict() | {"reviews": numbered})
     return release
 
 

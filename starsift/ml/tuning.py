@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import settled
+from starsift.functions.expressions import constant, settled
 from starsift.ml.logistic import fit_logistic, predict
 from starsift.ml.risk import Design, RiskModel, RiskSettings
 from starsift.operators.columns import tagged_union, union_all
@@ -242,17 +242,18 @@ def run_searches(train: DataFrame, searches: Sequence[Search], folds: int = FOLD
 
 def evaluate_models(models: Mapping[str, RiskModel], rows: DataFrame) -> DataFrame:
     """Each `run_name`'s settings and metrics on `rows`: as `variant` default, and as tuned if it has a threshold."""
-    variants = [
-        (name, variant, threshold, *astuple(model.settings))
-        for name, model in models.items()
-        for variant, threshold in (("default", DEFAULT_THRESHOLD), ("tuned", model.threshold))
-        if threshold is not None
-    ]
-    schema = f"run_name string, variant string, threshold double, {SETTINGS_SCHEMA}"
-    listing = local_frame(rows.sparkSession, variants, schema)
-    scored = tagged_union("run_name", **{name: model.transform(rows) for name, model in models.items()})
-    scored = scored.select("run_name", F.col(LABEL).alias("outcome"), "probability")
+    listing = local_frame(
+        rows.sparkSession,
+        [(name, *astuple(model.settings)) for name, model in models.items()],
+        f"run_name string, {SETTINGS_SCHEMA}",
+    )
+    scored = tagged_union("run_name", **{name: _scored_variants(model, rows) for name, model in models.items()})
     predicted = F.expr("if(variant = 'tuned', probability >= threshold, probability > threshold)")
-    keys = ["run_name", "variant", "threshold"]
-    metrics = binary_metrics(scored.join(F.broadcast(listing.select(*keys)), "run_name"), keys, predicted)
-    return F.broadcast(listing).join(metrics, keys)
+    metrics = binary_metrics(scored, ["run_name", "variant", "threshold"], predicted)
+    return F.broadcast(listing).join(metrics, "run_name")
+
+
+def _scored_variants(model: RiskModel, rows: DataFrame) -> DataFrame:
+    thresholds = {"default": DEFAULT_THRESHOLD} | ({} if model.threshold is None else {"tuned": model.threshold})
+    variants = F.explode(constant(thresholds, "map<string, double>")).alias("variant", "threshold")
+    return model.transform(rows).select(F.col(LABEL).alias("outcome"), "probability", variants)

@@ -28,10 +28,11 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Sequence[str], we
     order; each range sums its own rows and starts from the total of the ranges before it.
     """
     frame, rows = measured_checkpoint(frame)
-    ranges = math.ceil(rows / TASK_ROWS.of(frame))
-    if ranges <= 1:
+    most = TASK_ROWS.of(frame)
+    if rows <= most:
         return _windowed_totals(frame, by, order, weights)
 
+    ranges = max(math.ceil(rows / most), 2 * frame.sparkSession.sparkContext.defaultParallelism)
     # The checkpoint fixes each row's range, so that a retried task cannot move it to another.
     ranged = checkpoint(frame.repartitionByRange(ranges, *by, *order).withColumn("_range", F.spark_partition_id()))
     piece = F.struct(*by, "_range").alias("_piece")

@@ -34,7 +34,7 @@ class Limit:
 
 
 # Rows that one task may sort for a running total; larger tables are cut into ranges.
-TASK_ROWS = Limit("spark.starsift.taskRows", 2_000_000)
+TASK_ROWS = Limit("spark.starsift.taskRows", 250_000)
 # Measured size up to which a lookup table is broadcast; larger ones take a salted join.
 BROADCAST_BYTES = Limit("spark.starsift.broadcastBytes", 64 * 1024 * 1024)
 # One-hot levels that get their own covariance column; rarer ones stay in a table.

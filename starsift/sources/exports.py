@@ -68,7 +68,10 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per export, `file_name` and `csv_text`: from CSV files, or from a Parquet archive of them."""
+    """One row per export, `file_name` and `csv_text`: from CSV files, or from a Parquet archive of them.
+
+    A file has to fit in one row. Larger exports are for `read_reviews`.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return read_table(spark, path)
     files = spark.read.text(path, wholetext=True)

@@ -76,6 +76,8 @@ class Release:
 
 def releases(spark: SparkSession, output: str) -> list[Release]:
     """The complete releases under an output location, oldest first."""
+    if re.search(r"[*?\[\]{}\\]", output):
+        raise ValueError(f"Spark would read this output location as a pattern: {output}")
     markers = files.matching(spark, f"{output.rstrip('/')}/[0-9]*-*-*/{_COMPLETE}")
     names = (marker.split("/")[-2].split("-", 2) for marker in markers)
     return [Release(spark, output, int(number), stamp, label) for number, stamp, label in names]

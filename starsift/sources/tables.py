@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.runtime import checkpoint
+
 # Plain CSV: a header, doubled quotes, line breaks inside quotes, and white space left alone.
 CSV_DIALECT = {
     "header": "true",
@@ -37,8 +39,14 @@ def read_table(spark: SparkSession, path: str, infer_types: bool = True) -> Data
 
 
 def with_row_numbers(scan: DataFrame) -> DataFrame:
-    """Where a table that was just read has no `row_no`, number its rows, with gaps, in the order of the scan."""
-    return scan if "row_no" in scan.columns else scan.select(F.monotonically_increasing_id().alias("row_no"), "*")
+    """Where a table that was just read has no `row_no`, number its rows, with gaps, in the order of the scan.
+
+    Another scan could be split differently, so the numbered rows are checkpointed. Store large tables
+    with `row_no` to save that copy.
+    """
+    if "row_no" in scan.columns:
+        return scan
+    return checkpoint(scan.select(F.monotonically_increasing_id().alias("row_no"), "*"))
 
 
 def table_path(data_dir: str, name: str) -> str:

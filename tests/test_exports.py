@@ -70,7 +70,8 @@ def test_awkward_files_are_read_or_reported_and_a_rerun_doubles_nothing(spark, t
         ingest_exports(spark, str(folder), output)
 
     release = latest(spark, output)
-    found = release.table("reviews").toArrow()
+    found = release.table("reviews").drop("row_no").toArrow()
+    assert release.table("reviews").select("row_no").distinct().count() == 6
     assert found.shape == (6, 25)
     assert_same_rows(found, read_with_python(FILES.items(), found.schema))
     assert sorted(release.table("refused_records").collect()) == [

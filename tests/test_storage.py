@@ -50,6 +50,11 @@ def test_a_label_cannot_leave_its_folder(spark, output):
         pass
 
 
+def test_an_output_location_cannot_be_a_pattern(spark, output):
+    with pytest.raises(ValueError, match="pattern"), publish(spark, f"{output}[1]"):
+        pass
+
+
 def test_upserts_replace_by_key_across_snapshots(spark, output):
     table, expected = KeyedTable(spark, output, ["key"], changes_per_snapshot=2), {}
     for number, keys in enumerate([["a", "b", None], [None], ["a", "c"], ["c"], ["d", None]]):
