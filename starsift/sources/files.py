@@ -15,10 +15,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, from a single listing; none if the folder does not exist."""
+    system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -47,7 +47,7 @@ class KeyedTable:
     def _layers(self) -> list[DataFrame]:
         """Changes from newest to oldest, then the snapshot they apply to."""
         layers = []
-        for release in reversed(releases(self.spark, self.output)):
+        for release in releases(self.spark, self.output):
             if release.has_table("snapshot"):
                 return [*layers, release.table("snapshot")]
             layers.append(release.table("changes"))

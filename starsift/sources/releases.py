@@ -23,6 +23,7 @@ from starsift.sources import files
 from starsift.sources.tables import CSV_DIALECT, is_csv
 
 STAMP_FORMAT = "%Y%m%dT%H%M%S%fZ"
+_FOLDER = re.compile(r"(\d{8})-(\d{8}T\d{12}Z)-(.+)")
 _COMPLETE = "_COMPLETE"
 _STORED_CSV = CSV_DIALECT | {"lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # With a null marker that no field equals, an unquoted empty field reads as null and "" as empty text.
@@ -46,6 +47,9 @@ class Release:
     def path(self, name: str) -> str:
         return f"{self.output.rstrip('/')}/{self.number:08d}-{self.stamp}-{self.label}/{name}"
 
+    def is_complete(self) -> bool:
+        return files.is_file(self.spark, self.path(_COMPLETE))
+
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Write tables side by side: as CSV where the name ends in .csv, else as Parquet."""
         concurrently(self.spark, [partial(self._write_table, name, table) for name, table in tables.items()])
@@ -74,25 +78,21 @@ class Release:
         self.write_document(f"{name}.schema.json", table.schema.json())
 
 
-def releases(spark: SparkSession, output: str) -> list[Release]:
-    """The complete releases under an output location, oldest first."""
-    if re.search(r"[*?\[\]{}\\]", output):
-        raise ValueError(f"Spark would read this output location as a pattern: {output}")
-    markers = files.matching(spark, f"{output.rstrip('/')}/[0-9]*-*-*/{_COMPLETE}")
-    names = (marker.split("/")[-2].split("-", 2) for marker in markers)
-    return [Release(spark, output, int(number), stamp, label) for number, stamp, label in names]
+def releases(spark: SparkSession, output: str) -> Iterator[Release]:
+    """The complete releases under an output location, newest first. Each is checked only when it is reached."""
+    return (release for release in _begun(spark, output) if release.is_complete())
 
 
 def is_published(spark: SparkSession, output: str, label: str) -> bool:
-    return any(release.label == label for release in releases(spark, output))
+    return any(release.label == label and release.is_complete() for release in _begun(spark, output))
 
 
 def latest(spark: SparkSession, output: str) -> Release:
     """The release that currently stands for a job's output."""
-    complete = releases(spark, output)
-    if not complete:
+    release = next(releases(spark, output), None)
+    if release is None:
         raise FileNotFoundError(f"Nothing has been published under {output}")
-    return complete[-1]
+    return release
 
 
 def accumulated(spark: SparkSession, output: str, name: str) -> DataFrame:
@@ -106,7 +106,15 @@ def publish(spark: SparkSession, output: str, label: str = "run") -> Iterator[Re
     """Open a new release; it becomes visible only if the block ends without an error."""
     if not re.fullmatch(r"[\w.-]+", label):
         raise ValueError(f"A release label may hold letters, digits, '_', '.' and '-' only: {label!r}")
-    number = max((release.number for release in releases(spark, output)), default=0) + 1
+    number = max((release.number for release in _begun(spark, output)), default=0) + 1
     release = Release(spark, output, number, datetime.now(UTC).strftime(STAMP_FORMAT), label)
     yield release
     release.write_document(_COMPLETE, "")
+
+
+def _begun(spark: SparkSession, output: str) -> list[Release]:
+    """All releases, complete or not, newest first."""
+    if set(output) & set("*?[]{}\\"):
+        raise ValueError(f"Spark would read this output location as a pattern: {output}")
+    names = (_FOLDER.fullmatch(name) for name in sorted(files.children(spark, output), reverse=True))
+    return [Release(spark, output, int(name[1]), name[2], name[3]) for name in names if name]

@@ -73,7 +73,7 @@ def test_a_late_review_corrects_the_next_label_and_merging_again_changes_nothing
     merge_risk_labels(spark, paths["more"], "more", output)
     store_risk_labels(spark, paths["history"], output)
     merge_risk_labels(spark, paths["late"], "late", output)
-    assert len(releases(spark, output)) == 3
+    assert [release.label for release in releases(spark, output)] == ["more", "late", "history"]
     shown = [*KEYS, "monthly_reviews", "monthly_negative_rate", LABEL]
     assert_same_rows(table.read().select(*shown), risk_dataset(spark.read.parquet(*paths.values())).select(*shown))
     assert dict(table.read().groupBy("first_batch").count().collect()) == {"history": 4, "late": 1, "more": 1}

@@ -31,7 +31,7 @@ def test_a_stopped_run_is_never_seen_and_a_rerun_gives_one_complete_dataset(spar
     assert latest(spark, output) == first
 
     second = build_risk_dataset(spark, f"{odd_dir}/reviews.parquet", output)
-    assert releases(spark, output) == [first, second]
+    assert list(releases(spark, output)) == [second, first]
     assert_same_rows(latest(spark, output).table("dataset"), first.table("dataset"))
     balance = second.table("label_balance").toPandas()
     assert balance.product_months.sum() == second.table("dataset").count()
@@ -62,6 +62,6 @@ def test_upserts_replace_by_key_across_snapshots(spark, output):
         table.upsert(spark.createDataFrame(changes.items(), "key string, value int"), f"batch-{number}")
         expected |= changes
         assert sorted(table.read().collect(), key=str) == sorted(expected.items(), key=str)
-    assert [release.has_table("snapshot") for release in releases(spark, output)] == [True, False, False, True, False]
+    assert [release.has_table("snapshot") for release in releases(spark, output)] == [False, True, False, False, True]
     assert table.has_batch("batch-1")
     assert not table.has_batch("1")

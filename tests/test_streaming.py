@@ -43,7 +43,7 @@ def replay(spark, odd_dir, tmp_path, output, monkeypatch):
                 with pytest.raises(StreamingQueryException, match="stopped for the test"):
                     start(str(inbox)).awaitTermination()
         start(str(inbox)).awaitTermination()
-        assert [release.label for release in releases(spark, output)] == ["batch0", "batch1", "batch2"]
+        assert [release.label for release in releases(spark, output)] == ["batch2", "batch1", "batch0"]
 
     return run
 

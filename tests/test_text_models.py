@@ -51,6 +51,14 @@ def test_logistic_regression_reaches_the_optimum(spark, odd_dir, limits):
     assert set(found.is_predicted.sum(axis=1)) == {1}
 
 
+def test_a_faint_signal_is_still_fitted(spark):
+    train, labels, new = ["same " * 6 + "up", "same " * 6 + "down"], ["b", "a"], ["up"]
+    known, unknown = tfidf_matrices(train, new)
+    expected = softmax_probabilities(known, labels, unknown).max()
+    found = predictions(spark, fit_logistic_regression(texts(spark, *zip(train, labels))), *new)
+    assert found == [("b", pytest.approx(expected, abs=0.001))]
+
+
 @pytest.mark.parametrize("fit", [fit_naive_bayes, fit_logistic_regression])
 def test_only_the_known_words_of_a_text_matter(spark, output, fit):
     fitted = fit(texts(spark, ("good fun", "pos"), ("good", "pos"), ("", "pos"), ("bad fun", "neg"), (None, "neg")))
