@@ -53,6 +53,7 @@ JOBS = (
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the named job and print where its output is."""
     options = vars(_parser().parse_args(arguments))
     job = options["job"]
     result = job(build_session(), **_values_for(job, options))

@@ -12,6 +12,7 @@ _DECIMAL = r"\A\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
 def read_double(text: Column) -> Column:
+    """A finite decimal number."""
     number = text.try_cast("double")
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
@@ -22,5 +23,6 @@ def read_boolean(text: Column) -> Column:
 
 
 def read_as(text: Column, data_type: str) -> Column:
+    """Text as the named Spark type."""
     readers = {"timestamp": iso_timestamp, "double": read_double, "boolean": read_boolean}
     return readers[data_type](text) if data_type in readers else text.try_cast(data_type)

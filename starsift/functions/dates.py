@@ -25,10 +25,12 @@ def iso_timestamp(text: Column | str) -> Column:
 
 
 def utc_day(timestamp: Column | str) -> Column:
+    """A timestamp's date in UTC; a cast would use the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(column(timestamp)) / _SECONDS_PER_DAY).cast("int"))
 
 
 def month_start(timestamp: Column | str) -> Column:
+    """The first day of a timestamp's UTC month."""
     return F.trunc(utc_day(timestamp), "month")
 
 

@@ -27,10 +27,12 @@ def sentiment(rating: Column | str, default: str | None = None) -> Column:
 
 
 def sentiment_ordinal(rating: Column | str) -> Column:
+    """The `sentiment` as 0, 1 or 2, for correlations."""
     return _by_stars(rating, 0, 1, 2)
 
 
 def binary_sentiment(rating: Column | str) -> Column:
+    """Positive for 4-5 stars against not positive for 1-3, a less unbalanced target."""
     return _by_stars(rating, NOT_POSITIVE, NOT_POSITIVE, POSITIVE)
 
 

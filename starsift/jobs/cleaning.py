@@ -45,10 +45,14 @@ def merge_spellings(spark: SparkSession, reviews: str, output: str, column: str
 
 def rebalance_reviews(spark: SparkSession, reviews: str, output: str, seed: int = SEED) -> Release:
     """Write the reviews `oversampled` and `undersampled` to equal sentiment classes, and the `plan` behind both."""
-    table = read_reviews(spark, reviews)
-    plan = rebalance_plan(rated(table).select("row_no", "sentiment"), ["row_no"], "sentiment", seed)
+    table = read_reviews(spark, reviews).drop("sentiment")
+    plan = rebalance_plan(rated(table).select(*table.columns, "sentiment"), ["row_no"], "sentiment", seed)
     with publish(spark, output) as release:
-        release.write({"plan": plan})
-        planned = table.drop("sentiment").join(release.table("plan"), "row_no")
-        release.write({"oversampled": oversampled(planned), "undersampled": undersampled(planned)})
+        release.write(
+            {
+                "plan": plan.select("row_no", "sentiment", "class_rows", "oversample_copies", "undersample_kept"),
+                "oversampled": oversampled(plan),
+                "undersampled": undersampled(plan),
+            }
+        )
     return release

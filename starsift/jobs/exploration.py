@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE
+from starsift.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, SENTIMENTS
 from starsift.operators import association, categories, crosstabs, distributions, outliers
 from starsift.operators.columns import keep_where
 from starsift.operators.duplicates import duplicate_summary
@@ -46,6 +46,8 @@ def explore_reviews(spark: SparkSession, reviews: str, output: str) -> Release:
         "pearson": lambda: association.pearson_pairs(numbers, CORRELATED_VARIABLES),
         "variance_inflation": lambda: association.variance_inflation(numbers, NUMERIC_VARIABLES),
         "numeric_summary": lambda: distributions.numeric_summary(values),
+        "histograms": lambda: distributions.histograms(numbers, NUMERIC_VARIABLES),
+        "by_sentiment": lambda: distributions.summary_by_class(numbers, NUMERIC_VARIABLES, "sentiment", SENTIMENTS),
         "categorical_summary": lambda: categories.categorical_profile(counts),
         "top_values": lambda: categories.top_values(counts),
         "sentiment_crosstab": lambda: crosstabs.crosstab_by_column(rated(table), CROSSED_COLUMNS),

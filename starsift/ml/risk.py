@@ -35,6 +35,8 @@ _COMPONENT_STEPS = ("one_hot_encoding", "variance_filter", "principal_components
 
 @dataclass(frozen=True)
 class RiskSettings:
+    """What a search can vary. `c` is the inverse strength of the penalty; `class_weight` is none or balanced."""
+
     variance_threshold: float = 0.01
     pca_share: float = 0.95
     c: float = 1.0
@@ -81,6 +83,7 @@ class RiskModel(Model):
 
     @property
     def offset(self) -> float:
+        """The log-odds of a row whose features are all 0."""
         return self.intercept - float(self.components.means @ self.weights)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
@@ -107,6 +110,7 @@ class RiskModel(Model):
         return local_frame(spark, rows, "step string, rows_fitted bigint")
 
     def save_to(self, release: Release, name: str = "model") -> None:
+        """Save every fitted step, so that the loaded model scores exactly like this one."""
         save_steps(self.preparation.stages, release, f"{name}/steps.json")
         self.components.save_to(release, name)
         document = {

@@ -24,11 +24,13 @@ _LOOKAHEAD = 6
 
 
 def numeric_variances(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's population `variance`, in the shape of a level table with null `category`."""
     variances = stack_numbers(frame, columns).groupBy("variable").agg(F.var_pop("value").alias("variance"))
     return variances.selectExpr("variable AS column_name", "string(NULL) AS category", "variance")
 
 
 def with_decision(variances: DataFrame, threshold: float = VARIANCE_THRESHOLD) -> DataFrame:
+    """Add whether each feature is `selected`, and that `decision` in words."""
     selected = F.col("variance") > threshold
     return variances.withColumns({"selected": selected, "decision": variance_decision(selected)})
 

@@ -54,6 +54,7 @@ class FittedStep(Model):
 
 
 def save_steps(steps: Sequence[FittedStep], release: Release, name: str = "steps.json") -> None:
+    """Store fitted steps, in order, as one JSON document."""
     stored = [{"kind": type(step).__name__, "state": asdict(step)} for step in steps]
     release.write_document(name, json.dumps(stored))
 
@@ -143,6 +144,7 @@ class HybridImputerModel(FittedStep):
         return with_formulas(frame, formulas).withColumns(texts)
 
     def fill_values(self, spark: SparkSession) -> DataFrame:
+        """One row per imputed column with the value that fills it."""
         rows = [(name, value, None) for name, value in self.numbers.items()]
         rows += [(name, None, value) for name, value in self.texts.items()]
         return local_frame(spark, rows, "column_name string, fill_number double, fill_text string")

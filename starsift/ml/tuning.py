@@ -50,6 +50,8 @@ class LogUniform:
 
 @dataclass(frozen=True)
 class SearchSpace:
+    """The values from which each of the `RiskSettings` is drawn."""
+
     variance_thresholds: Sequence[float]
     pca_shares: Sequence[float]
     c: LogUniform
@@ -179,6 +181,7 @@ class CrossValidation:
         return predict(held_out, ((fit.problem.groups[0], number, fit) for number, fit in fits))
 
     def refitted(self, candidate: int) -> RiskModel:
+        """A candidate's model fitted on all rows; needs `refit`."""
         return self._designs[self._folds].model(candidate)
 
     def fold_metrics(self) -> DataFrame:

@@ -67,6 +67,7 @@ def categorical_profile(counts: DataFrame, rare_at_most: int = RARE_AT_MOST) ->
 
 
 def rare_values(counts: DataFrame, at_most: int = RARE_AT_MOST) -> DataFrame:
+    """The rows of `category_counts` for values with `at_most` reviews."""
     return counts.where(F.col("review_count") <= at_most)
 
 

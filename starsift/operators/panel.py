@@ -100,6 +100,7 @@ def merged_totals(names: Iterable[str]) -> list[Column]:
 
 
 def monthly_columns(names: Iterable[str] = MONTHLY_COLUMNS) -> list[Column]:
+    """The named panel columns, as expressions over a month's totals."""
     return [F.expr(f"{MONTHLY_COLUMNS[name]} AS {name}") for name in names]
 
 
@@ -161,6 +162,7 @@ def with_same_month_label(panel: DataFrame) -> DataFrame:
 
 
 def numeric_features(dataset: DataFrame) -> list[str]:
+    """A dataset's numeric columns besides the label."""
     return [name for name in numeric_columns(dataset) if name != LABEL]
 
 

@@ -86,6 +86,7 @@ def rated(reviews: DataFrame) -> DataFrame:
 
 
 def with_sentiment_targets(reviews: DataFrame) -> DataFrame:
+    """Add the three-class, ordinal and binary sentiment, and the helpful votes per word."""
     return reviews.withColumns(
         {
             "sentiment": sentiment("review_rating", UNCLASSIFIED),

@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import column, double
+from starsift.functions.expressions import column, double, flag
+from starsift.operators.joins import lookup
 from starsift.operators.ordering import running_totals
 from starsift.runtime import parallelism
 
@@ -107,14 +108,26 @@ def sample_rows(frame: DataFrame, key: str, size: int, seed: int = SEED) -> Data
 
 
 def rebalance_plan(frame: DataFrame, keys: Sequence[str], label: str, seed: int = SEED) -> DataFrame:
-    """Add `oversample_copies` and `undersample_kept`, which bring each class to the largest or smallest size."""
+    """Add `oversample_copies` and `undersample_kept`, which bring each class to the largest or smallest size.
+
+    Only the keys are put in random order, to find each class's last row that gets an extra copy and its
+    last that is kept. Whole rows are compared with those two and never shuffled.
+    """
     sizes = frame.groupBy(column(label)).agg(F.count("*").alias("_rows"))
     smallest, largest = (size or 0 for size in sizes.agg(F.min("_rows"), F.max("_rows")).first())
+    ticket = F.struct(_draw(keys, seed, "rebalance"), *map(column, keys))
+    is_last_extra, is_last_kept = (F.expr(f"_position + 1 = {n}") for n in (f"{largest}L % class_rows", smallest))
+
+    placed = shuffled(frame.select(*keys, label), keys, [label], seed, "rebalance")
+    cuts = placed.where(is_last_extra | is_last_kept).groupBy(label, "class_rows").agg(
+        F.max(F.when(is_last_extra, ticket)).alias("_last_extra"),
+        F.max(F.when(is_last_kept, ticket)).alias("_last_kept"),
+    )
     plan = {
-        "oversample_copies": F.expr(f"{largest}L div class_rows + int(_position < {largest}L % class_rows)"),
-        "undersample_kept": F.expr(f"_position < {smallest}L"),
+        "oversample_copies": F.expr(f"{largest}L div class_rows") + flag(ticket <= F.col("_last_extra")),
+        "undersample_kept": ticket <= F.col("_last_kept"),
     }
-    return shuffled(frame, keys, [label], seed, "rebalance").withColumns(plan).drop("_position", "_class_start")
+    return lookup(frame, cuts, [label]).withColumns(plan).drop("_last_extra", "_last_kept")
 
 
 def oversampled(plan: DataFrame) -> DataFrame:
@@ -135,6 +148,7 @@ def oversampled(plan: DataFrame) -> DataFrame:
 
 
 def undersampled(plan: DataFrame) -> DataFrame:
+    """The rows of a `rebalance_plan` that undersampling keeps."""
     return plan.where("undersample_kept").drop(*_PLAN_COLUMNS)
 
 

@@ -64,6 +64,7 @@ BLENDS = {
 
 
 def usable(scored: DataFrame) -> DataFrame:
+    """The logged rows that can be evaluated."""
     return scored.where("outcome IN (0, 1) AND probability IS NOT NULL")
 
 

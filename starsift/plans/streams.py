@@ -32,7 +32,7 @@ def stream_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     reference, reviews = table_path(data_dir, "reviews"), table_path(data_dir, "recent_reviews")
     output = scratch_path(spark, "category_watch")
     jobs.watch_category_drift(spark, reference, reviews, output).awaitTermination()
-    return latest(spark, output).table("drift")
+    return jobs.category_drift(spark, output)
 
 
 def stream_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,8 @@ def build_session(master: str | None = None, settings: dict[str, Any] | None = N
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Spark drops a run's own checkpoints once nothing refers to them, which long streams need.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Call-site capture makes every Column operation several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Folds and passes repeat the same generated code; these let them share its compiled form.

@@ -26,6 +26,7 @@ class KeyedTable:
         return is_published(self.spark, self.output, batch)
 
     def replace(self, rows: DataFrame, batch: str) -> None:
+        """Make `rows` the whole table."""
         with publish(self.spark, self.output, batch) as release:
             release.write({"snapshot": rows})
 
@@ -39,6 +40,7 @@ class KeyedTable:
             release.write({"changes": changed})
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         layers = self._layers()
         if not layers:
             raise FileNotFoundError(f"Nothing has been published under {self.output}")

@@ -26,6 +26,7 @@ REVIEW_SCHEMA = """row_no bigint, product_name string, brand string, manufacture
 SCORED_SCHEMA = "scored_at timestamp, target_label string, predicted_label string"
 
 WATCHED_COLUMNS = ("brand", "manufacturer", "primary_category")
+_DRIFT_KEYS = ("column_name", "year_month")
 _STREAMED_TOTALS = ("review_rows", "ratings", "rating_sum", "negatives", "positives", "refusals", "vote_sum")
 _STREAMED_FIGURES = (
     "monthly_reviews",
@@ -46,6 +47,7 @@ def track_product_months(spark: SparkSession, reviews: str, output: str, pace: P
 
 
 def product_months(spark: SparkSession, output: str) -> DataFrame:
+    """The current aggregates of `track_product_months`."""
     return KeyedTable(spark, output, KEYS).read()
 
 
@@ -68,17 +70,29 @@ def watch_performance(
 def watch_category_drift(
     spark: SparkSession, reference: str, reviews: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Publish `drift` after each batch: how far each month's brands, makers and categories are from the reference's."""
+    """Keep the table that `category_drift` reads current: each month's distance from the reference's categories.
+
+    Only the counts that a batch changes are written, and only its months are measured again.
+    """
     baseline = CategoryBaseline(category_counts(read_table(spark, reference), WATCHED_COLUMNS))
+    counts = KeyedTable(spark, f"{output}/counts", [*_DRIFT_KEYS, "category"])
     stream = arriving(spark, reviews, REVIEW_SCHEMA, pace)
     stream = stream.withColumn("year_month", year_month(review_time(stream)))
 
-    def store(counts: DataFrame, label: str) -> None:
-        with publish(spark, output, label) as release:
-            release.write({"counts": counts})
-            release.write({"drift": baseline.compare(release.table("counts"), "year_month")})
+    def store(changed: DataFrame, label: str) -> None:
+        changed = checkpoint(changed)
+        if not counts.has_batch(label):
+            counts.upsert(changed, label)
+        calendar_months = changed.select(F.col("year_month").alias("touched")).distinct()
+        touched = counts.read().join(F.broadcast(calendar_months), F.expr("year_month <=> touched"), "left_semi")
+        KeyedTable(spark, output, _DRIFT_KEYS).upsert(baseline.compare(touched, "year_month"), label)
+
+    return start(category_counts(stream, WATCHED_COLUMNS, ["year_month"]), "update", output, pace, store)
+
 
-    return start(category_counts(stream, WATCHED_COLUMNS, ["year_month"]), "complete", output, pace, store)
+def category_drift(spark: SparkSession, output: str) -> DataFrame:
+    """The current drift per column and month of `watch_category_drift`."""
+    return KeyedTable(spark, output, _DRIFT_KEYS).read()
 
 
 def classify_arrivals(

@@ -87,7 +87,9 @@ def test_rebalanced_classes_are_equally_large(spark, odd_dir, output):
     assert set(over.row_no) == set(original.row_no)
     assert under.row_no.is_unique
     assert "review_text" in over.columns
-    assert_same_rows(classes.class_rebalance(spark, odd_dir), release.table("plan"))
+    plan = classes.class_rebalance(spark, odd_dir).toPandas().set_index("row_no")
+    assert plan.oversample_copies.to_dict() == over.row_no.value_counts().to_dict()
+    assert set(plan.index[plan.undersample_kept]) == set(under.row_no)
 
 
 def test_a_row_can_be_copied_beyond_one_batch(rows):

@@ -63,7 +63,7 @@ def test_performance(spark, odd_dir, output, replay):
 def test_category_drift(spark, odd_dir, output, replay):
     reference = f"{odd_dir}/reviews.parquet"
     replay("recent_reviews", lambda inbox: jobs.watch_category_drift(spark, reference, inbox, output, FILE_BY_FILE))
-    assert_same_rows(latest(spark, output).table("drift"), run_sql(reference_sql("stream_category_drift"), odd_dir))
+    assert_same_rows(jobs.category_drift(spark, output), run_sql(reference_sql("stream_category_drift"), odd_dir))
 
 
 def test_sentiment_scoring(spark, odd_dir, output, replay):
