@@ -18,6 +18,7 @@ from starsift.operators.joins import LookupTable, lookup
 from starsift.operators.ordering import top_k
 from starsift.runtime import checkpoint
 
+# A value is rare up to this many reviews; grouping replaces rare values by the catch-all.
 RARE_AT_MOST = 5
 CATCH_ALL = "Otros"
 

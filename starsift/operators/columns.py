@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType
 
-from starsift.functions.expressions import quoted
+from starsift.functions.expressions import constant, quoted
 
 SIDES = ("reference", "current")
 
@@ -47,6 +47,12 @@ def tagged_union(tag: str, /, **frames: DataFrame) -> DataFrame:
     return union_all(frame.withColumn(tag, F.lit(name)) for name, frame in frames.items())
 
 
+def with_placeholders(long: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Add one otherwise null row for each name, so that a grouping by `key` has them all even without data."""
+    placeholders = long.sparkSession.tvf.explode(constant(list(names), "array<string>")).toDF(key)
+    return long.unionByName(placeholders, allowMissingColumns=True)
+
+
 def with_formulas(frame: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Like `withColumns`, from SQL text, which is much quicker to hand to Spark for dozens of columns."""
     columns = {name: quoted(name) for name in frame.columns} | dict(formulas)

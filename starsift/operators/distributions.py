@@ -13,9 +13,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import constant
 from starsift.functions.grades import kurtosis_label, skew_label
-from starsift.operators.columns import stack_numbers
+from starsift.operators.columns import stack_numbers, with_placeholders
 from starsift.operators.ordering import running_totals
 from starsift.runtime import checkpoint
 
@@ -39,7 +38,7 @@ def cumulative(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def distribution(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cumulative value counts of some columns. Each has a row even if the frame is empty."""
-    return cumulative(value_counts(frame, columns).unionByName(_no_rows(frame, columns)))
+    return cumulative(with_placeholders(value_counts(frame, columns), "variable", columns).fillna(0, ["n", "rows"]))
 
 
 def quantile(share: float, weight: str = "n") -> Column:
@@ -107,8 +106,9 @@ def numeric_summary(values: DataFrame) -> DataFrame:
 def summary_by_class(frame: DataFrame, columns: Sequence[str], target: str, classes: Sequence[str]) -> DataFrame:
     """Compare variables across classes: one row per class and variable, also for classes without rows."""
     counts = value_counts(frame.where(F.col(target).isin(*classes)), columns, [target])
-    placeholders = _no_rows(frame, columns).withColumn(target, F.explode(F.lit(list(classes))))
-    summary = statistics(cumulative(counts.unionByName(placeholders), [target]), [target], median=0.5)
+    placeholders = with_placeholders(counts.limit(0), "variable", columns).fillna(0, ["n", "rows"])
+    padded = counts.unionByName(placeholders.withColumn(target, F.explode(F.lit(list(classes)))))
+    summary = statistics(cumulative(padded, [target]), [target], median=0.5)
     return summary.select(target, "variable", "value_count", "mean", "median", "stddev", "minimum", "maximum")
 
 
@@ -158,14 +158,8 @@ def approx_quantiles(
     shares = [percent / 100 for percent in percents]
     # Merging many sketches can use up their whole error allowance, so they get half of it.
     accuracy = round(2 / rank_error)
-    sketches = stack_numbers(frame, columns).groupBy("variable").agg(
+    sketches = with_placeholders(stack_numbers(frame, columns), "variable", columns).groupBy("variable").agg(
         F.count("value").alias("value_count"), F.percentile_approx("value", shares, accuracy).alias("estimates")
     )
     listed = sketches.select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))
     return listed.select("variable", "percent", "value_count", F.get("estimates", "position").alias("estimate"))
-
-
-def _no_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A value count of zero for each column, which keeps it in every result."""
-    variables = frame.sparkSession.tvf.explode(constant(list(columns), "array<string>"))
-    return variables.selectExpr("col AS variable", "double(NULL) AS value", "0L AS n", "0L AS rows")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column
+from starsift.operators.columns import with_placeholders
 from starsift.operators.joins import LookupTable
 
 
@@ -18,11 +19,13 @@ def duplicate_summary(frame: DataFrame, bases: Mapping[str, Sequence[str]]) -> D
     """
     digests = frame.select(*(_digest(columns).alias(basis) for basis, columns in bases.items()))
     copies = digests.unpivot([], list(bases), "basis", "digest").groupBy("basis", "digest").count()
-    per_basis = copies.groupBy("basis").agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS distinct_count"))
+    per_basis = with_placeholders(copies, "basis", list(bases)).groupBy("basis").agg(
+        F.expr("coalesce(sum(count), 0) AS row_count"), F.expr("count(digest) AS distinct_count")
+    )
     return per_basis.selectExpr(
         "*",
         "row_count - distinct_count AS duplicate_count",
-        "100 * (row_count - distinct_count) / row_count AS duplicate_pct",
+        "try_divide(100 * (row_count - distinct_count), row_count) AS duplicate_pct",
     )
 
 

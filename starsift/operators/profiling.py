@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant, quoted
 from starsift.operators.categories import category_counts
-from starsift.operators.columns import numeric_columns, stack_texts, tagged_union
+from starsift.operators.columns import numeric_columns, stack_texts, tagged_union, with_placeholders
 
 # A text column whose values average more code points than this is free text, not a category.
 FREE_TEXT_LENGTH = 30
@@ -17,10 +17,11 @@ SKETCH_LOG_SIZE = 14
 
 def column_profile(frame: DataFrame) -> DataFrame:
     """One row per column: kind of content, nulls, and exact distinct values with null as one of them."""
-    per_column = category_counts(frame, frame.columns).groupBy("column_name").agg(
-        F.expr("sum(review_count) AS row_count"),
-        F.expr("sum(if(category IS NULL, review_count, 0)) AS null_count"),
-        F.expr("count(*) AS distinct_count"),
+    counts = with_placeholders(category_counts(frame, frame.columns), "column_name", frame.columns)
+    per_column = counts.groupBy("column_name").agg(
+        F.expr("coalesce(sum(review_count), 0) AS row_count"),
+        F.expr("coalesce(sum(if(category IS NULL, review_count, 0)), 0) AS null_count"),
+        F.expr("count(review_count) AS distinct_count"),
         F.expr("sum(review_count * length(category)) AS code_points"),
     )
     return per_column.select(
@@ -30,7 +31,7 @@ def column_profile(frame: DataFrame) -> DataFrame:
         F.lit(len(frame.columns)).alias("column_count"),
         F.expr("row_count - null_count AS non_null_count"),
         "null_count",
-        F.expr("100 * null_count / row_count AS null_pct"),
+        F.expr("try_divide(100 * null_count, row_count) AS null_pct"),
         "distinct_count",
     )
 
@@ -39,8 +40,9 @@ def approx_cardinality(frame: DataFrame) -> DataFrame:
     """Exact null counts and estimated distinct values, null being one; only sketches are shuffled."""
     # Values are hashed first because the sketch ignores empty text.
     sketch = F.hll_sketch_agg(F.expr("if(category IS NULL, NULL, xxhash64(category))"), SKETCH_LOG_SIZE)
-    per_column = stack_texts(frame, frame.columns).groupBy("column_name").agg(
-        F.expr("count_if(category IS NULL) AS null_count"), F.hll_sketch_estimate(sketch).alias("estimate")
+    cells = stack_texts(frame, frame.columns).withColumn("is_null", F.isnull("category"))
+    per_column = with_placeholders(cells, "column_name", frame.columns).groupBy("column_name").agg(
+        F.count_if("is_null").alias("null_count"), F.hll_sketch_estimate(sketch).alias("estimate")
     )
     return per_column.selectExpr("column_name", "null_count", "estimate + int(null_count > 0) AS distinct_estimate")
 

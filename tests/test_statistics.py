@@ -5,7 +5,7 @@ import pytest
 from starsift.operators import association, distributions, outliers
 from starsift.operators.crosstabs import crosstab_by_column
 from starsift.operators.duplicates import duplicate_summary, first_per_key
-from starsift.operators.profiling import approx_cardinality
+from starsift.operators.profiling import approx_cardinality, column_profile
 from starsift.plans import profiling, reference_sql, statistics
 from tests.support import assert_same_rows, data_dir, run_sql
 
@@ -97,6 +97,14 @@ def test_deduplicating_twice_removes_nothing_more(spark, odd_dir):
     assert_same_rows(first_per_key(once, keys, "row_no").drop("copies"), once.drop("copies"))
 
 
+def test_a_table_without_rows_is_still_profiled(spark):
+    empty = spark.range(0)
+    assert column_profile(empty).collect() == [("id", "Numérica", 0, 1, 0, 0, None, 0)]
+    assert approx_cardinality(empty).collect() == [("id", 0, 0)]
+    assert duplicate_summary(empty, {"key": ["id"]}).collect() == [("key", 0, 0, 0, None)]
+    assert distributions.approx_quantiles(empty, ["id"], [50]).collect() == [("id", 50, 0, None)]
+
+
 def assert_within_rank_error(estimates, values: pd.DataFrame):
     for row in estimates.collect():
         known = values.loc[values.variable == row.variable, "value"].dropna()
