@@ -21,6 +21,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its full URL."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file. It is an error if the file exists."""
     system, location = _locate(spark, path)
