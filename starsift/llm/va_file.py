@@ -74,8 +74,9 @@ class VaIndex:
             asked.withColumn("shard", F.expr(f"explode(sequence(0L, {self.shards - 1}))")),
         )
         tasks = parallelism(queries.sparkSession)
-        files, questions = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in sides)
-        hits = files.cogroup(questions).applyInArrow(lambda file, block: _search(file, block, k), _HIT_SCHEMA)
+        files, questions = (side.repartition(tasks, "shard", "block") for side in sides)
+        meetings = files.join(questions.hint("merge"), ["shard", "block"]).groupBy("shard", "block")
+        hits = meetings.applyInArrow(lambda meeting: _search(meeting, k), _HIT_SCHEMA)
         best = top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
         return best.select("query_id", "rank", "vec_id", "score")
 
@@ -158,8 +159,8 @@ def _approximate(rows: pa.Table, bits: int) -> pa.Table:
     )
 
 
-def _search(stored: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    file, asked = VaFile.load(stored), block["queries"][0].values
+def _search(meeting: pa.Table, k: int) -> pa.Table:
+    file, asked = VaFile.load(meeting), meeting["queries"][0].values
     width = file.vectors.shape[1]
     query_ids, queries = asked.field("vec_id").to_numpy(), _matrix(asked.field("vector"), width)[:, :width]
     scans = (slice(start, start + _QUERIES_PER_SCAN) for start in range(0, len(queries), _QUERIES_PER_SCAN))
