@@ -46,7 +46,7 @@ def delete_repeated_runs(
     """Every row of `docs`, with the lines deleted from its text that lie in a long enough run seen before.
 
     Before means in a document with a smaller id, or higher up in the same one. Lines are compared without their outer
-    white space; blank lines are skipped, and go with the run around them. All other lines stay byte for byte.
+    white space. Blank lines are skipped, and go only if they lie between deleted lines. The rest stays byte for byte.
 
     Two columns are added, or replace those of their names: `deleted_lines`, and `deleted_runs`, which gives each run's
     `first_line` and `last_line`, counted from 0, and the `source_id` and `source_line` where its start was first seen.
