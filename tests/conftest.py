@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starsift.runtime import build_session
 from tests.odd_tables import write_odd_tables
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,23 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """Collects the physical plan of everything that the test checkpoints or writes."""
+    plans = []
+
+    def record(owner: type, method: str, frame_of) -> None:
+        original = getattr(owner, method)
+
+        def recording(subject, *arguments, **options):
+            plans.append(physical_plan(frame_of(subject)))
+            return original(subject, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    for method in ("parquet", "csv"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+    return plans
