@@ -6,18 +6,11 @@ from tests.support import physical_plan
 
 
 @pytest.fixture
-def assert_built_in(spark, monkeypatch):
-    """Asserts that no Python runs in a result's plan, nor in any plan that was checkpointed during the test."""
-    plans = []
-    frame_class = type(spark.range(0))
-    original = frame_class.checkpoint
-
-    def recording(frame, *arguments, **options):
-        plans.append(physical_plan(frame))
-        return original(frame, *arguments, **options)
+def assert_built_in(stored_plans):
+    """Asserts that no Python runs in a result's plan, nor in any plan that was stored during the test."""
 
     def check(result):
-        assert not re.findall("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join([*plans, physical_plan(result)]))
+        plans = "".join([*stored_plans, physical_plan(result)])
+        assert not re.findall("Python|Pandas|InArrow|Cartesian|NestedLoop", plans)
 
-    monkeypatch.setattr(frame_class, "checkpoint", recording)
     return check
