@@ -12,6 +12,8 @@ _WHITE_SPACE = r"(?U)\s"
 _WHITE_CHARACTERS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
 _WORD = r"[\p{L}\p{N}]+"
 _TOKEN = r"[\p{L}\p{N}_]{2,}"
+# Any number, date or flag fits in this many characters.
+_KEY_CHARACTERS = 42
 
 
 def or_empty(text: Column | str) -> Column:
@@ -55,3 +57,14 @@ def with_adjacent_pairs(items: Column) -> Column:
     """An array of tokens followed by each pair of neighbours, joined by a space."""
     later = F.slice(items, 2, F.size(items))
     return F.concat(items, F.transform(later, lambda item, before: F.concat(items[before], F.lit(" "), item)))
+
+
+def abbreviated(text: Column | str) -> tuple[Column, Column]:
+    """A short key for grouping: the text's first characters and, only if it has more, 16 bytes of its SHA-256.
+
+    Keys sort like their texts wherever the first characters differ. Null stays null.
+    """
+    value = column(text)
+    digest = F.substring(F.unhex(F.sha2(value, 256)), 1, 16)
+    start = F.left(value, F.lit(_KEY_CHARACTERS))
+    return start, F.when(F.octet_length(value) > F.octet_length(start), digest)

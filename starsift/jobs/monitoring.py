@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.columns import require_columns, shared_columns
-from starsift.operators.drift import TEXT_COLUMNS, drift_report, paired_category_counts, with_text_measures
+from starsift.operators.drift import TEXT_COLUMNS, brief_category_counts, drift_report, with_text_measures
 from starsift.operators.performance import OVERALL_METRICS, PerformanceComparison
 from starsift.operators.quality import quality_summary, schema_status
-from starsift.runtime import checkpoint, concurrently
+from starsift.runtime import concurrently
 from starsift.sources import files
 from starsift.sources.releases import Release, publish
 from starsift.sources.tables import read_table
@@ -66,7 +66,7 @@ def monitor_quality(
     before, after = (_monitored(spark, path, text_columns) for path in (reference, current))
     require_columns(filter(None, (target_column, prediction_column)), reference=before, current=after)
     shared = shared_columns(before, after)
-    counts = checkpoint(paired_category_counts(before, after, sorted({*before.columns, *after.columns})))
+    counts = brief_category_counts(before, after, sorted({*before.columns, *after.columns}))
     parts = {
         "quality": partial(quality_summary, counts, schema_status(before, after)),
         "drift": partial(drift_report, before, after, shared, counts),
@@ -90,25 +90,33 @@ def monitor_performance(
 ) -> Release:
     """Compare a model's results on two scored datasets and alert if it has degraded.
 
-    Writes the tables `metrics`, `classes`, `confusion_matrices` and `sides`, all of it again nested
-    in `metrics.json` for audit, and a summary.
+    Writes the tables `metrics`, `classes`, `sides` and `confusion_matrices`, which leaves out the zeros, and a summary.
     """
-    before, after = read_table(spark, reference, infer_types=False), read_table(spark, current, infer_types=False)
-    tables = _performance_tables(PerformanceComparison(before, after, target_column, prediction_column))
+    tables = _performance_tables(_comparison(spark, reference, current, target_column, prediction_column))
     with publish(spark, output) as release:
         _write_stamped(release, tables)
-        audit = _audit_document(release)
-        release.write_document("metrics.json", json.dumps(audit, ensure_ascii=False, indent=2))
-        facts = {
-            "Status": "ALERTA" if audit["alert_detected"] else "OK",
-            "Reference": reference,
-            "Current": current,
-            **{f"Change in {metric}": f"{delta:+.2%}" for metric, delta in audit["deltas"].items()},
-            "Classes whose F1 fell": ", ".join(audit["classes_with_f1_drop"]) or "none",
-            "Report": release.path("metrics"),
-            "JSON": release.path("metrics.json"),
-        }
-        _write_summary(release, "Model performance", facts, summary_output)
+        _write_summary(release, "Model performance", _performance_facts(release, reference, current), summary_output)
+    return release
+
+
+def bundle_performance_report(
+    spark: SparkSession,
+    reference: str,
+    current: str,
+    output: str,
+    target_column: str = "target_label",
+    prediction_column: str = "predicted_label",
+) -> Release:
+    """Write what `monitor_performance` does, and all of it again nested in one document, `metrics.json`, for audit."""
+    comparison = _comparison(spark, reference, current, target_column, prediction_column)
+    tables = _performance_tables(comparison) | {"sides": comparison.nested_sides()}
+    with publish(spark, output) as release:
+        _write_stamped(release, tables)
+        sides = {side.side: _side_document(side) for side in release.table("sides").collect()}
+        audit = {"generated_at": release.time.isoformat(timespec="seconds"), **_verdict(release), **sides}
+        release.write_document("metrics.json", json.dumps(audit, ensure_ascii=False))
+        facts = _performance_facts(release, reference, current) | {"JSON": release.path("metrics.json")}
+        _write_summary(release, "Model performance", facts, None)
     return release
 
 
@@ -116,24 +124,39 @@ def _monitored(spark: SparkSession, path: str, text_columns: Sequence[str]) -> D
     return with_text_measures(read_table(spark, path).drop("row_no"), text_columns)
 
 
+def _comparison(spark: SparkSession, reference: str, current: str, *label_columns: str) -> PerformanceComparison:
+    sides = (read_table(spark, path, infer_types=False) for path in (reference, current))
+    return PerformanceComparison(*sides, *label_columns)
+
+
 def _performance_tables(comparison: PerformanceComparison) -> dict[str, DataFrame]:
     comparison.require_evaluated_rows()
     return {
         "metrics": comparison.metric_deltas(),
         "classes": comparison.class_deltas(),
-        "confusion_matrices": comparison.confusion_matrices,
+        "confusion_matrices": comparison.confusion_cells(),
         "sides": comparison.sides(),
     }
 
 
-def _audit_document(release: Release) -> dict:
+def _verdict(release: Release) -> dict:
     metrics = {row.metric: row for row in release.table("metrics").collect()}
     return {
-        "generated_at": release.time.isoformat(timespec="seconds"),
         "alert_detected": metrics["accuracy"].alert_detected,
         "deltas": {name: metrics[name].delta for name in _HEADLINE_METRICS},
         "classes_with_f1_drop": metrics["accuracy"].classes_with_f1_drop,
-        **{side.side: _side_document(side) for side in release.table("sides").collect()},
+    }
+
+
+def _performance_facts(release: Release, reference: str, current: str) -> dict[str, str]:
+    verdict = _verdict(release)
+    return {
+        "Status": "ALERTA" if verdict["alert_detected"] else "OK",
+        "Reference": reference,
+        "Current": current,
+        **{f"Change in {metric}": f"{delta:+.2%}" for metric, delta in verdict["deltas"].items()},
+        "Classes whose F1 fell": ", ".join(verdict["classes_with_f1_drop"]) or "none",
+        "Report": release.path("metrics"),
     }
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column, double, flag, ratio_or_zero, settled
-from starsift.functions.text import char_count, word_count
+from starsift.functions.text import abbreviated, char_count, word_count
 from starsift.operators.columns import SIDES, numeric_columns, stack_numbers, stack_texts, tagged_union
 from starsift.operators.distributions import quantile
+from starsift.operators.joins import lookup
 from starsift.operators.ordering import running_totals
 from starsift.runtime import checkpoint, concurrently, local_frame
 
@@ -61,7 +62,7 @@ def drift_report(
     """One row per column with its drift measures, details and verdict.
 
     A column is numeric if both sides store numbers or booleans; any other is compared as text. A caller
-    that already has the `paired_category_counts` of these columns can pass them to save a scan.
+    that already has the `brief_category_counts` of these columns can pass them to save a scan.
     """
     on_both = set(numeric_columns(reference, booleans=True)) & set(numeric_columns(current, booleans=True))
 
@@ -71,8 +72,8 @@ def drift_report(
         return drift.selectExpr("*", *kind, "ks_p_value AS secondary_value")
 
     def categorical_rows(names: list[str]) -> DataFrame:
-        counts = paired_category_counts(reference, current, names) if category_counts is None else category_counts
-        drift = categorical_drift(counts.where(F.col("column_name").isin(names)))
+        counts = brief_category_counts(reference, current, names) if category_counts is None else category_counts
+        drift = _with_whole_tops(counts.where(F.col("column_name").isin(names)), reference, current)
         kind = (f"'{CATEGORICAL}' AS feature_type", "'TVD' AS secondary_metric")
         return drift.selectExpr("*", *kind, "tvd AS secondary_value")
 
@@ -201,16 +202,13 @@ def fails_variation_test() -> Column:
 
 def paired_category_counts(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per `column_name` and `category` of either side: each side's count, its share, and how many were null."""
-    long = _both_sides(stack_texts, reference, current, columns).withColumnRenamed("category", "text")
-    figures = []
-    for side, frame in zip(SIDES, (reference, current)):
-        figures += [
-            f"count_if(side = '{side}') AS {side}_count",
-            f"count_if(side = '{side}') / {max(frame.count(), 1)}L AS {side}_share",
-            f"count_if(side = '{side}' AND text IS NULL) AS {side}_nulls",
-        ]
-    category = F.coalesce("text", F.lit(MISSING_CATEGORY)).alias("category")
-    return long.groupBy("column_name", category).agg(*map(F.expr, figures))
+    return _counted(reference, current, columns, _category("text").alias("category"))
+
+
+def brief_category_counts(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Stored `paired_category_counts` in which a long `category` is cut short and told apart by its `digest`."""
+    start, digest = abbreviated(_category("text"))
+    return checkpoint(_counted(reference, current, columns, start.alias("category"), digest.alias("digest")))
 
 
 def category_shift(counts: DataFrame) -> DataFrame:
@@ -251,6 +249,50 @@ def categorical_drift(counts: DataFrame) -> DataFrame:
     return drift.withColumn("drift_detected", verdict)
 
 
+def _category(text: str) -> Column:
+    return F.coalesce(text, F.lit(MISSING_CATEGORY))
+
+
+def _counted(reference: DataFrame, current: DataFrame, columns: Sequence[str], *keys: Column) -> DataFrame:
+    long = _both_sides(stack_texts, reference, current, columns).withColumnRenamed("category", "text")
+    figures = []
+    for side, frame in zip(SIDES, (reference, current)):
+        figures += [
+            f"count_if(side = '{side}') AS {side}_count",
+            f"count_if(side = '{side}') / {max(frame.count(), 1)}L AS {side}_share",
+            f"count_if(side = '{side}' AND text IS NULL) AS {side}_nulls",
+        ]
+    return long.groupBy("column_name", *keys).agg(*map(F.expr, figures))
+
+
+def _with_whole_tops(counts: DataFrame, reference: DataFrame, current: DataFrame) -> DataFrame:
+    """The `categorical_drift` of brief counts, with the leading categories that were cut short read again in full.
+
+    Of the texts that start like a leader and are as frequent, the first in code point order leads.
+    """
+    per_side = ", ".join(f"'{side}', {side}_count" for side in SIDES)
+    cells = counts.selectExpr("column_name", "category", "digest", f"stack(2, {per_side}) AS (side, n)").where("n > 0")
+    first = F.expr("min(struct(-n, category AS start, digest IS NOT NULL AS is_cut, n AS most)) AS top")
+    leaders = cells.groupBy("side", "column_name").agg(first).where("top.is_cut").select("side", "column_name", "top.*")
+    spark, keys = counts.sparkSession, ["side", "column_name"]
+    drift, cut = concurrently(spark, [partial(checkpoint, categorical_drift(counts)), leaders.collect])
+    if not cut:
+        return drift
+
+    tops = [(row.side, row.column_name, row.start, row.most) for row in cut]
+    tops = F.broadcast(local_frame(spark, tops, "side string, column_name string, start string, most long"))
+    texts = _both_sides(stack_texts, reference, current, sorted({row.column_name for row in cut}))
+    alike = texts.join(tops, keys).where(F.startswith("category", "start"))
+    # Where no text repeats, all are as frequent, and none has to be looked up.
+    tied = cells.join(tops, keys).where("n = most AND n > 1 AND category = start").select(*keys, "digest", "n")
+    _, digest = abbreviated("category")
+    repeating = lookup(alike.where("most > 1").withColumn("digest", digest), tied, [*keys, "digest"])
+    candidates = alike.where("most = 1").unionByName(repeating.where("n = most").drop("digest", "n"))
+    whole = (F.expr(f"min(if(side = '{side}', category, NULL)) AS {side}_whole") for side in SIDES)
+    completed = drift.join(F.broadcast(candidates.groupBy("column_name").agg(*whole)), "column_name", "left")
+    return completed.withColumns({f"{side}_top": F.coalesce(f"{side}_whole", f"{side}_top") for side in SIDES})
+
+
 def _top_category(side: str) -> Column:
     return F.expr(f"min(if({side}_count > 0, struct(-{side}_count, category), NULL)).category AS {side}_top")
 

@@ -30,13 +30,19 @@ def duplicate_summary(frame: DataFrame, bases: Mapping[str, Sequence[str]]) -> D
 
 
 def repeated_rows(frame: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs more than once, with `occurrences`; the commonest non-null key is marked."""
-    value = column(key)
-    counts = frame.groupBy(value).agg(F.count("*").alias("occurrences"))
-    repeats = LookupTable(counts.where("occurrences > 1"), [key])
-    commonest = repeats.table.where(value.isNotNull()).orderBy(F.desc("occurrences"), value).first()
-    is_commonest = value.eqNullSafe(commonest[key]) if commonest else F.lit(False)
-    return repeats.attach(frame).where("occurrences > 1").withColumn("is_most_repeated", is_commonest)
+    """The rows whose key occurs more than once, with `occurrences`; the commonest non-null key is marked.
+
+    Keys are counted and stored as digests. Their values are compared only if several are the commonest.
+    """
+    value, keyed = column(key), frame.withColumn("_digest", _digest([key]))
+    counts = keyed.groupBy("_digest").agg(F.count("*").alias("occurrences"), F.count(value).alias("_filled"))
+    repeats = LookupTable(counts.where("occurrences > 1"), ["_digest"])
+    repeated = repeats.attach(keyed).where("occurrences > 1")
+    leaders = repeats.table.where("_filled > 0").orderBy(F.desc("occurrences")).head(2)
+    if len(leaders) == 2 and leaders[0].occurrences == leaders[1].occurrences:
+        leaders = repeated.where(F.col("_filled") == leaders[0].occurrences).orderBy(value).select("_digest").head(1)
+    is_commonest = F.col("_digest") == F.lit(leaders[0]["_digest"]) if leaders else F.lit(False)
+    return repeated.withColumn("is_most_repeated", is_commonest).drop("_digest", "_filled")
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

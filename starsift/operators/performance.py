@@ -12,9 +12,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import column, constant, ratio_or_zero, settled
+from starsift.functions.expressions import column, ratio_or_zero, settled
 from starsift.operators.columns import SIDES, require_columns, tagged_union
-from starsift.runtime import CLASS_LABELS, checkpoint
+from starsift.runtime import checkpoint, measured_checkpoint
 
 # A fall of this much raises an alert.
 ACCURACY_DROP = 0.05
@@ -25,6 +25,7 @@ CLASS_METRICS = ("precision", "recall", "f1")
 OVERALL_METRICS = ("accuracy", *(f"{mean}_{metric}" for mean in ("macro", "weighted") for metric in CLASS_METRICS))
 
 _LABELS = ("target_label", "predicted_label")
+_LABELS_PER_BLOCK = 256
 _EVALUATED = "if(target_label IS NULL OR predicted_label IS NULL, 0, row_count)"
 
 
@@ -65,23 +66,29 @@ def overall_metrics(classes: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def few_labels(counts: DataFrame) -> list[str]:
-    """The labels of confusion counts. A column with too many distinct values to be a label is refused."""
-    most = CLASS_LABELS.of(counts)
-    distinct = counts.select(F.explode(F.array(*_LABELS))).dropna().distinct()
-    labels = [label for (label,) in distinct.limit(most + 1).collect()]
-    if len(labels) > most:
-        raise ValueError(f"Over {most} distinct class labels; check the columns or raise {CLASS_LABELS.key}.")
-    return labels
+def confusion_cells(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's confusion matrix in long form, without its zeros, of which there can be the labels squared."""
+    cells = counts.dropna(subset=_LABELS).where("row_count > 0")
+    return cells.groupBy(*by, *_LABELS).agg(F.sum("row_count").alias("row_count"))
 
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's evaluated rows for every pair of labels that any group has, zeros included."""
-    labels = few_labels(counts)
-    zeros = counts.select(*by).distinct().withColumn("row_count", F.lit(0))
-    for name in _LABELS:
-        zeros = zeros.withColumn(name, F.explode(constant(labels, "array<string>")))
-    cells = counts.dropna(subset=_LABELS).unionByName(zeros)
+    """Each group's evaluated rows for every pair of labels that any group has, zeros included.
+
+    The labels stay in a table, in blocks. Each pair of blocks lays out its own square of zeros for the few groups.
+    """
+    distinct = counts.select(F.explode(F.array(*_LABELS)).alias("label")).dropna().distinct()
+    labels, label_count = measured_checkpoint(distinct)
+    last_block = label_count // _LABELS_PER_BLOCK
+    blocks = labels.groupBy(F.expr(f"pmod(hash(label), {last_block + 1})")).agg(F.collect_list("label"))
+    facing = blocks.selectExpr("*", f"explode(sequence(0, {last_block}))")
+    true_blocks, predicted_blocks = facing.toDF("down", "targets", "across"), facing.toDF("across", "guesses", "down")
+    squares = true_blocks.join(predicted_blocks, ["down", "across"])
+    groups = counts.agg(F.collect_set(F.struct(*by))).scalar()
+    zeros = squares.withColumn("groups", groups).select(F.inline("groups"), "targets", "guesses")
+    for name, source in zip(_LABELS, ("targets", "guesses")):
+        zeros = zeros.withColumn(name, F.explode(source)).drop(source)
+    cells = counts.dropna(subset=_LABELS).unionByName(zeros.withColumn("row_count", F.lit(0)))
     return cells.groupBy(*by, *_LABELS).agg(F.sum("row_count").alias("row_count"))
 
 
@@ -101,6 +108,9 @@ class PerformanceComparison:
     def confusion_matrices(self) -> DataFrame:
         return confusion_matrix(self._counts, ["side"])
 
+    def confusion_cells(self) -> DataFrame:
+        return confusion_cells(self._counts, ["side"])
+
     def require_evaluated_rows(self) -> None:
         evaluated = dict(self.classes.groupBy("side").sum("support").collect())
         for side in SIDES:
@@ -131,7 +141,11 @@ class PerformanceComparison:
         )
 
     def sides(self) -> DataFrame:
-        """One row per side with its overall metrics, and its class metrics and confusion matrix nested."""
+        """One row per side with its overall metrics."""
+        return overall_metrics(self.classes, ["side"])
+
+    def nested_sides(self) -> DataFrame:
+        """The `sides` with their class metrics and whole confusion matrices nested, as an audit document needs."""
         matrix_rows = self.confusion_matrices.groupBy("side", F.col("target_label").alias("label")).agg(
             F.expr("sort_array(collect_list(struct(predicted_label, row_count))).row_count AS cells")
         )
@@ -141,18 +155,17 @@ class PerformanceComparison:
             F.expr("sort_array(collect_list(struct(label, cells))).cells AS confusion_values"),
             F.expr(f"sort_array(collect_list({per_class})) AS class_metrics"),
         )
-        return overall_metrics(self.classes, ["side"]).join(nested, "side")
+        return self.sides().join(nested, "side")
 
 
 def performance_by_period(reference: DataFrame, current: DataFrame, period: str) -> DataFrame:
     """Compare each period's confusion counts with the reference's, over the labels that either has.
 
-    The reference is copied to every period as its confusion cells, once they are known to be few. A
-    period's figures are null if it or the reference has no row to evaluate.
+    The reference is copied to each of the few periods as its confusion cells. A period's figures are
+    null if it or the reference has no row to evaluate.
     """
-    few_labels(reference)
-    cells = reference.agg(F.collect_list(F.struct(*_LABELS, "row_count"))).scalar()
-    copies = current.select(period).distinct().withColumn("cells", cells).select(period, F.inline("cells"))
+    all_periods = current.agg(F.collect_set(F.struct(period))).scalar()
+    copies = reference.withColumn("periods", all_periods).select(F.inline("periods"), *_LABELS, "row_count")
     periods = _verdicts(class_metrics(_with_shared_labels(copies, current), [period, "side"]), [period])
     figures = {
         "accuracy": "current_accuracy",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant, quoted
-from starsift.operators.categories import category_counts
+from starsift.functions.text import abbreviated
 from starsift.operators.columns import numeric_columns, stack_texts, tagged_union, with_placeholders
 
 # A text column whose values average more code points than this is free text, not a category.
@@ -16,13 +16,19 @@ SKETCH_LOG_SIZE = 14
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
-    """One row per column: kind of content, nulls, and exact distinct values with null as one of them."""
-    counts = with_placeholders(category_counts(frame, frame.columns), "column_name", frame.columns)
+    """One row per column: kind of content, nulls, and exact distinct values with null as one of them.
+
+    Long values cross the shuffle as digests.
+    """
+    start, digest = abbreviated("category")
+    values = stack_texts(frame, frame.columns).groupBy("column_name", F.when(digest.isNull(), start), digest)
+    counted = values.agg(F.count("*").alias("review_count"), F.sum(F.length("category")).alias("code_points"))
+    counts = with_placeholders(counted, "column_name", frame.columns)
     per_column = counts.groupBy("column_name").agg(
         F.expr("coalesce(sum(review_count), 0) AS row_count"),
-        F.expr("coalesce(sum(if(category IS NULL, review_count, 0)), 0) AS null_count"),
+        F.expr("coalesce(sum(if(code_points IS NULL, review_count, 0)), 0) AS null_count"),
         F.expr("count(review_count) AS distinct_count"),
-        F.expr("sum(review_count * length(category)) AS code_points"),
+        F.expr("sum(code_points) AS code_points"),
     )
     return per_column.select(
         "column_name",

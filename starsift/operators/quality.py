@@ -28,7 +28,7 @@ def schema_status(reference: DataFrame, current: DataFrame) -> DataFrame:
 def quality_summary(counts: DataFrame, status: DataFrame) -> DataFrame:
     """Nulls and distinct values per side and column, and for numbers their range, centre and spread.
 
-    Everything follows from the `paired_category_counts` of all columns, so the data is not read again.
+    Everything follows from the `brief_category_counts` of all columns, so the data is not read again.
     """
     keys = ["side", "column_name"]
     per_side = ", ".join(f"'{side}', {side}_count, {side}_nulls" for side in SIDES)

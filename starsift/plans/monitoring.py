@@ -88,7 +88,7 @@ def performance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's metrics and confusion matrix, as the stored audit document holds them."""
-    release = run_job(monitoring.monitor_performance, spark, data_dir, *SCORED_SIDES)
+    release = run_job(monitoring.bundle_performance_report, spark, data_dir, *SCORED_SIDES)
     return release.table("sides").drop("class_metrics", "generated_at")
 
 

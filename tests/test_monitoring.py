@@ -1,18 +1,18 @@
 import json
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from starsift.jobs.monitoring import monitor_drift, monitor_performance, monitor_quality
-from starsift.operators.drift import NumericComparison, drift_report
+from starsift.jobs.monitoring import bundle_performance_report, monitor_drift, monitor_performance, monitor_quality
+from starsift.operators.drift import NumericComparison, brief_category_counts, drift_report
 from starsift.operators.drift_history import approx_ks_by_period, numeric_drift_by_period
-from starsift.operators.performance import PerformanceComparison
+from starsift.plans import monitoring, reference_sql, streams
 from starsift.plans.monitoring import approx_numeric_drift
-from starsift.runtime import CLASS_LABELS
 from starsift.sources.releases import accumulated
 from starsift.sources.tables import load
-from tests.support import assert_same_rows, data_dir, settings
+from tests.support import assert_same_rows, data_dir, run_sql
 
 
 @pytest.fixture
@@ -132,7 +132,7 @@ def test_the_quality_report_adds_performance_when_labels_are_named(spark, odd_di
 def test_the_audit_document_counts_a_label_seen_only_on_an_incomplete_row(spark, write_csv, output):
     reference = write_csv("reference.csv", "y,p\na,a\nb,b\nc,\n")
     current = write_csv("current.csv", "y,p\na,a\nb,a\n")
-    release = monitor_performance(spark, reference, current, output, "y", "p")
+    release = bundle_performance_report(spark, reference, current, output, "y", "p")
     audit = json.loads(release.document("metrics.json"))
     assert (audit["alert_detected"], audit["classes_with_f1_drop"]) == (True, ["a", "b"])
     assert audit["deltas"] == pytest.approx({"accuracy": -0.5, "macro_f1": 2 / 9 - 2 / 3, "weighted_f1": 1 / 3 - 1})
@@ -144,7 +144,28 @@ def test_the_audit_document_counts_a_label_seen_only_on_an_incomplete_row(spark,
     assert "ALERTA" in summary and release.path("metrics.json") in summary
 
 
-def test_a_column_of_identifiers_is_refused_as_a_label(spark):
-    scored = spark.range(50).selectExpr("id AS y", "id AS p")
-    with settings(spark, {CLASS_LABELS.key: 10}), pytest.raises(ValueError, match="Over 10"):
-        PerformanceComparison(scored, scored, "y", "p").sides()
+def test_performance_is_measured_over_more_than_a_thousand_labels(spark, odd_dir, tmp_path):
+    folder = str(shutil.copytree(odd_dir, tmp_path / "tables"))
+    for side, every in (("reference", 7), ("current", 3)):
+        rows = [(f"label{n % 1001}", f"label{(n + (n % every == 0)) % 1001}", 1 + n % 2) for n in range(4000)]
+        scored = pd.DataFrame(rows, columns=["target_label", "predicted_label", "month"])
+        scored["scored_at"] = pd.to_datetime(scored.pop("month").map("2024-0{}-15".format), utc=True)
+        scored.to_parquet(f"{folder}/scored_{side}.parquet", coerce_timestamps="us")
+    for query in (monitoring.performance_comparison, streams.stream_performance_monitor):
+        assert_same_rows(query(spark, folder), run_sql(reference_sql(query.__name__), folder))
+
+    expected = pd.crosstab(scored.target_label, scored.predicted_label)
+    cells = monitoring.confusion_matrices(spark, folder).where("side = 'current'").toArrow().to_pandas()
+    assert cells.pivot(index="target_label", columns="predicted_label", values="row_count").equals(expected)
+    bundle = monitoring.performance_report_bundle(spark, folder).where("side = 'current'").head()
+    assert (bundle.labels, bundle.confusion_values) == (expected.index.tolist(), expected.values.tolist())
+
+
+def test_long_texts_are_compared_by_digest_and_the_leading_one_is_named_in_full(spark):
+    start = "https://shop.example/" + "x" * 100
+    sides = (["b", "b", "a", "c", "c"], ["z", "c", "y"])
+    reference, current = (spark.createDataFrame([(start + end,) for end in ends], "url string") for ends in sides)
+    assert max(len(row.category) for row in brief_category_counts(reference, current, ["url"]).collect()) < 50
+    row = drift_report(reference, current, ["url"]).head()
+    assert (row.reference_top, row.current_top, row.new_categories) == (start + "b", start + "c", 2)
+    assert row.secondary_value == pytest.approx(2 / 3)
