@@ -1,19 +1,19 @@
-"""Three families of sentiment classifier from Spark ML, compared on one split."""
+"""Three families of sentiment classifier, compared on one split. Every training term reaches each of them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.ml.feature import IDF, Binarizer, CountVectorizer, Normalizer, VectorSlicer
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import constant
 from starsift.functions.text import tokens
-from starsift.ml.text_models import class_sizes, with_class_numbers
+from starsift.ml.text_models import TrainingSet, class_sizes, with_class_numbers
 from starsift.operators.columns import tagged_union
 from starsift.operators.performance import class_metrics, confusion_counts, confusion_matrix, overall_metrics
 from starsift.operators.scores import binary_metrics
@@ -22,9 +22,17 @@ from starsift.runtime import checkpoint, concurrently
 # What a sentiment model has to reach on test.
 QUALITY_TARGETS = {"accuracy": 0.80, "macro_precision": 0.75, "macro_recall": 0.75, "macro_f1": 0.75, "roc_auc": 0.80}
 
-VOCABULARY_SIZE = 1 << 18
-# Trees bin every feature of every row, so the forest is given the most frequent terms only.
-FOREST_TERMS = 256
+# Trees bin every feature of every row, so for the forest all terms are hashed into this many features.
+FOREST_WIDTH = 1024
+# A split peels off the texts of one term, so trees must be deep. The least weight of a leaf bounds their size.
+FOREST_SETTINGS = {
+    "numTrees": 16,
+    "maxDepth": 30,
+    "minWeightFractionPerNode": 0.002,
+    "maxBins": 4,
+    "featureSubsetStrategy": "0.1",
+}
+_FOREST_ROWS_PER_TASK = 10_000
 
 
 def compare_classifiers(train: DataFrame, test: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -48,48 +56,41 @@ def compare_classifiers(train: DataFrame, test: DataFrame, seed: int) -> tuple[D
     return results, confusion_matrix(counts, ["model_name"])
 
 
-def _learners(vocabulary: Sequence[str], idf: Sequence[float], seed: int) -> dict[str, Estimator]:
-    # Bagging and the sampling of split points would tie the forest to the layout of the rows. On
-    # present-or-absent features and all rows it is repeatable; its trees differ by the features they try.
-    by_frequency = sorted(range(len(vocabulary)), key=lambda index: (idf[index], vocabulary[index]))
-    forest = [
-        VectorSlicer(inputCol="features", outputCol="frequent", indices=by_frequency[:FOREST_TERMS]),
-        Binarizer(inputCol="frequent", outputCol="present"),
-        RandomForestClassifier(
-            featuresCol="present", weightCol="weight", numTrees=16, maxDepth=12, maxBins=2, bootstrap=False, seed=seed
-        ),
-    ]
-    return {
-        "logistic_regression": LogisticRegression(weightCol="weight", family="multinomial", regParam=0.01, maxIter=25),
-        "naive_bayes": NaiveBayes(weightCol="weight"),
-        "random_forest": Pipeline(stages=forest),
-    }
-
-
 def _test_predictions(train: DataFrame, test: DataFrame, seed: int) -> DataFrame:
     sizes = class_sizes(train)
-    classes = list(sizes)
-    if len(classes) < 2:
+    if len(sizes) < 2:
         raise ValueError("Comparing classifiers needs training rows of at least two classes.")
-    train, test = (with_class_numbers(rows, classes).withColumn("tokens", tokens("text")) for rows in (train, test))
-    counting = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=VOCABULARY_SIZE).fit(train)
-    train, test = (checkpoint(counting.transform(rows).select("target", "label", "counts")) for rows in (train, test))
-    weighting = [IDF(inputCol="counts", outputCol="weights"), Normalizer(inputCol="weights", outputCol="features")]
-    tfidf = Pipeline(stages=weighting).fit(train)
-
     # About halfway to balanced on a log scale, which finds the small classes without flooding them.
     # Whole numbers add up exactly in any order.
-    weights = F.lit([round((max(sizes.values()) / size) ** 0.5, 0) for size in sizes.values()])
-    features, held_out = tfidf.transform(train).withColumn("weight", F.get(weights, "label")), tfidf.transform(test)
-
-    def predictions(learner: Estimator) -> DataFrame:
-        return learner.fit(features).transform(held_out).select(
-            "target",
-            "label",
-            F.get(F.lit(classes), F.col("prediction").cast("int")).alias("prediction"),
-            vector_to_array("probability").alias("probabilities"),
-        )
-
-    learners = _learners(counting.vocabulary, tfidf.stages[0].idf.toArray(), seed)
-    scored = concurrently(train.sparkSession, [partial(predictions, learner) for learner in learners.values()])
-    return checkpoint(tagged_union("model_name", **dict(zip(learners, scored))))
+    weights = constant([round((max(sizes.values()) / size) ** 0.5) for size in sizes.values()], "array<double>")
+    train = with_class_numbers(train, sizes).withColumn("class_weight", F.get(weights, "label"))
+    test = with_class_numbers(test, sizes)
+    words = TrainingSet(train, pairs=False, keep=["class_weight"])
+    keys = ["text_id", "target", "label"]
+    learners = {
+        "logistic_regression": lambda: words.logistic_regression("class_weight").predict(test, "text", keys),
+        "naive_bayes": lambda: words.naive_bayes("class_weight").predict(test, "text", keys),
+        "random_forest": partial(_forest_predictions, train, test, sizes, seed),
+    }
+    scored = concurrently(train.sparkSession, learners.values())
+    alike = {name: rows.select(*keys, "prediction", "probabilities") for name, rows in zip(learners, scored)}
+    return checkpoint(tagged_union("model_name", **alike))
+
+
+def _forest_predictions(train: DataFrame, test: DataFrame, sizes: dict[str, float], seed: int) -> DataFrame:
+    # Bagging and the choice of split points follow the layout of the rows, so that is fixed to make them repeatable.
+    tasks = int(sum(sizes.values())) // _FOREST_ROWS_PER_TASK + 1
+    train = train.repartition(tasks, "text_id").sortWithinPartitions("text_id")
+    hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=FOREST_WIDTH)
+    train, test = (hashing.transform(rows.withColumn("tokens", tokens("text"))) for rows in (train, test))
+    # Without being told their number, the forest refuses more than a hundred classes.
+    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(sizes)}})
+    stages = [
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+        RandomForestClassifier(weightCol="class_weight", seed=seed, **FOREST_SETTINGS),
+    ]
+    forest = Pipeline(stages=stages).fit(checkpoint(train.select(label, "class_weight", "counts")))
+    predicted = F.get(constant(list(sizes), "array<string>"), F.col("prediction").cast("int"))
+    scored = forest.transform(test)
+    return scored.withColumns({"prediction": predicted, "probabilities": vector_to_array("probability")})

@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType
 from starsift.functions.expressions import constant, quoted
 
 SIDES = ("reference", "current")
+_SUMS_PER_ROW = 16
 
 
 def require_columns(columns: Iterable[str], **frames: DataFrame) -> None:
@@ -75,6 +76,21 @@ def per_feature(
     return frame.select(*keep, F.stack(F.lit(len(features)), *cells).alias("feature", *values))
 
 
+def elementwise_sums(frame: DataFrame, by: Sequence[str], element: str, length: int, name: str) -> DataFrame:
+    """Per group, the array `name` of `length` sums. `element` is the SQL to sum, with # for the position.
+
+    Long arrays are summed in stretches, so the plan has the same size for three positions as for thousands.
+    """
+    if length <= _SUMS_PER_ROW:
+        sums = ", ".join(f"sum({element.replace('#', str(place))})" for place in range(length))
+        return frame.groupBy(*by).agg(F.expr(f"array({sums}) AS {name}"))
+    stretches = frame.withColumn("_start", F.expr(f"explode(sequence(0, {length - 1}, {_SUMS_PER_ROW}))"))
+    shifted = element.replace("#", f"least(_start + #, {length - 1})")
+    parts = elementwise_sums(stretches, [*by, "_start"], shifted, _SUMS_PER_ROW, "_sums")
+    joined = "flatten(sort_array(collect_list(struct(_start, _sums)))._sums)"
+    return parts.groupBy(*by).agg(F.expr(f"slice({joined}, 1, {length}) AS {name}"))
+
+
 def stack_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Long form, `variable` and `value`, so that one aggregate serves any number of columns."""
     values = [f"double({quoted(name)})" for name in columns]

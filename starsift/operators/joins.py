@@ -20,14 +20,16 @@ class LookupTable:
     """A table with one row per key, stored and measured once and then attached to large frames.
 
     It is broadcast if its measured size allows. Otherwise both sides are shuffled, with the rows of
-    each hot key dealt over all partitions. Null keys match each other.
+    each hot key dealt over all partitions. Null keys match each other. Hot keys are found by a
+    scan of the large frame, unless `commonest_first` names a column of the table that ranks them.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], commonest_first: str | None = None):
         row_bytes = " + ".join(map(_field_bytes, table.schema))
         self.table, size = measured_checkpoint(table, F.expr(f"sum({row_bytes})"))
         self.keys = list(keys)
         self.is_small = size <= BROADCAST_BYTES.of(table)
+        self._commonest_first = commonest_first
 
     def attach(self, facts: DataFrame) -> DataFrame:
         """Left join on the columns named like the keys."""
@@ -46,11 +48,17 @@ class LookupTable:
             if self.is_small:
                 side = F.broadcast(side)
             else:
-                joined, side = _salted(joined, keys, side, slots, hot_key_hashes(facts, keys))
+                joined, side = _salted(joined, keys, side, slots, self._hot_hashes(facts, keys))
                 condition.append(F.expr("_salt = _copy"))
             joined = joined.join(side, condition, "left").drop(*slots, "_salt", "_copy")
         return joined
 
+    def _hot_hashes(self, facts: DataFrame, keys: Sequence[Column]) -> list[int]:
+        if self._commonest_first is None:
+            return hot_key_hashes(facts, keys)
+        commonest = self.table.orderBy(self._commonest_first).limit(round(1 / HOT_KEY_SHARE))
+        return [key_hash for (key_hash,) in commonest.select(F.xxhash64(*map(column, self.keys))).collect()]
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join a table that has one row per key; see `LookupTable`."""

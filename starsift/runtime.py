@@ -37,12 +37,10 @@ class Limit:
 TASK_ROWS = Limit("spark.starsift.taskRows", 250_000)
 # Measured size up to which a lookup table is broadcast; larger ones take a salted join.
 BROADCAST_BYTES = Limit("spark.starsift.broadcastBytes", 64 * 1024 * 1024)
-# One-hot levels that get their own covariance column; rarer ones stay in a table.
+# One-hot levels that get their own covariance column at first; rarer ones stay in a table unless a model needs them.
 DENSE_LEVELS = Limit("spark.starsift.denseLevels", 1_000)
 # Text-model coefficients that may be broadcast during training; more stay in a table.
 BROADCAST_COEFFICIENTS = Limit("spark.starsift.broadcastCoefficients", 3_000_000)
-# Distinct values above which a column is refused as a class label.
-CLASS_LABELS = Limit("spark.starsift.classLabels", 1_000)
 
 
 def build_session(master: str | None = None, settings: dict[str, Any] | None = None) -> SparkSession:

@@ -93,7 +93,7 @@ def tfidf_matrices(train: list[str], new: list[str]) -> tuple[np.ndarray, np.nda
     return weights[: len(train)], weights[len(train) :]
 
 
-def softmax_probabilities(train: np.ndarray, labels: list[str], new: np.ndarray) -> np.ndarray:
+def softmax_probabilities(train: np.ndarray, labels: list[str], new: np.ndarray, weights=1.0) -> np.ndarray:
     """Class probabilities at the optimum of L2 multinomial regression, by plain gradient descent."""
 
     def chances(rows: np.ndarray) -> np.ndarray:
@@ -102,8 +102,9 @@ def softmax_probabilities(train: np.ndarray, labels: list[str], new: np.ndarray)
 
     truth = pd.get_dummies(labels).to_numpy(float)
     coefficients, intercepts = np.zeros((train.shape[1], truth.shape[1])), np.zeros(truth.shape[1])
+    weights = np.ones(len(train)) * np.asarray(weights, float)
     for _ in range(20 * len(train)):
-        errors = chances(train) - truth
-        coefficients -= (train.T @ errors + coefficients) / len(train)
-        intercepts -= errors.mean(axis=0)
+        errors = (chances(train) - truth) * weights[:, None]
+        coefficients -= (train.T @ errors + coefficients) / weights.sum()
+        intercepts -= errors.sum(axis=0) / weights.sum()
     return chances(new)

@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -6,6 +7,7 @@ import pytest
 
 from starsift.jobs import sentiment as jobs
 from starsift.jobs.monitoring import monitor_performance
+from starsift.ml.comparison import compare_classifiers
 from starsift.ml.text_models import TextClassifier, fit_logistic_regression, fit_naive_bayes, labelled
 from starsift.operators.words import clean_text
 from starsift.plans import text as queries
@@ -37,8 +39,10 @@ def models(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("limits", [{}, {BROADCAST_COEFFICIENTS.key: 0}], ids=["broadcast", "in_tables"])
-def test_logistic_regression_reaches_the_optimum(spark, odd_dir, limits):
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_COEFFICIENTS.key: 0}], ids=["broadcast", "in_shards"])
+def test_logistic_regression_reaches_the_optimum(spark, odd_dir, limits, monkeypatch):
+    monkeypatch.setattr("starsift.ml.softmax.BLOCK_ENTRIES", 1_500)
+    monkeypatch.setattr("starsift.ml.softmax.SHARD_COEFFICIENTS", 300)
     train = pd.read_parquet(f"{odd_dir}/labelled_texts.parquet").dropna()
     new = pd.read_parquet(f"{odd_dir}/recent_reviews.parquet").dropna(subset="review_text").sort_values("row_no")
     known, unknown = tfidf_matrices(train.review_text.tolist(), new.review_text.tolist())
@@ -51,6 +55,31 @@ def test_logistic_regression_reaches_the_optimum(spark, odd_dir, limits):
     assert set(found.is_predicted.sum(axis=1)) == {1}
 
 
+def test_a_fit_that_does_not_converge_is_an_error(spark, odd_dir):
+    train = labelled(load(spark, odd_dir, "labelled_texts"), "review_text", "sentiment")
+    with pytest.raises(RuntimeError, match="converge in 2 passes"):
+        fit_logistic_regression(train, most_passes=2)
+
+
+@pytest.mark.parametrize("fit", [fit_naive_bayes, fit_logistic_regression])
+def test_over_a_thousand_classes_are_learned_from_texts_that_are_tokenised_once(spark, fit, stored_plans):
+    model = fit(texts(spark, *((f"word{number}", f"class{number}") for number in range(1001))), pairs=False)
+    assert sum("regexp_extract_all" in plan for plan in stored_plans) == 1
+    assert [row[0] for row in predictions(spark, model, "word0", "word999")] == ["class0", "class999"]
+
+
+def test_every_compared_model_learns_from_terms_that_are_not_among_the_commonest(spark):
+    """Made-up texts: 300 filler words are each more frequent than any of the 30 that tell the class."""
+    chance = random.Random(1)
+    fillers = [f"filler{number}" for number in range(300)]
+    rows = [(" ".join([f"sign{n % 30}", *chance.sample(fillers, 20)]), f"class{n % 3}") for n in range(3000)]
+    train, test = (texts(spark, *some) for some in (rows[:2400], rows[2400:]))
+    metrics, _ = compare_classifiers(train, test, seed=42)
+    assert {row.model_name: row.accuracy > 0.9 for row in metrics.collect()} == dict.fromkeys(
+        ["logistic_regression", "naive_bayes", "random_forest"], True
+    )
+
+
 def test_a_faint_signal_is_still_fitted(spark):
     train, labels, new = ["same " * 6 + "up", "same " * 6 + "down"], ["b", "a"], ["up"]
     known, unknown = tfidf_matrices(train, new)
