@@ -13,6 +13,7 @@ from starsift.operators.panel import KEYS, LABEL
 from starsift.runtime import checkpoint
 from starsift.sources.exports import read_reviews
 from starsift.sources.keyed import KeyedTable
+from starsift.sources.releases import History
 
 HISTORY = "history"
 _TOTALS = ("ratings", "rating_sum", "negatives")
@@ -21,7 +22,7 @@ _FIGURES = ("monthly_reviews", "monthly_avg_rating", "monthly_negative_rate")
 
 def store_risk_labels(spark: SparkSession, reviews: str, output: str) -> KeyedTable:
     """Build the label table from the history, unless that has been done."""
-    table = KeyedTable(spark, output, KEYS)
+    table = KeyedTable(History(spark, output), KEYS)
     if not table.has_batch(HISTORY):
         table.replace(_labelled(_batch_totals(spark, reviews, HISTORY)), HISTORY)
     return table
@@ -33,7 +34,7 @@ def merge_risk_labels(spark: SparkSession, batch: str, batch_name: str, output:
     Only the batch's products are recomputed, and only rows that change are written: the touched
     months, and the later ones whose labels they alter. `first_batch` names the batch that made a row.
     """
-    table = KeyedTable(spark, output, KEYS)
+    table = KeyedTable(History(spark, output), KEYS)
     if table.has_batch(batch_name):
         return table
     arrived = checkpoint(_batch_totals(spark, batch, batch_name))

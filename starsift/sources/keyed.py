@@ -3,31 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.columns import union_all
 from starsift.operators.ordering import top_k
-from starsift.sources.releases import is_published, publish, releases
+from starsift.sources.releases import History
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """The last snapshot under `output` plus the changed rows published since. One writer at a time."""
+    """The last snapshot in a history plus the changed rows published since. One writer at a time."""
 
-    spark: SparkSession
-    output: str
-    keys: Sequence[str]
-    changes_per_snapshot: int = 16
+    def __init__(self, history: History, keys: Sequence[str], changes_per_snapshot: int = 16):
+        self.history, self.keys, self.changes_per_snapshot = history, keys, changes_per_snapshot
+
+    @property
+    def output(self) -> str:
+        return self.history.output
 
     def has_batch(self, batch: str) -> bool:
-        return is_published(self.spark, self.output, batch)
+        return self.history.is_published(batch)
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make `rows` the whole table."""
-        with publish(self.spark, self.output, batch) as release:
+        with self.history.publish(batch) as release:
             release.write({"snapshot": rows})
 
     def upsert(self, changed: DataFrame, batch: str) -> None:
@@ -36,7 +36,7 @@ class KeyedTable:
         if not layers or len(layers) > self.changes_per_snapshot:
             self.replace(self._merged([changed, *layers]), batch)
             return
-        with publish(self.spark, self.output, batch) as release:
+        with self.history.publish(batch) as release:
             release.write({"changes": changed})
 
     def read(self) -> DataFrame:
@@ -49,7 +49,7 @@ class KeyedTable:
     def _layers(self) -> list[DataFrame]:
         """Changes from newest to oldest, then the snapshot they apply to."""
         layers = []
-        for release in releases(self.spark, self.output):
+        for release in self.history.releases():
             if release.has_table("snapshot"):
                 return [*layers, release.table("snapshot")]
             layers.append(release.table("changes"))

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -78,13 +79,48 @@ class Release:
         self.write_document(f"{name}.schema.json", table.schema.json())
 
 
-def releases(spark: SparkSession, output: str) -> Iterator[Release]:
-    """The complete releases under an output location, newest first. Each is checked only when it is reached."""
-    return (release for release in _begun(spark, output) if release.is_complete())
+class History:
+    """The releases under an output location, listed once and from then on followed as this object publishes more.
+
+    A long-running writer keeps one, so that its calls to the file system do not grow with the number of releases.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        if set(output) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read this output location as a pattern: {output}")
+        self.spark, self.output = spark, output
+        self._begun: list[Release] = []
+        self._by_label: dict[str, list[Release]] = defaultdict(list)
+        for name in filter(None, map(_FOLDER.fullmatch, sorted(files.children(spark, output)))):
+            self._begin(int(name[1]), name[2], name[3])
+
+    def releases(self) -> Iterator[Release]:
+        """The complete releases, newest first. Each is checked only when it is reached."""
+        return filter(Release.is_complete, reversed(self._begun))
+
+    def is_published(self, label: str) -> bool:
+        return any(map(Release.is_complete, reversed(self._by_label[label])))
 
+    @contextmanager
+    def publish(self, label: str = "run") -> Iterator[Release]:
+        """Open a new release; it becomes visible only if the block ends without an error."""
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"A release label may hold letters, digits, '_', '.' and '-' only: {label!r}")
+        number = self._begun[-1].number + 1 if self._begun else 1
+        release = self._begin(number, datetime.now(UTC).strftime(STAMP_FORMAT), label)
+        yield release
+        release.write_document(_COMPLETE, "")
 
-def is_published(spark: SparkSession, output: str, label: str) -> bool:
-    return any(release.label == label and release.is_complete() for release in _begun(spark, output))
+    def _begin(self, number: int, stamp: str, label: str) -> Release:
+        release = Release(self.spark, self.output, number, stamp, label)
+        self._begun.append(release)
+        self._by_label[label].append(release)
+        return release
+
+
+def releases(spark: SparkSession, output: str) -> Iterator[Release]:
+    """The complete releases under an output location, newest first."""
+    return History(spark, output).releases()
 
 
 def latest(spark: SparkSession, output: str) -> Release:
@@ -101,20 +137,6 @@ def accumulated(spark: SparkSession, output: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*(release.path(name) for release in releases(spark, output)))
 
 
-@contextmanager
-def publish(spark: SparkSession, output: str, label: str = "run") -> Iterator[Release]:
-    """Open a new release; it becomes visible only if the block ends without an error."""
-    if not re.fullmatch(r"[\w.-]+", label):
-        raise ValueError(f"A release label may hold letters, digits, '_', '.' and '-' only: {label!r}")
-    number = max((release.number for release in _begun(spark, output)), default=0) + 1
-    release = Release(spark, output, number, datetime.now(UTC).strftime(STAMP_FORMAT), label)
-    yield release
-    release.write_document(_COMPLETE, "")
-
-
-def _begun(spark: SparkSession, output: str) -> list[Release]:
-    """All releases, complete or not, newest first."""
-    if set(output) & set("*?[]{}\\"):
-        raise ValueError(f"Spark would read this output location as a pattern: {output}")
-    names = (_FOLDER.fullmatch(name) for name in sorted(files.children(spark, output), reverse=True))
-    return [Release(spark, output, int(name[1]), name[2], name[3]) for name in names if name]
+def publish(spark: SparkSession, output: str, label: str = "run") -> AbstractContextManager[Release]:
+    """Open a new release under an output location; see `History.publish`."""
+    return History(spark, output).publish(label)

@@ -15,7 +15,7 @@ from starsift.operators.performance import confusion_counts, performance_by_peri
 from starsift.operators.reviews import review_time
 from starsift.runtime import checkpoint
 from starsift.sources.keyed import KeyedTable
-from starsift.sources.releases import accumulated, latest, publish
+from starsift.sources.releases import History, latest
 from starsift.sources.tables import read_table
 from starsift.streaming.runner import Pace, arriving, start
 
@@ -27,6 +27,7 @@ SCORED_SCHEMA = "scored_at timestamp, target_label string, predicted_label strin
 
 WATCHED_COLUMNS = ("brand", "manufacturer", "primary_category")
 _DRIFT_KEYS = ("column_name", "year_month")
+_TALLY_KEYS = ("product_name", "prediction")
 _STREAMED_TOTALS = ("review_rows", "ratings", "rating_sum", "negatives", "positives", "refusals", "vote_sum")
 _STREAMED_FIGURES = (
     "monthly_reviews",
@@ -43,12 +44,13 @@ def track_product_months(spark: SparkSession, reviews: str, output: str, pace: P
     """Keep the table that `product_months` reads current, writing only the months that a batch changes."""
     totals = monthly_totals(arriving(spark, reviews, REVIEW_SCHEMA, pace), _STREAMED_TOTALS)
     months = totals.select(*KEYS, *monthly_columns(_STREAMED_FIGURES))
-    return start(months, "update", output, pace, KeyedTable(spark, output, KEYS).upsert)
+    history = History(spark, output)
+    return start(months, "update", history, pace, KeyedTable(history, KEYS).upsert)
 
 
 def product_months(spark: SparkSession, output: str) -> DataFrame:
     """The current aggregates of `track_product_months`."""
-    return KeyedTable(spark, output, KEYS).read()
+    return KeyedTable(History(spark, output), KEYS).read()
 
 
 def watch_performance(
@@ -58,13 +60,14 @@ def watch_performance(
     labels = ("target_label", "predicted_label")
     baseline = checkpoint(confusion_counts(read_table(spark, reference), *labels))
     stream = arriving(spark, scored, SCORED_SCHEMA, pace).withColumn("year_month", year_month("scored_at"))
+    history = History(spark, output)
 
     def store(counts: DataFrame, label: str) -> None:
-        with publish(spark, output, label) as release:
+        with history.publish(label) as release:
             release.write({"counts": counts})
             release.write({"months": performance_by_period(baseline, release.table("counts"), "year_month")})
 
-    return start(confusion_counts(stream, *labels, ["year_month"]), "complete", output, pace, store)
+    return start(confusion_counts(stream, *labels, ["year_month"]), "complete", history, pace, store)
 
 
 def watch_category_drift(
@@ -75,7 +78,8 @@ def watch_category_drift(
     Only the counts that a batch changes are written, and only its months are measured again.
     """
     baseline = CategoryBaseline(category_counts(read_table(spark, reference), WATCHED_COLUMNS))
-    counts = KeyedTable(spark, f"{output}/counts", [*_DRIFT_KEYS, "category"])
+    history = History(spark, output)
+    counts = KeyedTable(History(spark, f"{output}/counts"), [*_DRIFT_KEYS, "category"])
     stream = arriving(spark, reviews, REVIEW_SCHEMA, pace)
     stream = stream.withColumn("year_month", year_month(review_time(stream)))
 
@@ -85,37 +89,50 @@ def watch_category_drift(
             counts.upsert(changed, label)
         calendar_months = changed.select(F.col("year_month").alias("touched")).distinct()
         touched = counts.read().join(F.broadcast(calendar_months), F.expr("year_month <=> touched"), "left_semi")
-        KeyedTable(spark, output, _DRIFT_KEYS).upsert(baseline.compare(touched, "year_month"), label)
+        KeyedTable(history, _DRIFT_KEYS).upsert(baseline.compare(touched, "year_month"), label)
 
-    return start(category_counts(stream, WATCHED_COLUMNS, ["year_month"]), "update", output, pace, store)
+    return start(category_counts(stream, WATCHED_COLUMNS, ["year_month"]), "update", history, pace, store)
 
 
 def category_drift(spark: SparkSession, output: str) -> DataFrame:
     """The current drift per column and month of `watch_category_drift`."""
-    return KeyedTable(spark, output, _DRIFT_KEYS).read()
+    return KeyedTable(History(spark, output), _DRIFT_KEYS).read()
 
 
 def classify_arrivals(
     spark: SparkSession, model: str, reviews: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Classify arriving reviews with a saved model, appending to `predictions` and to the per-product `tallies`."""
+    """Classify arriving reviews with a saved model, appending to `predictions` and keeping tallies per product."""
     classifier = TextClassifier.load_from(latest(spark, model))
     # A review that is sent twice counts twice, so rows are told apart by their place in their file.
     place = F.expr("struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index) AS place")
     stream = arriving(spark, reviews, REVIEW_SCHEMA, pace).select(place, "row_no", "product_name", "review_text")
+    history, tallies = History(spark, output), _tallies(spark, output)
 
     def store(batch: DataFrame, label: str) -> None:
         scored = classifier.predict(batch, "review_text", ["place", "row_no", "product_name"])
-        with publish(spark, output, label) as release:
+        with history.publish(label) as release:
             release.write({"predictions": scored.selectExpr("row_no", "product_name", "prediction", "confidence")})
-            tallies = release.table("predictions").groupBy("product_name", "prediction")
-            release.write({"tallies": tallies.agg(F.count("*").alias("reviews"), F.sum("confidence").alias("mass"))})
+            if not tallies.has_batch(label):
+                tallies.upsert(_raised_tallies(tallies, release.table("predictions")), label)
 
-    return start(stream.dropna(subset="review_text"), "append", output, pace, store)
+    return start(stream.dropna(subset="review_text"), "append", history, pace, store)
 
 
 def predicted_sentiment_counts(spark: SparkSession, output: str) -> DataFrame:
     """Per product and predicted sentiment, the reviews classified so far and their mean probability."""
-    return accumulated(spark, output, "tallies").groupBy("product_name", "prediction").agg(
-        F.expr("sum(reviews) AS review_count"), F.expr("sum(mass) / sum(reviews) AS mean_probability")
-    )
+    tallies = _tallies(spark, output).read()
+    return tallies.selectExpr(*_TALLY_KEYS, "reviews AS review_count", "mass / reviews AS mean_probability")
+
+
+def _tallies(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(History(spark, f"{output}/tallies"), _TALLY_KEYS)
+
+
+def _raised_tallies(tallies: KeyedTable, predictions: DataFrame) -> DataFrame:
+    """The running totals of the products and sentiments that some new predictions add to."""
+    rows = predictions.selectExpr(*_TALLY_KEYS, "1L AS reviews", "confidence AS mass", "true AS is_new")
+    if any(tallies.history.releases()):
+        rows = rows.unionByName(tallies.read(), allowMissingColumns=True)
+    totals = rows.groupBy(*_TALLY_KEYS).agg(F.sum("reviews"), F.sum("mass"), F.max("is_new")).toDF(*rows.columns)
+    return checkpoint(totals.where("is_new").drop("is_new"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.sources import files
-from starsift.sources.releases import is_published
+from starsift.sources.releases import History
 
 
 @dataclass(frozen=True)
@@ -32,21 +32,21 @@ def arriving(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFra
 
 
 def start(
-    stream: DataFrame, mode: str, output: str, pace: Pace, store: Callable[[DataFrame, str], None]
+    stream: DataFrame, mode: str, history: History, pace: Pace, store: Callable[[DataFrame, str], None]
 ) -> StreamingQuery:
-    """Run a stream whose `store` publishes each micro-batch under `output`, with the label it is given.
+    """Run a stream whose `store` publishes each micro-batch in `history`, with the label it is given.
 
-    Offsets and state are kept under `output` too, so the same call resumes after a stop. A batch that
+    Offsets and state are kept in its folder too, so the same call resumes after a stop. A batch that
     was published just before the stop is replayed by Spark; it then only advances the state.
     """
 
     def store_once(batch: DataFrame, number: int) -> None:
         label = f"batch{number}"
-        if is_published(stream.sparkSession, output, label):
+        if history.is_published(label):
             batch.write.format("noop").mode("append").save()
         else:
             store(batch, label)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.rstrip('/')}/_stream")
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{history.output.rstrip('/')}/_stream")
     return writer.foreachBatch(store_once).trigger(**trigger).start()

@@ -3,8 +3,9 @@ from datetime import UTC, date, datetime
 import pytest
 
 from starsift.jobs.features import build_risk_dataset
+from starsift.sources import files
 from starsift.sources.keyed import KeyedTable
-from starsift.sources.releases import accumulated, latest, publish, releases
+from starsift.sources.releases import History, accumulated, latest, publish, releases
 from tests.support import assert_same_rows
 
 
@@ -56,7 +57,7 @@ def test_an_output_location_cannot_be_a_pattern(spark, output):
 
 
 def test_upserts_replace_by_key_across_snapshots(spark, output):
-    table, expected = KeyedTable(spark, output, ["key"], changes_per_snapshot=2), {}
+    table, expected = KeyedTable(History(spark, output), ["key"], changes_per_snapshot=2), {}
     for number, keys in enumerate([["a", "b", None], [None], ["a", "c"], ["c"], ["d", None]]):
         changes = dict.fromkeys(keys, number)
         table.upsert(spark.createDataFrame(changes.items(), "key string, value int"), f"batch-{number}")
@@ -65,3 +66,21 @@ def test_upserts_replace_by_key_across_snapshots(spark, output):
     assert [release.has_table("snapshot") for release in releases(spark, output)] == [False, True, False, False, True]
     assert table.has_batch("batch-1")
     assert not table.has_batch("1")
+
+
+def test_a_writer_s_calls_to_the_file_system_do_not_grow_with_its_history(spark, output, monkeypatch):
+    history, calls, locate = History(spark, output), [], files._locate
+
+    def counting(session, path):
+        calls[-1] += 1
+        return locate(session, path)
+
+    monkeypatch.setattr(files, "_locate", counting)
+    monkeypatch.delattr(files, "children")
+    for number in range(100):
+        calls.append(0)
+        assert not history.is_published(f"batch{number}")
+        with history.publish(f"batch{number}") as release:
+            release.write_document("note", "")
+        assert next(history.releases()) == release
+    assert len(set(calls)) == 1

@@ -73,3 +73,13 @@ def test_sentiment_scoring(spark, odd_dir, output, replay):
     assert_same_rows(counts, run_sql(reference_sql("stream_sentiment_scoring"), odd_dir))
     appended = accumulated(spark, output, "predictions").selectExpr("row_no", "prediction", "confidence AS probability")
     assert_same_rows(appended, run_sql(reference_sql("sentiment_naive_bayes"), odd_dir))
+
+
+def test_a_running_stream_lists_its_output_only_when_it_starts(spark, odd_dir, tmp_path, output, monkeypatch):
+    model = fit_sentiment_model(spark, f"{odd_dir}/labelled_texts.parquet", f"{output}-model")
+    spark.read.parquet(f"{odd_dir}/recent_reviews.parquet").repartition(4).write.parquet(f"{tmp_path}/inbox")
+    listed, children = [], files.children
+    monkeypatch.setattr(files, "children", lambda session, folder: listed.append(folder) or children(session, folder))
+    jobs.classify_arrivals(spark, model.output, f"{tmp_path}/inbox", output, FILE_BY_FILE).awaitTermination()
+    assert listed == [model.output, output, f"{output}/tallies"]
+    assert latest(spark, output).label == "batch3"
