@@ -9,8 +9,7 @@ from starsift.operators.categories import spellings, with_canonical_spelling
 from starsift.operators.duplicates import first_per_key
 from starsift.operators.reviews import REVIEW_IDENTITY, rated
 from starsift.operators.sampling import SEED, oversampled, rebalance_plan, undersampled
-from starsift.runtime import spread
-from starsift.sources.exports import parse_exports, read_export_files, read_reviews
+from starsift.sources.exports import parse_exports, read_reviews
 from starsift.sources.releases import Release, publish
 
 
@@ -19,7 +18,7 @@ def ingest_exports(spark: SparkSession, exports: str, output: str) -> Release:
 
     The table gets a `row_no`, so the other jobs can read it as it is.
     """
-    parsed = parse_exports(spread(read_export_files(spark, exports)))
+    parsed = parse_exports(spark, exports)
     numbered = parsed.reviews.select(F.monotonically_increasing_id().alias("row_no"), "*")
     with publish(spark, output) as release:
         release.write(parsed._asdict() | {"reviews": numbered})

@@ -10,6 +10,7 @@ from starsift.operators import panel
 from starsift.operators.panel import KEYS, LABEL
 from starsift.operators.reviews import with_sentiment_targets
 from starsift.plans.running import run_job
+from starsift.sources.exports import parse_exports
 from starsift.sources.tables import load, table_path
 
 
@@ -32,9 +33,9 @@ def review_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to ask the shop to send again: each export with missing columns or overlong records."""
-    release = run_job(cleaning.ingest_exports, spark, data_dir, "review_exports")
-    records = release.table("refused_records").groupBy("file_name").agg(F.count("*").alias("refused_records"))
-    return release.table("refused_files").unionByName(records, allowMissingColumns=True)
+    parsed = parse_exports(spark, table_path(data_dir, "review_exports"))
+    records = parsed.refused_records.groupBy("file_name").agg(F.count("*").alias("refused_records"))
+    return parsed.refused_files.unionByName(records, allowMissingColumns=True)
 
 
 def review_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,17 +80,8 @@ def risk_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_risk_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main product features as they stood at the end of each month, so that no row sees later reviews."""
-    return panel.risk_dataset(load(spark, data_dir, "reviews"), point_in_time=True).select(
-        *KEYS,
-        "total_reviews",
-        "avg_rating",
-        "negative_review_rate",
-        "avg_helpful_votes",
-        "last_review_date",
-        "review_frequency",
-        LABEL,
-    )
+    """The modelling dataset with product features as they stood at each month's end, so no row sees later reviews."""
+    return panel.risk_dataset(load(spark, data_dir, "reviews"), point_in_time=True)
 
 
 def same_month_risk_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +100,7 @@ def same_month_risk_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored risk labels after the recent reviews were merged in; `is_new` marks inserted months."""
-    table = run_job(labels.store_risk_labels, spark, data_dir, "reviews")
-    labels.merge_risk_labels(spark, table_path(data_dir, "recent_reviews"), "recent_reviews", table.output)
+    output = run_job(labels.store_risk_labels, spark, data_dir, "reviews").output
+    table = labels.merge_risk_labels(spark, table_path(data_dir, "recent_reviews"), "recent_reviews", output)
     is_new = (F.col("first_batch") != labels.HISTORY).alias("is_new")
     return table.read().select(*KEYS, "monthly_reviews", "monthly_avg_rating", "monthly_negative_rate", LABEL, is_new)

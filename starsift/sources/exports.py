@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.coercion import read_as
 from starsift.functions.expressions import column, constant
-from starsift.operators.columns import require_columns
-from starsift.runtime import measured_checkpoint
-from starsift.sources.tables import is_csv, read_table, with_row_numbers
+from starsift.operators.columns import require_columns, union_all
+from starsift.operators.joins import lookup
+from starsift.runtime import checkpoint, local_frame, spread
+from starsift.sources.tables import CSV_DIALECT, is_csv, read_table, with_row_numbers
 
 # The declared schema of an export: CSV header, column name and type.
 EXPORT_SCHEMA = (
@@ -43,7 +47,7 @@ EXPORT_SCHEMA = (
 )
 REQUIRED_HEADERS = ("name", "reviews.date", "reviews.rating", "reviews.text")
 
-# These only find where fields and records end; Spark's CSV reader decodes the values.
+# These only count fields and cut an archived file into records; Spark's CSV parser decodes the values.
 # The quantifiers are possessive, so that matching is linear however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
@@ -57,7 +61,7 @@ class ParsedExports(NamedTuple):
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """A review table for the jobs: Parquet as it is, or a CSV export of any size with one header."""
+    """A review table for the jobs: Parquet as it is, or CSV exports with one header, each read by one task."""
     reviews = read_table(spark, path, infer_types=False)
     if is_csv(path):
         require_columns(REQUIRED_HEADERS, export=reviews)
@@ -67,59 +71,119 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     return with_row_numbers(reviews)
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per export, `file_name` and `csv_text`: from CSV files, or from a Parquet archive of them.
-
-    A file has to fit in one row. Larger exports are for `read_reviews`.
-    """
-    if path.rstrip("/").endswith(".parquet"):
-        return read_table(spark, path)
-    files = spark.read.text(path, wholetext=True)
-    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("csv_text"))
-
-
-def parse_exports(files: DataFrame) -> ParsedExports:
+def parse_exports(spark: SparkSession, path: str) -> ParsedExports:
     """Read exports whose headers differ in order and content, matching columns by name.
 
+    `path` names CSV files of any size or, if it ends in .parquet, an archive of `file_name` and `csv_text`.
     A file without a required header and a record with more fields than its header are refused and
     reported. Absent columns, missing trailing fields, empty fields and unreadable values are null.
+    Each record is parsed at the width of its own header, and refused files are not parsed at all.
     """
-    lines = files.withColumn("header_line", F.regexp_extract("csv_text", _HEADER, 1))
-    lines = lines.withColumn("header_count", _field_count("header_line"))
-    headers, width = measured_checkpoint(lines.drop("csv_text"), F.max("header_count"))
-    names = F.transform(_fields("header_line", width), lambda name: F.trim(name))
-    missing = F.array_except(constant(list(REQUIRED_HEADERS), "array<string>"), "header")
-
+    is_archive = path.rstrip("/").endswith(".parquet")
+    headers, records = _from_archive(spread(read_table(spark, path))) if is_archive else _from_files(spark, path)
     declared = [header for header, _, _ in EXPORT_SCHEMA]
-    places = F.transform(constant(declared, "array<string>"), lambda header: F.array_position("header", header) - 1)
-    body = F.when(F.size(missing) == 0, F.regexp_extract("csv_text", f"{_HEADER}((?s).*)", 2))
+    values = _typed(lambda header: F.expr(f"get(fields, places[{declared.index(header)}])"))
+    return ParsedExports(
+        records.where("field_count <= header_count").select("file_name", *values),
+        headers.where("NOT is_accepted").select("file_name", "missing_columns"),
+        records.where("field_count > header_count").select("file_name", "record", "field_count", "header_count"),
+    )
+
+
+def _from_archive(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files' headers, and the `record`, `field_count` and `fields` of those that are accepted."""
+    described = _with_header(files.withColumn("header_line", F.regexp_extract("csv_text", _HEADER, 1)))
+    headers = checkpoint(described.drop("csv_text"))
+    body = F.when(F.col("is_accepted"), F.regexp_extract("csv_text", f"{_HEADER}((?s).*)", 2))
     records = (
-        lines.withColumn("header", names)
-        .select("file_name", "header_count", places.alias("places"), body.alias("body"))
+        described.select("file_name", "header_count", "places", body.alias("body"))
         .withColumn("record", F.explode_outer(F.regexp_extract_all("body", F.lit(_RECORD))))
         .where(F.col("record").rlike(r"[^ \t]"))
-        .withColumn("field_count", _field_count("record"))
     )
-    accepted = records.where("field_count <= header_count").withColumn("fields", _fields("record", width))
-    values = _typed(lambda header: F.expr(f"get(fields, int(places[{declared.index(header)}]))"))
-    audit = headers.withColumn("header", names).select("file_name", missing.alias("missing_columns"))
-    return ParsedExports(
-        accepted.select("file_name", *values),
-        audit.where("size(missing_columns) > 0"),
-        records.where("field_count > header_count").select("file_name", "record", "field_count", "header_count"),
+    widths = sorted(width for (width,) in headers.where("is_accepted").select("header_count").distinct().collect())
+    fields = F.coalesce(*(F.when(F.col("header_count") == width, _fields("record", width)) for width in widths or [1]))
+    return headers, records.withColumns({"field_count": _field_count(F.col("record")), "fields": fields})
+
+
+def _from_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Like `_from_archive`. Files with equally wide headers are streamed through Spark's CSV reader together."""
+    lines = spark.read.text(path, lineSep="\n")
+    # A file of no bytes is in the listing but in no scan.
+    listing = local_frame(spark, [(url,) for url in lines.inputFiles()], "url string")
+    starts = lines.where("_metadata.file_block_start = 0").select(
+        _file_key("_metadata.file_path"), F.monotonically_increasing_id().alias("line_no"), "value"
+    )
+    first_filled = F.min(F.when(F.col("value").rlike(r"\S"), F.struct("line_no", "value")))
+    firsts = starts.groupBy("file").agg(
+        F.rtrim(first_filled.value, F.lit("\r")).alias("header_line"),
+        (first_filled.line_no > F.min("line_no")).alias("starts_blank"),
     )
+    name = F.url_decode(F.replace(F.substring_index("url", "/", -1), F.lit("+"), F.lit("%2B")))
+    listed = listing.select("url", _file_key("url"), name.alias("file_name")).join(firsts, "file", "left")
+    headers = checkpoint(_with_header(listed.fillna({"header_line": ""})))
+
+    urls_by_width = defaultdict(list)
+    for width, url in headers.where("is_accepted").select("header_count", "url").collect():
+        urls_by_width[width].append(url)
+    scans = union_all(_scan(spark, urls, width) for width, urls in (urls_by_width or {1: []}).items())
+    described = headers.select("file", "file_name", "header_count", "places", "header", "starts_blank")
+    # Where a file starts with white space, the reader takes that for the header and the header for a record.
+    is_header = F.expr("starts_blank AND transform(fields, name -> trim(coalesce(name, ''))) = header")
+    return headers, lookup(scans, described, ["file"]).where(~is_header)
+
+
+def _scan(spark: SparkSession, urls: list[str], width: int) -> DataFrame:
+    """The records of some files. The reader keeps the text of those that have fewer or more fields than `width`."""
+    slots = [f"field_{position}" for position in range(width)]
+    # Naming the line end keeps the reader from changing those inside fields; a CR before it is removed below.
+    reader = spark.read.options(**CSV_DIALECT, lineSep="\n", columnNameOfCorruptRecord="uneven")
+    reader = reader.schema(", ".join(f"{name} string" for name in (*slots, "uneven")))
+    rows = reader.csv([re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(url)) for url in urls])
+    record = F.regexp_replace("uneven", r"\A\n+|\r?\n?\z", "")
+    counted = rows.where(F.coalesce("uneven", slots[0], F.lit("")).rlike(r"\S") | F.isnull("uneven")).select(
+        _file_key("_metadata.file_path"),
+        record.alias("record"),
+        F.coalesce(_field_count(record), F.lit(width)).alias("field_count"),
+        *slots,
+    )
+    fields = (
+        f"if(field_count = {number}, nullif(regexp_replace({slot}, r'\\r\\z', ''), ''), {slot})"
+        for number, slot in enumerate(slots, 1)
+    )
+    return counted.selectExpr("file", "record", "field_count", f"array({', '.join(fields)}) AS fields")
+
+
+def _with_header(files: DataFrame) -> DataFrame:
+    """From `header_line`: the names, their count, the missing ones, and the `places` of the declared ones."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "header_line"), F.lit(f",({_FIELD})"))
+    names = F.transform(fields, lambda field: F.trim(F.regexp_replace(field, r'(?s)\A"(.*)" *\z', "$1")))
+    declared = constant([header for header, _, _ in EXPORT_SCHEMA], "array<string>")
+    missing = F.array_except(constant(list(REQUIRED_HEADERS), "array<string>"), "header")
+    return files.withColumn("header", names).withColumns(
+        {
+            "header_count": F.size("header"),
+            "missing_columns": missing,
+            "is_accepted": F.size(missing) == 0,
+            "places": F.transform(declared, lambda header: F.array_position("header", header).cast("int") - 1),
+        }
+    )
+
+
+def _file_key(url: str) -> Column:
+    """Listings and scans write different numbers of slashes after the scheme."""
+    return F.regexp_replace(url, ":/+", ":/").alias("file")
 
 
 def _typed(text_of: Callable[[str], Column]) -> list[Column]:
     return [read_as(text_of(header), data_type).alias(name) for header, name, data_type in EXPORT_SCHEMA]
 
 
-def _field_count(line: str) -> Column:
+def _field_count(line: Column) -> Column:
     return F.regexp_count(F.concat(F.lit(","), line), F.lit(f",{_FIELD}"))
 
 
 def _fields(line: str, width: int) -> Column:
     """The first `width` fields of a CSV line as an array of text."""
-    slots = [f"field_{position}" for position in range(max(width, 1))]
+    slots = [f"field_{position}" for position in range(width)]
     parsed = F.from_csv(line, ", ".join(f"{slot} string" for slot in slots), {"escape": '"'})
     return F.transform(F.array(parsed), lambda record: F.array(*(record[slot] for slot in slots)))[0]

@@ -1,6 +1,7 @@
 import csv
 import io
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from starsift.operators.panel import product_features
 from starsift.plans.features import export_refusals, review_csv_ingest
 from starsift.sources.exports import EXPORT_SCHEMA, REQUIRED_HEADERS, parse_exports, read_reviews
 from starsift.sources.releases import latest
-from tests.support import assert_same_rows, data_dir
+from tests.support import assert_same_rows, data_dir, settings
 
 HEADER = "name,reviews.date,reviews.rating,reviews.text"
 # Made up for the test, and in places malformed on purpose.
@@ -22,6 +23,8 @@ FILES = {
     "lacking.csv": "name,reviews.date\nLamp,2020-01-05\n",
     "bare.csv": HEADER,
     "empty.csv": "",
+    "late [start] 100%+.csv": f'\r\n \r\n{HEADER}\r\nMug,,2,"a\r\nb\nc"\r\n\r\nCup,2020-01-05\r\nJug,,3,plain\r\n',
+    "junk.json": ",".join(f"key{number}" for number in range(1000)),
 }
 
 
@@ -61,29 +64,49 @@ def test_the_sample_exports_read_as_with_python(spark):
     assert_same_rows(found, read_with_python(sample_exports(), found.schema))
 
 
-def test_awkward_files_are_read_or_reported_and_a_rerun_doubles_nothing(spark, tmp_path, output):
-    folder = tmp_path / "exports"
-    folder.mkdir()
-    for name, text in FILES.items():
-        (folder / name).write_bytes(text.encode())
+def stored(files: dict[str, str], folder: Path, form: str) -> str:
+    """The path of some exports, as a folder of files or as a Parquet archive."""
+    if form == "archive":
+        pq.write_table(pa.table({"file_name": list(files), "csv_text": list(files.values())}), folder / "all.parquet")
+        return str(folder / "all.parquet")
+    (folder / "exports").mkdir()
+    for name, text in files.items():
+        (folder / "exports" / name).write_bytes(text.encode())
+    return str(folder / "exports")
+
+
+@pytest.mark.parametrize("form", ["files", "archive"])
+def test_awkward_files_are_read_or_reported_and_a_rerun_doubles_nothing(spark, tmp_path, output, form, stored_plans):
+    path = stored(FILES, tmp_path, form)
     for _ in range(2):
-        ingest_exports(spark, str(folder), output)
+        ingest_exports(spark, path, output)
 
     release = latest(spark, output)
     found = release.table("reviews").drop("row_no").toArrow()
-    assert release.table("reviews").select("row_no").distinct().count() == 6
-    assert found.shape == (6, 25)
+    assert release.table("reviews").select("row_no").distinct().count() == 9
+    assert found.shape == (9, 25)
     assert_same_rows(found, read_with_python(FILES.items(), found.schema))
     assert sorted(release.table("refused_records").collect()) == [
         ("overlong.csv", 'Lamp,,,"a,b",stray', 5, 4),
         ("overlong.csv", "Lamp,,,,", 5, 4),
     ]
+    assert dict(release.table("refused_files").collect()) == {
+        "lacking.csv": ["reviews.rating", "reviews.text"],
+        **dict.fromkeys(["empty.csv", "junk.json"], list(REQUIRED_HEADERS)),
+    }
+    assert "field_5" not in "".join(stored_plans)
+
+
+def test_the_sample_exports_read_the_same_from_files_larger_than_a_split(spark, tmp_path):
+    files = dict(sample_exports()) | {"large.csv": f"{HEADER}\n" + 'Lamp,2020-01-05,5,"two\nlines"\n' * 5_000}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 40_000, "spark.sql.files.openCostInBytes": 0}):
+        found = parse_exports(spark, stored(files, tmp_path, "files")).reviews.toArrow()
+    assert_same_rows(found, read_with_python(files.items(), found.schema))
 
 
-def test_refused_files_name_all_their_missing_columns(spark):
-    refused = parse_exports(spark.createDataFrame(FILES.items(), ["file_name", "csv_text"])).refused_files
-    expected = {"lacking.csv": ["reviews.rating", "reviews.text"], "empty.csv": list(REQUIRED_HEADERS)}
-    assert dict(refused.collect()) == expected
+def test_a_folder_of_refused_files_gives_no_reviews(spark, tmp_path):
+    parsed = parse_exports(spark, stored({"empty.csv": ""}, tmp_path, "files"))
+    assert [table.count() for table in parsed] == [0, 1, 0]
 
 
 def test_refusals_of_the_sample_exports(spark):
