@@ -24,11 +24,17 @@ _PAIR = ["name_a", "name_b"]
 
 def pearson_pairs(frame: DataFrame, columns: Sequence[str], high: float = HIGH_CORRELATION) -> DataFrame:
     """Pearson's correlation of each pair of columns over the rows that have both, graded by strength."""
-    varies = "min(a) < max(a) AND min(b) < max(b)"
-    pairs = _complete_pairs(frame, columns).groupBy(*_PAIR).agg(
-        F.count("a"),
-        F.expr(f"if({varies}, try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), NULL)"),
-    )
+    cells = []
+    for name_a, name_b in combinations(sorted(columns), 2):
+        a, b = (
+            f"if({quoted(other)} IS NULL, NULL, double({quoted(name)}))"
+            for name, other in ((name_a, name_b), (name_b, name_a))
+        )
+        varies = f"min({a}) < max({a}) AND min({b}) < max({b})"
+        correlation = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
+        figures = F.expr(f"struct(count({a}), if({varies}, {correlation}, NULL))")
+        cells.append(F.struct(F.lit(name_a), F.lit(name_b), figures))
+    pairs = frame.agg(F.array(*cells).alias("cells")).select(F.inline("cells")).select("col1", "col2", "col3.*")
     size = F.abs(settled("correlation"))
     return pairs.toDF("variable_a", "variable_b", "pair_count", "correlation").withColumns(
         {"strength": correlation_strength(size), "is_high": F.coalesce(size >= high, F.lit(False))}

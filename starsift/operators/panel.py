@@ -45,8 +45,9 @@ TOTALS = {
     "word_sum": ("sum", "review_length_words"),
     "earliest": ("min", "review_ts"),
     "latest": ("max", "review_ts"),
-    "listing": ("min", "struct(row_no, brand, primary_category)"),
 }
+# A product's listing is taken from its first review.
+_LISTING = ("brand", "primary_category")
 
 # The panel's columns, from a month's totals.
 MONTHLY_COLUMNS = {
@@ -90,7 +91,7 @@ PRODUCT_COLUMNS = {
 
 def monthly_totals(reviews: DataFrame, names: Iterable[str] = TOTALS) -> DataFrame:
     """The named totals per product and month. Reviews without a readable date form the null month."""
-    months = _features(reviews).groupBy("product_name", month_start("review_ts").alias("year_month_date"))
+    months = _features(reviews).groupBy("product_name", "year_month_date")
     return months.agg(*_totals(names)).withColumn("year_month", month_text("year_month_date"))
 
 
@@ -109,7 +110,7 @@ def product_features(reviews: DataFrame) -> DataFrame:
 
     Brand and category are those of the product's first review, even if null there.
     """
-    totals = _features(reviews).groupBy("product_name").agg(F.struct(*_totals(TOTALS)).alias("product"))
+    totals = _listed_totals(reviews, []).select("product_name", F.struct(*TOTALS, "listing").alias("product"))
     return _with_product_columns(totals).drop("product")
 
 
@@ -178,18 +179,36 @@ def with_yearly_totals(dataset: DataFrame) -> DataFrame:
 
 
 def _features(reviews: DataFrame) -> DataFrame:
-    return with_review_features(reviews.where("product_name IS NOT NULL"))
+    features = with_review_features(reviews.where("product_name IS NOT NULL"))
+    return features.withColumn("year_month_date", month_start("review_ts"))
 
 
 def _totals(names: Iterable[str]) -> list[Column]:
     return [F.expr("{}({}) AS {}".format(*TOTALS[name], name)) for name in names]
 
 
+def _listed_totals(reviews: DataFrame, by: list[str]) -> DataFrame:
+    """All totals, and the first `listing`, per product and `by`.
+
+    Spark would sort every review to take the minimum of a struct. With the listing among the keys instead, reviews
+    are reduced in a hash table, and only those few rows are sorted.
+    """
+    by_listing = _features(reviews).groupBy("product_name", *by, *_LISTING)
+    reduced = by_listing.agg(*_totals(TOTALS), F.min("row_no").alias("row_no")).repartition("product_name")
+    first = F.min(F.struct("row_no", *_LISTING)).alias("listing")
+    return reduced.groupBy("product_name", *by).agg(*merged_totals(TOTALS), first)
+
+
 def _panel(reviews: DataFrame, point_in_time: bool = False) -> DataFrame:
     last_month = "CURRENT ROW" if point_in_time else "UNBOUNDED FOLLOWING"
     lifetime = f"OVER ({_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND {last_month})"
     product = ", ".join(f"'{name}', {merge}({name}) {lifetime}" for name, (merge, _) in TOTALS.items())
-    months = monthly_totals(reviews).withColumn("product", F.expr(f"named_struct({product})"))
+    months = _listed_totals(reviews, ["year_month_date"]).withColumns(
+        {
+            "year_month": month_text("year_month_date"),
+            "product": F.expr(f"named_struct({product}, 'listing', min(listing) {lifetime})"),
+        }
+    )
     return with_trends(months.select(*KEYS, *monthly_columns(), "product"))
 
 

@@ -119,6 +119,6 @@ def concatenate(*exports: DataFrame) -> DataFrame:
     return union_all(
         export.select(*shared)
         .drop(*NEARLY_EMPTY_COLUMNS)
-        .withColumns({"row_no": F.struct(F.lit(place).alias("export"), "row_no"), "review_date": review_time(export)})
+        .withColumns({"row_no": F.expr(f"row_no + {place << 64}BD"), "review_date": review_time(export)})
         for place, export in enumerate(exports)
     )

@@ -55,6 +55,24 @@ def test_the_dataset_takes_one_pruned_scan_two_shuffles_and_no_join(spark):
     assert "image_urls" not in plan
 
 
+def test_reviews_are_reduced_before_anything_is_sorted(spark):
+    table = load(spark, data_dir("sf0.001"), "reviews")
+    for build in (risk_dataset, product_features):
+        for source in (table, concatenate(table, table)):
+            before_the_first_shuffle = physical_plan(build(source)).rpartition("Exchange")[2]
+            assert "HashAggregate" in before_the_first_shuffle
+            assert "Sort" not in before_the_first_shuffle
+
+
+def test_a_later_review_changes_no_earlier_point_in_time_row(spark):
+    rows = [("Lamp", "2020-01-05", 5), ("Lamp", "2020-02-04", 1), ("Lamp", "2020-03-05", 3)]
+    earlier, later = (risk_dataset(reviews(spark, *known), point_in_time=True) for known in (rows[:2], rows))
+    assert len(later.columns) == 36
+    assert_same_rows(later.where("year_month < '2020-03'"), earlier)
+    found = later.orderBy("year_month").select("total_reviews", "avg_rating", "min_rating", "review_frequency")
+    assert found.collect() == [(1, 5, 5, None), (2, 3, 1, 2 / 30), (3, 3, 1, 3 / 60)]
+
+
 def test_a_late_review_corrects_the_next_label_and_merging_again_changes_nothing(spark, tmp_path, output):
     good = [(name, f"2020-0{month}-05", 5) for name in ("Lamp", "Fan") for month in (1, 3)]
     batches = {
@@ -66,13 +84,13 @@ def test_a_late_review_corrects_the_next_label_and_merging_again_changes_nothing
     for name, rows in batches.items():
         reviews(spark, *rows).write.parquet(paths[name])
 
-    table = store_risk_labels(spark, paths["history"], output)
+    store_risk_labels(spark, paths["history"], output)
     merge_risk_labels(spark, paths["late"], "late", output)
     assert labels(latest(spark, output).table("changes")) == {"2020-02": 0, "2020-03": 1}
 
     merge_risk_labels(spark, paths["more"], "more", output)
     store_risk_labels(spark, paths["history"], output)
-    merge_risk_labels(spark, paths["late"], "late", output)
+    table = merge_risk_labels(spark, paths["late"], "late", output)
     assert [release.label for release in releases(spark, output)] == ["more", "late", "history"]
     shown = [*KEYS, "monthly_reviews", "monthly_negative_rate", LABEL]
     assert_same_rows(table.read().select(*shown), risk_dataset(spark.read.parquet(*paths.values())).select(*shown))
