@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.ml.encoding import OneHot
 from starsift.ml.selection import VARIANCE_THRESHOLD, VarianceFilter, eliminate_features, numeric_variances
-from starsift.ml.steps import HybridImputer, HybridImputerModel, RobustScaler, ScalerModel, save_steps
+from starsift.ml.steps import HybridImputer, HybridImputerModel, RobustScaler, ScalerModel, save_steps, scaling_evidence
 from starsift.operators.columns import numeric_columns
 from starsift.operators.panel import (
     KEYS,
@@ -65,14 +65,15 @@ def export_scaled_dataset(spark: SparkSession, reviews: str, output: str) -> Rel
     imputer = HybridImputer(numeric_features(dataset)).fit(dataset)
     imputed = imputer.transform(dataset)
     scaler = RobustScaler(numeric_features(imputed)).fit(imputed)
+    scaled = scaler.transform(imputed)
     with publish(spark, output) as release:
         save_steps([imputer, scaler], release)
         release.write(
             {
                 "imputed": imputed,
-                "scaled.csv": scaler.transform(imputed),
+                "scaled.csv": scaled,
                 "nulls": null_report(before=dataset, after=imputed),
-                "scaling": _scaling_report(spark, scaler),
+                "scaling": scaling_evidence(list(scaler.columns), before=imputed, after=scaled),
             }
         )
     return release
@@ -103,9 +104,11 @@ def export_split_dataset(
         train_after=part(data.scaled, TRAIN).select(*data.features),
         test_after=part(data.scaled, TEST).select(*data.features),
     )
+    filled = data.imputer.transform(part(data.raw, TRAIN))
+    scaling = scaling_evidence(list(data.scaler.columns), before=filled, after=part(data.scaled, TRAIN))
     with publish(spark, output) as release:
         save_steps([data.imputer, data.scaler], release)
-        release.write({"dataset.csv": data.scaled, "nulls": nulls, "scaling": _scaling_report(spark, data.scaler)})
+        release.write({"dataset.csv": data.scaled, "nulls": nulls, "scaling": scaling})
     return release
 
 
@@ -152,7 +155,3 @@ def select_features(spark: SparkSession, reviews: str, output: str, fewest: int
 
 def _same_month_dataset(spark: SparkSession, reviews: str) -> DataFrame:
     return checkpoint(with_same_month_label(panel_with_products(read_reviews(spark, reviews))))
-
-
-def _scaling_report(spark: SparkSession, scaler: ScalerModel) -> DataFrame:
-    return scaler.evidence(spark).withColumnsRenamed({"centre": "median", "spread": "iqr"})

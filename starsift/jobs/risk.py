@@ -12,11 +12,12 @@ from starsift.ml.explanation import component_map, component_summary, filter_dec
 from starsift.ml.risk import RiskClassifier, RiskModel, RiskSettings
 from starsift.ml.tuning import BASE, CAMPAIGN, Search, evaluate_models, run_searches
 from starsift.operators.columns import tagged_union
+from starsift.operators.joins import LookupTable
 from starsift.operators.panel import KEYS, LABEL, monthly_totals, risk_dataset
 from starsift.operators.performance import class_metrics, confusion_counts
 from starsift.operators.reviews import concatenate
 from starsift.operators.sampling import FOLDS, SEED, TEST, TRAIN, part, stratified_split, verify_disjoint
-from starsift.operators.scores import binary_metrics, compare_with_base, leaderboard
+from starsift.operators.scores import binary_metrics, class_report, compare_with_base, leaderboard
 from starsift.runtime import checkpoint, local_frame
 from starsift.sources.exports import read_reviews
 from starsift.sources.releases import Release, latest, publish
@@ -56,8 +57,13 @@ def score_risk_batch(spark: SparkSession, model: str, history: str, batch: str,
     """
     loaded = RiskModel.load_from(latest(spark, model))
     arrived = read_reviews(spark, batch)
-    dataset = risk_dataset(concatenate(read_reviews(spark, history), arrived))
-    touched = monthly_totals(arrived, ["review_rows"]).select(F.struct(*KEYS).alias("touched"))
+    touched = checkpoint(monthly_totals(arrived, ["review_rows"]).select(F.struct(*KEYS).alias("touched")))
+    past = read_reviews(spark, history)
+    products = LookupTable(touched.select("touched.product_name").distinct(), ["product_name"])
+    # With too many products to broadcast, adding up all reviews costs less than shuffling them to filter.
+    if products.is_small:
+        past = past.join(F.broadcast(products.table), "product_name", "left_semi")
+    dataset = risk_dataset(concatenate(past, arrived))
     scored = loaded.transform(dataset.join(touched, F.struct(*KEYS) == F.col("touched"), "left_semi"))
     with publish(spark, output) as release:
         release.write({"predictions": scored.select(*KEYS, "monthly_reviews", LABEL, "probability", "prediction")})
@@ -74,7 +80,7 @@ def tune_risk_model(
 ) -> Release:
     """Run random searches on train, rank their winners on test, and save them; the top one is the `model`.
 
-    Tables: the ranked `candidates`; `test_metrics` at the default and any tuned threshold; the
+    Tables: the ranked `candidates`; `test_metrics` and `classes` at the default and any tuned threshold; the
     `leaderboard` at each run's final threshold; `effort`; and, where they apply, the out-of-fold
     `thresholds` and the `base_comparison`.
     """
@@ -89,6 +95,7 @@ def tune_risk_model(
     tables = {
         "candidates": results.candidates,
         "test_metrics": test_metrics,
+        "classes": class_report(test_metrics, ["run_name", "variant"]),
         "leaderboard": ranking,
         "effort": local_frame(spark, effort, "candidates int, folds int, fits int, seconds double"),
     }

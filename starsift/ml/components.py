@@ -4,19 +4,20 @@ The scale and variance of a one-hot level follow from its count, so the filter r
 counts. A threshold of 0.01 passes at most a hundred levels per column, and those enter the
 covariance matrix directly. A threshold near 0 can pass any number. Beyond a limit, their part of the
 components is found by subspace iteration in a table, and reaches the matrix as a few directions.
+If a share is so high that it needs components as small as single rare levels, the subspace grows by
+the largest of those levels until the share is reached. The components are never cut short.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double
@@ -25,15 +26,16 @@ from starsift.ml.batches import arrays, matrix, sum_batches
 from starsift.ml.encoding import LEVEL, level_counts
 from starsift.ml.feature_space import FeatureSpace, Level, Moments
 from starsift.ml.steps import MISSING_TEXT
-from starsift.operators.columns import numeric_columns, stack_texts
+from starsift.operators.columns import elementwise_sums, numeric_columns, stack_texts
 from starsift.operators.joins import LookupTable
 from starsift.runtime import DENSE_LEVELS, checkpoint, local_frame, measured_checkpoint
 from starsift.sources.releases import Release
 
 # Subspace iteration resolves the components with this many times the variance of the largest rare level.
-_RESOLUTION = 20
+_RESOLUTION = 8
 # It stops once no component's share of the variance moves by more than this.
 _SHARE_TOLERANCE = 1e-10
+# If it takes longer than this, the subspace grows instead.
 _MOST_ITERATIONS = 12
 # One decomposition already uses every core; those of several folds at once would only obstruct each other.
 _ONE_AT_A_TIME = threading.Lock()
@@ -43,7 +45,8 @@ _ONE_AT_A_TIME = threading.Lock()
 class Components:
     """Principal components, one per column of `vectors`, and their shares of the variance as `ratios`.
 
-    Features that the variance filter has not `selected` have entry 0.
+    Features that the variance filter has not `selected` have entry 0. `rows_fitted` counts the rows
+    of the moments, from which the filter and the components follow, and `rows_encoded` those of the levels.
     """
 
     space: FeatureSpace
@@ -53,6 +56,7 @@ class Components:
     vectors: np.ndarray
     ratios: np.ndarray
     total_variance: float
+    rows_encoded: int = 0
 
     def __len__(self) -> int:
         return len(self.ratios)
@@ -126,22 +130,27 @@ def filtered_components(
 
     The features are the frame's numeric columns and the one-hot levels of its other columns.
     """
-    thresholds, numeric = sorted(thresholds), numeric_columns(frame)
+    numeric = numeric_columns(frame)
     categorical = [name for name in frame.columns if name not in numeric]
     variance, most = F.col("variance"), DENSE_LEVELS.of(frame)
-    levels = level_statistics(frame, categorical, rows).where(variance > thresholds[0])
-    largest = [Level(*row) for row in levels.orderBy(variance.desc(), *LEVEL).limit(most + 1).collect()]
-    cutoff = largest[-1].variance if len(largest) > most else -np.inf
-
-    space = FeatureSpace(numeric, categorical, [level for level in largest if level.variance > cutoff])
-    moments = space.moments(frame)
-    fitted = {}
-    for threshold in thresholds:
-        components = _decompose(space, moments, threshold)
-        if threshold < cutoff:
-            rare = levels.where((variance > threshold) & (variance <= cutoff))
-            components = _with_rare_levels(frame, components, rare, threshold, share, _RESOLUTION * cutoff)
-        fitted[threshold] = components.explaining(share)
+    waiting, fitted = sorted(thresholds), {}
+    while waiting:
+        encoded = Observation()
+        counted = frame.observe(encoded, F.count("*").alias("rows"))
+        levels = level_statistics(counted, categorical, rows).where(variance > waiting[0])
+        largest = [Level(*row) for row in levels.orderBy(variance.desc(), *LEVEL).limit(most + 1).collect()]
+        cutoff = largest[-1].variance if len(largest) > most else -np.inf
+
+        space = FeatureSpace(numeric, categorical, [level for level in largest if level.variance > cutoff])
+        moments = space.moments(frame)
+        for threshold in waiting:
+            components = _decompose(space, moments, threshold)
+            if threshold < cutoff:
+                rare = levels.where((variance > threshold) & (variance <= cutoff))
+                components = _with_rare_levels(frame, components, rare, threshold, share, _RESOLUTION * cutoff)
+            if components is not None:
+                fitted[threshold] = replace(components.explaining(share), rows_encoded=encoded.get["rows"])
+        waiting, most = [threshold for threshold in waiting if threshold not in fitted], 2 * most + 1
     return fitted
 
 
@@ -164,15 +173,15 @@ def _decompose(space: FeatureSpace, moments: Moments, threshold: float, rare_var
 
 def _with_rare_levels(
     frame: DataFrame, dense: Components, rare: DataFrame, threshold: float, share: float, least_variance: float
-) -> Components:
+) -> Components | None:
     """Extend the components of the dense features to the rare levels.
 
     A level's entry in a component is proportional to the sum of its rows' scores on it. Each
     iteration takes those sums as directions and solves the eigenproblem again with them. The error
-    shrinks by the ratio of a rare level's variance to the component's, so two or three suffice.
+    shrinks by the ratio of a rare level's variance to the component's, so a few suffice.
 
-    Below `least_variance` there is about one component per category. A share that would need those
-    has no model of bounded size, so the components stop there, with a warning.
+    Components below `least_variance` cannot be resolved in this way. The result is None if the share
+    needs those, or if the iteration does not settle.
     """
 
     def wanted(components: Components) -> Components:
@@ -186,15 +195,11 @@ def _with_rare_levels(
         table, width = _orthonormal(_score_sums(frame, current, rare), len(current))
         space = replace(dense.space, rare=table, rare_width=width)
         previous, current = current, wanted(_decompose(space, space.moments(frame), threshold, rare_variance))
+        if current.ratios.sum() <= share and len(current) <= len(previous):
+            return None
         if len(current) == len(previous) and np.abs(current.ratios - previous.ratios).max() <= _SHARE_TOLERANCE:
-            break
-    if current.ratios.sum() <= share:
-        warnings.warn(
-            f"At variance threshold {threshold} the components explain {current.ratios.sum():.3f}, not {share}: "
-            f"the rest lies in single rare categories. Raise the threshold or {DENSE_LEVELS.key}.",
-            stacklevel=2,
-        )
-    return current
+            return current
+    return None
 
 
 def _score_sums(frame: DataFrame, components: Components, rare: DataFrame) -> DataFrame:
@@ -202,8 +207,8 @@ def _score_sums(frame: DataFrame, components: Components, rare: DataFrame) -> Da
     categorical = components.space.categorical
     filled = frame.withColumns({name: fill_text(name, MISSING_TEXT) for name in categorical})
     scores = components.space.with_projection(filled, "scores", components.vectors, components.offsets)
-    sums = ", ".join(f"sum(scores[{number}])" for number in range(len(components)))
-    per_level = stack_texts(scores, categorical, ["scores"]).groupBy(*LEVEL).agg(F.expr(f"array({sums}) AS sums"))
+    stacked = stack_texts(scores, categorical, ["scores"])
+    per_level = elementwise_sums(stacked, LEVEL, "scores[#]", len(components), "sums")
     return checkpoint(per_level.join(rare, LEVEL).selectExpr(*LEVEL, "transform(sums, x -> x / scale) AS direction"))
 
 

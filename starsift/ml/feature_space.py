@@ -104,8 +104,10 @@ class FeatureSpace:
             same_level = fill_text(source, MISSING_TEXT) == F.col(f"_level{place}")
             joined = joined.join(F.broadcast(dense_levels), same_level, "left")
             terms[source] = [f"coalesce(_weight{place}, 0D)"]
-            for number, weight in enumerate(scaled[self.directions]):
-                terms[source].append(f"{double(weight)} * coalesce(_rare{place}.direction[{number}], 0D)")
+            if self.rare:
+                along = f"array({', '.join(map(double, scaled[self.directions]))})"
+                parts = f"zip_with(_rare{place}.direction, {along}, (x, weight) -> x * weight)"
+                terms[source].append(f"coalesce(aggregate({parts}, 0D, (sum, part) -> sum + part), 0D)")
 
         formulas = []
         for name, columns in sums.items():
@@ -146,13 +148,12 @@ class FeatureSpace:
 
     def _encoding(self) -> tuple[Column, Column]:
         """A row as two arrays: its numeric coordinates, directions included, and its categories."""
-        directions = (
-            " + ".join(f"coalesce({match}.direction[{number}], 0D)" for match in self._rare_matches)
-            for number in range(self.rare_width)
-        )
-        numbers = ", ".join(f"double({value})" for value in (*map(quoted, self.numeric), *directions))
+        values = ", ".join(f"double({quoted(name)})" for name in self.numeric)
+        directions = f"array_repeat(0D, {self.rare_width})"
+        for match in self._rare_matches:
+            directions = f"zip_with({directions}, coalesce({match}.direction, array()), (x, y) -> x + coalesce(y, 0D))"
         categories = ", ".join(f"coalesce(string({quoted(name)}), '{MISSING_TEXT}')" for name in self.categorical)
-        return F.expr(f"array({numbers})"), F.expr(f"CAST(array({categories}) AS array<string>)")
+        return F.expr(f"concat(array({values}), {directions})"), F.expr(f"CAST(array({categories}) AS array<string>)")
 
     def _level_locator(self) -> Callable[[pa.Array], Iterator[np.ndarray]]:
         """Task code that gives, for each categorical column, the coordinate of every row's level."""

@@ -8,7 +8,7 @@ each problem takes a proximal Newton step, and about ten passes finish them all.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -51,6 +51,7 @@ class Fit:
         self.problem = problem
         self.point = np.zeros(problem.width) if start is None else start
         self.passes = 0
+        self.rows_fitted = 0
         self.finished = False
         strength = np.append(np.full(len(problem.columns), 1 / problem.c), 0.0)
         self._l1, self._l2 = (strength, 0 * strength) if problem.penalty == "l1" else (0 * strength, strength)
@@ -101,19 +102,31 @@ def fit_logistic(rows: DataFrame, fits: Sequence[Fit]) -> Sequence[Fit]:
     return fits
 
 
-def predict(rows: DataFrame, fits: Iterable[tuple[int, int, Fit]]) -> DataFrame:
-    """For each (group, number, fit), that group's rows with the number as `model` and the fit's `probability`."""
+def scorer(
+    fits: Iterable[tuple[int, int, Fit]],
+) -> Callable[[pa.RecordBatch], Iterator[tuple[int, pa.RecordBatch, np.ndarray]]]:
+    """Task code that gives, for each (group, number, fit), the number, that group's rows and their probabilities."""
     by_group = defaultdict(list)
     for group, number, fit in fits:
         by_group[group].append((number, [*fit.problem.columns, -1], fit.point))
 
+    def score(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+        for group, members, features in _groups(batch):
+            for number, columns, point in by_group[group]:
+                yield number, members, np.exp(-np.logaddexp(0, -point @ features[columns]))
+
+    return score
+
+
+def predict(rows: DataFrame, fits: Iterable[tuple[int, int, Fit]]) -> DataFrame:
+    """For each (group, number, fit), that group's rows with the number as `model` and the fit's `probability`."""
+    score = scorer(fits)
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group, members, features in _groups(batch):
-                for number, columns, point in by_group[group]:
-                    chance = np.exp(-np.logaddexp(0, -point @ features[columns]))
-                    numbered = members.append_column("model", pa.array(np.full(len(members), number, np.int32)))
-                    yield numbered.append_column("probability", pa.array(chance))
+            for number, members, chance in score(batch):
+                numbered = members.append_column("model", pa.array(np.full(len(members), number, np.int32)))
+                yield numbered.append_column("probability", pa.array(chance))
 
     scored = rows.drop("group", "features").selectExpr("*", "int(NULL) AS model", "double(NULL) AS probability")
     return rows.mapInArrow(task, scored.schema)
@@ -127,13 +140,13 @@ def balanced_weights(negatives: int, positives: int) -> tuple[float, float]:
 
 def _one_pass(rows: DataFrame, waiting: Sequence[Fit]) -> None:
     """Advance as many fits as one pass has room for. Their sums lie end to end in one vector."""
-    ends = np.cumsum([1 + fit.problem.width + fit.problem.width**2 for fit in waiting])
+    ends = np.cumsum([2 + fit.problem.width + fit.problem.width**2 for fit in waiting])
     ends = ends[: max(1, np.searchsorted(ends, _PASS_DOUBLES))]
     active = waiting[: len(ends)]
     totals = sum_batches(rows, int(ends[-1]), _derivatives(active, ends))
     for fit, sums in zip(active, np.split(totals, ends[:-1])):
-        width = fit.problem.width
-        fit.advance(sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width))
+        width, fit.rows_fitted = fit.problem.width, int(sums[-1])
+        fit.advance(sums[0], sums[1 : 1 + width], sums[1 + width : -1].reshape(width, width))
 
 
 def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
@@ -163,7 +176,8 @@ def _derivatives(fits: Sequence[Fit], ends: np.ndarray) -> Accumulate:
                 chance = np.where(margins > 0, likelier, decay * likelier)
                 loss = weights @ (np.log1p(decay) + np.maximum(margins, 0) - labels * margins)
                 hessian = (design * (weights * decay * likelier**2)) @ design.T
-                total[place] += np.concatenate([[loss], design @ (weights * (chance - labels)), hessian.ravel()])
+                gradient = design @ (weights * (chance - labels))
+                total[place] += np.concatenate([[loss], gradient, hessian.ravel(), [len(labels)]])
 
     return accumulate
 

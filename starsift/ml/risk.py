@@ -30,7 +30,6 @@ from starsift.sources.releases import Release
 # Bookkeeping that splitting adds to the rows; never an input of the model.
 _BOOKKEEPING = ("split", "fold", "class_rows")
 _PREPARATION_STEPS = ("date_parts", "imputation", "helpfulness_pressure", "scaling")
-_COMPONENT_STEPS = ("one_hot_encoding", "variance_filter", "principal_components", "logistic_regression")
 
 
 @dataclass(frozen=True)
@@ -71,6 +70,7 @@ class RiskModel(Model):
     components: Components
     coefficients: np.ndarray
     intercept: float
+    rows_fitted: int
     threshold: float | None = None
 
     def __post_init__(self) -> None:
@@ -106,7 +106,12 @@ class RiskModel(Model):
     def fit_evidence(self, spark: SparkSession) -> DataFrame:
         """The number of rows that each step saw while it was fitted."""
         rows = [(name, step.rows_fitted) for name, step in zip(_PREPARATION_STEPS, self.preparation.stages)]
-        rows += [(name, self.components.rows_fitted) for name in _COMPONENT_STEPS]
+        rows += [
+            ("one_hot_encoding", self.components.rows_encoded),
+            ("variance_filter", self.components.rows_fitted),
+            ("principal_components", self.components.rows_fitted),
+            ("logistic_regression", self.rows_fitted),
+        ]
         return local_frame(spark, rows, "step string, rows_fitted bigint")
 
     def save_to(self, release: Release, name: str = "model") -> None:
@@ -118,6 +123,7 @@ class RiskModel(Model):
             "inputs": self.inputs,
             "coefficients": self.coefficients.tolist(),
             "intercept": self.intercept,
+            "rows_fitted": self.rows_fitted,
             "threshold": self.threshold,
         }
         release.write_document(f"{name}/model.json", json.dumps(document))
@@ -132,6 +138,7 @@ class RiskModel(Model):
             Components.load_from(release, name),
             np.array(stored["coefficients"]),
             stored["intercept"],
+            stored["rows_fitted"],
             stored["threshold"],
         )
 
@@ -182,9 +189,8 @@ class Design:
     def model(self, candidate: int) -> RiskModel:
         """A candidate's complete model, once its fit has been run."""
         settings, fit = self._candidates[candidate], self.fits[candidate]
-        return RiskModel(
-            settings, self._inputs, self._preparation, self._components_of(settings), fit.coefficients, fit.intercept
-        )
+        steps = (self._inputs, self._preparation, self._components_of(settings))
+        return RiskModel(settings, *steps, fit.coefficients, fit.intercept, fit.rows_fitted)
 
     def _components_of(self, settings: RiskSettings) -> Components:
         return self._components[settings.variance_threshold].explaining(settings.pca_share)

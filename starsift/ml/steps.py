@@ -9,9 +9,10 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import iso_timestamp, utc_day
@@ -19,9 +20,9 @@ from starsift.functions.expressions import column, double, flag, quoted
 from starsift.functions.sentiment import helpfulness_pressure
 from starsift.functions.text import fill_text
 from starsift.operators.categories import category_counts, modes
-from starsift.operators.columns import numeric_columns, stack_numbers, with_formulas
+from starsift.operators.columns import numeric_columns, stack_numbers, tagged_union, with_formulas
 from starsift.operators.distributions import distribution, quantile
-from starsift.runtime import concurrently, local_frame
+from starsift.runtime import concurrently
 from starsift.sources.releases import Release
 
 MISSING_TEXT = "missing"
@@ -235,15 +236,14 @@ class ScalerModel(FittedStep):
             value = f"({value} - {double(centre)})"
         return value if _divisor(spread) == 1 else f"{value} / {double(spread)}"
 
-    def evidence(self, spark: SparkSession) -> DataFrame:
-        """Each column's training figures before and after scaling, which carries them along linearly."""
-        rows = []
-        for name, (centre, spread, low, high) in self.columns.items():
-            if centre is not None:
-                after = (figure / _divisor(spread) for figure in (0.0, spread, low - centre, high - centre))
-                rows += [(name, "before", centre, spread, low, high), (name, "after", *after)]
-        schema = "feature string, stage string, centre double, spread double, minimum double, maximum double"
-        return local_frame(spark, rows, schema)
+
+def scaling_evidence(columns: Sequence[str], **stages: DataFrame) -> DataFrame:
+    """Each column's median, interquartile range and extremes, measured in the frame of every `stage`."""
+    figures = (quantile(0.5), quantile(0.75) - quantile(0.25), F.min("value"), F.max("value"))
+    spark = next(iter(stages.values())).sparkSession
+    values = concurrently(spark, [partial(distribution, frame, columns) for frame in stages.values()])
+    measured = tagged_union("stage", **dict(zip(stages, values))).groupBy("variable", "stage").agg(*figures)
+    return measured.toDF("feature", "stage", "median", "iqr", "minimum", "maximum").dropna(subset="median")
 
 
 def derived_names(source: str) -> list[str]:

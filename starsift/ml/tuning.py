@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant, settled
-from starsift.ml.logistic import fit_logistic, predict
+from starsift.ml.held_out import held_out_metrics
+from starsift.ml.logistic import Fit, fit_logistic, predict
 from starsift.ml.risk import Design, RiskModel, RiskSettings
 from starsift.operators.columns import tagged_union, union_all
 from starsift.operators.panel import KEYS, LABEL
@@ -30,7 +31,7 @@ from starsift.operators.scores import (
     fold_means,
     threshold_sweep,
 )
-from starsift.runtime import cached, checkpoint, concurrently, local_frame
+from starsift.runtime import cached, checkpoint, concurrently, local_frame, measured_checkpoint
 
 SETTINGS_SCHEMA = "variance_threshold double, pca_share double, c double, penalty string, class_weight string"
 
@@ -146,9 +147,8 @@ CAMPAIGN = (BASE, AUC_SEARCH, BROAD_SEARCH, FINE_SEARCH, NARROW_SEARCH, BLENDED_
 class CrossValidation:
     """Candidates fitted on stratified folds, every step without the fold that it then scores.
 
-    `out_of_fold` has, per row and candidate number `model`, the row's `fold`, `outcome` and `keep` columns,
-    and the `probability` from the model that never saw it. With `refit`, every candidate is also
-    fitted on all rows. All regressions share their passes.
+    All regressions share their passes. With `refit`, the steps before the regression are also fitted
+    on all rows, ready for the winners.
     """
 
     def __init__(
@@ -160,32 +160,34 @@ class CrossValidation:
         keep: Sequence[str] = (),
         refit: bool = False,
     ):
-        rows = checkpoint(stratified_folds(dataset, KEYS, LABEL, folds, seed))
+        rows, row_count = measured_checkpoint(stratified_folds(dataset, KEYS, LABEL, folds, seed))
         held_out = [f"fold = {fold}" for fold in range(1, folds + 1)] + (["false"] if refit else [])
         tasks = (
             partial(Design, rows, candidates, condition, [*keep, "fold"], first_group=number * len(candidates))
             for number, condition in enumerate(held_out)
         )
-        self._folds = folds
         with cached(rows):
-            self._designs = concurrently(rows.sparkSession, tasks)
-        self._rows = union_all(design.rows for design in self._designs)
-        training = self._rows.where("NOT held_out").select("group", "features", "outcome")
+            designs = concurrently(rows.sparkSession, tasks)
+        self._designs, self._whole = designs[:folds], designs[-1] if refit else None
+        self._fold_rows = row_count // folds
+        stacked = union_all(design.rows for design in self._designs)
+        self._held_out = stacked.where("held_out").drop("held_out")
+        training = stacked.where("NOT held_out").select("group", "features", "outcome")
         fit_logistic(training, [fit for design in self._designs for fit in design.fits])
-        self.out_of_fold = self.scored_by(range(len(candidates)))
 
-    def scored_by(self, candidates: Sequence[int]) -> DataFrame:
-        """The part of `out_of_fold` that belongs to some candidates, without scoring the others."""
-        fits = ((number, design.fits[number]) for design in self._designs for number in candidates)
-        held_out = self._rows.where("held_out").drop("held_out")
-        return predict(held_out, ((fit.problem.groups[0], number, fit) for number, fit in fits))
+    def out_of_fold(self, candidate: int = 0) -> DataFrame:
+        """Each row's `fold`, `outcome` and `keep` columns, and its `probability` by the `model` that never saw it."""
+        return predict(self._held_out, self._fits([candidate]))
 
-    def refitted(self, candidate: int) -> RiskModel:
-        """A candidate's model fitted on all rows; needs `refit`."""
-        return self._designs[self._folds].model(candidate)
+    def refitted(self, candidates: Sequence[int]) -> list[RiskModel]:
+        """Some candidates' models, fitted on all rows; needs `refit`."""
+        training = self._whole.rows.select("group", "features", "outcome")
+        fit_logistic(training, [self._whole.fits[candidate] for candidate in candidates])
+        return [self._whole.model(candidate) for candidate in candidates]
 
     def fold_metrics(self) -> DataFrame:
-        return binary_metrics(self.out_of_fold, ["model", "fold"])
+        """Confusion counts and metrics per candidate number `model` and `fold`."""
+        return held_out_metrics(self._held_out, self._fits(range(len(self._designs[0].fits))), self._fold_rows)
 
     def stability(self) -> DataFrame:
         """One row per candidate, fold and metric, with the metric's mean and deviation over the folds."""
@@ -205,6 +207,10 @@ class CrossValidation:
             f"sum(fold_positives) {over_folds} AS total_positives",
         )
 
+    def _fits(self, candidates: Sequence[int]) -> list[tuple[int, int, Fit]]:
+        fits = ((number, design.fits[number]) for design in self._designs for number in candidates)
+        return [(fit.problem.groups[0], number, fit) for number, fit in fits]
+
 
 @dataclass(frozen=True)
 class SearchResults:
@@ -234,9 +240,9 @@ def run_searches(train: DataFrame, searches: Sequence[Search], folds: int = FOLD
     candidates = checkpoint(ranked)
 
     best = dict(candidates.where("is_best").select("run_name", "model").collect())
-    winners, sweeps = {name: validation.refitted(model) for name, model in best.items()}, {}
+    winners, sweeps = dict(zip(best, validation.refitted(list(best.values())))), {}
     for name, rule in ((search.name, search.threshold_rule) for search in searches if search.threshold_rule):
-        sweep = checkpoint(threshold_sweep(validation.scored_by([best[name]]), ["model"], rule.lowest, rule.highest))
+        sweep = checkpoint(threshold_sweep(validation.out_of_fold(best[name]), ["model"], rule.lowest, rule.highest))
         chosen = best_threshold(sweep, ["model"], rule).head()
         winners[name] = replace(winners[name], threshold=chosen.threshold_pct / 100)
         sweeps[name] = sweep.drop("model")

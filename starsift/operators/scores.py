@@ -100,6 +100,15 @@ def with_rates(counts: DataFrame) -> DataFrame:
     )
 
 
+def class_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From each group's confusion counts: `support` and rates for each `label` 0 and 1, macro and weighted."""
+    both = "stack(2, '0', tn, fn, fp, tp, '1', tp, fp, fn, tn) AS (label, tp, fp, fn, tn)"
+    classes = with_rates(counts.selectExpr(*by, both)).withColumn("support", F.expr("tp + fn"))
+    shares = classes.selectExpr("*", "stack(3, label, 1L, 'macro', 1L, 'weighted', support) AS (item, share)")
+    rates = (ratio_or_zero(f"sum({name} * share)", "sum(share)").alias(name) for name in ("precision", "recall", "f1"))
+    return shares.groupBy(*by, F.col("item").alias("label")).agg(F.sum("support").alias("support"), *rates)
+
+
 def fold_means(per_fold: DataFrame, by: Sequence[str]) -> DataFrame:
     """`mean_<metric>` and population `std_<metric>` over folds, null if any fold lacks the metric."""
     means = (f"if(count({m}) = count(*), round(avg({m}), {MEAN_DECIMALS}), NULL) AS mean_{m}" for m in METRICS)

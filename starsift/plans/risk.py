@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs import risk
+from starsift.jobs import risk, risk_upkeep
 from starsift.ml.explanation import permutation_importance
 from starsift.ml.risk import RiskClassifier
 from starsift.ml.tuning import BASE, BROAD_SEARCH, NARROW_SEARCH, CrossValidation
@@ -40,7 +40,7 @@ def risk_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's risk from a model that never saw it; null for test and unseen rows."""
     rows = risk.split_risk_dataset(load(spark, data_dir, "reviews"))
-    scored = CrossValidation(part(rows, TRAIN), keep=[*KEYS, "split"]).out_of_fold.withColumnRenamed("outcome", LABEL)
+    scored = CrossValidation(part(rows, TRAIN), keep=[*KEYS, "split"]).out_of_fold().withColumnRenamed("outcome", LABEL)
     others = rows.where(F.col("split") != TRAIN).select(*KEYS, LABEL, "split")
     return others.unionByName(scored.drop("model"), allowMissingColumns=True)
 
@@ -84,3 +84,17 @@ def risk_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame
 def risk_model_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the model's principal components with its variance share, coefficient and leading features."""
     return run_job(risk.explain_risk_model, spark, data_dir, "reviews").table("components")
+
+
+def tuned_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved winner of the random search: input importance, components, fold stability and per-class test report."""
+    model = run_job(risk.tune_risk_model, spark, data_dir, "reviews", searches=[BROAD_SEARCH]).output
+    reviews, output = table_path(data_dir, "reviews"), scratch_path(spark, "risk_audit")
+    return risk_upkeep.audit_risk_model(spark, model, reviews, output).table("audit")
+
+
+def risk_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production model against its own test result and against a refit, on new months of the recent reviews."""
+    store = run_job(risk.train_risk_model, spark, data_dir, "reviews").output
+    history, batch = table_path(data_dir, "reviews"), table_path(data_dir, "recent_reviews")
+    return risk_upkeep.refresh_risk_model(spark, history, batch, store).table("evaluations")

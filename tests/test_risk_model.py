@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from starsift.jobs import risk as jobs
 from starsift.ml.explanation import permutation_importance, shuffled_scores
-from starsift.ml.risk import RiskClassifier, RiskModel, RiskSettings
+from starsift.ml.logistic import fit_logistic
+from starsift.ml.risk import Design, RiskClassifier, RiskModel, RiskSettings
 from starsift.ml.tuning import BASE, BROAD_SEARCH, CAMPAIGN, PRECISE_SEARCH, Search
 from starsift.operators.panel import KEYS, LABEL, risk_dataset
 from starsift.operators.reviews import concatenate
 from starsift.operators.sampling import part, stratified_folds
 from starsift.operators.scores import METRICS
 from starsift.plans import risk as queries
-from starsift.runtime import DENSE_LEVELS
+from starsift.runtime import DENSE_LEVELS, TASK_ROWS, checkpoint
 from starsift.sources.releases import latest, publish
 from starsift.sources.tables import load
 from tests.brute_force import f1_score, principal_axes, risk_features, risk_probabilities, roc_auc
@@ -88,10 +89,36 @@ def test_a_model_that_keeps_every_category_matches_a_dense_fit(spark, rows, outp
     np.testing.assert_allclose(ordered(loaded.transform(rows)).probability, expected, atol=1e-6)
 
 
-def test_components_stop_with_a_warning_where_only_single_categories_are_left(spark, rows):
-    with settings(spark, {DENSE_LEVELS.key: 12}), pytest.warns(UserWarning, match="single rare categories"):
-        fitted = RiskClassifier(RiskSettings(0.0, 0.999_999_9)).fit(part(rows, "train"))
-    assert fitted.transform(rows).where("probability IS NULL").isEmpty()
+def test_the_subspace_grows_by_the_rare_levels_that_a_share_needs(spark, rows):
+    chosen, known = RiskSettings(0.0, 0.999_999_9), ordered(rows)
+    with settings(spark, {DENSE_LEVELS.key: 12}):
+        fitted = RiskClassifier(chosen).fit(part(rows, "train"))
+    assert fitted.components.ratios.sum() > chosen.pca_share
+    expected = risk_probabilities(known, known.split == "train", chosen)
+    np.testing.assert_allclose(ordered(fitted.transform(rows)).probability, expected, atol=1e-5)
+
+
+def test_high_shares_are_reached_with_more_evenly_sized_products_than_dense_levels(spark):
+    """Made-up reviews of 1,500 products with two to four months each, whose names hold much of the variance."""
+    reviews = spark.range(12_000).where("id < 6000 OR pmod(hash(id), 3) > 0").selectExpr(
+        "id AS row_no",
+        "concat('product ', id % 1500) AS product_name",
+        "concat('2020-0', 1 + id DIV 3000, '-15') AS review_date",
+        "3 + pmod(hash(id, 1), 3) AS review_rating",
+        *("'Acme' AS brand", "'Home' AS primary_category", "'' AS review_title", "'fine' AS review_text"),
+        *("true AS do_recommend", "0D AS num_helpful"),
+    )
+    dataset = checkpoint(risk_dataset(reviews))
+    candidates, known = [RiskSettings(0.0, share, c=0.01) for share in (0.95, 0.99)], ordered(dataset)
+    design = Design(dataset, candidates)
+    fit_logistic(design.rows, design.fits)
+    for number, candidate in enumerate(candidates):
+        fitted = design.model(number)
+        assert fitted.components.ratios[:-1].sum() <= candidate.pca_share < fitted.components.ratios.sum()
+        expected = risk_probabilities(known, known[LABEL] >= 0, candidate)
+        np.testing.assert_allclose(ordered(fitted.transform(dataset)).probability, expected, atol=0.01)
+    one_product_s_variance = 4 / len(known)
+    assert fitted.components.ratios[-1] * fitted.components.total_variance == pytest.approx(one_product_s_variance)
 
 
 def test_invalid_requests_are_refused(rows, model):
@@ -114,11 +141,13 @@ def test_out_of_fold_probabilities_come_from_the_other_folds(spark, odd_dir, row
     np.testing.assert_allclose(found.probability[in_train], out_of_fold(train), atol=1e-6)
 
 
-def test_cross_validation_reports_each_fold(spark, odd_dir, rows):
+@pytest.mark.parametrize("limits", [{}, {TASK_ROWS.key: 12}], ids=["whole", "in_ranges"])
+def test_cross_validation_reports_each_fold(spark, odd_dir, rows, limits):
     known = ordered(stratified_folds(rows, KEYS, LABEL).drop("class_rows"))
     per_fold = known.assign(probability=out_of_fold(known)).groupby("fold")
     expected = [roc_auc(fold[LABEL], fold.probability) for _, fold in per_fold]
-    found = queries.risk_cross_validation(spark, odd_dir).toPandas()
+    with settings(spark, limits):
+        found = queries.risk_cross_validation(spark, odd_dir).toPandas()
     assert len(found) == 5 * len(METRICS)
     auc = found[found.metric == "roc_auc"].sort_values("fold")
     np.testing.assert_allclose(auc.metric_value, expected)
@@ -133,6 +162,7 @@ def test_searches_choose_on_train_and_are_judged_on_test(spark, odd_dir, rows, o
     known, train = ordered(rows), ordered(stratified_folds(part(rows, "train"), KEYS, LABEL, 3).drop("class_rows"))
     candidates = release.table("candidates").toPandas().sort_values("candidate")
     board = release.table("leaderboard").toPandas().set_index("run_name")
+    classes = release.table("classes").toPandas().set_index(["run_name", "variant", "label"])
 
     for search in searches:
         found, drawn = candidates[candidates.run_name == search.name], search.draw(42)
@@ -146,6 +176,8 @@ def test_searches_choose_on_train_and_are_judged_on_test(spark, odd_dir, rows, o
         test = known.assign(probability=refitted).query("split == 'test'")
         result = board.loc[search.name]
         assert result.f1 == pytest.approx(f1_score(test[LABEL], test.probability >= result.threshold))
+        other_class = classes.loc[search.name, "tuned" if search.threshold_rule else "default", "0"]
+        assert other_class.f1 == pytest.approx(f1_score(1 - test[LABEL], test.probability < result.threshold))
         saved = RiskModel.load_from(release, f"models/{search.name}")
         assert (saved.settings, saved.threshold) == (drawn[best], result.threshold if search.threshold_rule else None)
         if search.threshold_rule:
@@ -158,6 +190,27 @@ def test_searches_choose_on_train_and_are_judged_on_test(spark, odd_dir, rows, o
     assert release.table("effort").head()[:3] == (9, 3, 27)
 
 
+def test_the_random_search_ranks_fifty_candidates(spark, odd_dir):
+    found = queries.risk_random_search(spark, odd_dir).toPandas().sort_values("candidate")
+    assert found.candidate.tolist() == list(range(1, 51))
+    assert found.f1_rank.tolist() == found.mean_f1.rank(method="min", ascending=False).tolist()
+    assert found.candidate[found.is_best].tolist() == [found.candidate[found.f1_rank == 1].min()]
+    assert found.test_f1.notna().equals(found.is_best)
+
+
+def test_the_threshold_search_gives_two_variants_of_one_model(spark, odd_dir):
+    found = queries.risk_search_with_threshold(spark, odd_dir).toPandas().set_index("variant")
+    assert found.threshold["default"] == 0.5
+    assert 0.2 <= found.threshold["tuned"] <= 0.7
+    assert found.roc_auc.nunique() == found.c.nunique() == (found.tp + found.fn).nunique() == 1
+
+
+def test_the_campaign_ranks_seven_runs(spark, odd_dir):
+    found = queries.risk_search_campaign(spark, odd_dir).toPandas().set_index("run_name")
+    assert sorted(found.run_rank) == list(range(1, 8))
+    assert found.f1_gain["base"] == 0 <= found.f1_gain[found.is_best].item()
+
+
 def test_the_campaign_draws_repeatable_settings_from_each_space():
     assert [search.candidates for search in CAMPAIGN] == [1, 20, 50, 60, 50, 120, 120]
     assert BASE.draw(42) == [RiskSettings()]
