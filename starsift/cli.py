@@ -10,7 +10,18 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.jobs import cleaning, datasets, exploration, features, labels, monitoring, risk, sentiment
+from starsift.jobs import (
+    cleaning,
+    datasets,
+    exploration,
+    features,
+    labels,
+    monitoring,
+    risk,
+    risk_upkeep,
+    sentiment,
+    sentiment_studies,
+)
 from starsift.ml.tuning import CAMPAIGN, Search
 from starsift.runtime import build_session
 from starsift.sources.releases import Release
@@ -38,13 +49,18 @@ JOBS = (
     risk.tune_risk_model,
     risk.explain_risk_model,
     risk.score_risk_batch,
+    risk_upkeep.audit_risk_model,
+    risk_upkeep.refresh_risk_model,
     sentiment.train_sentiment_models,
     sentiment.fit_sentiment_model,
     sentiment.compare_sentiment_models,
     sentiment.score_sentiment_batch,
+    sentiment_studies.find_rating_mismatches,
+    sentiment_studies.study_class_imbalance,
     monitoring.monitor_drift,
     monitoring.monitor_quality,
     monitoring.monitor_performance,
+    monitoring.bundle_performance_report,
     streams.track_product_months,
     streams.watch_performance,
     streams.watch_category_drift,

@@ -80,6 +80,11 @@ def stratified_folds(
     return placed.withColumn("fold", fold).drop("_position", "_class_start")
 
 
+def grouped_folds(frame: DataFrame, group: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Add `fold`, from 1, drawn with equal chances for each value of `group`, so that its rows stay together."""
+    return frame.withColumn("fold", F.pmod(_draw([group], seed, "folds"), F.lit(folds)).cast("int") + 1)
+
+
 def verify_disjoint(frame: DataFrame, keys: Sequence[str]) -> None:
     """Fail if any key occurs in two splits."""
     mixed = F.expr("min(hash(split)) != max(hash(split)) AS _mixed")
@@ -127,7 +132,7 @@ def rebalance_plan(frame: DataFrame, keys: Sequence[str], label: str, seed: int
         "oversample_copies": F.expr(f"{largest}L div class_rows") + flag(ticket <= F.col("_last_extra")),
         "undersample_kept": ticket <= F.col("_last_kept"),
     }
-    return lookup(frame, cuts, [label]).withColumns(plan).drop("_last_extra", "_last_kept")
+    return lookup(frame.drop("class_rows"), cuts, [label]).withColumns(plan).drop("_last_extra", "_last_kept")
 
 
 def oversampled(plan: DataFrame) -> DataFrame:
