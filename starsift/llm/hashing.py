@@ -53,6 +53,11 @@ class Words(NamedTuple):
         """A hash of the first `size` bytes, eight at most, of every word."""
         return scramble(self._bytes(self.starts, np.minimum(self.lengths, size)))
 
+    def gaps(self, size: int) -> np.ndarray:
+        """A hash of the first `size` separators, eight at most, that follow every word."""
+        ends = self.starts + self.lengths
+        return scramble(self._bytes(ends, np.minimum(np.append(self.starts, len(self.data))[1:] - ends, size)))
+
     def _bytes(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         eight_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return eight_at[starts] & _LOW_BYTES[counts]

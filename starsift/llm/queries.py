@@ -23,8 +23,8 @@ from starsift.sources.tables import load
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
-# The label columns in the order of the chain, and those that reject a document.
-CATEGORIES = ("quality", "toxic")
+# The kinds of unwanted text in the order of the chain, and those that reject a document.
+CATEGORIES = ("junk", "toxic")
 REJECTING_CATEGORIES = ("toxic",)
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 URL_RULES = (
@@ -41,6 +41,11 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def category_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's labels as `CATEGORIES`: a document is junk if it lacks quality."""
+    return load(spark, data_dir, "labels").selectExpr("doc_id", "1 - quality AS junk", "toxic")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = pack(load(spark, data_dir, "documents"), tokenizer_path(), END_OF_DOCUMENT_ID)
@@ -50,7 +55,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probabilities by a chain fitted on the labelled ones, and whether it is rejected as toxic."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    chain = fit_chain(docs, load(spark, data_dir, "labels"), CATEGORIES)
+    chain = fit_chain(docs, category_labels(spark, data_dir), CATEGORIES)
     return chain.score(docs, REJECTING_CATEGORIES).drop("text")
 
 

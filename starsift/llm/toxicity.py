@@ -1,9 +1,9 @@
 """Score documents with a classifier chain: one linear model per category, each fed the probabilities before it.
 
-A text's terms are its distinct lower-cased words and their first few bytes, which carry what was learned about a word
-over to its inflections. A term counts once, whatever the length of the text, so harmless text does not dilute a toxic
-passage. `toxicity_training.fit_chain` learns a chain. See Read et al., "Classifier chains for multi-label
-classification" (2011).
+A text's terms are its distinct lower-cased words, the punctuation between them, and their first few bytes, which carry
+what was learned about a word over to its inflections. A term counts once, whatever the length of the text, so harmless
+text does not dilute a toxic passage. `toxicity_training.fit_chain` learns a chain. See Read et al., "Classifier chains
+for multi-label classification" (2011).
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from starsift.llm.frames import packed, unpacked
 from starsift.llm.hashing import NON_ALPHANUMERIC, split_words
 
 STEM_BYTES = (4, 5)
+GAP_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ def terms_of(texts: pa.Array) -> Iterator[Ragged]:
     """The term hashes of each text, with repeats, a portion of the texts at a time."""
     for portion in text_portions(texts):
         words = split_words(portion, NON_ALPHANUMERIC)
-        hashes = np.stack([words.hashes(), *(words.stems(size) for size in STEM_BYTES)], axis=1)
+        hashes = np.stack([words.hashes(), words.gaps(GAP_BYTES), *(words.stems(size) for size in STEM_BYTES)], axis=1)
         yield Ragged(words.offsets * hashes.shape[1], hashes.ravel().view(np.int64))
 
 

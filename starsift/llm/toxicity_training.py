@@ -10,13 +10,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
-from pyspark.ml.linalg import Vectors
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +21,14 @@ from starsift.functions.expressions import column, constant
 from starsift.llm.arrays import Ragged, distinct, list_array, offsets_of
 from starsift.llm.toxicity import Link, ToxicityChain, term_sums, terms_of
 from starsift.operators.ordering import top_k
-from starsift.runtime import checkpoint, concurrently
+from starsift.runtime import checkpoint, parallelism
 
 # A term must go with a category by a likelihood-ratio statistic of this size, which chance reaches once in 1,000.
 LEAST_EVIDENCE = 10.83
 
 _NO_FOLD = -1
-_ROWS_PER_FIT_TASK = 10_000
+# A fit ends when a sweep over all weights lowers the objective by less than this share.
+_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -85,13 +83,10 @@ def fit_chain(
     _choose_terms(sample, fits, settings.terms)
 
     chosen = constant(sorted({term for fit in fits for term in fit.log_odds_ratios}), "array<long>")
-    tasks = max(fit.rows for fit in fits) // _ROWS_PER_FIT_TASK + 1
-    rows = sample.withColumn("terms", F.array_intersect("terms", chosen)).repartition(tasks)
-    links = []
+    rows, links = sample.withColumn("terms", F.array_intersect("terms", chosen)), []
     for position, category in enumerate(categories):
         rows = checkpoint(rows)
-        own_fits = (partial(_fit_link, rows, fit, category, settings) for fit in fits if fit.position == position)
-        link, *fold_links = concurrently(docs.sparkSession, own_fits)
+        link, *fold_links = _fit_links(rows, [fit for fit in fits if fit.position == position], category, settings)
         links.append(link)
         if fold_links:
             rows = rows.withColumn(_earlier(position + 1)[-1], _out_of_fold(fold_links, position))
@@ -152,30 +147,70 @@ def _choose_terms(sample: DataFrame, fits: Sequence[_Fit], most: int) -> None:
     base_rate = all_positives / all_rows
     log_odds_ratio = F.log((positives / base_rate + 1) / ((rows - positives) / (1 - base_rate) + 1))
     best = top_k(telling, ["fit"], [evidence.desc(), "term"], most)
-    for fit, term, ratio in sorted(best.select("fit", "term", log_odds_ratio).collect()):
+    for fit, _, term, ratio in sorted(best.select("fit", "_rank", "term", log_odds_ratio).collect()):
         fits[fit].log_odds_ratios[term] = ratio
 
 
-def _fit_link(rows: DataFrame, fit: _Fit, category: str, settings: ChainSettings) -> Link:
-    """Each term enters scaled by its log odds ratio, so the penalty falls most on the terms that tell least."""
-    if fit.positives in (0, fit.rows):
+def _fit_links(rows: DataFrame, fits: Sequence[_Fit], category: str, settings: ChainSettings) -> list[Link]:
+    """The fits of one category side by side. The sample is bounded, so each is one task instead of a job per step."""
+    earlier, ratios = _earlier(fits[0].position), [fit.log_odds_ratios for fit in fits]
+
+    def solve(examples: pa.Table) -> pa.Table:
+        number = examples["fit"][0].as_py()
+        weights = _elastic_net(examples, ratios[number], earlier, settings.l1, settings.l2)
+        return pa.table({"fit": [number], "weights": [weights]})
+
+    labels = F.array(*(F.when(F.lit(0 < fit.positives < fit.rows), fit.label) for fit in fits))
+    examples = rows.select("terms", *earlier, F.posexplode(labels).alias("fit", "label")).dropna(subset="label")
+    by_fit = examples.repartition(parallelism(rows.sparkSession), "fit").groupBy("fit")
+    solved = dict(by_fit.applyInArrow(solve, "fit long, weights array<double>").collect())
+    return [_link(category, fit, solved.get(number)) for number, fit in enumerate(fits)]
+
+
+def _link(category: str, fit: _Fit, solution: list[float] | None) -> Link:
+    if solution is None:
         return Link(category, math.log((fit.positives + 0.5) / (fit.rows - fit.positives + 0.5)), [], [], [])
-    # A vocabulary may not be empty, so it ends with a term that never occurs.
-    vocabulary, scales = [*map(str, fit.log_odds_ratios), "none"], [*fit.log_odds_ratios.values(), 0.0]
-    penalty = settings.l1 + settings.l2
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present", binary=True),
-        ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="present", outputCol="scaled"),
-        VectorAssembler(inputCols=["scaled", *_earlier(fit.position)], outputCol="features"),
-        LogisticRegression(
-            regParam=penalty / fit.rows, elasticNetParam=settings.l1 / penalty, standardization=False, tol=1e-5
-        ),
-    ]
-    examples = rows.withColumns({"terms": F.col("terms").cast("array<string>"), "label": fit.label})
-    model = Pipeline(stages=stages).fit(examples.dropna(subset="label")).stages[-1]
-    coefficients = model.coefficients.toArray().tolist()
-    weights = {term: value * scale for (term, scale), value in zip(fit.log_odds_ratios.items(), coefficients) if value}
-    return Link(category, model.intercept, list(weights), list(weights.values()), coefficients[len(vocabulary) :])
+    weights = {term: weight for term, weight in zip(fit.log_odds_ratios, solution) if weight}
+    return Link(category, solution[-1], list(weights), list(weights.values()), solution[len(fit.log_odds_ratios) : -1])
+
+
+def _elastic_net(
+    examples: pa.Table, log_odds_ratios: dict[int, float], earlier: Sequence[str], l1: float, l2: float
+) -> np.ndarray:
+    """Logistic regression by coordinate descent: the weights of the terms, of the `earlier` columns, and the intercept.
+
+    A term's weight is penalised in units of its log odds ratio, so the penalty falls most on those that tell least.
+    """
+    labels, terms = examples["label"].to_numpy(), examples["terms"].combine_chunks()
+    codes = pc.index_in(terms.flatten(), pa.array(list(log_odds_ratios), pa.int64()))
+    owners, codes = pc.list_parent_indices(terms).filter(codes.is_valid()).to_numpy(), codes.drop_null().to_numpy()
+    holders = Ragged(offsets_of(np.bincount(codes, minlength=len(log_odds_ratios))), owners[codes.argsort(stable=True)])
+    features = [(rows, 1.0) for rows in holders.rows()]
+    features += [(slice(None), values) for values in (*(examples[name].to_numpy() for name in earlier), 1.0)]
+    units = np.array([*log_odds_ratios.values(), *[1.0] * len(earlier), np.inf])
+    lasso, ridge = l1 / units, l2 / units**2
+
+    weights = np.zeros(len(features))
+    weights[-1] = math.log(labels.mean() / (1 - labels.mean()))
+    margins, objective, places = np.full(len(labels), weights[-1]), math.inf, range(len(features))
+    while True:
+        for place in places:
+            rows, values = features[place]
+            chance = 1 / (1 + np.exp(-margins[rows]))
+            curvature = (chance * (1 - chance) * values**2).sum() + ridge[place] + 1e-12
+            slope = ((chance - labels[rows]) * values).sum() + ridge[place] * weights[place]
+            aim = weights[place] - slope / curvature
+            shrunk = math.copysign(max(abs(aim) - lasso[place] / curvature, 0.0), aim)
+            # No margin moves by more than 1, which is enough to make every step lower the objective.
+            step = min(max(shrunk - weights[place], -1.0), 1.0)
+            weights[place] += step
+            margins[rows] += step * values
+        before, loss = objective, (np.logaddexp(0, margins) - labels * margins).sum()
+        objective = loss + lasso @ np.abs(weights) + ridge @ weights**2 / 2
+        has_settled = before - objective < _TOLERANCE * objective
+        if has_settled and len(places) == len(features):
+            return weights
+        places = range(len(features)) if has_settled else np.flatnonzero(weights)
 
 
 def _out_of_fold(fold_links: Sequence[Link], position: int) -> Column:

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from starsift.llm.queries import CATEGORIES
+from starsift.llm.queries import CATEGORIES, category_labels
 from starsift.llm.toxicity import Link, ToxicityChain
 from starsift.llm.toxicity_training import ChainSettings, fit_chain
 from starsift.runtime import local_frame
@@ -80,7 +80,7 @@ def test_the_training_sample_is_bounded_and_one_class_or_none_gives_a_constant(s
 
 
 def test_held_out_sample_documents_are_classified_well(spark):
-    docs, labels = (load(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
+    docs, labels = load(spark, data_dir("sf0.1"), "documents"), category_labels(spark, data_dir("sf0.1"))
     fitted = fit_chain(docs, labels.where("doc_id % 5 != 0"), CATEGORIES)
     held_out = fitted.score(docs.join(labels.where("doc_id % 5 = 0"), "doc_id"), ["toxic"])
     rejected_share = dict(held_out.selectExpr("toxic", "int(rejected)").groupBy("toxic").avg("rejected").collect())
