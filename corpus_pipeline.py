@@ -23,7 +23,7 @@ from starsift.sources.tables import load
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier chain, fitted on the folder's `labels`, rejects."""
-    chain = fit_chain(docs, load(spark, sf_dir, "labels"), production.CATEGORIES)
+    chain = fit_chain(docs, production.category_labels(spark, sf_dir), production.CATEGORIES)
     return chain.drop_rejected(docs, production.REJECTING_CATEGORIES)
 
 
