@@ -27,7 +27,7 @@ from starsift.runtime import scratch_path
 SEQUENCE_TOKENS = 4096
 
 _ID_BYTES = ID_TYPE.itemsize
-_PORTION_BYTES = 6 << 20
+_PORTION_BYTES = 10 << 20
 
 
 def pack(

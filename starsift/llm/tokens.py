@@ -15,9 +15,12 @@ from starsift.llm.arrays import offsets_of, text_portions
 ID_TYPE = np.dtype("<u4")
 
 # The word cache is pruned to its most used short words when it outgrows this size.
-CACHE_BYTES = 32 << 20
+CACHE_BYTES = 36 << 20
 _LONGEST_KEPT_WORD = 32
 _SPACING_PROBE = "  It's a\tsmall  test,\r\n\n12 . of\x0bthe \x0c spacing. "
+# Letters, and at most one full stop or comma. The dotted capital I is left out, as lower-casing splits it in two.
+_PLAIN_WORD = r"^[^\PLİ]+[.,]?$"
+_WORDS_PER_STRING = 64
 
 
 class Encoder:
@@ -38,6 +41,7 @@ class Encoder:
         self._ids = pa.array([], pa.large_binary())
         self._uses = np.zeros(0, np.int64)
         self._by_word = self._ignores_spacing()
+        self._final_ids = self._word_final_ids()
 
     def encode(self, texts: pa.LargeStringArray) -> pa.LargeBinaryArray:
         """The ids of each text, none of them null, without added special tokens."""
@@ -48,10 +52,18 @@ class Encoder:
         return pc.binary_join(ids_by_word, pa.scalar(b"", pa.large_binary()))
 
     def _ignores_spacing(self) -> bool:
-        probes = pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()], pa.large_string())
-        whole, *words = self._tokenise(probes).to_pylist()
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        return whole == b"".join(words) and all(content.split() == [content] for content in added)
+        return self._splits(_SPACING_PROBE, _SPACING_PROBE.split()) and all(text.split() == [text] for text in added)
+
+    def _word_final_ids(self) -> np.ndarray:
+        """The tokens that end a word or its punctuation; none unless the tokenizer marks both."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix and self._splits("a, b.", list("a,b.")) else {}
+        return np.array([token_id for token, token_id in vocabulary.items() if token.endswith(suffix)], ID_TYPE)
+
+    def _splits(self, text: str, parts: list[str]) -> bool:
+        whole, *pieces = self._tokenise(pa.array([text, *parts], pa.large_string())).to_pylist()
+        return whole == b"".join(pieces)
 
     def _look_up(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
         known = len(self._words)
@@ -59,7 +71,7 @@ class Encoder:
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
         codes = coded.indices[known:]
         self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._tokenise(self._words[known:])])
+        self._ids = pa.concat_arrays([self._ids, self._tokenise_words(self._words[known:])])
         uses = np.bincount(codes.to_numpy(), minlength=len(self._words))
         uses[:known] += self._uses
         self._uses = uses
@@ -73,12 +85,32 @@ class Encoder:
         kept = np.flatnonzero(uses > np.median(uses))
         self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), uses[kept]
 
+    def _tokenise_words(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        if not len(self._final_ids):
+            return self._tokenise(words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = map(self._tokenise_together, text_portions(words.filter(is_plain)))
+        ids = pa.concat_arrays([self._tokenise(words.filter(~is_plain)), *plain])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _tokenise_together(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """Each string has a fixed cost, so plain words go many to a string and are told apart by their final tokens."""
+        groups = pa.LargeListArray.from_arrays([*range(0, len(words), _WORDS_PER_STRING), len(words)], words)
+        strings = pc.binary_join(groups, pa.scalar(" ", words.type))
+        ids = np.frombuffer(b"".join(self._tokenise(strings).to_pylist()), ID_TYPE)
+        ends = np.flatnonzero(np.isin(ids, self._final_ids)) + 1
+        expected = offsets_of(1 + pc.match_substring_regex(words, "[.,]$").to_numpy(zero_copy_only=False))
+        return _cut(ids, np.append(0, ends)[expected]) if len(ends) == expected[-1] else self._tokenise(words)
+
     def _tokenise(self, texts: pa.LargeStringArray) -> pa.LargeBinaryArray:
         parts = [pa.array([], pa.large_binary())]
         for portion in text_portions(texts):
             encodings = self._tokenizer.encode_batch_fast(portion.to_pylist(), add_special_tokens=False)
             ids = [encoding.ids for encoding in encodings]
-            offsets = offsets_of(list(map(len, ids))) * ID_TYPE.itemsize
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.fromiter(chain.from_iterable(ids), ID_TYPE))]
-            parts.append(pa.Array.from_buffers(pa.large_binary(), len(ids), buffers))
+            parts.append(_cut(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))))
         return pa.concat_arrays(parts)
+
+
+def _cut(ids: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(offsets * ID_TYPE.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
