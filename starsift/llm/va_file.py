@@ -21,8 +21,9 @@ from starsift.llm.arrays import Ragged, offsets_of
 from starsift.operators.ordering import top_k
 from starsift.runtime import checkpoint, measured_checkpoint, parallelism
 
-# Below this squared length, no inner product of two vectors overflows 64 bits.
-LARGEST_SQUARED_NORM = 2.0**62
+# Components and scores saturate here, so that all of them fit in 64 bits.
+LARGEST_COMPONENT = 2**61
+LARGEST_SCORE = 2**63 - 2
 
 _FILE_SCHEMA = "shard long, ids array<long>, marks array<long>, cells binary, vectors binary"
 _HIT_SCHEMA = "query_id long, vec_id long, score long"
@@ -37,15 +38,13 @@ def integer_vectors(
 ) -> DataFrame:
     """`vec_id` and `vector`, in which each component x has become floor(scale * x), so that scores are exact.
 
-    Rows take no part if their id or vector is null, a component is null or not finite, or the vector is so long that
-    its scores could overflow. Other columns are ignored.
+    Rows take no part if their id or vector is null, or a component is null or not finite. Other columns are ignored.
     """
-    scaled = F.transform(column(vector_column), lambda x: x.cast("double") * scale)
-    rows = frame.select(column(id_column).cast("long").alias("vec_id"), scaled.alias("scaled"))
-    # A null, infinite or NaN component makes this sum fail the comparison as well.
-    squared_norm = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    usable = rows.where(F.col("vec_id").isNotNull() & (squared_norm < LARGEST_SQUARED_NORM))
-    return usable.select("vec_id", F.transform("scaled", lambda x: F.floor(x).try_cast("int")).alias("vector"))
+    vector, limit = column(vector_column).cast("array<double>"), F.lit(float(LARGEST_COMPONENT))
+    # Spark sorts NaN above infinity, and a null component makes the whole test null.
+    usable = frame.where(column(id_column).isNotNull() & F.forall(vector, lambda x: F.abs(x) < math.inf))
+    floored = F.transform(vector, lambda x: F.floor(F.greatest(F.least(x * scale, limit), -limit)))
+    return usable.select(column(id_column).cast("long").alias("vec_id"), floored.alias("vector"))
 
 
 class VaIndex:
@@ -96,17 +95,17 @@ class VaFile(NamedTuple):
         marks = stored["marks"][0].values.to_numpy().reshape(-1, cells.shape[1])
         low, high = np.take_along_axis(marks, cells, 0), np.take_along_axis(marks, cells + 1, 0) - 1
         radii = (high - low) / 2 + _ROUNDING * (np.abs(low) + np.abs(high))
-        vectors = np.frombuffer(stored["vectors"][0].as_py(), np.int32).reshape(cells.shape)
-        return cls(ids, (low + high) / 2, radii, vectors.astype(np.int64))
+        vectors = np.frombuffer(stored["vectors"][0].as_py(), np.int64).reshape(cells.shape)
+        return cls(ids, (low + high) / 2, radii, vectors)
 
     def scan(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[Ragged, np.ndarray]:
         """From the cells alone: the rows that may be among each query's best, and their ascending lower bounds."""
         middle, slack = -queries.astype(float) @ self.centres.T, np.abs(queries).astype(float) @ self.radii.T
-        middle[query_ids[:, None] == self.ids] = np.inf
-        lower, upper = middle - slack, middle + slack
+        lower, upper = (bound.clip(-LARGEST_SCORE, LARGEST_SCORE) for bound in (middle - slack, middle + slack))
+        is_own = query_ids[:, None] == self.ids
+        upper[is_own] = np.inf
         kth = min(k, len(self.ids)) - 1
-        ceiling = np.minimum(np.partition(upper, kth, axis=1)[:, [kth]], np.finfo(float).max)
-        query, row = np.nonzero(lower <= ceiling)
+        query, row = np.nonzero((lower <= np.partition(upper, kth, axis=1)[:, [kth]]) & ~is_own)
         bounds = lower[query, row]
         order = np.lexsort((bounds, query))
         return Ragged(offsets_of(np.bincount(query, minlength=len(queries))), row[order]), bounds[order]
@@ -120,7 +119,7 @@ class VaFile(NamedTuple):
         while len(unsure):
             places = cursor[unsure, None] + np.arange(k)
             rows = candidates.values.take(places, mode="clip")
-            exact = -np.einsum("qd,qcd->qc", queries[unsure], self.vectors[rows])
+            exact = -_inner_products(queries[unsure], self.vectors[rows])
             distances = np.hstack([best_distances[unsure], np.where(places < end[unsure, None], exact, _NO_DISTANCE)])
             rows = np.hstack([best_rows[unsure], rows])
             kept = np.lexsort((rows, distances))[:, :k]
@@ -154,7 +153,7 @@ def _approximate(rows: pa.Table, bits: int) -> pa.Table:
             "ids": [rows["vec_id"].to_numpy()],
             "marks": [marks.ravel()],
             "cells": [cells.astype(np.uint8).tobytes()],
-            "vectors": [vectors.astype(np.int32).tobytes()],
+            "vectors": [vectors.tobytes()],
         }
     )
 
@@ -167,6 +166,14 @@ def _search(meeting: pa.Table, k: int) -> pa.Table:
     return pa.concat_tables(file.nearest(query_ids[scan], queries[scan], k) for scan in scans)
 
 
+def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Of each query with each of its vectors; in Python's unbounded integers where 64 bits might overflow."""
+    if np.abs(queries).sum(axis=1, dtype=float).max() * max(vectors.max(), -vectors.min()) < LARGEST_SCORE / 2:
+        return np.einsum("qd,qcd->qc", queries, vectors)
+    exact = (queries[:, None].astype(object) * vectors).sum(axis=2)
+    return exact.clip(-LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
+
+
 def _matrix(vectors: pa.ListArray, least_width: int) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), max(lengths.max(), least_width)), np.int64)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from starsift.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
-from starsift.llm.va_file import VaFile, VaIndex, integer_vectors
+from starsift.llm.va_file import LARGEST_SCORE, VaFile, VaIndex, integer_vectors
 from starsift.runtime import local_frame
 from tests.llm.corpus import sql_result
 from tests.support import assert_same_rows, data_dir
@@ -38,12 +38,21 @@ def test_the_search_equals_scoring_everything_when_a_third_of_the_vectors_tie(sp
 
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
     usable = [(1, [0.5, -0.01]), (2, [0.25]), (3, []), (4, [-1.0, 2.0, 3.0])]
-    unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [1.0, -math.inf]), (9, [1e30]), (None, [1.0])]
+    unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [1.0, -math.inf]), (None, [1.0])]
     vectors = vectors_of(spark, [*usable, usable[0], *unusable])
     found = VaIndex(vectors).search(vectors, 20).collect()
     assert sorted(map(tuple, found)) == by_scoring_everything(usable, [1, 2, 3, 4], 20)
 
 
+def test_huge_vectors_score_exactly_until_64_bits_are_full(spark):
+    rows = [(1, [1.0, 1 / 64]), (2, [1e15, 1 / 64]), (3, [1e15, 2 / 64]), (4, [-1e30, 0.0]), (5, [1e300, 0.0])]
+    vectors = vectors_of(spark, rows)
+    found = VaIndex(vectors).search(vectors.where("vec_id <= 2"), 4).orderBy("query_id", "rank").collect()
+    large = 4096 * 10**15
+    assert [row[2:] for row in found[:4]] == [(5, LARGEST_SCORE), (3, large + 2), (2, large + 1), (4, -LARGEST_SCORE)]
+    assert [row.vec_id for row in found[4:]] == [3, 5, 1, 4]
+
+
 @pytest.mark.parametrize(("indexed", "asked"), [(0, 1), (1, 0), (1, 1)])
 def test_without_another_vector_nothing_is_found(spark, indexed, asked):
     index = VaIndex(vectors_of(spark, [(1, [1.0])] * indexed))
