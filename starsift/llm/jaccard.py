@@ -4,7 +4,7 @@
 2. Texts that agree in a band of their signatures share a bucket, and are candidates.
 3. Candidates compare their signatures a few values at a time. A pair is dropped as soon as the posterior probability
    that it reaches the threshold falls below the tolerance. No text has been moved so far.
-4. Only texts with a surviving pair are fetched, and these pairs are verified exactly.
+4. One join with the corpus fetches the texts that have a surviving pair, and these pairs are verified exactly.
 5. The links are counted and joined into classes.
 
 Steps 3 and 4 run in tiles, so a large group of near copies is spread over many tasks and no pair becomes a row.

@@ -35,7 +35,7 @@ _TOLERANCE = 1e-4
 class ChainSettings:
     """`training_rows` bounds the sample of labelled documents, and `terms` the terms that one link may weigh.
 
-    `l1` and `l2` are the penalties on the weights, set against the sum of all rows' losses.
+    `l1` penalises the weights of the terms and `l2` all weights, against the sum of all rows' losses.
     """
 
     training_rows: int = 25_000
@@ -187,8 +187,9 @@ def _elastic_net(
     holders = Ragged(offsets_of(np.bincount(codes, minlength=len(log_odds_ratios))), owners[codes.argsort(stable=True)])
     features = [(rows, 1.0) for rows in holders.rows()]
     features += [(slice(None), values) for values in (*(examples[name].to_numpy() for name in earlier), 1.0)]
-    units = np.array([*log_odds_ratios.values(), *[1.0] * len(earlier), np.inf])
-    lasso, ridge = l1 / units, l2 / units**2
+    units = np.array(list(log_odds_ratios.values()))
+    lasso = np.array([*(l1 / units), *[0.0] * len(earlier), 0.0])
+    ridge = np.array([*(l2 / units**2), *[l2] * len(earlier), 0.0])
 
     weights = np.zeros(len(features))
     weights[-1] = math.log(labels.mean() / (1 - labels.mean()))
