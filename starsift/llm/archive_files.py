@@ -61,7 +61,7 @@ def open_archive(url: str) -> Iterator[BinaryIO]:
         yield gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2).startswith(_GZIP_MAGIC) else stream
 
 
-def write_archive(url: str, records: Iterable[Iterable[bytes]], level: int = 6) -> int:
+def write_archive(url: str, records: Iterable[Iterable[bytes]], level: int = 4) -> int:
     """Write each record, given in chunks, as a gzip member of its own. Returns the number of records.
 
     The file gets its name only when it is complete, so a lost or repeated task never leaves half a file in view.
