@@ -1,7 +1,8 @@
 """Render conversations as training text that provably parses back. Built-in functions only.
 
 Every turn is rendered, reparsed and compared with its source. Where they differ, the turn is escaped more strongly
-and tried again. Most turns therefore stay verbatim, and no text can pose as a turn of its own.
+and tried again. Most turns therefore stay verbatim, and no text can pose as a turn of its own. The finished
+conversation is reparsed once more as a whole.
 """
 
 from __future__ import annotations
@@ -96,48 +97,52 @@ def format_chats(
     template: ChatTemplate = ChatTemplate(),
     trained_role: str = "assistant",
     train_on_end: bool = False,
-    part_turns: int = 1024,
+    part_turns: int | None = 1024,
 ) -> DataFrame:
     """Rendered conversations, from rows of `conv_id`, `turn` (an integer), `role` and `text`.
 
     Columns: `conv_id`; `part`; `text`; `loss_spans`, the `start` (from 0) and `length` in code points of each text of
     `trained_role`, followed by its end marker if `train_on_end`; and `escaped_turns`, the number of escaped turns.
     Each range of `part_turns` turn numbers is a row of its own, so that no endless conversation has to fit in one
-    task. The texts of the parts, in order, are the whole conversation.
+    task. The texts of the parts, in order, are the whole conversation. With None there are no parts.
 
     A null role or text is empty, and broken UTF-8 is repaired. Texts are never cut. Rows with the same turn number,
-    repeated ones included, all stay, ordered by role and text; those without a number form a last part. Rows without
+    repeated ones included, all stay, ordered by role and text; those without a number come last. Rows without
     a `conv_id` are one conversation. Other columns are ignored, and an empty table gives no rows.
     """
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    sources = turns.select("conv_id", number.alias("number"), _turn(role, text).alias("source"))
-    settled = sources.withColumns(
-        {"part": F.expr(f"number DIV {part_turns}"), "escaped": template.settle(F.col("source"))}
+    keys = {"conv_id": F.col("conv_id")}
+    if part_turns:
+        keys["part"] = F.call_function("div", number, F.lit(part_turns))
+    sources = turns.select(*keys.values(), number, _turn(role, text)).toDF(*keys, "number", "source")
+    settled = sources.select(
+        *keys,
+        "number",
+        template.settle(F.col("source")).alias("escaped"),
+        F.xxhash64("source").alias("source_hash"),
+        (F.col("source.role") == trained_role).alias("is_trained"),
     )
 
-    escaped = F.col("escaped")
-    so_far = Window.partitionBy("conv_id", "part").orderBy("number", "source").rowsBetween(Window.unboundedPreceding, 0)
-    # Only the rare escaped turns carry their source along, for the comparison of the whole text below.
-    source = F.coalesce("original", _turn(escaped.role, escaped.text))
-    slim = settled.withColumn("original", F.when(escaped.escaping > 0, F.col("source"))).drop("source")
-    placed = slim.repartition("conv_id", "part").withColumn("source", source)
-    placed = placed.withColumn("end", F.sum(F.length(template.render(escaped))).over(so_far))
-
-    text_start = F.col("end") - len(template.end) - 1 - F.length(escaped.text)
-    loss_length = F.length(escaped.text) + (len(template.end) if train_on_end else 0)
-    span = F.struct(text_start.cast("int").alias("start"), loss_length.alias("length"))
-    gathered = placed.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list(F.struct("end", "source", template.render(escaped).alias("text")))).alias("turns"),
-        F.sort_array(F.collect_list(F.when(F.col("source.role") == trained_role, span))).alias("loss_spans"),
-        F.count("original").alias("escaped_turns"),
+    rendered, text_length = template.render(F.col("escaped")), F.length("escaped.text")
+    so_far = Window.partitionBy(*keys).orderBy("number", "escaped").rowsBetween(Window.unboundedPreceding, 0)
+    placed = settled.withColumn("end", F.sum(F.length(rendered)).over(so_far))
+    span = F.struct(
+        (F.col("end") - len(template.end) - 1 - text_length).cast("int").alias("start"),
+        (text_length + (len(template.end) if train_on_end else 0)).alias("length"),
+    )
+    gathered = placed.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("end", "source_hash", rendered.alias("rendered")))).alias("turns"),
+        F.sort_array(F.collect_list(F.when(F.col("is_trained"), span))).alias("loss_spans"),
+        F.count_if(F.col("escaped.escaping") != Escaping.NONE.value).alias("escaped_turns"),
     )
 
-    def verified(rendered: Column) -> Column:
-        return F.when(template.parse(rendered) == F.col("turns.source"), rendered).otherwise(template.ambiguity_error())
+    def verified(whole: Column) -> Column:
+        recovered = F.transform(template.parse(whole), lambda turn: F.xxhash64(turn))
+        return F.when(recovered == F.col("turns.source_hash"), whole).otherwise(template.ambiguity_error())
 
-    whole = bind(F.concat_ws("", "turns.text"), verified)
-    return gathered.select("conv_id", "part", whole.alias("text"), "loss_spans", "escaped_turns")
+    text = bind(F.concat_ws("", "turns.rendered"), verified)
+    return gathered.select(*keys, text.alias("text"), "loss_spans", "escaped_turns")
 
 
 def trained_texts(template: ChatTemplate, text: Column, loss_spans: Column) -> Column:
