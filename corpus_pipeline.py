@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes `(spark, docs, sf_dir)`: the session, all that the stage before it kept, and the data folder. All but
-the last return the columns that they were given. Nulls, empty and long texts, repeated rows and empty tables are
-treated as each stage's operator describes.
+the last return the columns that they were given, whatever further ones there are and however these are named. Any
+column may hold nulls, texts are read whole at any length, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -22,13 +22,19 @@ from starsift.sources.tables import load
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier chain, fitted on the folder's `labels`, rejects."""
+    """Drop the documents that a classifier chain, fitted on the folder's `labels`, rejects.
+
+    Null counts as an empty text, repeated rows share their verdict, and without labels all documents stay.
+    """
     chain = fit_chain(docs, production.category_labels(spark, sf_dir), production.CATEGORIES)
     return chain.drop_rejected(docs, production.REJECTING_CATEGORIES)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines and correct `n_chars`. A document of which this leaves nothing goes."""
+    """Delete repeated runs of lines and correct `n_chars`. A document of which this leaves nothing goes.
+
+    The copy with the smallest id stays, with null ids last. Null and empty texts stay, and repeated rows fare alike.
+    """
     cleaned = delete_repeated_runs(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     untouched = F.col("deleted_lines") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
@@ -36,17 +42,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null ids come last. Repeated rows are a group, and so are all null and blank texts together.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, leave out and interleave documents so that every source gets its weight. Repeats keep their id."""
+    """Repeat, leave out and interleave documents so that every source gets its weight. Repeats keep their id.
+
+    Null is the last source, repeated input rows count once, and documents without words are left out.
+    """
     return Mix(docs, cycled_weights(docs, production.SOURCE_WEIGHT_CYCLE)).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, cut into the pieces of sequences of 4,096."""
+    """The token ids of every document, cut into the pieces of sequences of 4,096.
+
+    Every row is packed, repeated or not. A null or empty text is just the token that ends a document.
+    """
     return pack(docs, production.tokenizer_path(), production.END_OF_DOCUMENT_ID)
 
 
