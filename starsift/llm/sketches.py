@@ -34,6 +34,7 @@ class BottomK:
 
     Words are separated by white space and compared in lower case. A text with fewer than `shingle_words` words is one
     shingle. Null, empty and blank texts have the empty sketch, which resembles only itself and is contained in all.
+    All but `merge_by` are column expressions, so repeated rows, other columns and empty tables need no care.
     """
 
     size: int = 128

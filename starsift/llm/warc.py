@@ -55,7 +55,8 @@ def convert_arc(
     columns of `read_arc`, or else by date; ties go by file and position.
 
     Identifiers are name-based UUIDs of a record's file and position, so a rerun writes the same files. Blocks may be
-    empty or of any length. Damaged parts are left out and listed in `problems`.
+    empty or of any length, repeated records all stay, and fields that a record lacks are left out. Damaged parts are
+    skipped and listed in `problems`. A source without records gives no files.
     """
     scanned = checkpoint(read_arc(spark, source))
     folder = make_folder(spark, target)
