@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.llm.frames import compacted
 from starsift.runtime import measured_checkpoint
 
 
@@ -27,7 +28,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     any other edge to the parents of its ends. That keeps the components, never adds an edge and halves the paths,
     until only stars are left. See Liu and Tarjan, "Simple Concurrent Connected Components Algorithms" (2022).
     """
-    edges, moved = measured_checkpoint(edges.select("high", "low").distinct())
+    edges, count = measured_checkpoint(edges.select("high", "low").distinct())
+    edges, moved = compacted(edges, count), count
     while moved:
         parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
         joined = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
@@ -39,5 +41,5 @@ def component_roots(edges: DataFrame) -> DataFrame:
             (~is_parent_edge | F.col("low_parent").isNotNull()).alias("moved"),
         )
         merged = shifted.where("high != low").groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges, moved = measured_checkpoint(merged, F.count_if("moved"))
+        edges, moved = measured_checkpoint(compacted(merged, count), F.count_if("moved"))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -8,11 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column, quoted
-from starsift.runtime import parallelism
+from starsift.runtime import measured_checkpoint, parallelism
 
 # At most this many keys are salted, so each of the others holds under a thousandth of the rows.
 HOT_KEYS = 1_000
 ROWS_PER_SALT = 128
+# Fewer rows than this are not worth a task of their own.
+ROWS_PER_TASK = 10_000
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """`frame`, checkpointed, and read back by no more tasks than its rows are worth."""
+    return compacted(*measured_checkpoint(frame))
+
+
+def compacted(frame: DataFrame, rows: int) -> DataFrame:
+    """A frame of at most `rows` rows in few enough partitions that they are not mostly overhead, but on every core."""
+    return frame.coalesce(max(rows // ROWS_PER_TASK, frame.sparkSession.sparkContext.defaultParallelism))
 
 
 def row_key(id_column: str, *content_columns: str) -> Column:
@@ -41,19 +53,25 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", sizes: DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+    salt: str | None = None,
 ) -> DataFrame:
     """Inner or left join of many rows to one, with the rows of each hot key dealt over many tasks.
 
     `key` must be short and not null. `sizes` has the `count` of `facts` rows of every frequent key; without it they
-    are counted here. Only the `HOT_KEYS` largest keys are broadcast. The salt is the input partition, which separates
-    identical rows and stays the same when a task is retried.
+    are counted here. Only the `HOT_KEYS` largest keys are broadcast. Rows are dealt by their column `salt` and their
+    input partition, which separates identical rows and stays the same when a task is retried.
     """
     sizes = facts.groupBy(key).count() if sizes is None else sizes
     ways = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(parallelism(facts.sparkSession)))
     largest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), key).limit(HOT_KEYS)
     hot = F.broadcast(largest.select(key, ways.alias("_ways")))
-    dealt = facts.join(hot, key, "left").withColumn("_salt", F.expr("spark_partition_id() % coalesce(_ways, 1)"))
+    lot = F.xxhash64(salt or key, F.spark_partition_id())
+    dealt = facts.join(hot, key, "left").withColumn("_salt", F.pmod(lot, F.expr("coalesce(_ways, 1)")))
     copied = table.join(hot, key, "left").withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_ways, 1) - 1))"))
     return dealt.drop("_ways").join(copied.drop("_ways"), [key, "_salt"], how).drop("_salt")
 

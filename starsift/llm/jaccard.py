@@ -12,6 +12,7 @@ Steps 3 and 4 run in tiles, so a large group of near copies is spread over many
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import pairwise
 
@@ -24,15 +25,17 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import column
 from starsift.llm.arrays import Ragged, distinct, offsets_of, text_portions
 from starsift.llm.components import component_roots, unite
-from starsift.llm.frames import packed, row_key, salted_join, unpacked
+from starsift.llm.frames import packed, row_key, salted_join, stored, unpacked
 from starsift.llm.hashing import shingle_hashes
 from starsift.llm.minhash import BayesianPruner, Similarity
 from starsift.llm.tiles import map_tiles, pairs
-from starsift.runtime import checkpoint
+from starsift.runtime import parallelism
 
-# A block holds about this many texts, where a text counts once for every `_TEXT_BYTES` bytes that it has begun.
+# A block holds up to about this many texts, where a text counts once for every `_TEXT_BYTES` bytes that it has begun.
 BLOCK_TEXTS = 1024
 _TEXT_BYTES = 4096
+# To give every task a share of a large group, its blocks are made smaller, but not smaller than this.
+_SMALL_BLOCK_TEXTS = 64
 
 
 def jaccard_classes(
@@ -50,8 +53,13 @@ def jaccard_classes(
     at the threshold is linked. Repeated rows are copies like any other, null ids count as the largest, other columns
     are ignored, and an empty table gives an empty result.
     """
-    classified = _classified(docs, similarity, block_texts, id_column, text_column)
-    return classified.selectExpr("key.id AS doc_id", "leader.id AS class_id", "links")
+    rows = _keyed(docs, id_column, text_column)
+    signed, texts = _signed(rows, similarity)
+    classes = texts.join(_linked(rows, texts, similarity, block_texts), "key", "left").selectExpr(
+        "digest", "coalesce(leader, key) AS leader", "coalesce(links, 0) + count - 1 AS links"
+    )
+    members = salted_join(signed, classes.where("links > 0"), "digest", "left", sizes=texts, salt="key")
+    return members.selectExpr("key.id AS doc_id", "coalesce(leader, key).id AS class_id", "coalesce(links, 0) AS links")
 
 
 def drop_near_duplicates(
@@ -62,35 +70,32 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """Exactly one row, unchanged, of each class of `jaccard_classes`: one with the smallest id."""
-    followers = _classified(docs, similarity, block_texts, id_column, text_column).where("key != leader")
-    rows = packed(docs, key=row_key(id_column, text_column)).dropDuplicates(["key"])
-    return unpacked(rows.join(followers.select("key").distinct(), "key", "left_anti"))
+    rows = _keyed(docs, id_column, text_column)
+    _, texts = _signed(rows, similarity)
+    followers = _linked(rows, texts, similarity, block_texts).where("key != leader")
+    leaders = texts.select("key").join(followers, "key", "left_anti")
+    distinct_rows = packed(docs, key=row_key(id_column, text_column)).dropDuplicates(["key"])
+    return unpacked(distinct_rows.join(leaders, "key"))
 
 
-def _classified(
-    docs: DataFrame, similarity: Similarity, block_texts: int, id_column: str, text_column: str
-) -> DataFrame:
-    """Every row's `key`, its number of `links`, and the smallest key of its class as `leader`."""
-    text = F.coalesce(column(text_column), F.lit(""))
-    rows = docs.select(row_key(id_column, text_column).alias("key"), text.alias("text"))
+def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(row_key(id_column, text_column), F.coalesce(column(text_column), F.lit(""))).toDF("key", "text")
+
+
+def _signed(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each row's `key` and `digest`; and for each digest its smallest `key`, `count` of copies and `signature`."""
     digest = F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
-    signed = checkpoint(rows.select("key", digest.alias("digest"), _signature(similarity).alias("signature")))
-    texts = checkpoint(
-        signed.groupBy("digest").agg(
-            F.min("key").alias("key"), F.count("*").alias("count"), F.first("signature").alias("signature")
-        )
+    signed = stored(rows.select("key", digest.alias("digest"), _signature(similarity).alias("signature")))
+    texts = signed.groupBy("digest").agg(
+        F.min("key").alias("key"), F.count("*").alias("count"), F.first("signature").alias("signature")
     )
+    return signed.drop("signature"), stored(texts)
 
-    candidates = _in_blocks(_with_shared_buckets(texts, similarity), block_texts)
-    linked = checkpoint(_verified(rows, _surviving(candidates, similarity, block_texts), similarity))
 
-    classes = texts.join(_with_leaders(linked), "key", "left").select(
-        "digest",
-        F.coalesce("leader", "key").alias("leader"),
-        F.expr("coalesce(links, 0) + count - 1").alias("links"),
-    )
-    members = salted_join(signed.select("key", "digest"), classes.where("links > 0"), "digest", "left", sizes=texts)
-    return members.selectExpr("key", "coalesce(leader, key) AS leader", "coalesce(links, 0) AS links")
+def _linked(rows: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """For each text that is similar to another: its `key`, its `links`, and its class's smallest key as `leader`."""
+    candidates = _in_blocks(_with_shared_buckets(texts, similarity), block_texts)
+    return _with_leaders(stored(_verified(rows, _surviving(candidates, similarity, block_texts), similarity)))
 
 
 def _signature(similarity: Similarity) -> Column:
@@ -113,34 +118,40 @@ def _with_shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     banded = tagged.withColumn("band", F.expr(f"explode(sequence(0, {similarity.bands - 1}))"))
     entries = banded.select("tag", bucket.alias("bucket"), "band")
     counted = entries.groupBy("bucket").agg(F.count("*").alias("count"), F.min("tag").alias("smallest"))
-    shared = checkpoint(counted.where("count > 1"))
-    memberships = salted_join(entries, shared, "bucket", sizes=shared).groupBy("tag")
+    shared = stored(counted.where("count > 1"))
+    memberships = salted_join(entries, shared, "bucket", sizes=shared, salt="tag").groupBy("tag")
     buckets = F.collect_list(F.struct("bucket", "band", F.col("count").alias("members"))).alias("buckets")
-    return checkpoint(tagged.join(memberships.agg(buckets, F.min("smallest").alias("anchor")), "tag"))
+    return stored(tagged.join(memberships.agg(buckets, F.min("smallest").alias("anchor")), "tag"))
 
 
 def _in_blocks(candidates: DataFrame, block_texts: int) -> DataFrame:
     """Add `block`. Near copies mostly have the same anchor, so a small group is one block and is fetched once."""
-    anchors = candidates.groupBy("anchor").agg(
-        F.count("*").alias("count"), F.ceil(F.sum("signature.weight") / block_texts).alias("blocks")
+    two_tiles_per_task = 2 * math.isqrt(parallelism(candidates.sparkSession))
+    blocks = F.greatest(
+        F.ceil(F.sum("signature.weight") / block_texts),
+        F.least(F.ceil(F.count("*") / _SMALL_BLOCK_TEXTS), F.lit(two_tiles_per_task)),
     )
-    sized = salted_join(candidates, anchors.drop("count"), "anchor", sizes=anchors)
+    anchors = stored(candidates.groupBy("anchor").agg(F.count("*").alias("count"), blocks.alias("blocks")))
+    sized = salted_join(candidates, anchors.drop("count"), "anchor", sizes=anchors, salt="tag")
     return sized.withColumn("block", F.xxhash64("anchor", F.pmod("tag", "blocks")))
 
 
 def _surviving(candidates: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """For each text with a pair that survives pruning, one row per block that holds a `partner`."""
+    """Each text with a pair that survives pruning, and the blocks of its `partners`."""
     members = candidates.select("key", "count", "block", "signature.values", F.inline("buckets"))
     parts = F.ceil(F.col("members") / block_texts)
     facing = members.withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     own, other = F.xxhash64("bucket", F.pmod("block", parts)), F.xxhash64("bucket", "other_part")
-    schema = members.select("key", "count", "block", F.col("block").alias("partner")).schema
-    return map_tiles(facing, own, other, partial(_prune, similarity=similarity), schema, "values").distinct()
+    schema = members.select("key", "count", "block", F.array("block").alias("partners")).schema
+    pruned = map_tiles(facing, own, other, partial(_prune, similarity=similarity), schema, "values")
+    partners = F.array_distinct(F.flatten(F.collect_list("partners")))
+    return pruned.groupBy("key").agg(F.max("count"), F.max("block"), partners).toDF(*pruned.columns)
 
 
 def _verified(rows: DataFrame, surviving: DataFrame, similarity: Similarity) -> DataFrame:
     """For each linked text: its `links` to rows with other texts, and the sorted `roots` that it got in its tiles."""
     fetched = rows.dropDuplicates(["key"]).join(surviving, "key")
+    fetched = fetched.withColumn("partner", F.explode("partners")).drop("partners")
     schema = fetched.select("key", F.col("key").alias("root"), F.col("count").alias("links")).schema
     verify = partial(_verify, similarity=similarity)
     found = map_tiles(fetched, F.col("block"), F.col("partner"), verify, schema, "text")
@@ -169,7 +180,9 @@ def _prune(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
         left, right = pruner.survivors(signatures, left, right)
         meetings += [distinct(one * len(blocks) + block_numbers[two]) for one, two in ((left, right), (right, left))]
     rows, partners = np.divmod(distinct(np.concatenate(meetings)), len(blocks))
-    return tiles.select(["key", "count", "block"]).take(rows).append_column("partner", pa.array(blocks[partners]))
+    rows, counts = np.unique(rows, return_counts=True)
+    partners = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), blocks[partners])
+    return tiles.select(["key", "count", "block"]).take(rows).append_column("partners", partners)
 
 
 def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:

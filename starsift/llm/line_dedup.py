@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column
-from starsift.llm.frames import bind, packed, row_key, salted_join, unpacked
-from starsift.runtime import checkpoint
+from starsift.llm.frames import bind, packed, row_key, salted_join, stored, unpacked
 
 _WHITE_SPACE = " \t\r\f\v"
 
@@ -57,8 +56,8 @@ def delete_repeated_runs(
     """
     key, text = row_key(id_column, text_column), column(text_column)
     hashed = docs.select(key.alias("key"), _hashed_lines(text, least).alias("lines")).dropDuplicates(["key"])
-    winnowed = checkpoint(hashed.withColumn("selected", _window_minima(F.col("lines"), least)))
-    runs = _chained(_later_copies(checkpoint(_extensions(_matches(winnowed), least))))
+    winnowed = stored(hashed.withColumn("selected", _window_minima(F.col("lines"), least)))
+    runs = _chained(_later_copies(stored(_extensions(_matches(winnowed), least))))
 
     original = F.col("row").getField(text_column)
     deleted = F.coalesce("runs", F.array())
@@ -113,8 +112,8 @@ def _matches(winnowed: DataFrame) -> DataFrame:
     prints = winnowed.selectExpr(
         "key", "inline(transform(selected, place -> struct(place AS position, lines[place].hash AS fingerprint)))"
     )
-    shared = checkpoint(prints.groupBy("fingerprint").count().where("count > 1"))
-    positions = salted_join(prints, shared, "fingerprint", sizes=shared)
+    shared = stored(prints.groupBy("fingerprint").count().where("count > 1"))
+    positions = salted_join(prints, shared, "fingerprint", sizes=shared, salt="key")
     return winnowed.join(positions.groupBy("key").agg(F.collect_list("position").alias("matched")), "key")
 
 
@@ -150,8 +149,8 @@ def _later_copies(extensions: DataFrame) -> DataFrame:
     """The extensions whose content occurs earlier, with the earliest place as `source`."""
     place = F.struct("key", "first_line")
     counted = extensions.groupBy("content").agg(F.count("*").alias("count"), F.min(place).alias("source"))
-    repeated = checkpoint(counted.where("count > 1"))
-    return salted_join(extensions, repeated, "content", sizes=repeated).where(place != F.col("source"))
+    repeated = stored(counted.where("count > 1"))
+    return salted_join(extensions, repeated, "content", sizes=repeated, salt="key").where(place != F.col("source"))
 
 
 def _chained(copies: DataFrame) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column, constant
-from starsift.llm.frames import packed, row_key, unpacked, with_offsets
+from starsift.llm.frames import packed, row_key, stored, unpacked, with_offsets
 from starsift.operators.joins import LookupTable
 from starsift.operators.ordering import numbered, running_totals
-from starsift.runtime import checkpoint, parallelism
+from starsift.runtime import parallelism
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class Mix:
         self._docs, self._settings = docs, settings
         self._key = row_key(id_column, text_column, source_column)
         size = F.coalesce(F.regexp_count(column(text_column), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-        sized = checkpoint(docs.select(self._key, column(source_column), size).toDF("key", "source", "size").distinct())
+        sized = stored(docs.select(self._key, column(source_column), size).toDF("key", "source", "size").distinct())
         targets = LookupTable(_targets(sized, weights, settings), ["source"])
         self.targets = targets.table
         self._sized = targets.attach(sized)
@@ -69,16 +69,18 @@ class Mix:
         bits = max(slots - 1, 1).bit_length()
         mirrored = " | ".join(f"shiftleft(shiftright(id, {bit}) & 1, {bits - 1 - bit})" for bit in range(bits))
         spark = self._docs.sparkSession
-        steps = spark.range(0, 1 << bits, 1, parallelism(spark)).selectExpr("id AS step", f"{mirrored} AS point")
-        points = with_offsets(steps.where(F.col("point") < slots), "slot", F.lit(1), [], ["step"], bits)
+        points = spark.range(1 << bits).selectExpr(f"{mirrored} AS point").where(F.col("point") < slots)
 
         # A grid of equal cells turns the search among the cumulative weights into an equi-join.
         width = slots // max(sources, 16 * parallelism(spark)) + 1
         spans = shares.selectExpr("source", "blocks_upto - blocks AS low", "blocks_upto - 1 AS high")
         cells = spans.withColumn("cell", F.expr(f"explode(sequence(low DIV {width}, high DIV {width}))"))
         mapped = points.withColumn("cell", F.expr(f"point DIV {width}")).join(cells, "cell")
-        assigned = checkpoint(mapped.where("point BETWEEN low AND high").select("slot", "source"))
-        return with_offsets(assigned, "block", F.lit(1), ["source"], ["slot"], bits)
+        return mapped.where("point BETWEEN low AND high").select(
+            _rank(F.lit(0), F.lit(slots - 1), bits).alias("slot"),
+            "source",
+            _rank(F.col("low"), F.col("high"), bits).alias("block"),
+        )
 
     def pieces(self) -> DataFrame:
         """The mix itself: at `offset` of `slot` lie `length` tokens of `doc_id`, from its token `start` on."""
@@ -96,7 +98,7 @@ class Mix:
 
         A source's last document, at which its target is reached, is included if at least half of it is needed.
         """
-        draws = self._pieces().groupBy("key", "epoch", "size")
+        draws = self._pieces().repartition("key").groupBy("key", "epoch", "size")
         placed = draws.agg(F.min(F.struct("slot", "offset")).alias("place"), F.sum("length").alias("taken"))
         rows = packed(self._docs, key=self._key).dropDuplicates(["key"])
         return unpacked(rows.join(placed.where("2 * taken >= size"), "key").orderBy("place"))
@@ -130,16 +132,29 @@ class Mix:
 def cycled_weights(docs: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
     """Weights for `Mix` that repeat `cycle` over the sources, taken in code-point order with null last."""
     sources = docs.select(column(source_column).alias("source")).distinct()
-    ranked = numbered(sources.withColumn("is_null", F.isnull("source")), ["is_null", "source"], "place")
+    ranked = numbered(stored(sources).withColumn("is_null", F.isnull("source")), ["is_null", "source"], "place")
     weight = F.get(constant(list(cycle), "array<double>"), (F.col("place") % len(cycle)).cast("int"))
     return ranked.select("source", weight.alias("weight"))
 
 
+def _rank(low: Column, high: Column, bits: int) -> Column:
+    """How many points from `low` to `high` the sequence visits before `point`, without sorting any.
+
+    Earlier are those whose lowest bit that differs from this point's is clear. For each bit they are evenly spaced.
+    """
+    rank = F.lit(0)
+    for bit in range(bits):
+        same_lower_bits = F.col("point") % (1 << bit)
+        earlier = F.shiftright(high - same_lower_bits, bit + 1) - F.shiftright(low - 1 - same_lower_bits, bit + 1)
+        rank += F.getbit("point", F.lit(bit)) * earlier
+    return rank
+
+
 def _targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """For each `source`: `source_size`, `weight`, `target`, and `tokens`, the target as a whole number."""
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     given = weights.groupBy(F.col("source").alias("named")).agg(F.max("weight").cast("double").alias("given"))
-    sources = checkpoint(
+    sources = stored(
         sizes.join(given, F.col("source").eqNullSafe(F.col("named")), "left").select(
             "source",
             "source_size",

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column, constant
 from starsift.llm.arrays import Ragged, distinct, list_array, offsets_of
+from starsift.llm.frames import compacted, stored
 from starsift.llm.toxicity import Link, ToxicityChain, term_sums, terms_of
-from starsift.operators.ordering import top_k
-from starsift.runtime import checkpoint, parallelism
+from starsift.runtime import checkpoint
 
 # A term must go with a category by a likelihood-ratio statistic of this size, which chance reaches once in 1,000.
 LEAST_EVIDENCE = 10.83
@@ -114,7 +114,8 @@ def _sample(
     drawn = present.orderBy(F.xxhash64("id", F.lit(settings.seed)), "id").limit(settings.training_rows)
     examples = texts.join(F.broadcast(drawn), "id").groupBy("id", "labels").agg(F.min("text").alias("text"))
     fold = F.pmod(F.xxhash64("text", F.lit(settings.seed)), F.lit(settings.folds)).cast("int")
-    return examples.drop("id").distinct().select(distinct_terms("text").alias("terms"), "labels", fold.alias("fold"))
+    unique = compacted(compacted(examples, settings.training_rows).drop("id").distinct(), settings.training_rows)
+    return unique.select(distinct_terms("text").alias("terms"), "labels", fold.alias("fold"))
 
 
 def _tallies(fits: Sequence[_Fit]) -> Column:
@@ -142,13 +143,14 @@ def _choose_terms(sample: DataFrame, fits: Sequence[_Fit], most: int) -> None:
 
     split = log_likelihood(positives, rows) + log_likelihood(all_positives - positives, all_rows - rows)
     evidence = 2 * (split - log_likelihood(all_positives, all_rows))
-    telling = tallied.where((positives * all_rows > all_positives * rows) & (evidence >= LEAST_EVIDENCE))
     # One imagined row at the base rate keeps the ratio finite for a term that only positives have.
     base_rate = all_positives / all_rows
     log_odds_ratio = F.log((positives / base_rate + 1) / ((rows - positives) / (1 - base_rate) + 1))
-    best = top_k(telling, ["fit"], [evidence.desc(), "term"], most)
-    for fit, _, term, ratio in sorted(best.select("fit", "_rank", "term", log_odds_ratio).collect()):
-        fits[fit].log_odds_ratios[term] = ratio
+    telling = tallied.where((positives * all_rows > all_positives * rows) & (evidence >= LEAST_EVIDENCE))
+    telling = stored(telling.select("fit", "term", evidence.alias("evidence"), log_odds_ratio.alias("ratio")))
+    for number, fit in enumerate(fits):
+        best = telling.where(F.col("fit") == number).orderBy(F.desc("evidence"), "term").limit(most)
+        fit.log_odds_ratios = {row.term: row.ratio for row in best.collect()}
 
 
 def _fit_links(rows: DataFrame, fits: Sequence[_Fit], category: str, settings: ChainSettings) -> list[Link]:
@@ -162,7 +164,7 @@ def _fit_links(rows: DataFrame, fits: Sequence[_Fit], category: str, settings: C
 
     labels = F.array(*(F.when(F.lit(0 < fit.positives < fit.rows), fit.label) for fit in fits))
     examples = rows.select("terms", *earlier, F.posexplode(labels).alias("fit", "label")).dropna(subset="label")
-    by_fit = examples.repartition(parallelism(rows.sparkSession), "fit").groupBy("fit")
+    by_fit = examples.repartitionById(len(fits), "fit").groupBy("fit")
     solved = dict(by_fit.applyInArrow(solve, "fit long, weights array<double>").collect())
     return [_link(category, fit, solved.get(number)) for number, fit in enumerate(fits)]
 

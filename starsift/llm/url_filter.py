@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column, constant
-from starsift.llm.frames import packed, salted_join, unpacked
+from starsift.llm.frames import packed, salted_join, stored, unpacked
 from starsift.operators.joins import lookup
-from starsift.runtime import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -43,13 +42,13 @@ def judge_urls(
     their names, and either table may be empty. A rule's null path fits every path; rules without a host or a verdict
     are ignored, and any other verdict is an error.
     """
-    rules = checkpoint(_usable(rules))
+    rules = stored(_usable(rules))
     by_prefix = rules.groupBy(F.substring("digest", 1, prefix_bytes).alias("prefix")).agg(
         F.collect_list(F.struct("digest", "precedence")).alias("listed")
     )
     url = column(url_column)
     located = packed(pages, host=url_host(url), path=url_path(url)).withColumn("address", _digest("host", "path"))
-    addresses = checkpoint(located.groupBy("address", "host", "path").count())
+    addresses = stored(located.groupBy("address", "host", "path").count())
 
     expressions = _expressions(addresses, rules).withColumn("prefix", F.substring("digest", 1, prefix_bytes))
     candidates = lookup(expressions, by_prefix, ["prefix"]).withColumn("rule", F.explode("listed"))
