@@ -11,8 +11,10 @@ import starsift
 
 
 def global_names(scope: symtable.SymbolTable) -> Iterator[str]:
-    """The names that a scope, or one inside it, looks up in its module."""
-    yield from (symbol.get_name() for symbol in scope.get_symbols() if symbol.is_global() and symbol.is_referenced())
+    """The names that a scope, or one inside it, looks up in its module without setting them itself."""
+    for symbol in scope.get_symbols():
+        if symbol.is_global() and symbol.is_referenced() and not symbol.is_assigned():
+            yield symbol.get_name()
     for inner in scope.get_children():
         yield from global_names(inner)
 
