@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column, constant
 from starsift.llm.arrays import Ragged, distinct, list_array, offsets_of
-from starsift.llm.frames import compacted, stored
+from starsift.llm.frames import compacted
 from starsift.llm.toxicity import Link, ToxicityChain, term_sums, terms_of
 from starsift.runtime import checkpoint
 
@@ -33,13 +33,12 @@ _TOLERANCE = 1e-4
 
 @dataclass(frozen=True)
 class ChainSettings:
-    """`training_rows` bounds the sample of labelled documents, and `terms` the terms that one link may weigh.
+    """`training_rows` bounds the sample of labelled documents, and with it the terms that a link can weigh.
 
     `l1` penalises the weights of the terms and `l2` all weights, against the sum of all rows' losses.
     """
 
     training_rows: int = 25_000
-    terms: int = 2_000
     folds: int = 3
     l1: float = 0.5
     l2: float = 1.0
@@ -80,10 +79,9 @@ def fit_chain(
     fits = [_Fit(position, _NO_FOLD) for position in range(len(categories))]
     fits += [_Fit(position, fold) for position in range(len(categories) - 1) for fold in range(settings.folds)]
     _count_labels(sample, fits)
-    _choose_terms(sample, fits, settings.terms)
+    _choose_terms(sample, fits)
 
-    chosen = constant(sorted({term for fit in fits for term in fit.log_odds_ratios}), "array<long>")
-    rows, links = sample.withColumn("terms", F.array_intersect("terms", chosen)), []
+    rows, links = sample.withColumn("terms", _chosen_terms(fits)), []
     for position, category in enumerate(categories):
         rows = checkpoint(rows)
         link, *fold_links = _fit_links(rows, [fit for fit in fits if fit.position == position], category, settings)
@@ -130,8 +128,12 @@ def _count_labels(sample: DataFrame, fits: Sequence[_Fit]) -> None:
         fit.rows, fit.positives = tally
 
 
-def _choose_terms(sample: DataFrame, fits: Sequence[_Fit], most: int) -> None:
-    """Give each fit the terms that go most clearly with its category, and by how much they raise its log odds."""
+def _choose_terms(sample: DataFrame, fits: Sequence[_Fit]) -> None:
+    """Give each fit every term that goes with its category, clearest first, and by how much it raises the log odds.
+
+    Only the regression can tell which of them are needed: near copies of one long text give all its ordinary words
+    more evidence than the words that really mark the category.
+    """
     by_term = sample.withColumn("term", F.explode("terms")).groupBy("term").agg(_tallies(fits).alias("tallies"))
     tallied = by_term.select("term", F.posexplode("tallies").alias("fit", "tally"))
     totals = constant([[fit.rows, fit.positives] for fit in fits], "array<array<long>>")[F.col("fit")]
@@ -147,10 +149,25 @@ def _choose_terms(sample: DataFrame, fits: Sequence[_Fit], most: int) -> None:
     base_rate = all_positives / all_rows
     log_odds_ratio = F.log((positives / base_rate + 1) / ((rows - positives) / (1 - base_rate) + 1))
     telling = tallied.where((positives * all_rows > all_positives * rows) & (evidence >= LEAST_EVIDENCE))
-    telling = stored(telling.select("fit", "term", evidence.alias("evidence"), log_odds_ratio.alias("ratio")))
+    found = telling.select("fit", "term", evidence.alias("evidence"), log_odds_ratio.alias("ratio")).toArrow()
+    found = found.sort_by([("evidence", "descending"), ("term", "ascending")])
     for number, fit in enumerate(fits):
-        best = telling.where(F.col("fit") == number).orderBy(F.desc("evidence"), "term").limit(most)
-        fit.log_odds_ratios = {row.term: row.ratio for row in best.collect()}
+        own = found.filter(pc.field("fit") == number)
+        fit.log_odds_ratios = dict(zip(own["term"].to_pylist(), own["ratio"].to_pylist()))
+
+
+def _chosen_terms(fits: Sequence[_Fit]) -> Column:
+    """Those of a row's `terms` that any fit has chosen. `array_intersect` would hash all chosen ones for each row."""
+    chosen = np.array(sorted({term for fit in fits for term in fit.log_odds_ratios}), np.int64)
+
+    @F.arrow_udf("array<long>")
+    def keep_chosen(lists: pa.Array) -> pa.Array:
+        (terms,) = _stored_terms(lists)
+        is_chosen = pc.is_in(pa.array(terms.values), pa.array(chosen)).to_numpy(zero_copy_only=False)
+        kept = np.flatnonzero(is_chosen)
+        return pa.ListArray.from_arrays(np.searchsorted(kept, terms.offsets).astype(np.int32), terms.values[kept])
+
+    return keep_chosen("terms")
 
 
 def _fit_links(rows: DataFrame, fits: Sequence[_Fit], category: str, settings: ChainSettings) -> list[Link]:

@@ -68,6 +68,20 @@ def test_a_later_link_trusts_an_earlier_one_only_as_far_as_it_holds_out_of_fold(
     assert last.earlier_weights[1] > 1
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_toxic_words(spark):
+    # The abuse is made up for the test: "grobb" in the near copies, and "smitex" in a few short texts.
+    chance = random.Random(21)
+    long = " ".join(f"{number:04}th" for number in range(1500))
+    toxic = [f"{long} grobb copy{number}" for number in range(300)]
+    toxic += [f"{prose(chance, 30)} smitex" for _ in range(40)]
+    docs = texts_frame(spark, enumerate(toxic + [prose(chance, 30) for _ in range(900)]))
+    fitted = fit_chain(docs, docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic"), ["toxic"])
+
+    expected = {"ka lo smitex": True, f"{long} grobb again": True, "ka lo mi": False, "ka 0007th lo": False}
+    scored = fitted.score(texts_frame(spark, enumerate(expected)), ["toxic"])
+    assert dict(scored.select("text", "rejected").collect()) == expected
+
+
 def test_the_training_sample_is_bounded_and_one_class_or_none_gives_a_constant(spark):
     docs = texts_frame(spark, [(doc_id, f"text {doc_id}") for doc_id in range(50)])
     labels = docs.selectExpr("doc_id", "0 AS toxic")
