@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.runtime import local_frame
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+TURN_COLUMNS = "conv_id long, turn long, role string, text string"
 
 
 def words(chance: random.Random, count: int) -> list[str]:
