@@ -8,13 +8,16 @@ from starsift.operators.crosstabs import class_balance
 from starsift.operators.panel import LABEL, panel_with_products, product_features, risk_dataset, with_same_month_label
 from starsift.operators.reviews import with_review_features
 from starsift.sources.exports import read_reviews
+from starsift.sources.partitioned import Partitioned
 from starsift.sources.releases import Release, publish
 
 
 def build_review_features(spark: SparkSession, reviews: str, output: str) -> Release:
-    """Write the cleaned `reviews` with their text, calendar and polarity features."""
+    """Write the cleaned `reviews` with their text, calendar and polarity features, stored by `year_month`."""
+    featured = with_review_features(read_reviews(spark, reviews))
     with publish(spark, output) as release:
-        release.write({"reviews": with_review_features(read_reviews(spark, reviews))})
+        # Reviews come from the store by month, or from an export roughly by date, so they need no shuffle.
+        release.write({"reviews": Partitioned(featured, ["year_month"], rebalance=False)})
     return release
 
 

@@ -19,8 +19,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsift.functions.expressions import quoted
 from starsift.runtime import concurrently
 from starsift.sources import files
+from starsift.sources.partitioned import Partitioned
 from starsift.sources.tables import CSV_DIALECT, is_csv
 
 STAMP_FORMAT = "%Y%m%dT%H%M%S%fZ"
@@ -41,26 +43,37 @@ class Release:
     stamp: str
     label: str
 
+    @classmethod
+    def named(cls, spark: SparkSession, output: str, name: str) -> Release:
+        """The release whose `name` is known, without a look at the others."""
+        number, stamp, label = _FOLDER.fullmatch(name).groups()
+        return cls(spark, output, int(number), stamp, label)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:08d}-{self.stamp}-{self.label}"
+
     @property
     def time(self) -> datetime:
         return datetime.strptime(self.stamp, STAMP_FORMAT).replace(tzinfo=UTC)
 
     def path(self, name: str) -> str:
-        return f"{self.output.rstrip('/')}/{self.number:08d}-{self.stamp}-{self.label}/{name}"
+        return f"{self.output.rstrip('/')}/{self.name}/{name}"
 
     def is_complete(self) -> bool:
         return files.is_file(self.spark, self.path(_COMPLETE))
 
-    def write(self, tables: Mapping[str, DataFrame]) -> None:
+    def write(self, tables: Mapping[str, DataFrame | Partitioned]) -> None:
         """Write tables side by side: as CSV where the name ends in .csv, else as Parquet."""
         concurrently(self.spark, [partial(self._write_table, name, table) for name, table in tables.items()])
 
     def table(self, name: str) -> DataFrame:
-        """A written table, with the types it was written with."""
-        reader = self.spark.read.schema(StructType.fromJson(json.loads(self.document(f"{name}.schema.json"))))
+        """A written table, with the types and the order of columns that it was written with."""
+        schema = StructType.fromJson(json.loads(self.document(f"{name}.schema.json")))
+        reader = self.spark.read.schema(schema)
         if is_csv(name):
             return reader.options(**_STORED_CSV).csv(self.path(name), nullValue=_NO_NULL_MARKER)
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.path(name)).selectExpr(*map(quoted, schema.names))
 
     def has_table(self, name: str) -> bool:
         return files.is_file(self.spark, self.path(f"{name}.schema.json"))
@@ -71,8 +84,10 @@ class Release:
     def document(self, name: str) -> str:
         return files.read_text(self.spark, self.path(name))
 
-    def _write_table(self, name: str, table: DataFrame) -> None:
-        if is_csv(name):
+    def _write_table(self, name: str, table: DataFrame | Partitioned) -> None:
+        if isinstance(table, Partitioned):
+            table.write(self.path(name))
+        elif is_csv(name):
             table.write.options(**_STORED_CSV).csv(self.path(name))
         else:
             table.write.parquet(self.path(name))
