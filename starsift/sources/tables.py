@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.runtime import checkpoint
+from starsift.sources.csv_records import read_csv
 
 # Plain CSV: a header, doubled quotes, line breaks inside quotes, and white space left alone.
 CSV_DIALECT = {
@@ -22,20 +23,20 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
-def read_table(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """Read CSV if the path ends in .csv, else Parquet. Outer spaces of CSV headers are removed.
+def read_table(spark: SparkSession, path: str, infer_types: bool = True, numbered: bool = False) -> DataFrame:
+    """Read CSV if the path ends in .csv, else Parquet. With `numbered`, a table that lacks `row_no` gets one.
 
-    All files of a CSV table must have the same header; one that differs fails the read.
+    A CSV file of any size is read by many tasks; see `read_csv`.
     """
     try:
-        if not is_csv(path):
-            return spark.read.parquet(path)
-        table = spark.read.options(**CSV_DIALECT).csv(path, inferSchema=infer_types, enforceSchema=False)
+        if is_csv(path):
+            return read_csv(spark, path, infer_types, "row_no" if numbered else None)
+        table = spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"Input does not exist: {path}") from error
         raise
-    return table.toDF(*(name.strip() for name in table.columns))
+    return with_row_numbers(table) if numbered else table
 
 
 def with_row_numbers(scan: DataFrame) -> DataFrame:
