@@ -24,6 +24,12 @@ def iso_timestamp(text: Column | str) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def iso_text(timestamp: Column | str) -> Column:
+    """A timestamp as ISO 8601 text in UTC, which `iso_timestamp` reads back exactly."""
+    clock = F.timestamp_add("MICROSECOND", F.unix_micros(column(timestamp)), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.concat(F.replace(clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def utc_day(timestamp: Column | str) -> Column:
     """A timestamp's date in UTC; a cast would use the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(column(timestamp)) / _SECONDS_PER_DAY).cast("int"))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs import cleaning, features, labels
+from starsift.jobs import cleaning, features, labels, store
 from starsift.operators import panel
 from starsift.operators.panel import KEYS, LABEL
 from starsift.operators.reviews import with_sentiment_targets
 from starsift.plans.running import run_job
+from starsift.runtime import scratch_path
 from starsift.sources.exports import parse_exports
+from starsift.sources.review_store import ReviewStore
 from starsift.sources.tables import load, table_path
 
 
@@ -38,6 +40,17 @@ def export_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.refused_files.unionByName(records, allowMissingColumns=True)
 
 
+def review_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored review history after the recent export was added, without the reviews that it sent again."""
+    history = ReviewStore(spark, scratch_path(spark, "review_store"))
+    history.replace(load(spark, data_dir, "reviews"), "reviews")
+    store.merge_review_batch(spark, table_path(data_dir, "recent_reviews"), history.location)
+    return history.read().select(
+        *("export_name", "row_no", "year_month", "product_name", "review_date", "review_rating", "review_text"),
+        *("review_id", "did_purchase", "review_channel"),
+    )
+
+
 def review_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's calendar, text and polarity features, as stored."""
     return run_job(features.build_review_features, spark, data_dir, "reviews").table("reviews").select(

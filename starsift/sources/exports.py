@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Callable
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.coercion import read_as
+from starsift.functions.dates import iso_timestamp
 from starsift.functions.expressions import column, constant
-from starsift.operators.columns import require_columns, union_all
+from starsift.operators.columns import require_columns
 from starsift.operators.joins import lookup
 from starsift.runtime import checkpoint, local_frame, spread
-from starsift.sources.tables import CSV_DIALECT, is_csv, read_table, with_row_numbers
+from starsift.sources.csv_records import header_names, read_csv, read_records, text_fields
+from starsift.sources.review_store import ReviewStore
+from starsift.sources.tables import is_csv, read_table
 
 # The declared schema of an export: CSV header, column name and type.
 EXPORT_SCHEMA = (
@@ -61,14 +61,22 @@ class ParsedExports(NamedTuple):
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """A review table for the jobs: Parquet as it is, or CSV exports with one header, each read by one task."""
-    reviews = read_table(spark, path, infer_types=False)
+    """A review table for the jobs: Parquet as it is, a review store, or CSV exports with one header."""
     if is_csv(path):
-        require_columns(REQUIRED_HEADERS, export=reviews)
-        present = reviews.columns
-        absent = F.lit(None).cast("string")
-        reviews = reviews.select(*_typed(lambda header: column(header) if header in present else absent))
-    return with_row_numbers(reviews)
+        export = _typed_export(read_table(spark, path, infer_types=False, numbered=True))
+        present = export.withColumn("review_date", iso_timestamp("review_date"))
+        absent = {name: F.lit(None).cast(kind) for _, name, kind in EXPORT_SCHEMA if name not in export.columns}
+        return present.withColumns(absent).select("row_no", *(name for _, name, _ in EXPORT_SCHEMA))
+    store = ReviewStore(spark, path)
+    return store.history() if store.exists() else read_table(spark, path, numbered=True)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """CSV exports with one header, as they were sent: with just their own columns, and `review_date` still as text.
+
+    Declared columns get their names and types, and others stay text. `row_no` is added unless the files have it.
+    """
+    return _typed_export(read_csv(spark, path, numbered_as="row_no"))
 
 
 def parse_exports(spark: SparkSession, path: str) -> ParsedExports:
@@ -81,6 +89,7 @@ def parse_exports(spark: SparkSession, path: str) -> ParsedExports:
     """
     is_archive = path.rstrip("/").endswith(".parquet")
     headers, records = _from_archive(spread(read_table(spark, path))) if is_archive else _from_files(spark, path)
+    records = _with_fields(records, headers)
     declared = [header for header, _, _ in EXPORT_SCHEMA]
     values = _typed(lambda header: F.expr(f"get(fields, places[{declared.index(header)}])"))
     return ParsedExports(
@@ -90,76 +99,50 @@ def parse_exports(spark: SparkSession, path: str) -> ParsedExports:
     )
 
 
+def _typed_export(texts: DataFrame) -> DataFrame:
+    require_columns(REQUIRED_HEADERS, export=texts)
+    declared = {header: (name, kind) for header, name, kind in EXPORT_SCHEMA}
+    declared |= {"row_no": ("row_no", "bigint"), "reviews.date": ("review_date", "string")}
+    fields = ((header, *declared.get(header, (header, "string"))) for header in texts.columns)
+    return texts.select(*(read_as(column(header), kind).alias(name) for header, name, kind in fields))
+
+
 def _from_archive(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The files' headers, and the `record`, `field_count` and `fields` of those that are accepted."""
+    """The files' headers, and each `record` of those that are accepted."""
     described = _with_header(files.withColumn("header_line", F.regexp_extract("csv_text", _HEADER, 1)))
-    headers = checkpoint(described.drop("csv_text"))
     body = F.when(F.col("is_accepted"), F.regexp_extract("csv_text", f"{_HEADER}((?s).*)", 2))
     records = (
         described.select("file_name", "header_count", "places", body.alias("body"))
         .withColumn("record", F.explode_outer(F.regexp_extract_all("body", F.lit(_RECORD))))
         .where(F.col("record").rlike(r"[^ \t]"))
     )
-    widths = sorted(width for (width,) in headers.where("is_accepted").select("header_count").distinct().collect())
-    fields = F.coalesce(*(F.when(F.col("header_count") == width, _fields("record", width)) for width in widths or [1]))
-    return headers, records.withColumns({"field_count": _field_count(F.col("record")), "fields": fields})
+    return checkpoint(described.drop("csv_text")), records
 
 
 def _from_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Like `_from_archive`. Files with equally wide headers are streamed through Spark's CSV reader together."""
-    lines = spark.read.text(path, lineSep="\n")
+    """Like `_from_archive`, for files of any size."""
+    firsts, records = (found.withColumn("file", _file_key("file")) for found in read_records(spark, path))
     # A file of no bytes is in the listing but in no scan.
-    listing = local_frame(spark, [(url,) for url in lines.inputFiles()], "url string")
-    starts = lines.where("_metadata.file_block_start = 0").select(
-        _file_key("_metadata.file_path"), F.monotonically_increasing_id().alias("line_no"), "value"
-    )
-    first_filled = F.min(F.when(F.col("value").rlike(r"\S"), F.struct("line_no", "value")))
-    firsts = starts.groupBy("file").agg(
-        F.rtrim(first_filled.value, F.lit("\r")).alias("header_line"),
-        (first_filled.line_no > F.min("line_no")).alias("starts_blank"),
-    )
+    listing = local_frame(spark, [(url,) for url in spark.read.text(path).inputFiles()], "url string")
     name = F.url_decode(F.replace(F.substring_index("url", "/", -1), F.lit("+"), F.lit("%2B")))
-    listed = listing.select("url", _file_key("url"), name.alias("file_name")).join(firsts, "file", "left")
-    headers = checkpoint(_with_header(listed.fillna({"header_line": ""})))
-
-    urls_by_width = defaultdict(list)
-    for width, url in headers.where("is_accepted").select("header_count", "url").collect():
-        urls_by_width[width].append(url)
-    scans = union_all(_scan(spark, urls, width) for width, urls in (urls_by_width or {1: []}).items())
-    described = headers.select("file", "file_name", "header_count", "places", "header", "starts_blank")
-    # Where a file starts with white space, the reader takes that for the header and the header for a record.
-    is_header = F.expr("starts_blank AND transform(fields, name -> trim(coalesce(name, ''))) = header")
-    return headers, lookup(scans, described, ["file"]).where(~is_header)
-
-
-def _scan(spark: SparkSession, urls: list[str], width: int) -> DataFrame:
-    """The records of some files. The reader keeps the text of those that have fewer or more fields than `width`."""
-    slots = [f"field_{position}" for position in range(width)]
-    # Naming the line end keeps the reader from changing those inside fields; a CR before it is removed below.
-    reader = spark.read.options(**CSV_DIALECT, lineSep="\n", columnNameOfCorruptRecord="uneven")
-    reader = reader.schema(", ".join(f"{name} string" for name in (*slots, "uneven")))
-    rows = reader.csv([re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(url)) for url in urls])
-    record = F.regexp_replace("uneven", r"\A\n+|\r?\n?\z", "")
-    counted = rows.where(F.coalesce("uneven", slots[0], F.lit("")).rlike(r"\S") | F.isnull("uneven")).select(
-        _file_key("_metadata.file_path"),
-        record.alias("record"),
-        F.coalesce(_field_count(record), F.lit(width)).alias("field_count"),
-        *slots,
-    )
-    fields = (
-        f"if(field_count = {number}, nullif(regexp_replace({slot}, r'\\r\\z', ''), ''), {slot})"
-        for number, slot in enumerate(slots, 1)
-    )
-    return counted.selectExpr("file", "record", "field_count", f"array({', '.join(fields)}) AS fields")
+    listed = listing.select(_file_key("url"), name.alias("file_name")).join(firsts, "file", "left")
+    headers = checkpoint(_with_header(listed.withColumn("header_line", F.coalesce("record", F.lit("")))))
+    accepted = headers.where("is_accepted").select("file", "file_name", "header_count", "places")
+    return headers, lookup(records, accepted, ["file"]).dropna(subset="file_name")
+
+
+def _with_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add each record's `field_count`, and its `fields` at the width of its own header."""
+    widths = sorted(width for (width,) in headers.where("is_accepted").select("header_count").distinct().collect())
+    by_width = (F.when(F.col("header_count") == width, text_fields("record", width)) for width in widths or [1])
+    return records.withColumns({"field_count": _field_count(F.col("record")), "fields": F.coalesce(*by_width)})
 
 
 def _with_header(files: DataFrame) -> DataFrame:
     """From `header_line`: the names, their count, the missing ones, and the `places` of the declared ones."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "header_line"), F.lit(f",({_FIELD})"))
-    names = F.transform(fields, lambda field: F.trim(F.regexp_replace(field, r'(?s)\A"(.*)" *\z', "$1")))
     declared = constant([header for header, _, _ in EXPORT_SCHEMA], "array<string>")
     missing = F.array_except(constant(list(REQUIRED_HEADERS), "array<string>"), "header")
-    return files.withColumn("header", names).withColumns(
+    return files.withColumn("header", header_names(F.col("header_line"))).withColumns(
         {
             "header_count": F.size("header"),
             "missing_columns": missing,
@@ -180,10 +163,3 @@ def _typed(text_of: Callable[[str], Column]) -> list[Column]:
 
 def _field_count(line: Column) -> Column:
     return F.regexp_count(F.concat(F.lit(","), line), F.lit(f",{_FIELD}"))
-
-
-def _fields(line: str, width: int) -> Column:
-    """The first `width` fields of a CSV line as an array of text."""
-    slots = [f"field_{position}" for position in range(width)]
-    parsed = F.from_csv(line, ", ".join(f"{slot} string" for slot in slots), {"escape": '"'})
-    return F.transform(F.array(parsed), lambda record: F.array(*(record[slot] for slot in slots)))[0]
