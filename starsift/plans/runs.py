@@ -1,13 +1,14 @@
-"""Thresholds and rankings from the logged probabilities of earlier risk-model runs."""
+"""Thresholds and rankings from what earlier runs of the models have logged."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.jobs import run_tracking
 from starsift.operators import scores
 from starsift.operators.scores import BEST_F1, METRICS, PRECISION_FLOOR
-from starsift.runtime import checkpoint
-from starsift.sources.tables import load
+from starsift.runtime import checkpoint, scratch_path
+from starsift.sources.tables import load, table_path
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,20 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.compare_with_base(checkpoint(_test_metrics(spark, data_dir)))
 
 
+def run_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day of the sentiment model's service as a logged run, with its rank and the best run up to its date.
+
+    The current days are offered twice, as by a job that is rerun; the log keeps them once.
+    """
+    log = scratch_path(spark, "run_log")
+    for experiment in ("reference", "current", "current"):
+        run_tracking.log_daily_runs(spark, table_path(data_dir, f"scored_{experiment}"), log, experiment)
+    return run_tracking.rank_logged_runs(spark, log, scratch_path(spark, "standings")).table("standings").selectExpr(
+        *("run_name", "experiment", "run_date", "bigint(metrics.evaluated_rows) AS evaluated_rows"),
+        *("metrics.accuracy AS accuracy", "metrics.f1_macro AS f1_macro", "run_rank", "best_so_far"),
+    )
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.usable(load(spark, data_dir, "risk_scores"))
 
