@@ -1,12 +1,14 @@
 """Many binary logistic regressions, fitted in the same passes over the data.
 
-A search needs thousands of fits on narrow features. Run one by one they would each scan the data
-dozens of times. Here every pass sums the loss, gradient and Hessian of all unfinished problems,
-each problem takes a proximal Newton step, and about ten passes finish them all.
+A search needs thousands of fits. Run one by one they would each scan the data dozens of times. Here
+every pass sums the loss and its derivatives for all unfinished problems, and each then takes a step.
+Narrow problems get their whole Hessian and finish in about ten passes. What a wide problem takes
+from a pass is linear in its width; see `descent`.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -16,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starsift.ml.batches import Accumulate, matrix, sum_batches
+from starsift.ml.descent import NewtonSteps, QuasiNewtonSteps, Slope
 from starsift.runtime import cached
 
-MOST_PASSES = 200
+MOST_PASSES = 2_000
 # A fit ends when its next step promises less than this share of the objective.
 _TOLERANCE = 1e-9
 _SUFFICIENT_DECREASE = 1e-4
@@ -31,6 +34,7 @@ class Problem:
     """Minimise `c` times the class-weighted log loss, plus the L1 norm or half the squared L2 norm.
 
     The rows are those of the `groups`, the features the `columns` of their array. The intercept is free.
+    The Hessian is summed for at most `exact_columns`, which affects the number of passes but not the optimum.
     """
 
     groups: tuple[int, ...]
@@ -38,11 +42,38 @@ class Problem:
     c: float = 1.0
     penalty: str = "l2"
     class_weights: tuple[float, float] = (1.0, 1.0)
+    exact_columns: int = 64
 
     @property
     def width(self) -> int:
         return len(self.columns) + 1
 
+    @property
+    def is_narrow(self) -> bool:
+        return len(self.columns) <= self.exact_columns
+
+    @property
+    def leading(self) -> np.ndarray:
+        """The coordinates among which the Hessian is summed: the first columns and the intercept."""
+        return np.append(np.arange(min(len(self.columns), self.exact_columns)), len(self.columns))
+
+    @property
+    def sum_count(self) -> int:
+        return 2 + 2 * self.width + len(self.leading) ** 2
+
+    def sums(self, features: np.ndarray, labels: np.ndarray, point: np.ndarray) -> np.ndarray:
+        """Of some rows, end to end: their number, loss, gradient, and the Hessian's diagonal and leading square."""
+        design, weights = features[[*self.columns, -1]], np.take(self.class_weights, labels)
+        margins = point @ design
+        decay = np.exp(-np.abs(margins))
+        likelier = 1 / (1 + decay)
+        chance, curvature = np.where(margins > 0, likelier, decay * likelier), weights * decay * likelier**2
+        loss = weights @ (np.log1p(decay) + np.maximum(margins, 0) - labels * margins)
+        leading = design if self.is_narrow else design[self.leading]
+        block = (leading * curvature) @ leading.T
+        diagonal = np.diag(block) if self.is_narrow else np.einsum("fr,fr,r->f", design, design, curvature)
+        return np.concatenate([[len(labels), loss], design @ (weights * (chance - labels)), diagonal, block.ravel()])
+
 
 class Fit:
     """The state of one problem's optimisation. `point` holds the coefficients, then the intercept."""
@@ -55,8 +86,9 @@ class Fit:
         self.finished = False
         strength = np.append(np.full(len(problem.columns), 1 / problem.c), 0.0)
         self._l1, self._l2 = (strength, 0 * strength) if problem.penalty == "l1" else (0 * strength, strength)
-        self._anchor, self._anchor_objective, self._promised = self.point, np.inf, 0.0
-        self._hessian = np.eye(problem.width)
+        self._steps = (NewtonSteps if problem.is_narrow else QuasiNewtonSteps)(self._l1)
+        self._objective, self._promised, self._length = np.inf, 0.0, 1.0
+        self._hessian = None
 
     @property
     def coefficients(self) -> np.ndarray:
@@ -67,29 +99,33 @@ class Fit:
         return float(self.point[-1])
 
     def without(self, position: int) -> Fit:
-        """A new fit lacking one column, started where the curvature of this one expects its optimum."""
-        response = np.linalg.solve(self._hessian, np.eye(len(self.point))[position])
-        start = self.point - response * self.point[position] / response[position]
+        """A new fit lacking one column, started where this one's Hessian, if it has one, expects the optimum."""
         columns = self.problem.columns[:position] + self.problem.columns[position + 1 :]
-        reduced = Fit(replace(self.problem, columns=columns), np.delete(start, position))
-        reduced._hessian = np.delete(np.delete(self._hessian, position, 0), position, 1)
+        reduced = Fit(replace(self.problem, columns=columns), np.delete(self.point, position))
+        if self._hessian is not None:
+            response = np.linalg.solve(self._hessian, np.eye(len(self.point))[position])
+            reduced.point -= np.delete(response, position) * self.point[position] / response[position]
+            reduced._hessian = np.delete(np.delete(self._hessian, position, 0), position, 1)
         return reduced
 
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        """Given the sums at `point`, step on from it, or halfway back if it did not pay off."""
+    def advance(self, sums: np.ndarray) -> None:
+        """Given the `Problem.sums` of all rows at `point`, step on from it, or halfway back if it did not pay off."""
         self.passes += 1
-        point = self.point
-        objective = loss + self._l1 @ np.abs(point) + self._l2 @ point**2 / 2
-        if objective > self._anchor_objective - _SUFFICIENT_DECREASE * self._promised:
-            self.point, self._promised = (self._anchor + point) / 2, self._promised / 2
+        point, leading = self.point, self.problem.leading
+        (rows, loss), gradient, diagonal, block = np.split(sums, np.cumsum([2, len(point), len(point)]))
+        objective, self.rows_fitted = loss + self._l1 @ np.abs(point) + self._l2 @ point**2 / 2, int(rows)
+        if objective > self._objective - _SUFFICIENT_DECREASE * self._promised:
+            self._length /= 2
         else:
-            gradient = gradient + self._l2 * point
             # The small ridge keeps the system solvable when features are collinear or classes separable.
-            self._hessian = hessian + np.diag(self._l2 + 1e-12 * (1 + np.diag(hessian)))
-            self.point = _minimise_quadratic(point, gradient, self._hessian, self._l1)
-            self._anchor, self._anchor_objective = point, objective
-            self._promised = gradient @ (point - self.point) + self._l1 @ (np.abs(point) - np.abs(self.point))
-        self.finished = self._promised <= _TOLERANCE * max(1.0, self._anchor_objective)
+            ridge = self._l2 + 1e-12 * (1 + diagonal)
+            block = block.reshape(len(leading), -1) + np.diag(ridge[leading])
+            self._steps.aim(Slope(point, gradient + self._l2 * point, diagonal + ridge, leading, block))
+            self._objective, self._length, self._hessian = objective, 1.0, block if self.problem.is_narrow else None
+        self.point, self._promised = self._steps.trial(self._length)
+        self.finished = self._promised <= _TOLERANCE * max(1.0, self._objective)
+        if self.finished:
+            self._steps = None
 
 
 def fit_logistic(rows: DataFrame, fits: Sequence[Fit]) -> Sequence[Fit]:
@@ -98,6 +134,7 @@ def fit_logistic(rows: DataFrame, fits: Sequence[Fit]) -> Sequence[Fit]:
         while waiting := [fit for fit in fits if not fit.finished]:
             if any(fit.passes >= MOST_PASSES for fit in waiting):
                 raise RuntimeError(f"Logistic regression did not converge in {MOST_PASSES} passes.")
+            _start_near_relatives(fits)
             _one_pass(rows, waiting)
     return fits
 
@@ -138,15 +175,25 @@ def balanced_weights(negatives: int, positives: int) -> tuple[float, float]:
     return (total / (2 * negatives), total / (2 * positives)) if negatives and positives else (1.0, 1.0)
 
 
+def _start_near_relatives(fits: Sequence[Fit]) -> None:
+    """A fit that had to wait for room starts at the optimum of a finished one that differs only, and least, in `c`."""
+    unstarted, finished = [fit for fit in fits if not fit.passes], defaultdict(list)
+    for fit in fits:
+        if unstarted and fit.finished:
+            finished[replace(fit.problem, c=1.0)].append(fit)
+    for fit in unstarted:
+        if relatives := finished.get(replace(fit.problem, c=1.0)):
+            fit.point = min(relatives, key=lambda other: abs(math.log(other.problem.c / fit.problem.c))).point
+
+
 def _one_pass(rows: DataFrame, waiting: Sequence[Fit]) -> None:
     """Advance as many fits as one pass has room for. Their sums lie end to end in one vector."""
-    ends = np.cumsum([2 + fit.problem.width + fit.problem.width**2 for fit in waiting])
+    ends = np.cumsum([fit.problem.sum_count for fit in waiting])
     ends = ends[: max(1, np.searchsorted(ends, _PASS_DOUBLES))]
     active = waiting[: len(ends)]
     totals = sum_batches(rows, int(ends[-1]), _derivatives(active, ends))
     for fit, sums in zip(active, np.split(totals, ends[:-1])):
-        width, fit.rows_fitted = fit.problem.width, int(sums[-1])
-        fit.advance(sums[0], sums[1 : 1 + width], sums[1 + width : -1].reshape(width, width))
+        fit.advance(sums)
 
 
 def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
@@ -161,49 +208,13 @@ def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.nda
 def _derivatives(fits: Sequence[Fit], ends: np.ndarray) -> Accumulate:
     by_group = defaultdict(list)
     for fit, start, end in zip(fits, [0, *ends], ends):
-        problem = fit.problem
-        for group in problem.groups:
-            by_group[group].append((slice(start, end), [*problem.columns, -1], problem.class_weights, fit.point))
+        for group in fit.problem.groups:
+            by_group[group].append((slice(start, end), fit.problem, fit.point))
 
     def accumulate(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for group, members, features in _groups(batch):
             labels = members["outcome"].to_numpy()
-            for place, columns, class_weights, point in by_group[group]:
-                design, weights = features[columns], np.take(class_weights, labels)
-                margins = point @ design
-                decay = np.exp(-np.abs(margins))
-                likelier = 1 / (1 + decay)
-                chance = np.where(margins > 0, likelier, decay * likelier)
-                loss = weights @ (np.log1p(decay) + np.maximum(margins, 0) - labels * margins)
-                hessian = (design * (weights * decay * likelier**2)) @ design.T
-                gradient = design @ (weights * (chance - labels))
-                total[place] += np.concatenate([[loss], gradient, hessian.ravel(), [len(labels)]])
+            for place, problem, point in by_group[group]:
+                total[place] += problem.sums(features, labels, point)
 
     return accumulate
-
-
-def _minimise_quadratic(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    """Minimise the quadratic model around `start` plus a weighted L1 norm, by an active-set method.
-
-    With the signs fixed the problem is a linear system. A step ends early where a coefficient reaches
-    0; once a step completes, the zero coefficient that most wants to move is released.
-    """
-    point, signs = start.copy(), np.sign(start)
-    for _ in range(20 * len(start)):
-        free = (signs != 0) | (l1 == 0)
-        slope = gradient + hessian @ (point - start) + l1 * signs
-        step = np.zeros(len(point))
-        step[free] = -np.linalg.solve(hessian[np.ix_(free, free)], slope[free])
-        crossing = np.flatnonzero((l1 > 0) & (signs * (point + step) < 0))
-        if len(crossing):
-            lengths = -point[crossing] / step[crossing]
-            point += lengths.min() * step
-            point[crossing[lengths.argmin()]] = signs[crossing[lengths.argmin()]] = 0
-            continue
-        point += step
-        slope = gradient + hessian @ (point - start)
-        urge = np.where(free, 0.0, np.abs(slope) - l1 * (1 + 1e-9))
-        if urge.max() <= 0:
-            break
-        signs[urge.argmax()] = -np.sign(slope[urge.argmax()])
-    return point

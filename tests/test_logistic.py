@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -62,3 +64,23 @@ def test_separable_and_single_class_data_still_converge(spark):
         scored = predict(rows, [(0, number, fit) for number, fit in enumerate(fits)]).toPandas()
         assert len(scored) == 8
         np.testing.assert_allclose(scored.probability, scored.outcome, atol=0.01)
+
+
+def test_wide_problems_reach_the_newton_optimum_with_traffic_linear_in_their_width(spark, monkeypatch):
+    chance = np.random.default_rng(4)
+    x = chance.normal(size=(400, 150)) * np.geomspace(5, 0.05, 150)
+    y = (chance.random(400) < sigmoid(x @ chance.normal(size=150) / 8)).astype(int)
+    wide = [Problem((0,), tuple(range(150)), c, penalty, (0.7, 2.0)) for penalty in ("l1", "l2") for c in (0.3, 0.33)]
+    exact = [Fit(replace(problem, exact_columns=150)) for problem in wide]
+    for fit in exact:
+        while not fit.finished:
+            fit.advance(fit.problem.sums(np.vstack([x.T, np.ones(400)]), y, fit.point))
+
+    monkeypatch.setattr("starsift.ml.logistic._PASS_DOUBLES", 2 * wide[0].sum_count + 1)
+    first_l1, later_l1, first_l2, later_l2 = fits = [Fit(problem) for problem in wide]
+    fit_logistic(stored(spark, x, y).coalesce(1), [first_l1, first_l2, later_l2, later_l1])
+    for fit, newton in zip(fits, exact):
+        found, expected = (sigmoid(x @ one.coefficients + one.intercept) for one in (fit, newton))
+        np.testing.assert_allclose(found, expected, atol=1e-3)
+    assert later_l1.passes + later_l2.passes < first_l1.passes + first_l2.passes
+    assert Problem((0,), tuple(range(4_667))).sum_count < 3 * 4_667
