@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant
-from starsift.functions.text import tokens
+from starsift.ml.evidence import ClassEvidence
 from starsift.ml.text_models import TrainingSet, class_sizes, with_class_numbers
 from starsift.operators.columns import tagged_union
 from starsift.operators.performance import class_metrics, confusion_counts, confusion_matrix, overall_metrics
@@ -22,17 +22,11 @@ from starsift.runtime import checkpoint, concurrently
 # What a sentiment model has to reach on test.
 QUALITY_TARGETS = {"accuracy": 0.80, "macro_precision": 0.75, "macro_recall": 0.75, "macro_f1": 0.75, "roc_auc": 0.80}
 
-# Trees bin every feature of every row, so for the forest all terms are hashed into this many features.
-FOREST_WIDTH = 1024
-# A split peels off the texts of one term, so trees must be deep. The least weight of a leaf bounds their size.
-FOREST_SETTINGS = {
-    "numTrees": 16,
-    "maxDepth": 30,
-    "minWeightFractionPerNode": 0.002,
-    "maxBins": 4,
-    "featureSubsetStrategy": "0.1",
-}
-_FOREST_ROWS_PER_TASK = 10_000
+# The forest sees a few dense features, in which all terms have a part, so shallow trees suffice.
+FOREST_SETTINGS = {"numTrees": 16, "maxDepth": 7, "minInstancesPerNode": 2, "featureSubsetStrategy": "0.5"}
+# Bagging follows the layout of the rows, so to make it repeatable that depends on their size alone, not on the cluster.
+_FOREST_TASK_BYTES = 32 * 1024 * 1024
+_LEAST_FOREST_TASKS = 4
 
 
 def compare_classifiers(train: DataFrame, test: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -70,27 +64,22 @@ def _test_predictions(train: DataFrame, test: DataFrame, seed: int) -> DataFrame
     learners = {
         "logistic_regression": lambda: words.logistic_regression("class_weight").predict(test, "text", keys),
         "naive_bayes": lambda: words.naive_bayes("class_weight").predict(test, "text", keys),
-        "random_forest": partial(_forest_predictions, train, test, sizes, seed),
+        "random_forest": partial(_forest_predictions, words, sum(sizes.values()), test, keys, seed),
     }
     scored = concurrently(train.sparkSession, learners.values())
     alike = {name: rows.select(*keys, "prediction", "probabilities") for name, rows in zip(learners, scored)}
     return checkpoint(tagged_union("model_name", **alike))
 
 
-def _forest_predictions(train: DataFrame, test: DataFrame, sizes: dict[str, float], seed: int) -> DataFrame:
-    # Bagging and the choice of split points follow the layout of the rows, so that is fixed to make them repeatable.
-    tasks = int(sum(sizes.values())) // _FOREST_ROWS_PER_TASK + 1
-    train = train.repartition(tasks, "text_id").sortWithinPartitions("text_id")
-    hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=FOREST_WIDTH)
-    train, test = (hashing.transform(rows.withColumn("tokens", tokens("text"))) for rows in (train, test))
+def _forest_predictions(words: TrainingSet, rows: int, test: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    evidence, features = ClassEvidence(words), array_to_vector("evidence").alias("features")
+    tasks = max(math.ceil(rows * 8 * evidence.width / _FOREST_TASK_BYTES), _LEAST_FOREST_TASKS)
+    labelled = with_class_numbers(evidence.out_of_fold(), words.classes)
+    train = labelled.repartition(tasks, "text_id").sortWithinPartitions("text_id")
     # Without being told their number, the forest refuses more than a hundred classes.
-    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(sizes)}})
-    stages = [
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        RandomForestClassifier(weightCol="class_weight", seed=seed, **FOREST_SETTINGS),
-    ]
-    forest = Pipeline(stages=stages).fit(checkpoint(train.select(label, "class_weight", "counts")))
-    predicted = F.get(constant(list(sizes), "array<string>"), F.col("prediction").cast("int"))
-    scored = forest.transform(test)
+    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(words.classes)}})
+    learner = RandomForestClassifier(weightCol="class_weight", seed=seed, **FOREST_SETTINGS)
+    forest = learner.fit(checkpoint(train.select(label, "class_weight", features)))
+    predicted = F.get(constant(words.classes, "array<string>"), F.col("prediction").cast("int"))
+    scored = forest.transform(evidence.transform(test, "text", keys).select(*keys, features))
     return scored.withColumns({"prediction": predicted, "probabilities": vector_to_array("probability")})

@@ -8,7 +8,8 @@ import pytest
 from starsift.jobs import sentiment as jobs
 from starsift.jobs.monitoring import monitor_performance
 from starsift.ml.comparison import compare_classifiers
-from starsift.ml.text_models import TextClassifier, fit_logistic_regression, fit_naive_bayes, labelled
+from starsift.ml.evidence import SMOOTHING, ClassEvidence
+from starsift.ml.text_models import TextClassifier, TrainingSet, fit_logistic_regression, fit_naive_bayes, labelled
 from starsift.operators.words import clean_text
 from starsift.plans import text as queries
 from starsift.runtime import BROADCAST_BYTES, BROADCAST_COEFFICIENTS
@@ -43,6 +44,7 @@ def models(spark, tmp_path_factory):
 def test_logistic_regression_reaches_the_optimum(spark, odd_dir, limits, monkeypatch):
     monkeypatch.setattr("starsift.ml.softmax.BLOCK_ENTRIES", 1_500)
     monkeypatch.setattr("starsift.ml.softmax.SHARD_COEFFICIENTS", 300)
+    monkeypatch.setattr("starsift.ml.exchange.FAN_IN", 2)
     train = pd.read_parquet(f"{odd_dir}/labelled_texts.parquet").dropna()
     new = pd.read_parquet(f"{odd_dir}/recent_reviews.parquet").dropna(subset="review_text").sort_values("row_no")
     known, unknown = tfidf_matrices(train.review_text.tolist(), new.review_text.tolist())
@@ -80,6 +82,30 @@ def test_every_compared_model_learns_from_terms_that_are_not_among_the_commonest
     )
 
 
+def test_the_evidence_of_a_text_equals_a_dense_one_from_the_folds_without_it(spark):
+    """Made-up texts, each with a word of its own that would give its class away, and one of them twice."""
+    chance = random.Random(2)
+    rows = [(f"own{n} " + " ".join(chance.choices(["aa", "bb", "cc", "dd"], k=n % 5)), f"c{n % 3}") for n in range(40)]
+    rows.append(rows[7])
+    words = TrainingSet(texts(spark, *rows), pairs=True)
+    evidence, new = ClassEvidence(words, folds=3), ["aa own1 unseen", "unseen", ""]
+    known, unknown = tfidf_matrices([text for text, _ in rows], new)
+    members = pd.get_dummies([target for _, target in rows]).to_numpy(float)
+
+    def dense(weights: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        mass = known[seen].T @ members[seen] + SMOOTHING
+        others = mass.sum(axis=1, keepdims=True) - mass
+        ratios = np.log(mass / mass.sum(axis=0)) - np.log(others / others.sum(axis=0))
+        return weights @ np.hstack([ratios, ratios**3])
+
+    folds = np.array(words.bags.orderBy("text_id").selectExpr("pmod(hash(_terms), 3)").collect()).ravel()
+    found = [row.evidence for row in evidence.out_of_fold().orderBy("text_id").collect()]
+    np.testing.assert_allclose(found, [dense(row, folds != fold) for row, fold in zip(known, folds)], atol=1e-5)
+    applied = evidence.transform(spark.createDataFrame(enumerate(new), "id long, text string"), "text", ["id"])
+    found = [row.evidence for row in applied.orderBy("id").collect()]
+    np.testing.assert_allclose(found, dense(unknown, folds >= 0), atol=1e-5)
+
+
 def test_a_faint_signal_is_still_fitted(spark):
     train, labels, new = ["same " * 6 + "up", "same " * 6 + "down"], ["b", "a"], ["up"]
     known, unknown = tfidf_matrices(train, new)
