@@ -19,8 +19,10 @@ from starsift.jobs import (
     monitoring,
     risk,
     risk_upkeep,
+    run_tracking,
     sentiment,
     sentiment_studies,
+    store,
 )
 from starsift.ml.tuning import CAMPAIGN, Search
 from starsift.runtime import build_session
@@ -29,6 +31,8 @@ from starsift.streaming import jobs as streams
 
 JOBS = (
     cleaning.ingest_exports,
+    store.load_review_store,
+    store.merge_review_batch,
     cleaning.deduplicate_reviews,
     cleaning.merge_spellings,
     cleaning.rebalance_reviews,
@@ -50,6 +54,8 @@ JOBS = (
     risk.explain_risk_model,
     risk.score_risk_batch,
     risk_upkeep.audit_risk_model,
+    risk_upkeep.explain_risk_scores,
+    risk_upkeep.backtest_risk_model,
     risk_upkeep.refresh_risk_model,
     sentiment.train_sentiment_models,
     sentiment.fit_sentiment_model,
@@ -57,6 +63,8 @@ JOBS = (
     sentiment.score_sentiment_batch,
     sentiment_studies.find_rating_mismatches,
     sentiment_studies.study_class_imbalance,
+    run_tracking.log_daily_runs,
+    run_tracking.rank_logged_runs,
     monitoring.monitor_drift,
     monitoring.monitor_quality,
     monitoring.monitor_performance,

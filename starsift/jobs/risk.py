@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from starsift.operators.performance import class_metrics, confusion_counts
 from starsift.operators.reviews import concatenate
 from starsift.operators.sampling import FOLDS, SEED, TEST, TRAIN, part, stratified_split, verify_disjoint
 from starsift.operators.scores import binary_metrics, class_report, compare_with_base, leaderboard
-from starsift.runtime import checkpoint, local_frame
+from starsift.runtime import checkpoint, concurrently, local_frame
 from starsift.sources.exports import read_reviews
 from starsift.sources.releases import Release, latest, publish
 
@@ -105,9 +106,9 @@ def tune_risk_model(
         tables["base_comparison"] = compare_with_base(ranking, BASE.name)
     with publish(spark, output) as release:
         release.write(tables)
-        for name, model in results.winners.items():
-            model.save_to(release, f"models/{name}")
-        results.winners[ranking.where("is_best").head().run_name].save_to(release)
+        models = {f"models/{name}": model for name, model in results.winners.items()}
+        models["model"] = results.winners[ranking.where("is_best").head().run_name]
+        concurrently(spark, [partial(model.save_to, release, name) for name, model in models.items()])
     return release
 
 

@@ -1,4 +1,4 @@
-"""Look after a saved risk model: examine it, and replace it when new reviews make a better one."""
+"""Look after the risk model: examine it, explain its scores, replay it, and replace it by a better one."""
 
 from __future__ import annotations
 
@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs.risk import split_risk_dataset
-from starsift.ml.explanation import component_map, component_summary, filter_decisions, permutation_importance
-from starsift.ml.risk import RiskClassifier, RiskModel
+from starsift.ml.backtest import replay_by_year
+from starsift.ml.explanation import (
+    component_map,
+    component_summary,
+    filter_decisions,
+    permutation_importance,
+    score_reasons,
+)
+from starsift.ml.risk import RiskClassifier, RiskModel, RiskSettings
 from starsift.ml.tuning import CrossValidation
 from starsift.operators.columns import stack_numbers, tagged_union, union_all
 from starsift.operators.panel import KEYS, LABEL, monthly_totals, risk_dataset
@@ -75,6 +82,35 @@ def audit_risk_model(
     return release
 
 
+def explain_risk_scores(spark: SparkSession, model: str, reviews: str, output: str, seed: int = SEED) -> Release:
+    """Write the `reasons` for every product-month's score: how far each input column raises or lowers its log-odds.
+
+    `model` is the output of training or tuning, and `seed` the one that it was split by. `inputs` sums up each
+    column's mean effect, and for how many product-months it is the first reason.
+    """
+    rows = split_risk_dataset(read_reviews(spark, reviews), seed)
+    reasons = score_reasons(RiskModel.load_from(latest(spark, model)), part(rows, TRAIN), rows, [*KEYS, "split"])
+    with publish(spark, output) as release:
+        release.write({"reasons": reasons})
+        effects = F.expr("avg(abs(contribution)) AS mean_effect"), F.expr("count_if(reason_rank = 1) AS first_reasons")
+        release.write({"inputs": release.table("reasons").groupBy("column_name").agg(*effects)})
+    return release
+
+
+def backtest_risk_model(
+    spark: SparkSession, reviews: str, output: str, settings: RiskSettings = RiskSettings()
+) -> Release:
+    """Score every year by a model fitted on the years before it, to see how well it would have warned in service.
+
+    `predictions` has every dated product-month, and `years` the confusion counts and metrics of each scored year.
+    """
+    predictions = replay_by_year(risk_dataset(read_reviews(spark, reviews), point_in_time=True), settings)
+    with publish(spark, output) as release:
+        release.write({"predictions": predictions})
+        release.write({"years": _metrics(release.table("predictions").dropna(subset="probability"), ["test_year"])})
+    return release
+
+
 def refresh_risk_model(
     spark: SparkSession, history: str, batch: str, output: str, held_out_share: float = 0.25, seed: int = SEED
 ) -> Release:

@@ -11,16 +11,17 @@ the largest of those levels until the share is reached. The components are never
 from __future__ import annotations
 
 import json
+import math
 import threading
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import double
+from starsift.functions.expressions import constant, double
 from starsift.functions.text import fill_text
 from starsift.ml.batches import arrays, matrix, sum_batches
 from starsift.ml.encoding import LEVEL, level_counts
@@ -39,6 +40,7 @@ _SHARE_TOLERANCE = 1e-10
 _MOST_ITERATIONS = 12
 # One decomposition already uses every core; those of several folds at once would only obstruct each other.
 _ONE_AT_A_TIME = threading.Lock()
+_ENTRIES_PER_TASK = 250_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,23 +81,38 @@ class Components:
             frame = self.space.with_linear(frame, f"pc{number}", vector, offset)
         return frame
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per `component` with its shares of the variance and its `vector`, dealt over the tasks.
+
+        The matrix goes to Spark as Arrow buffers, and whatever is made of its entries is made on the executors.
+        """
+        columns = {
+            "component": np.arange(1, len(self) + 1, dtype=np.int32),
+            "explained_ratio": self.ratios,
+            "cumulative_ratio": self.ratios.cumsum(),
+            "vector": arrays(self.vectors.T),
+        }
+        batches = pa.table(columns).to_batches(math.ceil(_ENTRIES_PER_TASK / max(len(self.vectors), 1)))
+        table = pa.Table.from_batches(batches, pa.table(columns).schema)
+        return spark.createDataFrame(table).repartition(max(len(batches), 1), "component")
+
+    def named_loadings(self) -> Column:
+        """For a row of `table`: the `feature` and `loading` of each selected feature."""
+        names = [name if is_selected else None for name, is_selected in zip(self.space.names, self.selected)]
+        zipped = F.arrays_zip(constant(names, "array<string>").alias("feature"), F.col("vector").alias("loading"))
+        return F.filter(zipped, lambda entry: entry.feature.isNotNull())
+
     def loadings(self, spark: SparkSession) -> DataFrame:
         """One row per component and selected feature."""
-        names, cumulative = self.space.names, self.ratios.cumsum()
-        rows = [
-            (number + 1, names[feature], self.vectors[feature, number], self.ratios[number], cumulative[number])
-            for number in range(len(self))
-            for feature in np.flatnonzero(self.selected)
-        ]
-        schema = "component int, feature string, loading double, explained_ratio double, cumulative_ratio double"
-        return local_frame(spark, rows, schema)
+        entries = F.inline(self.named_loadings())
+        return self.table(spark).select("component", entries, "explained_ratio", "cumulative_ratio")
 
     def save_to(self, release: Release, name: str) -> None:
         space = {field: value for field, value in vars(self.space).items() if field != "rare"}
-        document = json.dumps(vars(self) | {"space": space}, default=np.ndarray.tolist)
+        document = json.dumps(vars(self) | {"space": space, "vectors": None}, default=np.ndarray.tolist)
         release.write_document(f"{name}/components.json", document)
-        if self.space.rare:
-            release.write({f"{name}/rare_levels": self.space.rare.table})
+        rare = {f"{name}/rare_levels": self.space.rare.table} if self.space.rare else {}
+        release.write({f"{name}/vectors": self.table(release.spark), **rare})
 
     @classmethod
     def load_from(cls, release: Release, name: str) -> Components:
@@ -104,6 +121,10 @@ class Components:
         space["levels"] = [Level(*level) for level in space["levels"]]
         if space["rare_width"]:
             space["rare"] = LookupTable(release.table(f"{name}/rare_levels"), LEVEL)
+        # Models saved by earlier versions have their vectors in the document.
+        if stored["vectors"] is None:
+            rows = release.table(f"{name}/vectors").toArrow().sort_by("component")["vector"].combine_chunks()
+            stored["vectors"] = matrix(rows).reshape(len(rows), len(stored["selected"])).T.copy()
         fields = {field: np.array(value) if isinstance(value, list) else value for field, value in stored.items()}
         return cls(FeatureSpace(**space), **fields)
 

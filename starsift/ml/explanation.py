@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant, double
@@ -15,15 +18,21 @@ from starsift.operators.sampling import SEED, shuffled
 from starsift.operators.scores import MEAN_DECIMALS, decision_metrics
 from starsift.runtime import checkpoint, parallelism
 
+# The name under which the pressure, which is made of two inputs, is given as a reason.
+PRESSURE_REASON = "helpfulness_pressure"
+
 _UNSHUFFLED = -1
 
 
 def component_summary(spark: SparkSession, model: RiskModel, top: int = 10) -> DataFrame:
     """One row per component: its variance share, its coefficient, and its features of largest loading."""
-    loadings = model.components.loadings(spark).withColumn("size", F.round(F.abs("loading"), MEAN_DECIMALS))
-    summary = loadings.groupBy("component", "explained_ratio", "cumulative_ratio").agg(
-        F.expr(f"slice(sort_array(collect_list(struct(-size, feature, size))), 1, {top}) AS top")
-    )
+
+    def ranked(entry: Column) -> Column:
+        size = F.round(F.abs(entry.loading), MEAN_DECIMALS)
+        return F.struct((-size).alias("order"), entry.feature.alias("feature"), size.alias("size"))
+
+    largest_first = F.sort_array(F.transform(model.components.named_loadings(), ranked))
+    summary = model.components.table(spark).withColumn("top", F.slice(largest_first, 1, top)).drop("vector")
     coefficient = F.get(constant(model.coefficients.tolist(), "array<double>"), F.col("component") - 1)
     return summary.select(
         "component",
@@ -55,6 +64,35 @@ def component_map(model: RiskModel, train: DataFrame, rows: DataFrame) -> DataFr
     return placed.select("_kept.*", *(name for name in ("pc1", "pc2") if name in placed.columns))
 
 
+def score_reasons(model: RiskModel, train: DataFrame, rows: DataFrame, keep: Sequence[str] = KEYS) -> DataFrame:
+    """For each of `rows` and each input `column_name`: its `contribution` to the `log_odds`, and its `reason_rank`.
+
+    The log-odds are a sum of one part per input, made of all features derived from it. A contribution is that part less
+    its mean over `train`, so a row's contributions lead from `base_log_odds`, the mean there, to its own. They are
+    ranked by size within the row, before it is split, so nothing is shuffled.
+    """
+    sources = {name: derived_names(name) for name in model.inputs} | {PRESSURE_REASON: [PRESSURE, HIGH_PRESSURE]}
+    parts = {f"_part{place}": features for place, features in enumerate(sources.values())}
+
+    def itemised(frame: DataFrame) -> DataFrame:
+        return model.components.space.with_weighted_sums(model.prepare(frame, keep), model.weights, parts)
+
+    def reason(part: Column, place: Column) -> Column:
+        contribution = part - constant(means, "array<double>")[place]
+        name = constant(list(sources), "array<string>")[place]
+        return F.struct((-F.abs(contribution)).alias("order"), name.alias("name"), contribution.alias("contribution"))
+
+    means = list(itemised(train).agg(*map(F.avg, parts)).head())
+    log_odds = f"{' + '.join(parts)} + {double(model.offset)} AS log_odds"
+    scored = itemised(rows).selectExpr("_kept.*", f"array({', '.join(parts)}) AS parts", log_odds)
+    ranked = F.posexplode(F.sort_array(F.transform("parts", reason))).alias("place", "reason")
+    return model.with_decision(scored, "log_odds").select("*", ranked).selectExpr(
+        *(*keep, "reason.name AS column_name", "probability", "log_odds"),
+        f"{double(model.offset + math.fsum(means))} AS base_log_odds",
+        *("reason.contribution", "place + 1 AS reason_rank"),
+    )
+
+
 def permutation_importance(model: RiskModel, rows: DataFrame, repeats: int = 20, seed: int = SEED) -> DataFrame:
     """How far F1 falls when one input column is shuffled across all rows: mean, deviation and rank."""
     scored = shuffled_scores(model, rows, repeats, seed).withColumn("predicted", F.expr("prediction = 1"))

@@ -98,3 +98,20 @@ def risk_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = run_job(risk.train_risk_model, spark, data_dir, "reviews").output
     history, batch = table_path(data_dir, "reviews"), table_path(data_dir, "recent_reviews")
     return risk_upkeep.refresh_risk_model(spark, history, batch, store).table("evaluations")
+
+
+def risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product-month's risk by a model that knew only the earlier years, with its year's F1 and ROC-AUC."""
+    release = run_job(risk_upkeep.backtest_risk_model, spark, data_dir, "reviews")
+    predictions = release.table("predictions")
+    years = release.table("years").selectExpr("test_year", "f1 AS year_f1", "roc_auc AS year_roc_auc")
+    return predictions.join(F.broadcast(years), "test_year", "left").select(*predictions.columns, *years.columns[1:])
+
+
+def risk_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input column raises or lowers each product-month's risk, largest effect first."""
+    model = run_job(risk.train_risk_model, spark, data_dir, "reviews").output
+    reviews, output = table_path(data_dir, "reviews"), scratch_path(spark, "risk_reasons")
+    return risk_upkeep.explain_risk_scores(spark, model, reviews, output).table("reasons").select(
+        *KEYS, "column_name", "split", "probability", "log_odds", "base_log_odds", "contribution", "reason_rank"
+    )
