@@ -44,10 +44,10 @@ def pearson_pairs(frame: DataFrame, columns: Sequence[str], high: float = HIGH_C
 def spearman_pairs(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Spearman's correlation of each pair of columns, ranking within the rows that have both.
 
-    Rows are never ranked one by one: each distinct value gets the mean rank of its ties from
-    running totals, and the correlation is weighted by how often each pair of values occurs.
+    Rows are only counted, once. Each distinct value gets the mean rank of its ties from running
+    totals, and the correlation is weighted by how often each pair of values occurs.
     """
-    cells = checkpoint(_complete_pairs(frame, columns).groupBy(*_PAIR, "a", "b").agg(F.count("a").alias("cell")))
+    cells = checkpoint(_complete_cells(frame, sorted(columns)))
     margins = cells.unpivot([*_PAIR, "cell"], ["a", "b"], "side", "value").groupBy(*_PAIR, "side", "value")
     ranks = running_totals(margins.agg(F.sum("cell").alias("n")), [*_PAIR, "side"], ["value"], ["n"])
     centred = ranks.selectExpr(*_PAIR, "side", "value", "(2 * n_upto - n - n_total) / 2 AS rank")
@@ -128,10 +128,25 @@ def _pairs(frame: DataFrame, columns: Sequence[str], data_type: str) -> DataFram
     return frame.select(F.stack(F.lit(len(cells) // 4), *cells).alias(*_PAIR, "a", "b"))
 
 
-def _complete_pairs(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Incomplete pairs are blanked rather than dropped, so a pair without any complete row is still reported."""
-    pairs = _pairs(frame, sorted(columns), "double")
-    return pairs.selectExpr(*_PAIR, "if(b IS NULL, NULL, a) AS a", "if(a IS NULL, NULL, b) AS b")
+def _complete_cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows, as `cell`, per pair of columns and of their values: grouping sets over one joint count.
+
+    Incomplete cells are blanked rather than dropped, so a pair without any complete row is still reported.
+    """
+    slots = {name: f"_value_{place}" for place, name in enumerate(columns)}
+    joint = frame.groupBy(*(column(name).cast("double").alias(slot) for name, slot in slots.items())).count()
+    sets = joint.groupingSets([list(pair) for pair in combinations(slots.values(), 2)], *slots.values())
+    sides = (
+        F.when(F.grouping(slot) == 0, F.struct(F.lit(name).alias("name"), F.col(slot).alias("value")))
+        for name, slot in slots.items()
+    )
+    counted = sets.agg(F.sum("count").alias("rows"), F.array(*sides).alias("sides"))
+    return counted.select("rows", F.array_compact("sides").alias("pair")).selectExpr(
+        *("pair[0].name AS name_a", "pair[1].name AS name_b"),
+        "if(pair[1].value IS NULL, NULL, pair[0].value) AS a",
+        "if(pair[0].value IS NULL, NULL, pair[1].value) AS b",
+        "if(pair[0].value IS NULL OR pair[1].value IS NULL, 0, rows) AS cell",
+    )
 
 
 def _inflation_factors(gram: np.ndarray) -> list[float | None]:

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -135,3 +137,8 @@ def test_approximate_cardinality_of_the_reviews(spark, odd_dir):
 
 def test_approximate_cardinality_of_many_values(spark):
     assert approx_cardinality(spark.range(500_000)).head().distinct_estimate == pytest.approx(500_000, rel=0.03)
+
+
+def test_spearman_counts_the_rows_before_it_forms_any_pair(spark, stored_plans):
+    association.spearman_pairs(spark.range(50).selectExpr("id % 2 AS a", "id % 3 AS b", "id % 5 AS c"), ["a", "b", "c"])
+    assert not re.search("Generate|Expand", stored_plans[0].rpartition("HashAggregate")[2])
