@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column, quoted
-from starsift.runtime import measured_checkpoint, parallelism
+from starsift.runtime import BROADCAST_BYTES, measured_checkpoint, parallelism
 
 # At most this many keys are salted, so each of the others holds under a thousandth of the rows.
 HOT_KEYS = 1_000
@@ -76,6 +76,17 @@ def salted_join(
     return dealt.drop("_ways").join(copied.drop("_ways"), [key, "_salt"], how).drop("_salt")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Before a join with the stored `wanted`: `rows` without those that it would drop, so that they are not shuffled.
+
+    That takes a broadcast of the keys' hashes. If their measured size is too large for one, all rows pass.
+    """
+    if 16 * wanted.count() > BROADCAST_BYTES.of(rows):
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def with_offsets(
     frame: DataFrame, name: str, weight: Column, group: Sequence[str], order: Sequence[str], order_bits: int
 ) -> DataFrame:

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import column
 from starsift.llm.arrays import Ragged, distinct, offsets_of, text_portions
 from starsift.llm.components import component_roots, unite
-from starsift.llm.frames import packed, row_key, salted_join, stored, unpacked
+from starsift.llm.frames import packed, row_key, salted_join, sieved, stored, unpacked
 from starsift.llm.hashing import shingle_hashes
 from starsift.llm.minhash import BayesianPruner, Similarity
 from starsift.llm.tiles import map_tiles, pairs
+from starsift.operators.columns import union_all
 from starsift.runtime import parallelism
 
 # A block holds up to about this many texts, where a text counts once for every `_TEXT_BYTES` bytes that it has begun.
@@ -36,6 +37,8 @@ BLOCK_TEXTS = 1024
 _TEXT_BYTES = 4096
 # To give every task a share of a large group, its blocks are made smaller, but not smaller than this.
 _SMALL_BLOCK_TEXTS = 64
+# Where only the classes are wanted, pairs are verified in small steps, and those connected by then are skipped.
+_PAIRS_BETWEEN_MERGES = 2048
 
 
 def jaccard_classes(
@@ -53,13 +56,8 @@ def jaccard_classes(
     at the threshold is linked. Repeated rows are copies like any other, null ids count as the largest, other columns
     are ignored, and an empty table gives an empty result.
     """
-    rows = _keyed(docs, id_column, text_column)
-    signed, texts = _signed(rows, similarity)
-    classes = texts.join(_linked(rows, texts, similarity, block_texts), "key", "left").selectExpr(
-        "digest", "coalesce(leader, key) AS leader", "coalesce(links, 0) + count - 1 AS links"
-    )
-    members = salted_join(signed, classes.where("links > 0"), "digest", "left", sizes=texts, salt="key")
-    return members.selectExpr("key.id AS doc_id", "coalesce(leader, key).id AS class_id", "coalesce(links, 0) AS links")
+    members = _members(_keyed(docs, id_column, text_column), similarity, block_texts, count_links=True)
+    return members.selectExpr("key.id AS doc_id", "leader.id AS class_id", "links")
 
 
 def drop_near_duplicates(
@@ -68,14 +66,44 @@ def drop_near_duplicates(
     block_texts: int = BLOCK_TEXTS,
     id_column: str = "doc_id",
     text_column: str = "text",
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each class of `jaccard_classes`: one with the smallest id."""
+    """Exactly one row, unchanged, of each class of `jaccard_classes`: one with the smallest id.
+
+    Deleting repeated lines takes from a near copy just what made it similar. `originals` has the documents as they were
+    before that. A document whose lines are what is left of the only original with its id is compared in both versions,
+    and goes if either is in a class with an earlier document.
+    """
     rows = _keyed(docs, id_column, text_column)
-    _, texts = _signed(rows, similarity)
-    followers = _linked(rows, texts, similarity, block_texts).where("key != leader")
-    leaders = texts.select("key").join(followers, "key", "left_anti")
+    versions = [rows] if originals is None else [rows, _uncut(rows, _keyed(originals, id_column, text_column))]
+    numbered = (one.withColumn("key", F.col("key").withField("version", F.lit(n))) for n, one in enumerate(versions))
+    members = _members(union_all(numbered), similarity, block_texts, count_links=False)
+    own, leading = (F.col(name).dropFields("version") for name in ("key", "leader"))
+    followers = members.where(own != leading).select(own.alias("key")).distinct()
     distinct_rows = packed(docs, key=row_key(id_column, text_column)).dropDuplicates(["key"])
-    return unpacked(distinct_rows.join(leaders, "key"))
+    return unpacked(distinct_rows.join(followers, "key", "left_anti"))
+
+
+def _uncut(rows: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `key` and the original `text` of each row that has lost lines. No other text is shuffled."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    versions = originals.groupBy("key.id").agg(F.min("key.content").alias("only"), F.max("key.content").alias("last"))
+    outlines = rows.select("key", "key.id", lines.alias("lines")).distinct()
+    changed = stored(outlines.join(versions.where("only = last"), "id").where("key.content != only"))
+    texts = sieved(originals.select("key.id", "text"), changed, "id").dropDuplicates(["id"])
+    return stored(texts.join(changed, "id").where(F.size(F.array_except("lines", lines)) == 0).select("key", "text"))
+
+
+def _members(rows: DataFrame, similarity: Similarity, block_texts: int, count_links: bool) -> DataFrame:
+    """Each row's `key`, its class's smallest key as `leader`, and its `links`: all, or just enough for the classes."""
+    signed, texts = _signed(rows, similarity)
+    surviving = _surviving(_in_blocks(_with_shared_buckets(texts, similarity), block_texts), similarity, block_texts)
+    linked = _with_leaders(stored(_verified(rows, stored(surviving), similarity, count_links)))
+    classes = texts.join(linked, "key", "left").selectExpr(
+        "digest", "coalesce(leader, key) AS leader", "coalesce(links, 0) + count - 1 AS links"
+    )
+    members = salted_join(signed, classes.where("links > 0"), "digest", "left", sizes=texts, salt="key")
+    return members.selectExpr("key", "coalesce(leader, key) AS leader", "coalesce(links, 0) AS links")
 
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -92,12 +120,6 @@ def _signed(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     return signed.drop("signature"), stored(texts)
 
 
-def _linked(rows: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """For each text that is similar to another: its `key`, its `links`, and its class's smallest key as `leader`."""
-    candidates = _in_blocks(_with_shared_buckets(texts, similarity), block_texts)
-    return _with_leaders(stored(_verified(rows, _surviving(candidates, similarity, block_texts), similarity)))
-
-
 def _signature(similarity: Similarity) -> Column:
     """The MinHash `values` of the column `text`, and its `weight` in a block."""
 
@@ -148,12 +170,12 @@ def _surviving(candidates: DataFrame, similarity: Similarity, block_texts: int)
     return pruned.groupBy("key").agg(F.max("count"), F.max("block"), partners).toDF(*pruned.columns)
 
 
-def _verified(rows: DataFrame, surviving: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(rows: DataFrame, surviving: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """For each linked text: its `links` to rows with other texts, and the sorted `roots` that it got in its tiles."""
-    fetched = rows.dropDuplicates(["key"]).join(surviving, "key")
+    fetched = sieved(rows, surviving, "key").dropDuplicates(["key"]).join(surviving, "key")
     fetched = fetched.withColumn("partner", F.explode("partners")).drop("partners")
     schema = fetched.select("key", F.col("key").alias("root"), F.col("count").alias("links")).schema
-    verify = partial(_verify, similarity=similarity)
+    verify = partial(_verify, similarity=similarity, count_links=count_links)
     found = map_tiles(fetched, F.col("block"), F.col("partner"), verify, schema, "text")
     return found.groupBy("key").agg(F.sum("links").alias("links"), F.sort_array(F.collect_set("root")).alias("roots"))
 
@@ -185,15 +207,16 @@ def _prune(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     return tiles.select(["key", "count", "block"]).take(rows).append_column("partners", partners)
 
 
-def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+def _verify(tiles: pa.RecordBatch, similarity: Similarity, count_links: bool) -> pa.RecordBatch:
     """Find the surviving pairs of the tiles again, which costs less than sending them, and compare their shingles."""
     shingles = [shingle_hashes(some, similarity.shingle_words) for some in text_portions(tiles["text"])]
     signatures = np.vstack([similarity.signatures(some) for some in shingles])
     sets = _ShingleSets([distinct(row) for some in shingles for row in some.rows()])
     copies, pruner = tiles["count"].to_numpy(), BayesianPruner(similarity)
     links, roots = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
-    for candidates in pairs(tiles):
-        left, right = pruner.survivors(signatures, *candidates)
+    for left, right in pairs(tiles) if count_links else pairs(tiles, _PAIRS_BETWEEN_MERGES):
+        matters = count_links | (roots[left] != roots[right])
+        left, right = pruner.survivors(signatures, left[matters], right[matters])
         similar = sets.jaccard(left, right) >= similarity.threshold
         left, right = left[similar], right[similar]
         np.add.at(links, left, copies[right])

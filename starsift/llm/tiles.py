@@ -43,7 +43,7 @@ def map_tiles(
     return ordered.mapInArrow(lambda batches: map(compare, _whole_tiles(batches, largest_column)), schema)
 
 
-def pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def pairs(tiles: pa.RecordBatch, at_once: int = _PAIRS_AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of some whole tiles, as left and right row numbers. Pairs with the same left row are adjacent."""
     sides = tiles["side"].to_numpy()
     blocks = 3 * _tile_numbers(tiles) + sides
@@ -51,7 +51,7 @@ def pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     sides, blocks = sides[rows], blocks[rows]
     first_partner = np.where(sides == _ONLY, np.arange(len(rows)) + 1, np.searchsorted(blocks, blocks, "right"))
     partners = np.searchsorted(blocks, blocks + (sides == _FIRST), "right") - first_partner
-    for some in portions(partners, _PAIRS_AT_ONCE):
+    for some in portions(partners, at_once):
         yield np.repeat(rows[some], partners[some]), rows[ranges(first_partner[some], partners[some])]
 
 

@@ -100,3 +100,12 @@ def test_pruning_drops_distant_pairs_and_keeps_those_at_the_threshold(shared_wor
     signatures = Similarity().signatures(shingle_hashes(texts, 5))
     left, _ = BayesianPruner(Similarity()).survivors(signatures, np.arange(300), np.arange(300, 600))
     assert len(left) == survivors
+
+
+def test_an_original_counts_only_for_a_document_that_was_cut_from_it(spark):
+    shared = prose(random.Random(3), 200)
+    docs = [(1, shared), (2, "left over"), (3, "another text under the same id"), (4, "twice"), (None, "no id")]
+    originals = [(1, shared), (2, f"left over\n{shared}"), (3, shared), (None, f"no id\n{shared}")]
+    originals += [(4, f"twice\n{shared}"), (4, "twice"), (5, shared), originals[1]]
+    kept = drop_near_duplicates(texts_frame(spark, docs), originals=texts_frame(spark, originals))
+    assert {row.doc_id for row in kept.collect()} == {1, 3, 4, None}
