@@ -44,9 +44,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
+    The stage before has cut from near copies the lines that they share with their originals. So a document that lost
+    lines is also compared as it stands in the folder's `documents`, and no such remnant stays.
     Null ids come last. Repeated rows are a group, and so are all null and blank texts together.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, originals=load(spark, sf_dir, "documents"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
