@@ -22,6 +22,9 @@ def results(spark, tmp_path_factory):
     texts = {doc_id: prose(chance, 120) + " grobb" * (doc_id % 10 == 0) for doc_id in range(400)}
     texts |= {401: texts[1], 402: f"{texts[2]} and more", 403: f"own line\n{texts[3]}", 404: None, 405: ""}
     texts[406] = prose(chance, 30_000)
+    lines = [prose(chance, 60) for _ in range(9)]
+    texts[407], texts[409] = "\n".join(lines), f"{prose(chance, 200)}\n{lines[0]}"
+    texts[408] = "\n".join(line + " edited" * (number % 3 == 1) for number, line in enumerate(lines))
     docs = [(i, text, None, ("a", "b", None)[i % 3], len(text or "")) for i, text in texts.items()]
     docs += [docs[4], (None, prose(chance, 50), "en", "a", None)]
     folder = tmp_path_factory.mktemp("corpus")
@@ -52,13 +55,14 @@ def test_exactly_the_toxic_documents_go(results):
 
 
 def test_a_repeated_passage_is_cut_and_a_full_copy_goes(results):
-    assert lost_ids(results["toxicity"], results["line_dedup"]) == Counter([401, 403])
+    assert lost_ids(results["toxicity"], results["line_dedup"]) == Counter([401, 403, 408, 409])
     changed = set(results["line_dedup"]) - set(results["toxicity"])
-    assert [(row.doc_id, row.text, row.n_chars) for row in changed] == [(403, "own line", 8)]
+    assert {row.doc_id: len(row.text.split()) for row in changed} == {403: 2, 408: 183, 409: 200}
+    assert (403, "own line", 8) in [(row.doc_id, row.text, row.n_chars) for row in changed]
 
 
-def test_one_document_of_each_group_of_near_copies_stays(results):
-    assert lost_ids(results["line_dedup"], results["near_duplicates"]) == Counter([4, 402, 405])
+def test_one_document_of_each_group_of_near_copies_stays_although_their_shared_lines_were_cut(results):
+    assert lost_ids(results["line_dedup"], results["near_duplicates"]) == Counter([4, 402, 403, 405, 408])
 
 
 def test_the_mix_repeats_the_heavy_source_and_thins_the_light_one(results):
