@@ -43,10 +43,10 @@ def extract_main_text(
     is the only one of its host is cleaned by its markup alone. An empty table gives an empty result.
     """
     others = F.struct(*(column(name) for name in pages.columns if name != html_column))
-    read = pages.select(others, column(id_column), _address(url_column), _read(html_column))
-    read = read.toDF("row", "id", "key", "page").withColumn("rank", F.expr("struct(isnull(id), id, xxhash64(page))"))
+    keyed = pages.select(others, column(id_column), _address(url_column), or_empty(html_column))
     hashes = F.transform("page.texts", lambda text: F.xxhash64(text))
-    paired = with_neighbours(read, F.struct("id", "key", "page.headline", hashes.alias("hashes")))
+    outline = F.struct("id", "key", "page.headline", hashes.alias("hashes"))
+    paired = with_neighbours(keyed.toDF("row", "id", "key", "html"), outline, _read)
 
     is_next_nearer = _common_segments(F.col("next")) > _common_segments(F.col("previous"))
     nearest_first = F.when(is_next_nearer, F.array("next", "previous")).otherwise(F.array("previous", "next"))
@@ -76,14 +76,16 @@ def extract_main_text(
     )
 
 
-def _read(html_column: str) -> Column:
+def _read(pages: DataFrame) -> DataFrame:
+    """Replace `html` by the `page` that `read_page` makes of it, and `rank` the pages of one address."""
     page_type = pa.struct({"texts": pa.list_(pa.string()), "kinds": pa.list_(pa.int8()), "headline": pa.string()})
 
     @F.arrow_udf("struct<texts: array<string>, kinds: array<tinyint>, headline: string>")
-    def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([tuple(read_page(html.as_py())) for html in pages], page_type)
+    def read_pages(sources: pa.Array) -> pa.Array:
+        return pa.array([tuple(read_page(html.as_py())) for html in sources], page_type)
 
-    return read_pages(F.make_valid_utf8(or_empty(html_column)))
+    read = pages.withColumn("page", read_pages(F.make_valid_utf8("html"))).drop("html")
+    return read.withColumn("rank", F.expr("struct(isnull(id), id, xxhash64(page))"))
 
 
 def _address(url_column: str) -> Column:

@@ -7,6 +7,7 @@ ranges. The result does not depend on where the cuts fall.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,11 +20,15 @@ from starsift.runtime import local_frame, parallelism
 _SAMPLED_PER_RANGE = 32
 
 
-def with_neighbours(rows: DataFrame, lent: Column) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, lent: Column, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Add `own`, `previous` and `next`: `lent` of the row itself, and of the next smaller and larger `key`.
 
     The keys, none of them null, form a ring, so the largest comes before the smallest and an only key is its own
-    neighbour. Of the rows that share a key, the one with the smallest `rank` lends.
+    neighbour. Of the rows that share a key, the one with the smallest `rank` lends. Work on single rows that is too
+    costly to do twice goes into `prepare`, which is applied before the shuffle but after the guests were picked.
+    `lent` should use built-in functions only, as Spark would shuffle again after a Python one.
     """
     spark, keys, key_type = rows.sparkSession, rows.select("key"), rows.schema["key"].dataType.simpleString()
     cuts = _cuts(keys, parallelism(spark))
@@ -31,10 +36,11 @@ def with_neighbours(rows: DataFrame, lent: Column) -> DataFrame:
     edges = keys.groupBy(first_range + last_range).agg(F.min("key"), F.max("key")).collect()
     known = sorted({key for _, *extremes in edges for key in extremes})
     visits = F.broadcast(local_frame(spark, _visits(known, cuts), f"key {key_type}, _range int, _lap int"))
-    guests = top_k(rows.join(visits, "key", "left_semi"), ["key"], ["rank"], 1, "_is_guest").join(visits, "key")
+    guests = top_k(prepare(rows.join(visits, "key", "left_semi")), ["key"], ["rank"], 1, "_is_guest").join(visits, "key")
 
     lot = F.pmod(F.xxhash64("rank", F.spark_partition_id()), last_range - first_range + 1)
-    hosts = rows.withColumns({"_range": (first_range + lot).cast("int"), "_lap": F.lit(0), "_is_guest": F.lit(0)})
+    home = {"_range": (first_range + lot).cast("int"), "_lap": F.lit(0), "_is_guest": F.lit(0)}
+    hosts = prepare(rows).withColumns(home)
     dealt = hosts.unionByName(guests).repartitionById(len(cuts) + 1, "_range").withColumn("own", lent)
 
     ascending, place = Window.partitionBy("_range").orderBy("_lap", "key", "rank"), F.struct("_lap", "key")
