@@ -1,35 +1,40 @@
 """Exact top-k search by inner product with vector-approximation files.
 
-The vectors are dealt into shards. A shard's file holds, beside each vector, the grid cell that it lies in. A search
-scans the cells for a lower and an upper bound on every distance (the negated inner product), then reads exact vectors
-in the order of their lower bounds until the next one can no longer beat the k-th result. See Weber, Schek and Blott,
-"A Quantitative Analysis and Performance Study for Similarity-Search Methods in High-Dimensional Spaces" (1998).
+The vectors are dealt into shards. A shard's file holds, beside each vector, the grid cell that it lies in and its
+distance from the cell's centre. A search scans the cells for a lower and an upper bound on every distance (the negated
+inner product), which takes one single-precision product. It then reads exact vectors in the order of their lower bounds
+until the next one can no longer beat the k-th result. The shards stay where they are, and blocks of queries of bounded
+size go past them. See Weber, Schek and Blott, "A Quantitative Analysis and Performance Study for Similarity-Search
+Methods in High-Dimensional Spaces" (1998).
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column
-from starsift.llm.arrays import Ragged, offsets_of
+from starsift.llm.arrays import Ragged, offsets_of, ranges
+from starsift.operators.columns import union_all
 from starsift.operators.ordering import top_k
 from starsift.runtime import checkpoint, measured_checkpoint, parallelism
 
-# Components and scores saturate here, so that all of them fit in 64 bits.
-LARGEST_COMPONENT = 2**61
-LARGEST_SCORE = 2**63 - 2
+# The components in a block of queries, which is broadcast: 32 MB.
+BLOCK_COMPONENTS = 1 << 22
 
-_FILE_SCHEMA = "shard long, ids array<long>, marks array<long>, cells binary, vectors binary"
+_FILE_SCHEMA = "shard int, ids array<long>, centres array<float>, cells binary, radii array<float>, vectors binary"
 _HIT_SCHEMA = "query_id long, vec_id long, score long"
-_QUERIES_PER_SCAN = 128
-# Bounds are computed in floating point and widened by this share, so that rounding cannot exclude a result.
-_ROUNDING = 1e-9
+_QUERIES_PER_SCAN = 64
+# Inside a search, this and its negative stand for all scores beyond them. They never reach a result.
+_OVERFLOW = 2**63 - 2
 _NO_DISTANCE = np.iinfo(np.int64).max
 
 
@@ -39,49 +44,57 @@ def integer_vectors(
     """`vec_id` and `vector`, in which each component x has become floor(scale * x), so that scores are exact.
 
     Rows take no part if their id or vector is null, or a component is null or not finite. Other columns are ignored.
+    Nothing is clamped: a component that does not fit in 64 bits is an error.
     """
-    vector, limit = column(vector_column).cast("array<double>"), F.lit(float(LARGEST_COMPONENT))
+
+    def floored(x: Column) -> Column:
+        too_large = F.raise_error(F.format_string(f"The component %s times {scale} does not fit in 64 bits.", x))
+        return F.when(F.abs(x * scale) < 2.0**63, F.floor(x * scale)).otherwise(too_large)
+
+    vector = column(vector_column).cast("array<double>")
     # Spark sorts NaN above infinity, and a null component makes the whole test null.
     usable = frame.where(column(id_column).isNotNull() & F.forall(vector, lambda x: F.abs(x) < math.inf))
-    floored = F.transform(vector, lambda x: F.floor(F.greatest(F.least(x * scale, limit), -limit)))
-    return usable.select(column(id_column).cast("long").alias("vec_id"), floored.alias("vector"))
+    return usable.select(column(id_column).cast("long").alias("vec_id"), F.transform(vector, floored).alias("vector"))
 
 
 class VaIndex:
     """Vector-approximation files over all rows from `integer_vectors`, with `2 ** bits` cells per dimension.
 
-    Repeated rows count once. Shorter vectors are read as padded with zeros.
+    Repeated rows count once. Shorter vectors are padded with zeros, in memory to the longest of their shard.
     """
 
     def __init__(self, vectors: DataFrame, bits: int = 5, shard_rows: int = 8192):
         if not 1 <= bits <= 8:
             raise ValueError("A cell number has from 1 to 8 bits.")
-        dealt, self.shards = _dealt(vectors, "shard", shard_rows)
-        files = dealt.groupBy("shard").applyInArrow(lambda rows: _approximate(rows, bits), _FILE_SCHEMA)
-        self.files = checkpoint(files)
+        dealt, self.shards = _dealt(vectors, "shard", F.lit(1), shard_rows)
+        tasks = min(self.shards, parallelism(vectors.sparkSession))
+        by_shard = dealt.repartitionById(tasks, "shard").groupBy("shard")
+        self.files = checkpoint(by_shard.applyInArrow(lambda rows: _approximate(rows, bits), _FILE_SCHEMA))
 
-    def search(self, queries: DataFrame, k: int, block_rows: int = 1024) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS) -> DataFrame:
         """Each query's `k` highest scores, or all if there are fewer: `query_id`, `rank`, `vec_id` and `score`.
 
         Ties go to the smaller `vec_id`, and no query finds its own id. Queries that share an id share one ranking.
-        Every block of queries meets every shard, one such pair at a time. If either side is empty, so is the result.
+        If either side is empty, so is the result. It is an error if a score of the result does not fit in 64 bits.
         """
-        dealt, blocks = _dealt(queries, "block", block_rows)
-        asked = dealt.groupBy("block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-        sides = (
-            self.files.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))")),
-            asked.withColumn("shard", F.expr(f"explode(sequence(0L, {self.shards - 1}))")),
-        )
-        tasks = parallelism(queries.sparkSession)
-        files, questions = (side.repartition(tasks, "shard", "block") for side in sides)
-        meetings = files.join(questions.hint("merge"), ["shard", "block"]).groupBy("shard", "block")
-        hits = meetings.applyInArrow(lambda meeting: _search(meeting, k), _HIT_SCHEMA)
-        best = top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-        return best.select("query_id", "rank", "vec_id", "score")
+
+        def best(hits: DataFrame) -> DataFrame:
+            return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+
+        dealt, blocks = _dealt(queries, "block", F.size("vector") + 1, block_components)
+        found = []
+        for block in range(blocks):
+            asked = queries.sparkSession.sparkContext.broadcast(dealt.where(F.col("block") == block).toArrow())
+            found.append(checkpoint(best(self.files.mapInArrow(partial(_search, asked, k), _HIT_SCHEMA))))
+            asked.unpersist()
+        ranked = found[0] if blocks == 1 else best(union_all(found).drop("rank"))
+        too_large = F.format_string("The score of %d and %d does not fit in 64 bits.", "query_id", "vec_id")
+        score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error(too_large))
+        return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 class VaFile(NamedTuple):
-    """One shard in memory, in the order of its ids. Each vector lies within `radii` of its cell's `centres`."""
+    """One shard in memory, in the order of its ids. No vector is further than `radii` from its cell's `centres`."""
 
     ids: np.ndarray
     centres: np.ndarray
@@ -89,24 +102,27 @@ class VaFile(NamedTuple):
     vectors: np.ndarray
 
     @classmethod
-    def load(cls, stored: pa.Table) -> VaFile:
-        ids = stored["ids"][0].values.to_numpy()
-        cells = np.frombuffer(stored["cells"][0].as_py(), np.uint8).reshape(len(ids), -1).astype(np.intp)
-        marks = stored["marks"][0].values.to_numpy().reshape(-1, cells.shape[1])
-        low, high = np.take_along_axis(marks, cells, 0), np.take_along_axis(marks, cells + 1, 0) - 1
-        radii = (high - low) / 2 + _ROUNDING * (np.abs(low) + np.abs(high))
-        vectors = np.frombuffer(stored["vectors"][0].as_py(), np.int64).reshape(cells.shape)
-        return cls(ids, (low + high) / 2, radii, vectors)
+    def load(cls, stored: pa.Table | pa.RecordBatch) -> VaFile:
+        ids, centres, radii = (stored[name][0].values.to_numpy() for name in ("ids", "centres", "radii"))
+        cells = np.frombuffer(stored["cells"][0].as_buffer(), np.uint8).reshape(len(ids), -1)
+        vectors = np.frombuffer(stored["vectors"][0].as_buffer(), np.int64).reshape(cells.shape)
+        return cls(ids, np.take_along_axis(centres.reshape(-1, cells.shape[1]), cells, 0), radii, vectors)
 
     def scan(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[Ragged, np.ndarray]:
-        """From the cells alone: the rows that may be among each query's best, and their ascending lower bounds."""
-        middle, slack = -queries.astype(float) @ self.centres.T, np.abs(queries).astype(float) @ self.radii.T
-        lower, upper = (bound.clip(-LARGEST_SCORE, LARGEST_SCORE) for bound in (middle - slack, middle + slack))
-        is_own = query_ids[:, None] == self.ids
-        upper[is_own] = np.inf
-        kth = min(k, len(self.ids)) - 1
-        query, row = np.nonzero((lower <= np.partition(upper, kth, axis=1)[:, [kth]]) & ~is_own)
-        bounds = lower[query, row]
+        """From the cells alone: the rows that may be among each query's best, and their ascending lower bounds.
+
+        Along a direction of length 1, a vector differs from its cell's centre by no more than its radius.
+        """
+        lengths = np.maximum(np.linalg.norm(queries.astype(float), axis=1), 1)
+        middle = (queries / -lengths[:, None]).astype(np.float32) @ self.centres.T
+        firsts, ends = (np.searchsorted(self.ids, query_ids, side) for side in ("left", "right"))
+        middle[np.repeat(np.arange(len(queries)), ends - firsts), ranges(firsts, ends - firsts)] = np.inf
+        upper, kth = middle + self.radii, min(k, len(self.ids)) - 1
+        upper.partition(kth, axis=1)
+        lower = np.subtract(middle, self.radii, out=middle)
+        places = np.flatnonzero(lower <= np.minimum(upper[:, [kth]], np.finfo(np.float32).max))
+        query, row = np.divmod(places, len(self.ids))
+        bounds = lower[query, row] * lengths[query]
         order = np.lexsort((bounds, query))
         return Ragged(offsets_of(np.bincount(query, minlength=len(queries))), row[order]), bounds[order]
 
@@ -133,45 +149,50 @@ class VaFile(NamedTuple):
         return pa.table({"query_id": query_ids[query], "vec_id": found, "score": scores})
 
 
-def _dealt(vectors: DataFrame, name: str, rows_each: int) -> tuple[DataFrame, int]:
-    """The distinct rows, each with the number of one of as many groups of about `rows_each` as they need."""
-    rows, count = measured_checkpoint(vectors.select("vec_id", "vector").distinct())
-    groups = max(math.ceil(count / rows_each), 1)
-    return rows.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups))), groups
+def _dealt(vectors: DataFrame, name: str, size: Column, size_each: int) -> tuple[DataFrame, int]:
+    """The distinct rows, each with the number of one of as many groups of about `size_each` as their sizes need."""
+    rows, total = measured_checkpoint(vectors.select("vec_id", "vector").distinct(), F.sum(size))
+    groups = max(math.ceil(total / size_each), 1)
+    return rows.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)).cast("int")), groups
 
 
 def _approximate(rows: pa.Table, bits: int) -> pa.Table:
-    """A shard's file. The marks cut each dimension into cells that hold about equally many vectors."""
+    """A shard's file. Each dimension is cut into cells that hold about equally many vectors, centred on the median."""
     rows = rows.sort_by("vec_id")
     vectors = _matrix(rows["vector"].combine_chunks(), 1)
-    ordered = np.sort(vectors, axis=0)
-    marks = np.vstack([ordered[np.arange(1 << bits) * len(ordered) >> bits], ordered[-1] + 1])
+    steps = np.sort(vectors, axis=0)[np.arange(2 << bits) * len(vectors) >> bits + 1]
+    marks, centres = steps[::2], steps[1::2].astype(np.float32)
     cells = np.stack([np.searchsorted(*dimension, side="right") - 1 for dimension in zip(marks.T, vectors.T)], axis=1)
+    approximations = np.take_along_axis(centres, cells, 0).astype(float)
+    radii, lengths = (np.linalg.norm(matrix, axis=1) for matrix in (vectors - approximations, approximations))
+    # Wide enough that no rounding in the single-precision scan can exclude a result.
+    radii += (vectors.shape[1] + 8) * float(np.finfo(np.float32).eps) * (radii + lengths)
     return pa.table(
         {
             "shard": rows["shard"][:1],
             "ids": [rows["vec_id"].to_numpy()],
-            "marks": [marks.ravel()],
+            "centres": [centres.ravel()],
             "cells": [cells.astype(np.uint8).tobytes()],
+            "radii": [radii.astype(np.float32)],
             "vectors": [vectors.tobytes()],
         }
     )
 
 
-def _search(meeting: pa.Table, k: int) -> pa.Table:
-    file, asked = VaFile.load(meeting), meeting["queries"][0].values
-    width = file.vectors.shape[1]
-    query_ids, queries = asked.field("vec_id").to_numpy(), _matrix(asked.field("vector"), width)[:, :width]
-    scans = (slice(start, start + _QUERIES_PER_SCAN) for start in range(0, len(queries), _QUERIES_PER_SCAN))
-    return pa.concat_tables(file.nearest(query_ids[scan], queries[scan], k) for scan in scans)
+def _search(asked: Broadcast, k: int, files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    query_ids, queries = asked.value["vec_id"].to_numpy(), asked.value["vector"].combine_chunks()
+    for file in (VaFile.load(batch[row : row + 1]) for batch in files for row in range(len(batch))):
+        width = file.vectors.shape[1]
+        for scan in (slice(start, start + _QUERIES_PER_SCAN) for start in range(0, len(queries), _QUERIES_PER_SCAN)):
+            yield from file.nearest(query_ids[scan], _matrix(queries[scan], width)[:, :width], k).to_batches()
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Of each query with each of its vectors; in Python's unbounded integers where 64 bits might overflow."""
-    if np.abs(queries).sum(axis=1, dtype=float).max() * max(vectors.max(), -vectors.min()) < LARGEST_SCORE / 2:
+    if np.abs(queries).sum(axis=1, dtype=float).max() * max(vectors.max(), -vectors.min()) < _OVERFLOW / 2:
         return np.einsum("qd,qcd->qc", queries, vectors)
     exact = (queries[:, None].astype(object) * vectors).sum(axis=2)
-    return exact.clip(-LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
+    return exact.clip(-_OVERFLOW, _OVERFLOW).astype(np.int64)
 
 
 def _matrix(vectors: pa.ListArray, least_width: int) -> np.ndarray:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from starsift.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
-from starsift.llm.va_file import LARGEST_SCORE, VaFile, VaIndex, integer_vectors
+from starsift.llm.va_file import VaFile, VaIndex, integer_vectors
 from starsift.runtime import local_frame
 from tests.llm.corpus import sql_result
 from tests.support import assert_same_rows, data_dir
@@ -32,7 +32,7 @@ def test_the_search_equals_scoring_everything_when_a_third_of_the_vectors_tie(sp
     values[[7, 50]] *= 1e7
     rows = list(enumerate(values.tolist()))
     vectors = vectors_of(spark, rows)
-    found = VaIndex(vectors, bits, shard_rows).search(vectors.where("vec_id % 10 = 0"), 8, block_rows=16)
+    found = VaIndex(vectors, bits, shard_rows).search(vectors.where("vec_id % 10 = 0"), 8, block_components=200)
     assert sorted(map(tuple, found.collect())) == by_scoring_everything(rows, range(0, 300, 10), 8)
 
 
@@ -44,13 +44,16 @@ def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
     assert sorted(map(tuple, found)) == by_scoring_everything(usable, [1, 2, 3, 4], 20)
 
 
-def test_huge_vectors_score_exactly_until_64_bits_are_full(spark):
-    rows = [(1, [1.0, 1 / 64]), (2, [1e15, 1 / 64]), (3, [1e15, 2 / 64]), (4, [-1e30, 0.0]), (5, [1e300, 0.0])]
+def test_huge_vectors_score_exactly_and_what_64_bits_cannot_hold_is_an_error(spark):
+    rows = [(1, [1 / 64, 1 / 64]), (2, [4e16]), (3, [8e16]), (4, [8e16, 1 / 64]), (5, [-1.4e17])]
     vectors = vectors_of(spark, rows)
-    found = VaIndex(vectors).search(vectors.where("vec_id <= 2"), 4).orderBy("query_id", "rank").collect()
-    large = 4096 * 10**15
-    assert [row[2:] for row in found[:4]] == [(5, LARGEST_SCORE), (3, large + 2), (2, large + 1), (4, -LARGEST_SCORE)]
-    assert [row.vec_id for row in found[4:]] == [3, 5, 1, 4]
+    index = VaIndex(vectors)
+    assert sorted(index.search(vectors.where("vec_id = 1"), 4).collect()) == by_scoring_everything(rows, [1], 4)
+    assert index.search(vectors.where("vec_id = 5"), 1).collect() == by_scoring_everything(rows, [5], 1)
+    with pytest.raises(Exception, match="score of 2 and . does not fit"):
+        index.search(vectors.where("vec_id = 2"), 1).collect()
+    with pytest.raises(Exception, match="component 1.0E30 times 64 does not fit"):
+        vectors_of(spark, [(1, [1e30])]).collect()
 
 
 @pytest.mark.parametrize(("indexed", "asked"), [(0, 1), (1, 0), (1, 1)])
@@ -62,7 +65,7 @@ def test_without_another_vector_nothing_is_found(spark, indexed, asked):
 def test_the_cells_bound_every_distance_and_rule_out_most_vectors(spark):
     rows = list(enumerate(np.random.default_rng(14).normal(0, 0.2, (3000, 32)).tolist()))
     file = VaFile.load(VaIndex(vectors_of(spark, rows)).files.toArrow())
-    assert np.all(np.abs(file.vectors - file.centres) <= file.radii)
+    assert np.all(np.linalg.norm(file.vectors - file.centres, axis=1) <= file.radii)
     candidates, bounds = file.scan(file.ids[:1], file.vectors[:1], 10)
     assert 10 <= len(candidates.values) < 600
     assert np.all(np.diff(bounds) >= 0)
