@@ -14,7 +14,7 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm.archive_files import CHUNK_BYTES, http_head, read_block, scan_files
+from starsift.llm.archive_files import http_head, leading_chunks, read_block, scan_files
 
 # The fields of a header line, by version. Old crawlers let spaces into URLs and content types, and shortened dates.
 _COMMON_FIELDS = {"url": r".+?", "ip_address": r"[^ ]+", "archive_date": r"[0-9]{8,14}", "content_type": r".*?"}
@@ -44,7 +44,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     `payload_digest`; and `problem`.
 
     Damage gives a row with only `file` and `problem`. After lines that are no header, reading resumes at the next
-    header; a record that is cut short ends its file. Empty files and folders give no rows.
+    header; a record that is cut short ends its file. Empty files and folders give no rows. Header lines and HTTP heads
+    may be of any length; unlike payloads, each is held in memory whole.
     """
     framed = scan_files(spark, path, _frames, _FRAME_COLUMNS)
     digits = F.rpad(_field("archive_date"), 14, "0")
@@ -74,7 +75,7 @@ def _field(name: str) -> Column:
 def _frames(stream: BinaryIO) -> Iterator[dict]:
     """Cut a file into records by their declared lengths."""
     version, is_lost = 1, False
-    while line := stream.readline(CHUNK_BYTES):
+    while line := stream.readline():
         header = line.decode(errors="replace").strip("\r\n")
         if not header:
             continue
@@ -89,7 +90,7 @@ def _frames(stream: BinaryIO) -> Iterator[dict]:
 
         is_lost, position, length = False, stream.tell(), int(fields.groups()[-1])
         chunks = read_block(stream, length)
-        start = next(chunks, b"")
+        start = leading_chunks(chunks)
         head = http_head(start)
         is_version_block = header.startswith("filedesc:") and not head
         if is_version_block:

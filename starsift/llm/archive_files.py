@@ -27,6 +27,7 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WINDOW_BITS = 31
 _BATCH_BYTES = 4 << 20
 _HTTP_HEAD = re.compile(rb"HTTP/\d.*?\n\r?\n", re.DOTALL)
+_BLANK_LINE = re.compile(rb"\n\r?\n")
 
 
 def scan_files(
@@ -92,10 +93,19 @@ def read_block(stream: BinaryIO, length: int) -> Iterator[bytes]:
 
 def http_head(block: bytes) -> bytes:
     """The status line and headers at the start of a block, with the blank line; empty if it is no HTTP response."""
-    found = _HTTP_HEAD.match(block, 0, CHUNK_BYTES)
+    found = _HTTP_HEAD.match(block)
     return found[0] if found else b""
 
 
+def leading_chunks(chunks: Iterator[bytes]) -> bytes:
+    """The first chunk of a block, and of an HTTP response as many more as it takes to hold the whole head."""
+    start, searched = bytearray(next(chunks, b"")), 0
+    while start.startswith(b"HTTP/") and not _BLANK_LINE.search(start, searched) and (chunk := next(chunks, b"")):
+        searched = len(start) - 2
+        start += chunk
+    return bytes(start)
+
+
 def _records_of(file: str, read_records: Callable[[BinaryIO], Iterator[dict]]) -> Iterator[dict]:
     try:
         with open_archive(file) as stream:

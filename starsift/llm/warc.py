@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from itertools import chain, groupby, takewhile
 from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.arc import read_arc
-from starsift.llm.archive_files import CHUNK_BYTES, http_head, open_archive, read_block, scan_files, write_archive
+from starsift.llm.archive_files import http_head, open_archive, read_block, scan_files, write_archive
 from starsift.llm.frames import bind, salted_join
 from starsift.runtime import checkpoint, parallelism
 from starsift.sources.files import make_folder
@@ -54,9 +54,9 @@ def convert_arc(
     `revisit` records, which keep their HTTP headers and refer to it. First is by `precedence`, an expression over the
     columns of `read_arc`, or else by date; ties go by file and position.
 
-    Identifiers are name-based UUIDs of a record's file and position, so a rerun writes the same files. Blocks may be
-    empty or of any length, repeated records all stay, and fields that a record lacks are left out. Damaged parts are
-    skipped and listed in `problems`. A source without records gives no files.
+    Identifiers are name-based UUIDs of a record's file and position, so a rerun writes the same files. Blocks, URLs
+    and HTTP heads may be of any length, repeated records all stay, and fields that a record lacks are left out. Damaged
+    parts are skipped and listed in `problems`. A source without records gives no files.
     """
     scanned = checkpoint(read_arc(spark, source))
     folder = make_folder(spark, target)
@@ -89,7 +89,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the WARC files under a path or pattern.
 
     Columns: `file`, `record_id`, `record_type`, `date`, `target_uri`, `refers_to`, `payload_digest`, the whole
-    `header` (see `header_field`), `http_head`, `payload` and `problem`. Damage is reported as by `read_arc`.
+    `header` (see `header_field`), `http_head`, `payload` and `problem`. None is cut, whatever its length. Damage is
+    reported as by `read_arc`.
     """
     header = F.col("header")
     return scan_files(spark, path, _frames, "header string, http_head binary, payload binary").select(
@@ -181,13 +182,12 @@ def _copied(stream: BinaryIO, records: Iterable[dict]) -> Iterator[Iterable[byte
 def _frames(stream: BinaryIO) -> Iterator[dict]:
     """Cut a file into records by their declared lengths."""
     is_lost = False
-    while header := stream.readline(CHUNK_BYTES):
+    while header := stream.readline():
         if header.isspace():
             continue
         length = None
         if header.startswith(b"WARC/"):
-            while len(header) < CHUNK_BYTES and (line := stream.readline(CHUNK_BYTES)).strip():
-                header += line
+            header += b"".join(takewhile(bytes.strip, iter(stream.readline, b"")))
             length = _CONTENT_LENGTH.search(header)
         if length:
             block = b"".join(read_block(stream, int(length[1])))
