@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import partial
 from re import escape
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.llm.conversations import PART_TURNS, split_by_length, with_places
 from starsift.llm.frames import bind
 
 
@@ -97,14 +99,15 @@ def format_chats(
     template: ChatTemplate = ChatTemplate(),
     trained_role: str = "assistant",
     train_on_end: bool = False,
-    part_turns: int | None = 1024,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Rendered conversations, from rows of `conv_id`, `turn` (an integer), `role` and `text`.
 
     Columns: `conv_id`; `part`; `text`; `loss_spans`, the `start` (from 0) and `length` in code points of each text of
-    `trained_role`, followed by its end marker if `train_on_end`; and `escaped_turns`, the number of escaped turns.
-    Each range of `part_turns` turn numbers is a row of its own, so that no endless conversation has to fit in one
-    task. The texts of the parts, in order, are the whole conversation. With None there are no parts.
+    `trained_role`, followed by its end marker if `train_on_end`; `loss_bytes`, the same in UTF-8 bytes;
+    `escaped_turns`, the number of escaped turns; and `is_whole`, true of a conversation's only part. Every `part_turns`
+    turns are a row of their own, however they are numbered, so that no endless conversation has to fit in one task.
+    The texts of the parts, in order, are the whole conversation.
 
     A null role or text is empty, and broken UTF-8 is repaired. Texts are never cut. Rows with the same turn number,
     repeated ones included, all stay, ordered by role and text; those without a number come last. Rows without
@@ -112,10 +115,27 @@ def format_chats(
     """
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    keys = {"conv_id": F.col("conv_id")}
-    if part_turns:
-        keys["part"] = F.call_function("div", number, F.lit(part_turns))
-    sources = turns.select(*keys.values(), number, _turn(role, text)).toDF(*keys, "number", "source")
+    sources = turns.select("conv_id", number.alias("number"), _turn(role, text).alias("source"))
+    short, long = split_by_length(sources, part_turns)
+    render = partial(_rendered, template=template, trained_role=trained_role, train_on_end=train_on_end)
+    whole = render(short.withColumn("part", F.expr("0L")).repartition("conv_id")).withColumn("is_whole", F.lit(True))
+    if long is None:
+        return whole
+    parts = with_places(long, ["conv_id"], ["number", "source"]).withColumn("part", F.expr(f"place DIV {part_turns}"))
+    return whole.unionByName(render(parts).withColumn("is_whole", F.lit(False)))
+
+
+def trained_texts(template: ChatTemplate, text: Column, loss_bytes: Column) -> Column:
+    """What lies under each span of the loss mask, unescaped. Bytes are found at once; code points would be counted."""
+
+    def sliced(data: Column) -> Column:
+        return F.transform(loss_bytes, lambda span: F.substring(data, span.start + 1, span.length).cast("string"))
+
+    return F.transform(bind(text.cast("binary"), sliced), template.unescape)
+
+
+def _rendered(sources: DataFrame, template: ChatTemplate, trained_role: str, train_on_end: bool) -> DataFrame:
+    keys = ["conv_id", "part"]
     settled = sources.select(
         *keys,
         "number",
@@ -124,16 +144,21 @@ def format_chats(
         (F.col("source.role") == trained_role).alias("is_trained"),
     )
 
-    rendered, text_length = template.render(F.col("escaped")), F.length("escaped.text")
+    rendered = template.render(F.col("escaped"))
     so_far = Window.partitionBy(*keys).orderBy("number", "escaped").rowsBetween(Window.unboundedPreceding, 0)
-    placed = settled.withColumn("end", F.sum(F.length(rendered)).over(so_far))
-    span = F.struct(
-        (F.col("end") - len(template.end) - 1 - text_length).cast("int").alias("start"),
-        (text_length + (len(template.end) if train_on_end else 0)).alias("length"),
-    )
+    measures = {"end": F.length, "byte_end": F.octet_length}
+    placed = settled.withColumns({end: F.sum(measure(rendered)).over(so_far) for end, measure in measures.items()})
+
+    def spans(end: str) -> Column:
+        text, marker = measures[end]("escaped.text"), measures[end](F.lit(template.end))
+        start, length = (F.col(end) - marker - 1 - text).cast("int"), text + marker if train_on_end else text
+        span = F.struct(start.alias("start"), length.alias("length"))
+        return F.sort_array(F.collect_list(F.when(F.col("is_trained"), span)))
+
     gathered = placed.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("end", "source_hash", rendered.alias("rendered")))).alias("turns"),
-        F.sort_array(F.collect_list(F.when(F.col("is_trained"), span))).alias("loss_spans"),
+        spans("end").alias("loss_spans"),
+        spans("byte_end").alias("loss_bytes"),
         F.count_if(F.col("escaped.escaping") != Escaping.NONE.value).alias("escaped_turns"),
     )
 
@@ -142,12 +167,7 @@ def format_chats(
         return F.when(recovered == F.col("turns.source_hash"), whole).otherwise(template.ambiguity_error())
 
     text = bind(F.concat_ws("", "turns.rendered"), verified)
-    return gathered.select(*keys, text.alias("text"), "loss_spans", "escaped_turns")
-
-
-def trained_texts(template: ChatTemplate, text: Column, loss_spans: Column) -> Column:
-    """What lies under each span of the loss mask, unescaped."""
-    return F.transform(loss_spans, lambda span: template.unescape(F.substring(text, span.start + 1, span.length)))
+    return gathered.select(*keys, text.alias("text"), "loss_spans", "loss_bytes", "escaped_turns")
 
 
 def _turn(role: Column, text: Column) -> Column:

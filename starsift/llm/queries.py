@@ -17,7 +17,6 @@ from starsift.llm.line_dedup import delete_repeated_runs
 from starsift.llm.mixing import Mix, cycled_weights
 from starsift.llm.packing import pack
 from starsift.llm.toxicity_training import fit_chain
-from starsift.llm.trie import prefix_trie
 from starsift.llm.url_filter import ALLOW, BLOCK, judge_urls
 from starsift.llm.va_file import VaIndex, integer_vectors
 from starsift.runtime import local_frame
@@ -119,14 +118,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mix(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE)).usage()
 
 
-def trie_report(paths: DataFrame) -> DataFrame:
-    """Every node of the trie of some `conversation_paths`: its members, its subtree and a digest of what ends there."""
-    return prefix_trie(paths).with_end_digests().select(
-        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"),
-        *("enter", "exit"),
-    )
-
-
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's article as plain text, the page that it was compared with, and how many lines went."""
     extracted = extract_main_text(load(spark, data_dir, "pages").select("page_id", "url", "html"))

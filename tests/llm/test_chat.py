@@ -1,11 +1,14 @@
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm.chat import ChatTemplate, format_chats, trained_texts
+from starsift.llm.reports import chat_report
 from starsift.runtime import local_frame
+from tests.support import physical_plan
 
 COLUMNS = "conv_id long, turn long, role string, text string"
 
@@ -14,7 +17,7 @@ def read_back(spark, rows, template=ChatTemplate(), **options):
     """The formatted parts in order, with their parsed `turns` and `trained` texts. All turns here are made up."""
     turns = local_frame(spark, rows, COLUMNS).repartition(3).selectExpr("*", "1 AS part", "2 AS source")
     formatted, text = format_chats(turns, template, **options), F.col("text")
-    parsed = {"turns": template.parse(text), "trained": trained_texts(template, text, F.col("loss_spans"))}
+    parsed = {"turns": template.parse(text), "trained": trained_texts(template, text, F.col("loss_bytes"))}
     return formatted.withColumns(parsed).orderBy("conv_id", "part")
 
 
@@ -89,3 +92,21 @@ def test_a_long_conversation_is_split_into_parts_and_a_long_text_is_not_cut(spar
     chats = read_back(spark, rows, part_turns=100).collect()
     assert [len(chat.turns) for chat in chats] == [100, 100, 50]
     assert [text for chat in chats for text in chat.trained] == [row[3] for row in rows]
+
+
+def test_turns_without_numbers_are_split_too_and_the_report_digests_all_parts(spark):
+    turns = sorted((("user", "assistant")[n % 2], f"é {n}" + "<|im_end|>" * (n % 50 == 0)) for n in range(250))
+    rows = local_frame(spark, [(1, None, *turn) for turn in turns] + [(2, 7, *turn) for turn in turns[:3]], COLUMNS)
+    formatted = format_chats(rows, part_turns=100)
+    assert sorted(formatted.select("conv_id", "part").collect()) == [(1, 0), (1, 1), (1, 2), (2, 0)]
+    for row, own in zip(sorted(chat_report(formatted).collect()), (turns, turns[:3]), strict=True):
+        whole = "".join(f"{role}\n{text}\n" for role, text in own)
+        loss = "".join(text for role, text in own if role == "assistant")
+        assert row[1:5] == (len(own), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+        assert row.formatted_chars == len(whole) + len(own) * len("<|im_start|><|im_end|>") + row.escaped_turns
+
+
+def test_ordinary_conversations_are_formatted_and_digested_in_one_shuffle(spark, assert_built_in):
+    report = chat_report(format_chats(local_frame(spark, [(1, 0, "user", "Hi")], COLUMNS)))
+    assert physical_plan(report).count("Exchange") == 1
+    assert_built_in(report)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm.list_ranking import sums_before
-from starsift.llm.queries import trie_report
+from starsift.llm.reports import trie_report
 from starsift.llm.trie import conversation_paths, prefix_trie
 from starsift.runtime import local_frame
 from tests.llm.corpus import TURN_COLUMNS, table_rows
