@@ -13,11 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import constant
 from starsift.functions.text import abbreviated, or_empty
 from starsift.llm.folds import joined_sha256
 from starsift.llm.frames import compacted, salted_join, stored
 from starsift.llm.list_ranking import BLOCK_ITEMS, sums_before
-from starsift.operators.ordering import numbered, running_totals
+from starsift.operators.ordering import running_totals
 from starsift.runtime import measured_checkpoint
 
 # A prefix is hashed as three sums of signed 42-bit numbers, which leaves room for billions of turns in a long.
@@ -105,7 +106,7 @@ def _with_nodes(paths: DataFrame) -> DataFrame:
 
 def _with_relatives(nodes: DataFrame) -> DataFrame:
     """Give the nodes a `number` under which siblings follow each other, and tell each of its children and parent."""
-    nodes = stored(numbered(nodes, ["parent", "conv_id"], "number"))
+    nodes = _numbered(nodes, "parent", "conv_id")
     children = F.count("*").alias("count"), F.min("number").alias("first_child")
     families = nodes.groupBy(F.col("parent").alias("node")).agg(*children)
     with_children = nodes.join(families, "node", "left")
@@ -117,6 +118,17 @@ def _with_relatives(nodes: DataFrame) -> DataFrame:
     return related.withColumn("n_children", F.expr("coalesce(count, 0)")).drop("parent", "count")
 
 
+def _numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Number rows from 0 within ranges of the order, and shift each range by those before it. Any family may be cut."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = stored(ranged.withColumns({"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()}))
+    shifts, before = [], 0
+    for number, first, size in sorted(counted.groupBy("range").agg(F.min("number"), F.count("*")).collect()):
+        shifts += [before - first] * (number + 1 - len(shifts))
+        before += size
+    return counted.withColumn("number", F.col("number") + constant(shifts, "array<long>")[F.col("range")]).drop("range")
+
+
 def _arcs(tree: DataFrame) -> DataFrame:
     """The tour as a linked list. Arc `2 * number` enters a node and carries its weights; the next number leaves it."""
     downwards = "coalesce(2 * first_child, 2 * number + 1)"
