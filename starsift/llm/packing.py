@@ -70,7 +70,7 @@ def pack(
 def sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of `pack` put together: `sequence_id`, `ids`, `tokens` (without padding) and `boundaries`.
 
-    A short sequence is padded to `sequence_tokens`, unless its length is a power of two.
+    A short sequence is padded to `sequence_tokens`, unless its length is a power of two. No pieces give no sequences.
     """
     gathered = pieces.groupBy("sequence_id").agg(
         F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids"))).alias("pieces"),

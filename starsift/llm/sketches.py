@@ -61,6 +61,7 @@ class BottomK:
 
         Parts that overlap by `shingle_words - 1` words give exactly the sketch of their whole text. Of a group of any
         size, at most `size` hashes per task meet. Null sketches add nothing, and null is a group like any other.
+    An empty table has no groups.
         """
         group = F.struct(*map(column, by)).alias("row")
         hashes = parts.select(group, F.explode_outer(column(sketch_column)).alias("hash")).distinct()

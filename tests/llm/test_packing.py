@@ -88,3 +88,8 @@ def test_the_sample_documents_are_cut_into_pieces_with_the_right_checksums(spark
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
         position += piece.length
     assert position == sum(map(len, ids.values()))
+
+
+def test_no_pieces_give_no_sequences(spark):
+    columns = "doc_id long, start long, length long, ids binary, sequence_id long, offset long"
+    assert sequences(spark.createDataFrame([], columns), pad_id=0).collect() == []

@@ -69,3 +69,7 @@ def test_the_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
 
     first, second = (SKETCHES.sketch(F.lit(" ".join(half))) for half in (whole[:1504], whole[1500:]))
     assert spark.range(1).select(SKETCHES.merge(first, second)).first()[0] == merged[None]
+
+
+def test_an_empty_table_has_no_merged_sketch(spark):
+    assert BottomK().merge_by(spark.createDataFrame([], "book int, sketch array<long>"), ["book"]).collect() == []
