@@ -36,7 +36,8 @@ def with_neighbours(
     edges = keys.groupBy(first_range + last_range).agg(F.min("key"), F.max("key")).collect()
     known = sorted({key for _, *extremes in edges for key in extremes})
     visits = F.broadcast(local_frame(spark, _visits(known, cuts), f"key {key_type}, _range int, _lap int"))
-    guests = top_k(prepare(rows.join(visits, "key", "left_semi")), ["key"], ["rank"], 1, "_is_guest").join(visits, "key")
+    invited = prepare(rows.join(visits, "key", "left_semi"))
+    guests = top_k(invited, ["key"], ["rank"], 1, "_is_guest").join(visits, "key")
 
     lot = F.pmod(F.xxhash64("rank", F.spark_partition_id()), last_range - first_range + 1)
     home = {"_range": (first_range + lot).cast("int"), "_lap": F.lit(0), "_is_guest": F.lit(0)}
