@@ -29,7 +29,7 @@ from starsift.ml.feature_space import FeatureSpace, Level, Moments
 from starsift.ml.steps import MISSING_TEXT
 from starsift.operators.columns import elementwise_sums, numeric_columns, stack_texts
 from starsift.operators.joins import LookupTable
-from starsift.runtime import DENSE_LEVELS, checkpoint, local_frame, measured_checkpoint
+from starsift.runtime import DENSE_LEVELS, checkpoint, measured_checkpoint
 from starsift.sources.releases import Release
 
 # Subspace iteration resolves the components with this many times the variance of the largest rare level.

@@ -48,7 +48,8 @@ def test_a_csv_history_is_stored_typed_and_by_month_and_feeds_the_other_jobs(spa
 def test_a_batch_is_reconciled_and_merging_it_again_or_after_a_stop_changes_nothing(spark, output, monkeypatch):
     history = [(1, "2020-01-05", "Good", "7", True), (2, "2020-01-05", "Good", "7", True), (9, None, None, None, None)]
     sent_again = [(1, "2020-01-05", "Good", 7, "web"), (2, None, None, None, "app")]
-    fresh = [(3, "2020-01-05", "good", 7, None), (4, "2020-01-05T00:00:00Z", "Good", 7, None), (5, None, "", None, None)]
+    fresh = [(3, "2020-01-05", "good", 7, None), (4, "2020-01-05T00:00:00Z", "Good", 7, None)]
+    fresh += [(5, None, "", None, None)]
     fresh += [(6, "2024-03-31T23:00:00-05:00", "New", 8, "web"), (7, "2024-03-31T23:00:00-05:00", "New", 8, "web")]
     batch = local_frame(spark, sent_again + fresh, f"{COLUMNS}, review_id long, review_channel string")
     store = ReviewStore(spark, output)

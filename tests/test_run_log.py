@@ -49,7 +49,7 @@ def test_a_thousand_runs_take_no_more_calls_than_one_and_a_range_opens_only_its_
 
     days = log.read(date(2024, 1, 10), date(2024, 1, 11))
     assert days.count() == 80
-    assert sorted(Path(file).parent.name for file in days.inputFiles()) == ["run_date=2024-01-10", "run_date=2024-01-11"]
+    assert {Path(file).parent.name for file in days.inputFiles()} == {"run_date=2024-01-10", "run_date=2024-01-11"}
 
 
 def test_standings_by_hand(spark):
