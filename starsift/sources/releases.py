@@ -3,6 +3,9 @@
 Each run of a job writes its tables and documents into a new, UTC-stamped folder under the job's
 output location and marks it complete last. Readers take the latest complete release. So a rerun
 replaces the tables in one step, a stopped run is never seen, and earlier reports stay for audit.
+
+A complete release also leaves a receipt beside its folder, so that one listing of the output
+location tells which releases count. Only those without a receipt have to be looked into.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from starsift.sources.tables import CSV_DIALECT, is_csv
 STAMP_FORMAT = "%Y%m%dT%H%M%S%fZ"
 _FOLDER = re.compile(r"(\d{8})-(\d{8}T\d{12}Z)-(.+)")
 _COMPLETE = "_COMPLETE"
+_RECEIPT = "_published-"
 _STORED_CSV = CSV_DIALECT | {"lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # With a null marker that no field equals, an unquoted empty field reads as null and "" as empty text.
 _NO_NULL_MARKER = "\0"
@@ -106,15 +110,17 @@ class History:
         self.spark, self.output = spark, output
         self._begun: list[Release] = []
         self._by_label: dict[str, list[Release]] = defaultdict(list)
-        for name in filter(None, map(_FOLDER.fullmatch, sorted(files.children(spark, output)))):
+        names = sorted(files.children(spark, output))
+        self._receipts = {name.removeprefix(_RECEIPT) for name in names if name.startswith(_RECEIPT)}
+        for name in filter(None, map(_FOLDER.fullmatch, names)):
             self._begin(int(name[1]), name[2], name[3])
 
     def releases(self) -> Iterator[Release]:
-        """The complete releases, newest first. Each is checked only when it is reached."""
-        return filter(Release.is_complete, reversed(self._begun))
+        """The complete releases, newest first. One without a receipt is checked only when it is reached."""
+        return filter(self._is_complete, reversed(self._begun))
 
     def is_published(self, label: str) -> bool:
-        return any(map(Release.is_complete, reversed(self._by_label[label])))
+        return any(map(self._is_complete, reversed(self._by_label[label])))
 
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[Release]:
@@ -125,6 +131,11 @@ class History:
         release = self._begin(number, datetime.now(UTC).strftime(STAMP_FORMAT), label)
         yield release
         release.write_document(_COMPLETE, "")
+        files.write_text(self.spark, f"{self.output.rstrip('/')}/{_RECEIPT}{release.name}", "")
+        self._receipts.add(release.name)
+
+    def _is_complete(self, release: Release) -> bool:
+        return release.name in self._receipts or release.is_complete()
 
     def _begin(self, number: int, stamp: str, label: str) -> Release:
         release = Release(self.spark, self.output, number, stamp, label)

@@ -1,5 +1,8 @@
 from datetime import UTC, date, datetime
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from starsift.jobs.features import build_risk_dataset
@@ -46,6 +49,31 @@ def test_releases_accumulate_into_an_append_only_table(spark, output):
     assert_same_rows(accumulated(spark, output, "log"), spark.range(4))
 
 
+def test_a_reader_s_calls_to_the_file_system_do_not_grow_with_the_history(spark, output, monkeypatch):
+    history, locate = History(spark, output), files._locate
+
+    def calls_to_read(total: int, added: int) -> int:
+        for number in range(total - added, total):
+            with history.publish() as release:
+                release.write_document("log.schema.json", spark.range(0).schema.json())
+                pq.write_to_dataset(pa.table({"id": [number]}), release.path("log"))
+        paths = []
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "_locate", lambda session, path: paths.append(path) or locate(session, path))
+            assert_same_rows(accumulated(spark, output, "log"), spark.range(total))
+        return len(paths)
+
+    assert calls_to_read(total=1, added=1) == calls_to_read(total=100, added=99)
+
+
+def test_a_complete_release_counts_even_if_its_writer_left_no_receipt(spark, output):
+    with pytest.raises(KeyboardInterrupt), publish(spark, output) as release:
+        release.write({"log": spark.range(2)})
+        Path(release.path("_COMPLETE")).touch()
+        raise KeyboardInterrupt
+    assert latest(spark, output) == release
+
+
 def test_a_label_cannot_leave_its_folder(spark, output):
     with pytest.raises(ValueError, match="label"), publish(spark, output, "../elsewhere"):
         pass
