@@ -57,6 +57,26 @@ def test_logistic_regression_reaches_the_optimum(spark, odd_dir, limits, monkeyp
     assert set(found.is_predicted.sum(axis=1)) == {1}
 
 
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_COEFFICIENTS.key: 0}], ids=["broadcast", "in_shards"])
+def test_terms_scaled_jointly_and_one_by_one_reach_the_optimum_together_in_few_passes(spark, limits, monkeypatch):
+    """Made-up texts of stock phrases, whose words always come together, and of rarer words."""
+    monkeypatch.setattr("starsift.ml.text_models.JOINT_TERMS", 24)
+    monkeypatch.setattr("starsift.ml.softmax.BLOCK_ENTRIES", 3_000)
+    monkeypatch.setattr("starsift.ml.softmax.SHARD_COEFFICIENTS", 120)
+    chance, rows = random.Random(4), []
+    for _ in range(600):
+        phrases = chance.sample(range(8), 3)
+        text = " ".join(f"a{phrase} b{phrase} c{phrase}" for phrase in phrases) + f" rare{chance.randrange(80)}"
+        rows.append((text, f"class{min(chance.sample(phrases, 2)) % 3}"))
+    new = [text for text, _ in rows[:50]]
+    with settings(spark, limits):
+        model = fit_logistic_regression(texts(spark, *rows), most_passes=30)
+    found = model.predict(spark.createDataFrame(enumerate(new), "id long, text string"), "text", ["id"]).orderBy("id")
+    known, unknown = tfidf_matrices([text for text, _ in rows], new)
+    expected = softmax_probabilities(known, [target for _, target in rows], unknown)
+    np.testing.assert_allclose([row.probabilities for row in found.collect()], expected, atol=0.003)
+
+
 def test_a_fit_that_does_not_converge_is_an_error(spark, odd_dir):
     train = labelled(load(spark, odd_dir, "labelled_texts"), "review_text", "sentiment")
     with pytest.raises(RuntimeError, match="converge in 2 passes"):
