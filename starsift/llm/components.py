@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.frames import compacted
+from starsift.llm.frames import ROWS_PER_TASK, compacted, salted_join
 from starsift.runtime import measured_checkpoint
 
 
@@ -31,11 +31,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges, count = measured_checkpoint(edges.select("high", "low").distinct())
     edges, moved = compacted(edges, count), count
     while moved:
-        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-        joined = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
         is_parent_edge = F.col("low") == F.col("parent")
         ends = F.when(is_parent_edge, F.col("high")).otherwise(F.col("parent")), F.coalesce("low_parent", "low")
-        shifted = joined.select(
+        shifted = _with_parents(edges, count).select(
             F.greatest(*ends).alias("high"),
             F.least(*ends).alias("low"),
             (~is_parent_edge | F.col("low_parent").isNotNull()).alias("moved"),
@@ -43,3 +41,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
         merged = shifted.where("high != low").groupBy("high", "low").agg(F.max("moved").alias("moved"))
         edges, moved = measured_checkpoint(compacted(merged, count), F.count_if("moved"))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def _with_parents(edges: DataFrame, count: int) -> DataFrame:
+    """Add `parent` and `low_parent`. One node may hold most edges, which matters once they are too many for a task."""
+    parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+    low_parents = parents.toDF("low", "low_parent")
+    if count <= ROWS_PER_TASK:
+        return edges.join(parents, "high").join(low_parents, "low", "left")
+    joined = salted_join(edges, parents, "high", salt="low")
+    return salted_join(joined, low_parents, "low", "left", sizes=edges.groupBy("low").count(), salt="high")

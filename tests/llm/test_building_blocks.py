@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import text_portions
-from starsift.llm.components import component_roots, unite
+from starsift.llm.components import _with_parents, component_roots, unite
 from starsift.llm.frames import packed, salted_join, unpacked, with_offsets
 from starsift.llm.hashing import shingle_hashes
 from starsift.runtime import local_frame
@@ -65,3 +65,16 @@ def test_components_are_named_after_their_smallest_node(spark):
 
     frame = local_frame(spark, [(max(edge), min(edge)) for edge in edges], "high long, low long")
     assert dict(component_roots(frame).collect()) == {node: root for node, root in expected.items() if node != root}
+
+
+def test_the_edges_of_a_giant_component_s_root_are_spread_over_tasks(spark):
+    leaves = 12_000
+    star = spark.range(2, leaves + 2, 1, 8).selectExpr("id AS high", "1L AS low")
+    plain_shuffle = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, plain_shuffle):
+        tasks = Counter(task for (task,) in _with_parents(star, leaves).select(F.spark_partition_id()).collect())
+    assert tasks.total() == leaves
+    assert max(tasks.values()) <= 0.6 * leaves
+
+    roots = component_roots(star.union(local_frame(spark, [(leaves, 0)], "high long, low long")))
+    assert dict(roots.collect()) == dict.fromkeys(range(1, leaves + 2), 0)
