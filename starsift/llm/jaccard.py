@@ -8,6 +8,8 @@
 5. The links are counted and joined into classes.
 
 Steps 3 and 4 run in tiles, so a large group of near copies is spread over many tasks and no pair becomes a row.
+Where only the classes are wanted, such a group is first connected through a number of tiles that is linear in its size,
+and the pairs inside the resulting class are never looked at.
 """
 
 from __future__ import annotations
@@ -39,6 +41,12 @@ _TEXT_BYTES = 4096
 _SMALL_BLOCK_TEXTS = 64
 # Where only the classes are wanted, pairs are verified in small steps, and those connected by then are skipped.
 _PAIRS_BETWEEN_MERGES = 2048
+# In a bucket of more blocks than this, connecting the texts first is cheaper than comparing all their pairs.
+_CROWDED_BLOCKS = 2
+# The `known_class` of a text for which no link is known yet.
+_UNKNOWN = 0
+# What pruning needs to know of a text.
+_TILE_COLUMNS = ("key", "count", "block", "known_class", "signature")
 
 
 def jaccard_classes(
@@ -97,8 +105,20 @@ def _uncut(rows: DataFrame, originals: DataFrame) -> DataFrame:
 def _members(rows: DataFrame, similarity: Similarity, block_texts: int, count_links: bool) -> DataFrame:
     """Each row's `key`, its class's smallest key as `leader`, and its `links`: all, or just enough for the classes."""
     signed, texts = _signed(rows, similarity)
-    surviving = _surviving(_in_blocks(_with_shared_buckets(texts, similarity), block_texts), similarity, block_texts)
-    linked = _with_leaders(stored(_verified(rows, stored(surviving), similarity, count_links)))
+    candidates = _with_shared_buckets(texts, similarity).withColumn("known_class", F.lit(_UNKNOWN).cast("long"))
+    crowded = candidates.where(F.array_max("buckets.members") > _CROWDED_BLOCKS * block_texts)
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        return _verified(rows, stored(_surviving(tiles, similarity)), similarity, count_links)
+
+    if count_links or crowded.isEmpty():
+        entries = _entries(candidates, block_texts).withColumns({"core_size": F.lit(0), "in_core": F.lit(False)})
+        linked = _with_leaders(links_in(_bucket_tiles(entries, block_texts)))
+    else:
+        known = stored(_with_leaders(links_in(_tree_tiles(crowded, block_texts))))
+        entries = _with_cores(_entries(_with_known_classes(candidates, known), block_texts), block_texts)
+        further = links_in(_bucket_tiles(entries, block_texts))
+        linked = _with_leaders(further.unionByName(known.withColumnRenamed("leader", "root")))
     classes = texts.join(linked, "key", "left").selectExpr(
         "digest", "coalesce(leader, key) AS leader", "coalesce(links, 0) + count - 1 AS links"
     )
@@ -158,43 +178,86 @@ def _in_blocks(candidates: DataFrame, block_texts: int) -> DataFrame:
     return sized.withColumn("block", F.xxhash64("anchor", F.pmod("tag", "blocks")))
 
 
-def _surviving(candidates: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+def _with_known_classes(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Fill in `known_class`. The texts still without one get blocks of their own, so that few tiles hold them all."""
+    is_known = F.col("leader").isNotNull()
+    known_class = F.when(is_known, F.xxhash64("leader")).otherwise(_UNKNOWN)
+    joined = candidates.join(known.select("key", "leader"), "key", "left")
+    marked = joined.withColumns({"known_class": known_class, "anchor": F.xxhash64("anchor", is_known)})
+    return stored(marked.drop("leader"))
+
+
+def _entries(candidates: DataFrame, block_texts: int) -> DataFrame:
+    """A row for each text and `bucket` that it shares."""
+    return _in_blocks(candidates, block_texts).select(*_TILE_COLUMNS, F.inline("buckets"))
+
+
+def _with_cores(entries: DataFrame, block_texts: int) -> DataFrame:
+    """Add `core_size` and `in_core`. The core of a bucket of several blocks is the largest known class in it."""
+    is_large = F.col("members") > block_texts
+    classes = entries.where(is_large).groupBy("bucket", "known_class").count()
+    largest = F.max(F.when(F.col("known_class") != _UNKNOWN, F.struct("count", "known_class")))
+    cores = stored(classes.groupBy("bucket").agg(largest.alias("core"), F.sum("count").alias("count")))
+    large = salted_join(entries.where(is_large), cores.drop("count"), "bucket", sizes=cores, salt="key")
+    core = {"core_size": F.expr("coalesce(core.count, 0)"), "in_core": F.expr("known_class <=> core.known_class")}
+    return large.unionByName(entries.where(~is_large), allowMissingColumns=True).withColumns(core)
+
+
+def _bucket_tiles(entries: DataFrame, block_texts: int) -> DataFrame:
+    """Cut each bucket into parts, and let every two of them meet unless both are of its core, whose parts come last."""
+    outer_parts, core_parts = (F.ceil(F.expr(size) / block_texts) for size in ("members - core_size", "core_size"))
+    part = F.when(F.col("in_core"), outer_parts + F.pmod("block", core_parts)).otherwise(F.pmod("block", outer_parts))
+    faced = F.when(F.col("in_core"), outer_parts).otherwise(outer_parts + core_parts)
+    facing = entries.where(faced > 0).withColumn("other_part", F.explode(F.sequence(F.lit(0), faced - 1)))
+    own, other = F.xxhash64("bucket", part), F.xxhash64("bucket", "other_part")
+    return facing.select(*_TILE_COLUMNS, "band", own.alias("own"), other.alias("other"))
+
+
+def _tree_tiles(candidates: DataFrame, block_texts: int) -> DataFrame:
+    """Arrange the blocks of each anchor as a binary tree, and let each meet itself, its parent and its children."""
+    placed = _in_blocks(candidates, block_texts).withColumn("place", F.pmod("tag", "blocks"))
+    relatives = F.expr("explode(array_distinct(array(place, (place - 1) DIV 2, 2 * place + 1, 2 * place + 2)))")
+    facing = placed.withColumn("relative", relatives).where("relative < blocks")
+    return facing.selectExpr(*_TILE_COLUMNS, "0 AS band", "block AS own", "xxhash64(anchor, relative) AS other")
+
+
+def _surviving(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text with a pair that survives pruning, and the blocks of its `partners`."""
-    members = candidates.select("key", "count", "block", "signature.values", F.inline("buckets"))
-    parts = F.ceil(F.col("members") / block_texts)
-    facing = members.withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    own, other = F.xxhash64("bucket", F.pmod("block", parts)), F.xxhash64("bucket", "other_part")
-    schema = members.select("key", "count", "block", F.array("block").alias("partners")).schema
-    pruned = map_tiles(facing, own, other, partial(_prune, similarity=similarity), schema, "values")
+    schema = tiles.select("key", "count", "block", F.array("block").alias("partners")).schema
+    flattened = tiles.withColumn("signature", F.col("signature.values"))
+    pruned = map_tiles(flattened, partial(_prune, similarity=similarity), schema, "signature")
     partners = F.array_distinct(F.flatten(F.collect_list("partners")))
     return pruned.groupBy("key").agg(F.max("count"), F.max("block"), partners).toDF(*pruned.columns)
 
 
 def _verified(rows: DataFrame, surviving: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """For each linked text: its `links` to rows with other texts, and the sorted `roots` that it got in its tiles."""
+    """For each text and tile in which it is linked: its `links` to rows with other texts, and its `root` there."""
     fetched = sieved(rows, surviving, "key").dropDuplicates(["key"]).join(surviving, "key")
-    fetched = fetched.withColumn("partner", F.explode("partners")).drop("partners")
-    schema = fetched.select("key", F.col("key").alias("root"), F.col("count").alias("links")).schema
-    verify = partial(_verify, similarity=similarity, count_links=count_links)
-    found = map_tiles(fetched, F.col("block"), F.col("partner"), verify, schema, "text")
-    return found.groupBy("key").agg(F.sum("links").alias("links"), F.sort_array(F.collect_set("root")).alias("roots"))
+    tiles = fetched.selectExpr("key", "count", "text", "block AS own", "explode(partners) AS other")
+    schema = tiles.selectExpr("key", "key AS root", "count AS links").schema
+    return map_tiles(tiles, partial(_verify, similarity=similarity, count_links=count_links), schema, "text")
 
 
-def _with_leaders(linked: DataFrame) -> DataFrame:
+def _with_leaders(found: DataFrame) -> DataFrame:
     """Each tile has merged its own links already, so only the roots of classes that span tiles are left to join."""
-    rooted = linked.withColumn("node", F.col("roots")[0])
+    linked = stored(found.groupBy("key").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots")))
+    rooted = linked.withColumn("node", F.array_min("roots"))
     bridges = rooted.select(F.explode("roots").alias("high"), F.col("node").alias("low")).where("high != low")
     joined = salted_join(rooted.drop("roots"), component_roots(bridges), "node", "left")
     return joined.select("key", "links", F.coalesce("root", "node").alias("leader"))
 
 
 def _prune(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    signatures = np.frombuffer(b"".join(tiles["values"].to_pylist()), np.uint8).reshape(len(tiles), -1)
+    signatures = np.frombuffer(b"".join(tiles["signature"].to_pylist()), np.uint8).reshape(len(tiles), -1)
     band_keys = signatures.reshape(len(tiles), similarity.bands, -1) @ 257 ** np.arange(similarity.band_values)
     bands, pruner = tiles["band"].to_numpy(), BayesianPruner(similarity)
     blocks, block_numbers = np.unique(tiles["block"].to_numpy(), return_inverse=True)
-    meetings = []
+    classes, meetings = tiles["known_class"].to_numpy(), []
+    is_any_known = (classes != _UNKNOWN).any()
     for left, right in pairs(tiles):
+        if is_any_known:
+            apart = (classes[left] != classes[right]) | (classes[left] == _UNKNOWN)
+            left, right = left[apart], right[apart]
         # A pair is judged only in the first band that it shares.
         for band, keys in enumerate(band_keys.T[: bands.max()]):
             unseen = (bands[left] <= band) | (keys[left] != keys[right])

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,21 +25,17 @@ _PAIRS_AT_ONCE = 1 << 17
 
 
 def map_tiles(
-    members: DataFrame,
-    own: Column,
-    other: Column,
-    compare: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: StructType,
-    largest_column: str,
+    members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType, largest_column: str
 ) -> DataFrame:
-    """Send each row to the tile of the blocks `own` and `other`, and call `compare` on a few whole tiles at a time.
+    """Send each row to the tile of its blocks `own` and `other`, and call `compare` on a few whole tiles at a time.
 
     The rows of a tile are in the order of their column `key`. `largest_column` tells how many rows fit in a call.
     """
+    own, other = F.col("own"), F.col("other")
     tile = F.xxhash64(F.least(own, other), F.greatest(own, other))
     side = F.when(own == other, _ONLY).when(own < other, _FIRST).otherwise(_SECOND)
-    dealt = members.withColumns({"tile": tile, "side": side}).repartition(parallelism(members.sparkSession), "tile")
-    ordered = dealt.sortWithinPartitions("tile", "key")
+    placed = members.withColumns({"tile": tile, "side": side}).drop("own", "other")
+    ordered = placed.repartition(parallelism(members.sparkSession), "tile").sortWithinPartitions("tile", "key")
     return ordered.mapInArrow(lambda batches: map(compare, _whole_tiles(batches, largest_column)), schema)
 
 

@@ -10,6 +10,7 @@ from starsift.llm.hashing import shingle_hashes
 from starsift.llm.jaccard import drop_near_duplicates, jaccard_classes
 from starsift.llm.minhash import BayesianPruner, Similarity
 from starsift.llm.queries import near_duplicate_classes
+from starsift.llm.tiles import map_tiles
 from tests.llm.corpus import jaccard, prose, shingles, table_rows, texts_frame, words
 from tests.support import data_dir
 
@@ -62,6 +63,29 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, rows, threshold, bloc
     assert Counter(map(tuple, found)) == all_pairs_classes(rows, threshold)
 
 
+@pytest.mark.parametrize(("threshold", "block_texts"), [(0.8, 4), (0.6, 12)])
+def test_connecting_crowded_groups_first_keeps_the_classes_of_all_pairs(spark, rows, threshold, block_texts):
+    numbered = list(enumerate(text for _, text in rows))
+    kept = drop_near_duplicates(texts_frame(spark, numbered), Similarity(threshold), block_texts).collect()
+    leaders = {leader for _, leader, _ in all_pairs_classes(numbered, threshold)}
+    assert sorted(row.doc_id for row in kept) == sorted(leaders)
+
+
+def test_a_large_group_sends_each_text_to_a_few_tiles_only(spark, monkeypatch):
+    sent = []
+
+    def counting(members, *arguments):
+        sent.append(members.count())
+        return map_tiles(members, *arguments)
+
+    monkeypatch.setattr("starsift.llm.jaccard.map_tiles", counting)
+    original, size = prose(random.Random(8), 300), 2000
+    copies = [(number, f"{original} edit{number}") for number in range(size)]
+    assert [row.doc_id for row in drop_near_duplicates(texts_frame(spark, copies), block_texts=20).collect()] == [0]
+    # Comparing all pairs would send each text to 100 tiles in every band.
+    assert sum(sent) < 8 * size
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     chance = random.Random(6)
     first, second, third = (prose(chance, 100) for _ in range(3))
