@@ -88,10 +88,10 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 def fingerprint_report(edited: DataFrame, bottom_k: BottomK = BottomK()) -> DataFrame:
     """For rows of `with_next_text` with an `edited_text`: how alike the fingerprints find the three texts.
 
-    A sketch is half as large as a typical text, so the next one is made again rather than sent through the shuffle.
+    The rows arrive in order, so each text is sketched once, and no sketch goes through a shuffle.
     """
-    sketches = {f"{name}_sketch": bottom_k.sketch(name) for name in ("text", "edited_text", "next_text")}
-    own, changed, following = map(F.col, sketches)
+    sketches = {"pair": bottom_k.sketch_pair("text", "next_text"), "edited_sketch": bottom_k.sketch("edited_text")}
+    own, changed, following = map(F.col, ("pair.own", "edited_sketch", "pair.neighbour"))
     return edited.withColumns(sketches).select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,16 +43,26 @@ class BottomK:
 
     def sketch(self, text: Column | str) -> Column:
         """The sketch of a whole text of any length. It depends on nothing else, so equal texts get equal sketches."""
-        size, width = self.size, self.shingle_words
 
         @F.arrow_udf("array<long>")
         def bottom_k(texts: pa.Array) -> pa.Array:
-            rows = (row for portion in text_portions(texts) for row in shingle_hashes(portion, width).rows())
-            smallest = (distinct(row[row != NO_WORDS] >> 64 - HASH_BITS)[:size] for row in rows)
-            return list_array([row.astype(np.int64) for row in smallest])
+            return self._sketches(texts)
 
         return bottom_k(column(text))
 
+    def sketch_pair(self, text: Column | str, neighbour: Column | str) -> Column:
+        """Both sketches, as `own` and `neighbour`. A neighbour that is the text of the row before is not read again."""
+
+        @F.arrow_udf("struct<own: array<long>, neighbour: array<long>>")
+        def bottom_k_pair(texts: pa.Array, neighbours: pa.Array) -> pa.Array:
+            own, is_new = self._sketches(texts), np.ones(len(texts), bool)
+            is_new[1:] = pc.not_equal(neighbours[1:], texts[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
+            known = pa.concat_arrays([own, self._sketches(neighbours.filter(is_new))])
+            places = np.where(is_new, len(texts) + is_new.cumsum(), np.arange(len(texts))) - 1
+            return pa.StructArray.from_arrays([own, known.take(places)], ["own", "neighbour"])
+
+        return bottom_k_pair(column(text), column(neighbour))
+
     def merge(self, left: Column, right: Column) -> Column:
         """The sketch of the shingles of both sides."""
         return F.slice(F.sort_array(F.array_union(left, right)), 1, self.size)
@@ -61,7 +72,7 @@ class BottomK:
 
         Parts that overlap by `shingle_words - 1` words give exactly the sketch of their whole text. Of a group of any
         size, at most `size` hashes per task meet. Null sketches add nothing, and null is a group like any other.
-    An empty table has no groups.
+        An empty table has no groups.
         """
         group = F.struct(*map(column, by)).alias("row")
         hashes = parts.select(group, F.explode_outer(column(sketch_column)).alias("hash")).distinct()
@@ -91,6 +102,11 @@ class BottomK:
         estimate = float((self.size - 1) * _HASH_RANGE) / (F.get(sketch, self.size - 1) + 1)
         return F.greatest(estimate, F.array_size(sketch).cast("double"))
 
+    def _sketches(self, texts: pa.Array) -> pa.ListArray:
+        rows = (row for some in text_portions(texts) for row in shingle_hashes(some, self.shingle_words).rows())
+        smallest = (distinct(row[row != NO_WORDS] >> 64 - HASH_BITS)[: self.size] for row in rows)
+        return list_array([row.astype(np.int64) for row in smallest])
+
 
 def to_hex(sketch: Column) -> Column:
     """A sketch as text, for tables and logs."""

@@ -73,3 +73,12 @@ def test_the_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
 
 def test_an_empty_table_has_no_merged_sketch(spark):
     assert BottomK().merge_by(spark.createDataFrame([], "book int, sketch array<long>"), ["book"]).collect() == []
+
+
+def test_a_pair_has_the_sketches_of_its_texts_whether_or_not_rows_follow_each_other(spark):
+    chance, bottom_k = random.Random(9), BottomK(16)
+    texts = [*(prose(chance, 40) for _ in range(8)), None, "", None, "same", "same"]
+    rows = [*zip(texts[1:], texts), *zip(texts, reversed(texts))]
+    frame = spark.createDataFrame(rows, "text string, other string").coalesce(2)
+    found = frame.select(bottom_k.sketch_pair("text", "other"), bottom_k.sketch("text"), bottom_k.sketch("other"))
+    assert [tuple(pair) == (own, other) for pair, own, other in found.collect()] == [True] * len(rows)
