@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column, constant
 from starsift.llm.arrays import Ragged, distinct, list_array, offsets_of
-from starsift.llm.frames import compacted
+from starsift.llm.frames import compacted, stored
 from starsift.llm.toxicity import Link, ToxicityChain, term_sums, terms_of
+from starsift.operators.sampling import sample_rows
 from starsift.runtime import checkpoint
 
 # A term must go with a category by a likelihood-ratio statistic of this size, which chance reaches once in 1,000.
@@ -108,8 +109,8 @@ def _sample(
     texts = docs.select(column(id_column).alias("id"), F.coalesce(column(text_column), F.lit("")).alias("text"))
     flags = F.array(*(F.max((column(name).cast("double") > 0).cast("int")) for name in categories))
     labelled = labels.groupBy(column(id_column).alias("id")).agg(flags.alias("labels"))
-    present = labelled.join(texts.select("id").distinct(), "id")
-    drawn = present.orderBy(F.xxhash64("id", F.lit(settings.seed)), "id").limit(settings.training_rows)
+    present = stored(labelled.join(texts.select("id").distinct(), "id"))
+    drawn = sample_rows(present, "id", settings.training_rows, settings.seed).select("id", "labels")
     examples = texts.join(F.broadcast(drawn), "id").groupBy("id", "labels").agg(F.min("text").alias("text"))
     fold = F.pmod(F.xxhash64("text", F.lit(settings.seed)), F.lit(settings.folds)).cast("int")
     unique = compacted(compacted(examples, settings.training_rows).drop("id").distinct(), settings.training_rows)
