@@ -59,12 +59,16 @@ def with_adjacent_pairs(items: Column) -> Column:
     return F.concat(items, F.transform(later, lambda item, before: F.concat(items[before], F.lit(" "), item)))
 
 
+def short_digest(text: Column | str) -> Column:
+    """The first 16 bytes of a text's SHA-256."""
+    return F.substring(F.unhex(F.sha2(column(text), 256)), 1, 16)
+
+
 def abbreviated(text: Column | str) -> tuple[Column, Column]:
     """A short key for grouping: the text's first characters and, only if it has more, 16 bytes of its SHA-256.
 
     Keys sort like their texts wherever the first characters differ. Null stays null.
     """
     value = column(text)
-    digest = F.substring(F.unhex(F.sha2(value, 256)), 1, 16)
     start = F.left(value, F.lit(_KEY_CHARACTERS))
-    return start, F.when(F.octet_length(value) > F.octet_length(start), digest)
+    return start, F.when(F.octet_length(value) > F.octet_length(start), short_digest(value))

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant, quoted
-from starsift.functions.text import abbreviated
+from starsift.functions.text import short_digest
 from starsift.operators.columns import numeric_columns, stack_texts, tagged_union, with_placeholders
 
 # A text column whose values average more code points than this is free text, not a category.
 FREE_TEXT_LENGTH = 30
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
+_SHORT_VALUE_BYTES = 48
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
@@ -20,8 +21,10 @@ def column_profile(frame: DataFrame) -> DataFrame:
 
     Long values cross the shuffle as digests.
     """
-    start, digest = abbreviated("category")
-    values = stack_texts(frame, frame.columns).groupBy("column_name", F.when(digest.isNull(), start), digest)
+    # The keys may share no large subexpression: right after an unpivot, Spark's code for one does not compile.
+    is_short = F.octet_length("category") <= _SHORT_VALUE_BYTES
+    keys = F.when(is_short, F.col("category")), F.when(~is_short, short_digest("category"))
+    values = stack_texts(frame, frame.columns).groupBy("column_name", *keys)
     counted = values.agg(F.count("*").alias("review_count"), F.sum(F.length("category")).alias("code_points"))
     counts = with_placeholders(counted, "column_name", frame.columns)
     per_column = counts.groupBy("column_name").agg(
