@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.operators.joins import LookupTable
 from starsift.runtime import TASK_ROWS, checkpoint, measured_checkpoint
 
 
@@ -47,6 +48,23 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Sequence[str], we
     return ranged.select("*", piece).join(offsets, "_piece").withColumns(totals).drop("_range", "_piece")
 
 
+def totals_in_many_groups(
+    frame: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]
+) -> DataFrame:
+    """`running_totals` where most groups are small. Those take one shuffle; only the others are cut into ranges."""
+    frame, rows = measured_checkpoint(frame)
+    most = TASK_ROWS.of(frame)
+    if rows <= most:
+        return _windowed_totals(frame, by, order, weights)
+
+    large = LookupTable(frame.groupBy(*by).agg(F.count("*").alias("_size")).where(F.col("_size") > most), by)
+    if large.table.isEmpty():
+        return _windowed_totals(frame, by, order, weights)
+    marked, is_small = large.attach(frame), F.isnull("_size")
+    whole = _windowed_totals(marked.where(is_small), by, order, weights)
+    return whole.unionByName(running_totals(marked.where(~is_small), by, order, weights)).drop("_size")
+
+
 def numbered(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 without gaps, in the given order."""
     counted = running_totals(frame.withColumn("_one", F.lit(1)), [], order, ["_one"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.ml.batches import sum_batches
 from starsift.operators.joins import lookup
-from starsift.operators.ordering import numbered, running_totals, top_k
+from starsift.operators.ordering import numbered, running_totals, top_k, totals_in_many_groups
 from starsift.runtime import TASK_ROWS, scratch_path, shared_folder
 from tests.support import LARGE_SCALE, assert_same_rows, physical_plan, settings
 
@@ -28,15 +28,24 @@ def skewed(spark):
     )
 
 
-@pytest.mark.parametrize("task_rows", [50, 1_000_000])
-def test_running_totals_equal_a_window(spark, skewed, task_rows):
+@pytest.mark.parametrize("totals", [running_totals, totals_in_many_groups])
+@pytest.mark.parametrize("task_rows", [50, 4_000, 1_000_000])
+def test_running_totals_equal_a_window(spark, skewed, task_rows, totals):
     expected = skewed.selectExpr(
         "*",
         "sum(weight) OVER (PARTITION BY key ORDER BY id) AS weight_upto",
         "sum(weight) OVER (PARTITION BY key) AS weight_total",
     )
     with settings(spark, {TASK_ROWS.key: task_rows}):
-        assert_same_rows(running_totals(skewed, ["key"], ["id"], ["weight"]), expected)
+        assert_same_rows(totals(skewed, ["key"], ["id"], ["weight"]), expected)
+
+
+def test_among_many_groups_only_a_huge_one_is_cut_into_ranges(spark, skewed, stored_plans):
+    with settings(spark, LARGE_SCALE | FIXED_PARTITIONS):
+        small = totals_in_many_groups(skewed.where("key != 'hot'"), ["key"], ["id"], ["weight"])
+        assert physical_plan(small).count("Exchange") == 1
+        assert "rangepartitioning" not in "".join(stored_plans)
+        assert largest_task_share(totals_in_many_groups(skewed, ["key"], ["id"], ["weight"])) < 0.3
 
 
 def test_running_totals_spread_one_huge_group_over_the_tasks(spark, skewed):
