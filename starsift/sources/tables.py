@@ -20,13 +20,13 @@ CSV_DIALECT = {
 
 
 def is_csv(path: str) -> bool:
-    return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
+    return path.rstrip("/").lower().endswith((".csv", ".csv.gz", ".csv.bz2"))
 
 
 def read_table(spark: SparkSession, path: str, infer_types: bool = True, numbered: bool = False) -> DataFrame:
     """Read CSV if the path ends in .csv, else Parquet. With `numbered`, a table that lacks `row_no` gets one.
 
-    A CSV file of any size is read by many tasks; see `read_csv`.
+    A CSV file of any size is read by many tasks, also as .csv.bz2, but not as .csv.gz; see `read_csv`.
     """
     try:
         if is_csv(path):

@@ -1,5 +1,6 @@
 """All files built here are made up, and some are malformed on purpose."""
 
+import bz2
 import csv
 import gzip
 import io
@@ -50,6 +51,16 @@ def test_one_file_is_read_by_many_tasks_exactly_as_python_reads_it(spark, tmp_pa
     assert len({row.task for row in found}) > 10
 
 
+def test_a_bzip2_file_is_split_at_its_blocks_although_they_end_inside_quotes(spark, tmp_path):
+    text, path = awkward_file(random.Random(3), 30_000), tmp_path / "one.csv.bz2"
+    path.write_bytes(bz2.compress(text.encode(), compresslevel=1))
+    with settings(spark, split_size(path.stat().st_size // 20)):
+        table = read_table(spark, str(path), infer_types=False, numbered=True)
+    found = sorted(table.withColumn("task", F.spark_partition_id()).collect())
+    assert [row[1:4] for row in found] == as_python_reads(text)
+    assert len({row.task for row in found}) > 5
+
+
 def test_every_cut_between_splits_and_batches_gives_the_same_records():
     chance = random.Random(2)
     for _ in range(150):
