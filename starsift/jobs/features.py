@@ -16,8 +16,7 @@ def build_review_features(spark: SparkSession, reviews: str, output: str) -> Rel
     """Write the cleaned `reviews` with their text, calendar and polarity features, stored by `year_month`."""
     featured = with_review_features(read_reviews(spark, reviews))
     with publish(spark, output) as release:
-        # Reviews come from the store by month, or from an export roughly by date, so they need no shuffle.
-        release.write({"reviews": Partitioned(featured, ["year_month"], rebalance=False)})
+        release.write({"reviews": Partitioned(featured, ["year_month"])})
     return release
 
 

@@ -12,19 +12,17 @@ from pyspark.sql.types import StructType
 class Partitioned(NamedTuple):
     """Rows to be stored `by` some columns. A null value has a folder too.
 
-    With `rebalance`, the rows are first gathered by folder, and adaptive execution cuts every large folder's rows into
-    tasks of even size: a rare value gets one file, not one per task, and a hot one is written by many tasks. Rows that
-    arrive roughly in order need no such shuffle.
+    The rows are first gathered by folder, and adaptive execution cuts every large folder's rows into tasks of even
+    size: a rare value gets one file, not one per task, and a hot one is written by many tasks. Even rows that arrive
+    roughly in order need this, as a few late ones would make every task write to every folder.
     """
 
     rows: DataFrame
     by: Sequence[str]
-    rebalance: bool = True
 
     @property
     def schema(self) -> StructType:
         return self.rows.schema
 
     def write(self, path: str, mode: str = "error") -> None:
-        rows = self.rows.hint("rebalance", *self.by) if self.rebalance else self.rows
-        rows.write.parquet(path, mode, partitionBy=list(self.by))
+        self.rows.hint("rebalance", *self.by).write.parquet(path, mode, partitionBy=list(self.by))
