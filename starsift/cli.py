@@ -33,6 +33,7 @@ JOBS = (
     cleaning.ingest_exports,
     store.load_review_store,
     store.merge_review_batch,
+    store.compact_review_store,
     cleaning.deduplicate_reviews,
     cleaning.merge_spellings,
     cleaning.rebalance_reviews,

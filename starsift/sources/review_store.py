@@ -1,15 +1,17 @@
 """The review history as one table, stored by month, to which later exports are added.
 
 Each export is written once, into `exports/load=<release>/year_month=<month>`, and is never rewritten for the sake of a
-later one unless a column's type has to widen. The latest release says which loads make up the table, so a change takes
-effect in one step and a stopped one is never seen. There must be one writer at a time.
+later one unless a column's type has to widen. Late reviews leave a small file in many months with every export, so
+small loads can be compacted into one. The latest release says which loads make up the table, so a change takes effect
+in one step and a stopped one is never seen. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,7 @@ MONTH = "year_month"
 
 # What the store adds to the columns of an export.
 _DERIVED = {"export_name": "string", "review_ts": "timestamp", MONTH: "string"}
+_LOAD = "load"
 _MARKER = "_REVIEW_STORE"
 # Each of these types holds every value of those before it. Types that share no chain meet as text.
 _WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("tinyint", "smallint", "int", "double"), ("float", "double"))
@@ -86,8 +89,28 @@ class ReviewStore:
         """
         return self._add(self._contents(), batch, name)
 
+    def compact(self) -> Release:
+        """Rewrite the small loads as one, without changing a row, and report in `loads` which were rewritten.
+
+        Afterwards each load has more rows than all smaller ones together, so their number is logarithmic in the rows.
+        So is the number of times that a row is ever rewritten, as its load at least doubles each time.
+        """
+        before = self._contents()
+        sizes = dict.fromkeys(before.loads, 0) | dict(self._scan(before).groupBy(_LOAD).count().collect())
+        small = loads_to_combine(sizes)
+        with publish(self.spark, self.location, "compaction") as release:
+            if small:
+                Partitioned(self._rows(before._replace(loads=small)), [MONTH]).write(self._folder(release.name))
+            report = [(load, rows, load in small) for load, rows in sizes.items()]
+            release.write({"loads": local_frame(self.spark, report, "load string, row_count long, rewritten boolean")})
+            loads = [load for load in before.loads if load not in small] + [release.name] * bool(small)
+            release.write_document("contents.json", json.dumps(before._replace(loads=loads)._asdict()))
+        return release
+
     def _add(self, before: _Contents, batch: DataFrame, name: str) -> Release:
         require_columns(["row_no", "review_date"], export=batch)
+        if _LOAD in map(str.lower, batch.columns):
+            raise ValueError(f"The store names its folders by {_LOAD!r}, which would hide the export's column.")
         arriving = dict(batch.drop(*_DERIVED).dtypes)
         types = before.types | {key: _common_type(before.types.get(key, kind), kind) for key, kind in arriving.items()}
         rows = _converted(batch.drop(*_DERIVED), types).withColumn("export_name", F.lit(name))
@@ -144,13 +167,22 @@ class ReviewStore:
         return stored._replace(exports=[Export(*export) for export in stored.exports])
 
     def _rows(self, contents: _Contents) -> DataFrame:
-        fields = contents.types | _DERIVED
+        return self._scan(contents).select(*map(column, contents.types | _DERIVED))
+
+    def _scan(self, contents: _Contents) -> DataFrame:
+        fields = contents.types | _DERIVED | {_LOAD: "string"}
         reader = self.spark.read.schema(", ".join(f"{quoted(name)} {kind}" for name, kind in fields.items()))
-        table = reader.option("basePath", f"{self.location}/exports").parquet(*map(self._folder, contents.loads))
-        return table.select(*map(column, fields))
+        return reader.option("basePath", f"{self.location}/exports").parquet(*map(self._folder, contents.loads))
 
     def _folder(self, load: str) -> str:
-        return f"{self.location}/exports/load={load}"
+        return f"{self.location}/exports/{_LOAD}={load}"
+
+
+def loads_to_combine(sizes: Mapping[str, int]) -> list[str]:
+    """The smallest loads, up to the last that has no more rows than all before it together; none if there is none."""
+    ascending = sorted(sizes, key=sizes.get)
+    smaller = zip(ascending[1:], accumulate(map(sizes.get, ascending)))
+    return ascending[: max((count for count, (load, rows) in enumerate(smaller, 2) if sizes[load] <= rows), default=0)]
 
 
 def _common_type(stored: str, arriving: str) -> str:

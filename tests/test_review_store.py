@@ -1,5 +1,7 @@
 """All reviews built here are made up."""
 
+import math
+import random
 import re
 from datetime import UTC, datetime
 from pathlib import Path
@@ -8,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.jobs.features import build_review_features
-from starsift.jobs.store import load_review_store, merge_review_batch
+from starsift.jobs.store import compact_review_store, load_review_store, merge_review_batch
 from starsift.runtime import local_frame
 from starsift.sources.exports import EXPORT_SCHEMA, read_reviews
 from starsift.sources.partitioned import Partitioned
 from starsift.sources.releases import Release
-from starsift.sources.review_store import ReviewStore
+from starsift.sources.review_store import ReviewStore, loads_to_combine
 from starsift.sources.tables import load
 from tests.support import assert_same_rows, physical_plan, settings
 
@@ -94,6 +96,64 @@ def test_a_stored_type_widens_without_loss_and_only_the_months_of_a_batch_are_co
     assert re.search(r"PartitionFilters: \[[^]]*year_month[^]]*2020-01", "".join(stored_plans))
 
 
+def test_compaction_combines_the_small_loads_and_changes_no_row_even_after_a_stop(spark, output, monkeypatch):
+    def export(name: str, size: int):
+        dates = ["2020-01-05", "2020-02-05", None]
+        return local_frame(spark, [(row_no, dates[row_no % 3], f"{name} {row_no}") for row_no in range(size)], COLUMNS)
+
+    store = ReviewStore(spark, output)
+    store.replace(export("old", 60), "old")
+    large = set(store.read().inputFiles())
+    store.merge(export("first", 3), "first")
+    store.merge(export("second", 3).withColumn("review_channel", F.lit("web")), "second")
+    earlier_reader, history = store.read(), store.history().toArrow()
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Release, "write", lambda *_: 1 / 0)
+        store.compact()
+    assert len(store.read().inputFiles()) == 9
+
+    report = compact_review_store(spark, output).table("loads")
+    assert [row[1:] for row in sorted(report.collect())] == [(60, False), (3, True), (3, True)]
+    files = set(store.read().inputFiles())
+    assert large < files and len(files) == 6
+    assert_same_rows(store.read(), earlier_reader)
+    assert_same_rows(store.history(), history)
+    assert_reads_one_month(store.read(), "2020-02")
+
+    assert store.merge(export("first", 3), "first").table("row_counts").collect() == [("first", 0, 3)]
+    assert store.compact().table("loads").where("rewritten").isEmpty()
+    assert set(store.read().inputFiles()) == files
+
+
+def test_an_empty_store_can_be_compacted_and_a_column_named_like_the_folders_is_refused(spark, output):
+    store, empty = ReviewStore(spark, output), local_frame(spark, [], COLUMNS)
+    store.replace(empty, "old")
+    assert [row[1:] for row in store.compact().table("loads").collect()] == [(0, False)]
+    assert store.read().isEmpty()
+    with pytest.raises(ValueError, match="would hide"):
+        store.merge(empty.withColumn("Load", F.lit(1)), "new")
+
+
+def test_compacting_after_each_of_a_thousand_merges_keeps_few_loads_and_rewrites_little():
+    chance, sizes, merged, rewritten = random.Random(6), {"history": 10**9}, 0, 0
+    for day in range(1000):
+        sizes[f"merge {day}"] = chance.randint(500, 1500)
+        merged += sizes[f"merge {day}"]
+        if small := loads_to_combine(sizes):
+            sizes[f"compaction {day}"] = sum(map(sizes.pop, small))
+            rewritten += sizes[f"compaction {day}"]
+        assert len(sizes) <= 12 and not loads_to_combine(sizes)
+    assert "history" in sizes
+    assert rewritten < math.log2(1000) * merged
+
+
+def test_late_reviews_in_every_split_leave_one_feature_file_a_month(spark, odd_dir, tmp_path, output):
+    load(spark, odd_dir, "reviews").repartition(6).write.parquet(f"{tmp_path}/reviews")
+    files = build_review_features(spark, f"{tmp_path}/reviews", output).table("reviews").inputFiles()
+    assert len(files) == len({Path(file).parent for file in files}) > 1
+
+
 def test_a_hot_folder_is_written_by_many_tasks_and_a_rare_one_as_one_file(spark, output):
     rows = spark.range(0, 60_000, 1, 6).selectExpr("sha2(string(id), 256) AS text", "int(id % 1000 = 0) AS is_rare")
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 1_000_000}):
