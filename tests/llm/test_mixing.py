@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -89,6 +90,18 @@ def test_slots_are_full_blocks_and_every_prefix_is_near_the_target_shares(mix, t
             assert abs(so_far[source] - (slot + 1) * targets[source] / sum(targets.values())) < 4
 
 
+def test_the_schedule_equals_a_plain_walk_along_the_van_der_corput_sequence(mix, targets):
+    sources = sorted(targets, key=lambda source: (source is not None, source))
+    owners = [source for source in sources for _ in range(math.ceil(round(targets[source]) / BLOCK))]
+    bits, given, expected = (len(owners) - 1).bit_length(), Counter(), []
+    for number in range(2**bits):
+        point = int(f"{number:0{bits}b}"[::-1], 2)
+        if point < len(owners):
+            expected.append((len(expected), owners[point], given[owners[point]]))
+            given[owners[point]] += 1
+    assert sorted(map(tuple, mix.schedule().collect())) == expected
+
+
 def test_whole_documents_come_out_interleaved_and_near_the_targets(mix, rows, targets):
     documents = mix.documents()
     assert documents.columns == ["doc_id", "text", "source", "size", "key"]
