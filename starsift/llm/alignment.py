@@ -1,15 +1,27 @@
 """Longest common subsequences of two arrays of hashes, in linear memory.
 
-See Hirschberg, "A Linear Space Algorithm for Computing Maximal Common Subsequences" (1975).
+Few lines of a page repeat, so few pairs of lines are equal, and chaining those takes n log n steps. Where many repeat,
+as in a long table, the arrays are halved at a point of an optimal path until the pairs are few. That point is found
+with a machine word for dozens of cells. See Hunt and Szymanski, "A Fast Algorithm for Computing Longest Common
+Subsequences" (1977); Hirschberg, "A Linear Space Algorithm for Computing Maximal Common Subsequences" (1975); and
+Crochemore et al., "A Fast and Practical Bit-Vector Algorithm for the Longest Common Subsequence Problem" (2001).
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter, defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Equal pairs are chained if there are at most this many for each item.
+_PAIRS_PER_ITEM = 8
+# Columns whose bit masks are held at once: 8 MB at most.
+_STRIP_ITEMS = 8192
+
 
 def aligned(own: Column, other: Column) -> Column:
     """For each item of `own`, whether it lies on a longest common subsequence with `other`, which may be null."""
@@ -27,33 +39,65 @@ def common_subsequence(own: list[int], other: list[int]) -> list[bool]:
     shared, flags = set(own) & set(other), [False] * len(own)
     places = [place for place, item in enumerate(own) if item in shared]
     if places:
-        for match in _matches(np.array(own)[places], np.array([item for item in other if item in shared])):
+        for match in _matches([own[place] for place in places], [item for item in other if item in shared]):
             flags[places[match]] = True
     return flags
 
 
-def _matches(left: np.ndarray, right: np.ndarray) -> list[int]:
-    """The matched places of `left`: its common ends with `right`, and the rest halved where an optimal path crosses."""
+def _matches(left: list[int], right: list[int]) -> list[int]:
+    """The matched places of `left`: its common ends with `right`, and the best alignment of what lies between."""
     start = _common_start(left, right)
     end = len(left) - _common_start(left[start:][::-1], right[start:][::-1])
     ends = [*range(start), *range(end, len(left))]
     left, right = left[start:end], right[start : len(right) - len(left) + end]
-    if len(left) <= 1 or not len(right):
-        return ends + [start] * bool(np.isin(left, right).any())
+    counts = Counter(right)
+    has_few_pairs = sum(counts[item] for item in left) <= _PAIRS_PER_ITEM * (len(left) + len(right))
+    return ends + [start + place for place in (_chained if has_few_pairs else _halved)(left, right)]
+
+
+def _common_start(left: list[int], right: list[int]) -> int:
+    differing = (place for place, (own, other) in enumerate(zip(left, right)) if own != other)
+    return next(differing, min(len(left), len(right)))
+
+
+def _chained(left: list[int], right: list[int]) -> list[int]:
+    """For every length, keep the chain of equal pairs that ends earliest in `right`; return the longest."""
+    latest_first = defaultdict(list)
+    for place in reversed(range(len(right))):
+        latest_first[right[place]].append(place)
+    ends, chains = [-1], [None]
+    for own, item in enumerate(left):
+        for place in latest_first.get(item, ()):
+            length = bisect_left(ends, place)
+            if length == len(ends) or place < ends[length]:
+                ends[length : length + 1], chains[length : length + 1] = [place], [(own, chains[length - 1])]
+    matched, chain = [], chains[-1]
+    while chain:
+        own, chain = chain
+        matched.append(own)
+    return matched
+
+
+def _halved(left: list[int], right: list[int]) -> list[int]:
     half = len(left) // 2
     cut = int(np.argmax(_lengths(left[:half], right) + _lengths(left[half:][::-1], right[::-1])[::-1]))
-    first, second = _matches(left[:half], right[:cut]), _matches(left[half:], right[cut:])
-    return ends + [start + place for place in first] + [start + half + place for place in second]
-
+    return _matches(left[:half], right[:cut]) + [half + place for place in _matches(left[half:], right[cut:])]
 
-def _common_start(left: np.ndarray, right: np.ndarray) -> int:
-    size = min(len(left), len(right))
-    return int(np.argmin(np.append(left[:size] == right[:size], False)))
 
+def _lengths(left: list[int], right: list[int]) -> np.ndarray:
+    """The length of a longest common subsequence of `left` with each prefix of `right`.
 
-def _lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The length of a longest common subsequence of `left` with each prefix of `right`."""
-    lengths = np.zeros(len(right) + 1, np.int32)
-    for item in left:
-        np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (right == item)), out=lengths[1:])
-    return lengths
+    A row of the table is the integer `flat`, with a one wherever the length does not grow. An addition advances it.
+    """
+    grows, carries = [False], [0] * len(left)
+    for first in range(0, len(right), _STRIP_ITEMS):
+        strip, masks = right[first : first + _STRIP_ITEMS], defaultdict(int)
+        for bit, item in enumerate(strip):
+            masks[item] |= 1 << bit
+        flat = ones = (1 << len(strip)) - 1
+        for row, item in enumerate(left):
+            matched = flat & masks.get(item, 0)
+            total = flat + matched + carries[row]
+            carries[row], flat = total >> len(strip), (total | (flat ^ matched)) & ones
+        grows += [digit == "0" for digit in reversed(f"{flat:0{len(strip)}b}")]
+    return np.cumsum(grows)

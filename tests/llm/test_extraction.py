@@ -112,7 +112,10 @@ def test_nulls_repeats_lone_pages_long_pages_and_no_pages(spark):
     assert extracted(spark, []) == []
 
 
-def test_the_alignment_is_a_longest_common_subsequence():
+@pytest.mark.parametrize(("pairs_per_item", "strip_items"), [(100, 8192), (8, 8192), (1, 8192), (1, 3)])
+def test_the_alignment_is_a_longest_common_subsequence(monkeypatch, pairs_per_item, strip_items):
+    monkeypatch.setattr("starsift.llm.alignment._PAIRS_PER_ITEM", pairs_per_item)
+    monkeypatch.setattr("starsift.llm.alignment._STRIP_ITEMS", strip_items)
     chance = random.Random(2)
     for _ in range(400):
         own, other = (chance.choices(range(chance.randint(1, 8)), k=chance.randrange(25)) for _ in range(2))
@@ -126,6 +129,14 @@ def test_the_alignment_is_a_longest_common_subsequence():
         assert all(item in remaining for item in chosen)
 
 
+def test_long_pages_with_moved_or_repeated_lines_are_aligned_quickly():
+    lines, started = list(range(200_000)), time.process_time()
+    assert common_subsequence(lines, lines[50_000:] + lines[:50_000]) == [False] * 50_000 + [True] * 150_000
+    assert sum(common_subsequence(lines, lines[::-1])) == 1
+    assert sum(common_subsequence([0, 1, 2] * 10_000, [2, 1, 0] * 10_000)) == 2 * 10_000 - 1
+    assert time.process_time() - started < 10
+
+
 @pytest.mark.parametrize("tasks", [8, 41])
 def test_neighbours_do_not_depend_on_the_cuts_and_a_hot_key_is_spread(spark, tasks):
     keys = [*range(0, 3000, 3), *[0] * 300, *[1500] * 900, *[2997] * 300]
