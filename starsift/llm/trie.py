@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant
-from starsift.functions.text import abbreviated, or_empty
+from starsift.functions.text import abbreviated, or_empty, short_digest
 from starsift.llm.folds import joined_sha256
 from starsift.llm.frames import compacted, salted_join, stored
 from starsift.llm.list_ranking import BLOCK_ITEMS, sums_before
-from starsift.operators.ordering import running_totals
+from starsift.operators.ordering import totals_in_many_groups
 from starsift.runtime import measured_checkpoint
 
 # A prefix is hashed as three sums of signed 42-bit numbers, which leaves room for billions of turns in a long.
@@ -64,8 +64,8 @@ def conversation_paths(turns: DataFrame, tokens: Column | None = None) -> DataFr
     order = ["turn", "role", "start", "digest", "partition"]
     rows = turns.select("conv_id", size.cast("long"), "turn", role, *abbreviated(text), F.spark_partition_id())
     counted = rows.toDF("conv_id", "tokens", *order).withColumn("steps", F.lit(1))
-    content = _digest(F.to_json(F.struct(F.col("role").cast("binary"), F.col("start").cast("binary"), "digest")))
-    steps = running_totals(counted, ["conv_id"], order, ["steps"]).withColumn("content", content)
+    content = short_digest(F.to_json(F.struct(F.col("role").cast("binary"), F.col("start").cast("binary"), "digest")))
+    steps = totals_in_many_groups(counted, ["conv_id"], order, ["steps"]).withColumn("content", content)
     start, step = "struct(0L AS depth, X'' AS content, 0L AS tokens)", "struct(steps_upto AS depth, content, tokens)"
     return steps.selectExpr("conv_id", f"inline(if(steps_upto = 1, array({start}, {step}), array({step})))")
 
@@ -96,10 +96,10 @@ def _with_nodes(paths: DataFrame) -> DataFrame:
     hashed = paths.select("conv_id", "depth", "tokens", F.lit(1).alias("steps"), *hashes)
     after = F.concat_ws(" ", *(f"{limb}_upto" for limb in _LIMBS))
     before = F.concat_ws(" ", *(F.col(f"{limb}_upto") - F.col(limb) for limb in _LIMBS))
-    return running_totals(hashed, ["conv_id"], ["depth"], ["steps", *_LIMBS]).select(
+    return totals_in_many_groups(hashed, ["conv_id"], ["depth"], ["steps", *_LIMBS]).select(
         *("conv_id", "depth", "tokens"),
-        _digest(after).alias("node"),
-        F.when(F.col("depth") > 0, _digest(before)).alias("parent"),
+        short_digest(after).alias("node"),
+        F.when(F.col("depth") > 0, short_digest(before)).alias("parent"),
         F.expr("steps_upto = steps_total AS is_last"),
     )
 
@@ -141,7 +141,3 @@ def _arcs(tree: DataFrame) -> DataFrame:
         # A first child mostly has its parent's smallest member, so the tour runs along the turns of a conversation.
         "xxhash64(conv_id, depth DIV 1024) AS hint",
     )
-
-
-def _digest(text: Column) -> Column:
-    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
