@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,8 @@ def integer_vectors(
 class VaIndex:
     """Vector-approximation files over all rows from `integer_vectors`, with `2 ** bits` cells per dimension.
 
-    Repeated rows count once. Shorter vectors are padded with zeros, in memory to the longest of their shard.
+    Repeated rows count once. Missing components count as zeros. A shard has a file for each power of two that the
+    lengths of its vectors reach, so padding at most doubles a vector, however long another one is.
     """
 
     def __init__(self, vectors: DataFrame, bits: int = 5, shard_rows: int = 8192):
@@ -69,7 +71,7 @@ class VaIndex:
         dealt, self.shards = _dealt(vectors, "shard", F.lit(1), shard_rows)
         tasks = min(self.shards, parallelism(vectors.sparkSession))
         by_shard = dealt.repartitionById(tasks, "shard").groupBy("shard")
-        self.files = checkpoint(by_shard.applyInArrow(lambda rows: _approximate(rows, bits), _FILE_SCHEMA))
+        self.files = checkpoint(by_shard.applyInArrow(lambda rows: _files(rows, bits), _FILE_SCHEMA))
 
     def search(self, queries: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS) -> DataFrame:
         """Each query's `k` highest scores, or all if there are fewer: `query_id`, `rank`, `vec_id` and `score`.
@@ -94,7 +96,7 @@ class VaIndex:
 
 
 class VaFile(NamedTuple):
-    """One shard in memory, in the order of its ids. No vector is further than `radii` from its cell's `centres`."""
+    """One file in memory, in the order of its ids. No vector is further than `radii` from its cell's `centres`."""
 
     ids: np.ndarray
     centres: np.ndarray
@@ -156,10 +158,16 @@ def _dealt(vectors: DataFrame, name: str, size: Column, size_each: int) -> tuple
     return rows.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)).cast("int")), groups
 
 
+def _files(rows: pa.Table, bits: int) -> pa.Table:
+    _, exponents = np.frexp(pc.list_value_length(rows["vector"]).to_numpy())
+    return pa.concat_tables(_approximate(rows.filter(exponents == one), bits) for one in np.unique(exponents))
+
+
 def _approximate(rows: pa.Table, bits: int) -> pa.Table:
-    """A shard's file. Each dimension is cut into cells that hold about equally many vectors, centred on the median."""
+    """One file. Each dimension is cut into cells that hold about equally many vectors, centred on the median."""
     rows = rows.sort_by("vec_id")
-    vectors = _matrix(rows["vector"].combine_chunks(), 1)
+    width = max(pc.max(pc.list_value_length(rows["vector"])).as_py(), 1)
+    vectors = _matrix(rows["vector"].combine_chunks(), width)
     steps = np.sort(vectors, axis=0)[np.arange(2 << bits) * len(vectors) >> bits + 1]
     marks, centres = steps[::2], steps[1::2].astype(np.float32)
     cells = np.stack([np.searchsorted(*dimension, side="right") - 1 for dimension in zip(marks.T, vectors.T)], axis=1)
@@ -184,7 +192,7 @@ def _search(asked: Broadcast, k: int, files: Iterable[pa.RecordBatch]) -> Iterat
     for file in (VaFile.load(batch[row : row + 1]) for batch in files for row in range(len(batch))):
         width = file.vectors.shape[1]
         for scan in (slice(start, start + _QUERIES_PER_SCAN) for start in range(0, len(queries), _QUERIES_PER_SCAN)):
-            yield from file.nearest(query_ids[scan], _matrix(queries[scan], width)[:, :width], k).to_batches()
+            yield from file.nearest(query_ids[scan], _matrix(queries[scan], width), k).to_batches()
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -195,8 +203,10 @@ def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return exact.clip(-_OVERFLOW, _OVERFLOW).astype(np.int64)
 
 
-def _matrix(vectors: pa.ListArray, least_width: int) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), least_width)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """The vectors as rows of a file's `width`. Beyond it, a query's components would only meet zeros."""
+    lengths = np.minimum(vectors.value_lengths().to_numpy(), width)
+    components = vectors.values.take(ranges(vectors.offsets.to_numpy()[:-1], lengths))
+    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix[np.arange(width) < lengths[:, None]] = components.to_numpy()
     return matrix

@@ -44,6 +44,17 @@ def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
     assert sorted(map(tuple, found)) == by_scoring_everything(usable, [1, 2, 3, 4], 20)
 
 
+def test_one_very_long_vector_is_searched_whole_and_pads_no_other(spark):
+    chance = np.random.default_rng(3)
+    rows = [*enumerate(chance.normal(size=(200, 4)).tolist())]
+    rows += [(200, chance.normal(size=5000).tolist()), (201, chance.normal(size=3000).tolist())]
+    vectors = vectors_of(spark, rows)
+    index = VaIndex(vectors)
+    assert sum(len(file.vectors) for file in index.files.collect()) == 8 * sum(len(vector) for _, vector in rows)
+    found = index.search(vectors.where("vec_id >= 199"), 201).collect()
+    assert sorted(map(tuple, found)) == by_scoring_everything(rows, [199, 200, 201], 201)
+
+
 def test_huge_vectors_score_exactly_and_what_64_bits_cannot_hold_is_an_error(spark):
     rows = [(1, [1 / 64, 1 / 64]), (2, [4e16]), (3, [8e16]), (4, [8e16, 1 / 64]), (5, [-1.4e17])]
     vectors = vectors_of(spark, rows)
