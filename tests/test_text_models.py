@@ -57,11 +57,17 @@ def test_logistic_regression_reaches_the_optimum(spark, odd_dir, limits, monkeyp
     assert set(found.is_predicted.sum(axis=1)) == {1}
 
 
-@pytest.mark.parametrize("limits", [{}, {BROADCAST_COEFFICIENTS.key: 0}], ids=["broadcast", "in_shards"])
-def test_terms_scaled_jointly_and_one_by_one_reach_the_optimum_together_in_few_passes(spark, limits, monkeypatch):
+@pytest.mark.parametrize(
+    ("limits", "block_entries"),
+    [({}, 3_000), ({BROADCAST_COEFFICIENTS.key: 0}, 3_000), ({BROADCAST_COEFFICIENTS.key: 0}, 120)],
+    ids=["broadcast", "in_4_blocks", "in_100_blocks"],
+)
+def test_terms_scaled_jointly_and_one_by_one_reach_the_optimum_together_in_few_passes(
+    spark, limits, block_entries, monkeypatch
+):
     """Made-up texts of stock phrases, whose words always come together, and of rarer words."""
     monkeypatch.setattr("starsift.ml.text_models.JOINT_TERMS", 24)
-    monkeypatch.setattr("starsift.ml.softmax.BLOCK_ENTRIES", 3_000)
+    monkeypatch.setattr("starsift.ml.softmax.BLOCK_ENTRIES", block_entries)
     monkeypatch.setattr("starsift.ml.softmax.SHARD_COEFFICIENTS", 120)
     chance, rows = random.Random(4), []
     for _ in range(600):
