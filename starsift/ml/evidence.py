@@ -10,16 +10,21 @@ share a fold. All folds come from one aggregation, as a fold's evidence follows
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from starsift.functions.expressions import constant, double
+from starsift.ml.batches import arrays
+from starsift.ml.term_blocks import Bags, Block, TermBlocks
 from starsift.ml.text_models import TrainingSet
 from starsift.operators.columns import elementwise_sums
 from starsift.operators.sampling import FOLDS
-from starsift.operators.tfidf import known_terms, term_bags, term_table
+from starsift.operators.tfidf import term_table
 from starsift.runtime import measured_checkpoint
 
 # The weight that every term is taken to have in every class before any text is seen.
@@ -33,10 +38,14 @@ class ClassEvidence:
         self._words, self._folds, self._classes = words, folds, len(words.classes)
         # View number `folds` leaves out no fold. Every view has a place for each class.
         classes, places = self._classes, (folds + 1) * self._classes
-        self._bags = words.bags.selectExpr(*words.keys, f"pmod(hash(_terms), {folds}) AS view", "_terms")
-        is_seen = f"label = # % {classes} AND view != # DIV {classes}"
-        weights = words.term_weights(self._bags)
-        per_term = elementwise_sums(weights, ["term", "idf"], f"if({is_seen}, weight, 0D)", places, "mass")
+        viewed = words.bags.withColumn("view", F.expr(f"pmod(hash(_terms), {folds})"))
+        self._texts = TermBlocks.of(viewed, "text", [*words.keys, "label", "view"], words.pairs)
+
+        def is_seen(keys: pa.RecordBatch) -> np.ndarray:
+            views, labels = np.divmod(np.arange(places)[:, None], classes)
+            return (keys["label"].to_numpy() == labels) & (keys["view"].to_numpy() != views)
+
+        per_term = self._texts.term_sums([words.terms], is_seen, places)
         smoothed = per_term.withColumn("mass", F.expr(f"transform(mass, one -> one + {double(smoothing)})"))
         per_term, terms = measured_checkpoint(smoothed)
         totals = elementwise_sums(per_term, [], "mass[#]", places, "totals").head().totals if terms else [1.0] * places
@@ -50,12 +59,12 @@ class ClassEvidence:
 
     def out_of_fold(self) -> DataFrame:
         """The keys of the training texts, each with the evidence that the folds without it give."""
-        return self._features(self._bags, self._words.keys)
+        return self._features(self._texts, self._words.keys)
 
     def transform(self, rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
         """`keys`, the first of them unique, with the evidence that all training texts give. Unknown terms add none."""
         viewed = rows.withColumn("view", F.lit(self._folds))
-        return self._features(term_bags(viewed, text, [*keys, "view"], self._words.pairs), keys)
+        return self._features(TermBlocks.of(viewed, text, [*keys, "view"], self._words.pairs), keys)
 
     def _log_odds(self, masses: str) -> str:
         """SQL that sets each class's mass against that of the other classes of the same view."""
@@ -64,11 +73,18 @@ class ClassEvidence:
         odds = "aggregate(own, 0D, (sum, one) -> sum + one, sum -> transform(own, one -> ln(one / (sum - one))))"
         return f"flatten(transform({views}, own -> {odds}))"
 
-    def _features(self, bags: DataFrame, keys: Sequence[str]) -> DataFrame:
-        ratio = f"get(ratios, view * {self._classes} + pmod(# - 1, {self._classes}))"
-        factor = f"if(# = 0, term_count * idf, if(# <= {self._classes}, {ratio}, pow({ratio}, 3)))"
-        part = f"coalesce(term_count * idf * {factor}, 0D)"
-        sums = elementwise_sums(known_terms(bags, self._terms), keys, part, 1 + self.width, "sums")
-        # Rounding removes the trace of the order in which weights were added up, so that trees repeat exactly.
-        scaled = "round(coalesce(try_divide(sum, sqrt(sums[0])), 0D), 6)"
-        return sums.selectExpr(*keys, f"transform(slice(sums, 2, {self.width}), sum -> {scaled}) AS evidence")
+    def _features(self, texts: TermBlocks, keys: Sequence[str]) -> DataFrame:
+        classes = self._classes
+
+        def summed(block: Block) -> Iterator[pa.RecordBatch]:
+            views, (sizes, places) = block.keys["view"].to_numpy().astype(np.int64), block.bags
+            # Each view has its own copy of the dictionary, in which its texts look their terms up.
+            ratios = np.hstack(np.split(block.values, len(block.values) // classes))
+            viewed = Bags(sizes, places + (views * len(block.idf)).repeat(sizes))
+            sums = viewed.text_sums(np.vstack([ratios, ratios**3]) * np.resize(block.idf, ratios.shape[1]))
+            # Rounding removes the trace of the order in which weights were added up, so that trees repeat exactly.
+            evidence = (sums * block.bags.scales(block.idf)).round(6) + 0.0
+            yield block.keys.append_column("evidence", arrays(evidence.T))
+
+        schema, places = texts.keys[:].add("evidence", ArrayType(DoubleType())), (self._folds + 1) * classes
+        return texts.map([self._terms], F.col("ratios"), places, summed, schema).select(*keys, "evidence")
