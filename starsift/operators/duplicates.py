@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import column
 from starsift.operators.columns import with_placeholders
 from starsift.operators.joins import LookupTable
+from starsift.runtime import checkpoint
+
+# The most words of 64 bits in the broadcast filter of repeated keys. A fuller filter only spares fewer rows a shuffle.
+FILTER_WORDS = 2**20
 
 
 def duplicate_summary(frame: DataFrame, bases: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -48,8 +52,21 @@ def repeated_rows(frame: DataFrame, key: str) -> DataFrame:
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row with the lowest `order` of each key, and the number of `copies` the key had.
 
-    This is an aggregate rather than a window, so copies collapse before the shuffle.
+    The hashes of the keys are counted first, and each that repeats sets a bit. A row whose bit is not set is the only
+    one of its key and stays where it is. Only the others are shuffled, and compared by their keys themselves.
     """
+    key_hash = F.xxhash64(*map(column, keys))
+    word, bit = F.expr(f"pmod(_hash >> 6, {FILTER_WORDS})"), F.expr("shiftleft(1L, int(_hash & 63))")
+    repeated = frame.groupBy(key_hash.alias("_hash")).count().where("count > 1")
+    bits = checkpoint(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    marked = frame.withColumn("_hash", key_hash).join(F.broadcast(bits), word == F.col("_word"), "left")
+    may_repeat = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    single, others = (marked.where(side).select(*map(column, frame.columns)) for side in (~may_repeat, may_repeat))
+    return _collapsed(others, keys, order).unionByName(single.withColumn("copies", F.lit(1).cast("long")))
+
+
+def _collapsed(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """This is an aggregate rather than a window, so copies collapse before the shuffle."""
     others = F.struct(*(column(name) for name in frame.columns if name not in keys))
     firsts = frame.groupBy(*map(column, keys)).agg(
         F.min_by(others, column(order)).alias("_first"), F.count("*").alias("_copies")

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from starsift.operators import association, distributions, outliers
+from starsift.operators import association, distributions, duplicates, outliers
 from starsift.operators.crosstabs import crosstab_by_column
 from starsift.operators.duplicates import duplicate_summary, first_per_key
 from starsift.operators.profiling import approx_cardinality, column_profile
@@ -99,6 +99,17 @@ def test_deduplicating_twice_removes_nothing_more(spark, odd_dir):
     assert_same_rows(first_per_key(once, keys, "row_no").drop("copies"), once.drop("copies"))
 
 
+@pytest.mark.parametrize(("filter_words", "most_compared"), [(2**20, 1_010), (1, 5_000)])
+def test_only_rows_whose_key_may_repeat_are_shuffled(spark, monkeypatch, filter_words, most_compared):
+    compared, collapsed = [], duplicates._collapsed
+    monkeypatch.setattr(duplicates, "FILTER_WORDS", filter_words)
+    monkeypatch.setattr(duplicates, "_collapsed", lambda *given: compared.append(given[0]) or collapsed(*given))
+    rows = spark.range(5_000).selectExpr("id", "string(nullif(id % 4500, 0)) AS key")
+    expected = rows.where("id < 4500").selectExpr("*", "if(id < 500, 2L, 1L) AS copies")
+    assert_same_rows(first_per_key(rows, ["key"], "id"), expected)
+    assert 1_000 <= compared[0].count() <= most_compared
+
+
 def test_a_table_without_rows_is_still_profiled(spark):
     empty = spark.range(0)
     assert column_profile(empty).collect() == [("id", "Numérica", 0, 1, 0, 0, None, 0)]
