@@ -4,6 +4,9 @@ A search needs thousands of fits. Run one by one they would each scan the data d
 every pass sums the loss and its derivatives for all unfinished problems, and each then takes a step.
 Narrow problems get their whole Hessian and finish in about ten passes. What a wide problem takes
 from a pass is linear in its width; see `descent`.
+
+Problems that differ only in their penalty have the same sums at any point, and on many rows their
+optima lie close together. There, one of them goes first and the others carry on from its last pass.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ _TOLERANCE = 1e-9
 _SUFFICIENT_DECREASE = 1e-4
 # The most doubles that one pass returns per task; further problems wait for the next pass.
 _PASS_DOUBLES = 4_000_000
+# From this many rows on, the sums that following saves are worth the further passes that it takes.
+FOLLOWING_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +93,7 @@ class Fit:
         self._l1, self._l2 = (strength, 0 * strength) if problem.penalty == "l1" else (0 * strength, strength)
         self._steps = (NewtonSteps if problem.is_narrow else QuasiNewtonSteps)(self._l1)
         self._objective, self._promised, self._length = np.inf, 0.0, 1.0
-        self._hessian = None
+        self._hessian, self._visited = None, None
 
     @property
     def coefficients(self) -> np.ndarray:
@@ -108,6 +113,11 @@ class Fit:
             reduced._hessian = np.delete(np.delete(self._hessian, position, 0), position, 1)
         return reduced
 
+    def follow(self, leader: Fit) -> None:
+        """Take the first step from the last point that a fit with the same loss has accepted, without a pass."""
+        self.point, sums = leader._visited
+        self.advance(sums)
+
     def advance(self, sums: np.ndarray) -> None:
         """Given the `Problem.sums` of all rows at `point`, step on from it, or halfway back if it did not pay off."""
         self.passes += 1
@@ -117,6 +127,7 @@ class Fit:
         if objective > self._objective - _SUFFICIENT_DECREASE * self._promised:
             self._length /= 2
         else:
+            self._visited = (point, sums.copy()) if self.problem.is_narrow else None
             # The small ridge keeps the system solvable when features are collinear or classes separable.
             ridge = self._l2 + 1e-12 * (1 + diagonal)
             block = block.reshape(len(leading), -1) + np.diag(ridge[leading])
@@ -130,12 +141,15 @@ class Fit:
 
 def fit_logistic(rows: DataFrame, fits: Sequence[Fit]) -> Sequence[Fit]:
     """Run fits to convergence on stored rows of `group`, `outcome` (0 or 1) and `features`."""
+    families = _families(fits)
     with cached(rows):
-        while waiting := [fit for fit in fits if not fit.finished]:
-            if any(fit.passes >= MOST_PASSES for fit in waiting):
-                raise RuntimeError(f"Logistic regression did not converge in {MOST_PASSES} passes.")
-            _start_near_relatives(fits)
-            _one_pass(rows, waiting)
+        if any(len(family) > 1 for family in families) and rows.count() >= FOLLOWING_ROWS:
+            leaders = [family.pop(len(family) // 2) for family in families]
+            _converge(rows, leaders)
+            for leader, followers in zip(leaders, families):
+                for fit in followers:
+                    fit.follow(leader)
+        _converge(rows, fits)
     return fits
 
 
@@ -175,6 +189,23 @@ def balanced_weights(negatives: int, positives: int) -> tuple[float, float]:
     return (total / (2 * negatives), total / (2 * positives)) if negatives and positives else (1.0, 1.0)
 
 
+def _families(fits: Sequence[Fit]) -> list[list[Fit]]:
+    """The narrow fits that have not begun, grouped by their loss, and in the order of `c`."""
+    families = defaultdict(list)
+    for fit in sorted(fits, key=lambda fit: fit.problem.c):
+        if fit.problem.is_narrow and not fit.passes:
+            families[replace(fit.problem, c=1.0, penalty="l2")].append(fit)
+    return list(families.values())
+
+
+def _converge(rows: DataFrame, fits: Sequence[Fit]) -> None:
+    while waiting := [fit for fit in fits if not fit.finished]:
+        if any(fit.passes >= MOST_PASSES for fit in waiting):
+            raise RuntimeError(f"Logistic regression did not converge in {MOST_PASSES} passes.")
+        _start_near_relatives(fits)
+        _one_pass(rows, waiting)
+
+
 def _start_near_relatives(fits: Sequence[Fit]) -> None:
     """A fit that had to wait for room starts at the optimum of a finished one that differs only, and least, in `c`."""
     unstarted, finished = [fit for fit in fits if not fit.passes], defaultdict(list)

@@ -84,3 +84,16 @@ def test_wide_problems_reach_the_newton_optimum_with_traffic_linear_in_their_wid
         np.testing.assert_allclose(found, expected, atol=1e-3)
     assert later_l1.passes + later_l2.passes < first_l1.passes + first_l2.passes
     assert Problem((0,), tuple(range(4_667))).sum_count < 3 * 4_667
+
+
+def test_on_many_rows_fits_that_differ_in_their_penalty_share_the_way_to_the_optimum(spark, monkeypatch):
+    chance = np.random.default_rng(5)
+    x = chance.normal(size=(6_000, 3))
+    rows = stored(spark, x, chance.random(6_000) < sigmoid(x @ [3, -2, 0] - 2))
+    problems = [Problem((0,), (0, 1, 2), c, penalty) for c in (0.01, 0.3, 1, 10, 100) for penalty in ("l1", "l2")]
+    alone = fit_logistic(rows, [Fit(problem) for problem in problems])
+    monkeypatch.setattr("starsift.ml.logistic.FOLLOWING_ROWS", 6_000)
+    together = fit_logistic(rows, [Fit(problem) for problem in problems])
+    np.testing.assert_allclose([fit.point for fit in together], [fit.point for fit in alone], atol=1e-6)
+    assert {fit.rows_fitted for fit in together} == {6_000}
+    assert sum(fit.passes for fit in together) < 0.6 * sum(fit.passes for fit in alone)
