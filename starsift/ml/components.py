@@ -22,12 +22,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant, double
-from starsift.functions.text import fill_text
 from starsift.ml.batches import arrays, matrix, sum_batches
 from starsift.ml.encoding import LEVEL, level_counts
 from starsift.ml.feature_space import FeatureSpace, Level, Moments
-from starsift.ml.steps import MISSING_TEXT
-from starsift.operators.columns import elementwise_sums, numeric_columns, stack_texts
+from starsift.operators.columns import numeric_columns
 from starsift.operators.joins import LookupTable
 from starsift.runtime import DENSE_LEVELS, checkpoint, measured_checkpoint
 from starsift.sources.releases import Release
@@ -225,11 +223,7 @@ def _with_rare_levels(
 
 def _score_sums(frame: DataFrame, components: Components, rare: DataFrame) -> DataFrame:
     """Per rare level, `direction`: the sums of its feature times the score on each component."""
-    categorical = components.space.categorical
-    filled = frame.withColumns({name: fill_text(name, MISSING_TEXT) for name in categorical})
-    scores = components.space.with_projection(filled, "scores", components.vectors, components.offsets)
-    stacked = stack_texts(scores, categorical, ["scores"])
-    per_level = elementwise_sums(stacked, LEVEL, "scores[#]", len(components), "sums")
+    per_level = components.space.level_sums(frame, components.vectors, components.offsets)
     return checkpoint(per_level.join(rare, LEVEL).selectExpr(*LEVEL, "transform(sums, x -> x / scale) AS direction"))
 
 

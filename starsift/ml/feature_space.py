@@ -17,6 +17,7 @@ from starsift.functions.expressions import double, quoted
 from starsift.functions.text import fill_text
 from starsift.ml.batches import arrays, matrix, sum_batches
 from starsift.ml.steps import MISSING_TEXT
+from starsift.operators.columns import elementwise_sums
 from starsift.operators.joins import LookupTable
 from starsift.runtime import local_frame
 
@@ -64,11 +65,11 @@ class FeatureSpace:
         """The means and the population covariance of the coordinates, in one pass."""
         first_level, width, locate = self.directions.stop, len(self.names), self._level_locator()
         # Two extra coordinates: one that absorbs unknown levels, and the constant 1.
-        side = width + 2
+        side, read = width + 2, self._number_reader()
 
         def accumulate(batch: pa.RecordBatch, total: np.ndarray) -> None:
             products = total.reshape(side, side)
-            numbers = matrix(batch["numbers"])
+            numbers = read(batch["numbers"])
             ones = [*locate(batch["categories"]), np.full(len(numbers), side - 1)]
             products[:first_level, :first_level] += numbers.T @ numbers
             for positions, (number, values) in product(ones, enumerate(numbers.T)):
@@ -76,8 +77,7 @@ class FeatureSpace:
             for left, right in product(ones, repeat=2):
                 np.add.at(total, left * side + right, 1.0)
 
-        encoded = self._with_rare(frame).select(*self._encoding()).toDF("numbers", "categories")
-        products = sum_batches(encoded, side * side, accumulate).reshape(side, side)
+        products = sum_batches(self._encoded(frame), side * side, accumulate).reshape(side, side)
         products[:first_level, first_level:] = products[first_level:, :first_level].T
         rows = int(products[-1, -1])
         means = products[-1, :width] / self._scales / max(rows, 1)
@@ -117,19 +117,30 @@ class FeatureSpace:
 
     def with_projection(self, frame: DataFrame, name: str, weights: np.ndarray, offsets: np.ndarray) -> DataFrame:
         """Add many linear functions, one per column of `weights`, as an array: a matrix product per batch."""
-        padded = np.vstack([weights / self._scales[:, None], np.zeros(len(offsets))])
-        locate = self._level_locator()
+        projected = self._projector(weights, offsets)
 
         @F.arrow_udf("array<double>")
         def project(numbers: pa.Array, categories: pa.Array) -> pa.Array:
-            values = matrix(numbers)
-            projected = values @ padded[: values.shape[1]] + offsets
-            for positions in locate(categories):
-                projected += padded[positions]
-            return arrays(projected)
+            return arrays(projected(numbers, categories))
 
         return self._with_rare(frame).withColumn(name, project(*self._encoding())).drop(*self._rare_matches)
 
+    def level_sums(self, frame: DataFrame, weights: np.ndarray, offsets: np.ndarray) -> DataFrame:
+        """Per `column_name` and `category`, the `sums` of the projections of its rows. Each batch adds up its own."""
+        projected, sources = self._projector(weights, offsets), list(self.categorical)
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                scores = projected(batch["numbers"], batch["categories"]).T
+                for place, source in enumerate(sources):
+                    levels = pc.list_element(batch["categories"], place).dictionary_encode()
+                    sums = np.column_stack([np.bincount(levels.indices.to_numpy(), score) for score in scores])
+                    names = pa.repeat(source, len(sums))
+                    yield pa.record_batch({"column_name": names, "category": levels.dictionary, "sums": arrays(sums)})
+
+        parts = self._encoded(frame).mapInArrow(task, "column_name string, category string, sums array<double>")
+        return elementwise_sums(parts, ["column_name", "category"], "sums[#]", len(offsets), "sums")
+
     @property
     def _scales(self) -> np.ndarray:
         return np.array([1.0] * self.directions.stop + [level.scale for level in self.levels])
@@ -146,14 +157,40 @@ class FeatureSpace:
         levels = ([F.lit(source), fill_text(source, MISSING_TEXT)] for source in self.categorical)
         return self.rare.attach_as(frame, dict(zip(self._rare_matches, levels))) if self.rare else frame
 
+    def _encoded(self, frame: DataFrame) -> DataFrame:
+        return self._with_rare(frame).select(*self._encoding()).toDF("numbers", "categories")
+
     def _encoding(self) -> tuple[Column, Column]:
-        """A row as two arrays: its numeric coordinates, directions included, and its categories."""
+        """A row as two arrays: its numeric columns followed by the direction of each level, and its categories."""
         values = ", ".join(f"double({quoted(name)})" for name in self.numeric)
-        directions = f"array_repeat(0D, {self.rare_width})"
-        for match in self._rare_matches:
-            directions = f"zip_with({directions}, coalesce({match}.direction, array()), (x, y) -> x + coalesce(y, 0D))"
+        parts = [f"coalesce({match}.direction, array_repeat(0D, {self.rare_width}))" for match in self._rare_matches]
         categories = ", ".join(f"coalesce(string({quoted(name)}), '{MISSING_TEXT}')" for name in self.categorical)
-        return F.expr(f"concat(array({values}), {directions})"), F.expr(f"CAST(array({categories}) AS array<string>)")
+        numbers = F.concat(*map(F.expr, [f"CAST(array({values}) AS array<double>)", *parts]))
+        return numbers, F.expr(f"CAST(array({categories}) AS array<string>)")
+
+    def _number_reader(self) -> Callable[[pa.Array], np.ndarray]:
+        """Task code that gives the numeric coordinates of some rows, for which it adds up their levels' directions."""
+        numeric, matches = len(self.numeric), len(self._rare_matches)
+
+        def read(numbers: pa.Array) -> np.ndarray:
+            values, directions = np.hsplit(matrix(numbers), [numeric])
+            return np.hstack([values, sum(np.hsplit(directions, matches))]) if matches else values
+
+        return read
+
+    def _projector(self, weights: np.ndarray, offsets: np.ndarray) -> Callable[[pa.Array, pa.Array], np.ndarray]:
+        """Task code that gives some linear functions of the rows in the two arrays of `_encoding`."""
+        padded = np.vstack([weights / self._scales[:, None], np.zeros(len(offsets))])
+        read, locate = self._number_reader(), self._level_locator()
+
+        def project(numbers: pa.Array, categories: pa.Array) -> np.ndarray:
+            values = read(numbers)
+            projected = values @ padded[: values.shape[1]] + offsets
+            for positions in locate(categories):
+                projected += padded[positions]
+            return projected
+
+        return project
 
     def _level_locator(self) -> Callable[[pa.Array], Iterator[np.ndarray]]:
         """Task code that gives, for each categorical column, the coordinate of every row's level."""
