@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant
-from starsift.ml.evidence import ClassEvidence
-from starsift.ml.text_models import TrainingSet, class_sizes, with_class_numbers
+from starsift.ml.evidence import ClassEvidence, with_views
+from starsift.ml.term_blocks import TermBlocks
+from starsift.ml.text_models import TrainingSet, class_sizes, tokenised, with_class_numbers
 from starsift.operators.columns import tagged_union
 from starsift.operators.performance import class_metrics, confusion_counts, confusion_matrix, overall_metrics
 from starsift.operators.scores import binary_metrics
+from starsift.operators.tfidf import term_bags
 from starsift.runtime import checkpoint, concurrently
 
 # What a sentiment model has to reach on test.
@@ -58,20 +60,21 @@ def _test_predictions(train: DataFrame, test: DataFrame, seed: int) -> DataFrame
     # Whole numbers add up exactly in any order.
     weights = constant([round((max(sizes.values()) / size) ** 0.5) for size in sizes.values()], "array<double>")
     train = with_class_numbers(train, sizes).withColumn("class_weight", F.get(weights, "label"))
-    test = with_class_numbers(test, sizes)
-    words = TrainingSet(train, pairs=False, keep=["class_weight"])
+    viewed = with_views(term_bags(train, "text", ["text_id", "target", "class_weight", "text"], pairs=False))
+    words = TrainingSet(viewed, pairs=False, keep=["class_weight", "view"])
     keys = ["text_id", "target", "label"]
+    tested = tokenised(with_class_numbers(test, sizes), "text", keys, words.pairs)
     learners = {
-        "logistic_regression": lambda: words.logistic_regression("class_weight").predict(test, "text", keys),
-        "naive_bayes": lambda: words.naive_bayes("class_weight").predict(test, "text", keys),
-        "random_forest": partial(_forest_predictions, words, sum(sizes.values()), test, keys, seed),
+        "logistic_regression": lambda: words.logistic_regression("class_weight").predict_blocks(tested),
+        "naive_bayes": lambda: words.naive_bayes("class_weight").predict_blocks(tested),
+        "random_forest": partial(_forest_predictions, words, sum(sizes.values()), tested, keys, seed),
     }
     scored = concurrently(train.sparkSession, learners.values())
     alike = {name: rows.select(*keys, "prediction", "probabilities") for name, rows in zip(learners, scored)}
     return checkpoint(tagged_union("model_name", **alike))
 
 
-def _forest_predictions(words: TrainingSet, rows: int, test: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+def _forest_predictions(words: TrainingSet, rows: int, test: TermBlocks, keys: Sequence[str], seed: int) -> DataFrame:
     evidence, features = ClassEvidence(words), array_to_vector("evidence").alias("features")
     tasks = max(math.ceil(rows * 8 * evidence.width / _FOREST_TASK_BYTES), _LEAST_FOREST_TASKS)
     labelled = with_class_numbers(evidence.out_of_fold(), words.classes)
@@ -81,5 +84,5 @@ def _forest_predictions(words: TrainingSet, rows: int, test: DataFrame, keys: Se
     learner = RandomForestClassifier(weightCol="class_weight", seed=seed, **FOREST_SETTINGS)
     forest = learner.fit(checkpoint(train.select(label, "class_weight", features)))
     predicted = F.get(constant(words.classes, "array<string>"), F.col("prediction").cast("int"))
-    scored = forest.transform(evidence.transform(test, "text", keys).select(*keys, features))
+    scored = forest.transform(evidence.transform_blocks(test).select(*keys, features))
     return scored.withColumns({"prediction": predicted, "probabilities": vector_to_array("probability")})

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from starsift.functions.expressions import constant, double
 from starsift.ml.batches import arrays
 from starsift.ml.term_blocks import Bags, Block, TermBlocks
-from starsift.ml.text_models import TrainingSet
+from starsift.ml.text_models import TrainingSet, class_numbers
 from starsift.operators.columns import elementwise_sums
 from starsift.operators.sampling import FOLDS
 from starsift.operators.tfidf import term_table
@@ -31,19 +31,28 @@ from starsift.runtime import measured_checkpoint
 SMOOTHING = 0.1
 
 
+def with_views(bags: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Add `view` to `term_bags`: the fold that a text's evidence leaves out."""
+    return bags.withColumn("view", F.expr(f"pmod(hash(_terms), {folds})"))
+
+
 class ClassEvidence:
-    """The evidence of every term of a training set. Rows get it as the array `evidence`."""
+    """The evidence of every term of a training set. Rows get it as the array `evidence`.
+
+    A set that keeps the `view` of `with_views` is not tokenised again.
+    """
 
     def __init__(self, words: TrainingSet, folds: int = FOLDS, smoothing: float = SMOOTHING):
         self._words, self._folds, self._classes = words, folds, len(words.classes)
         # View number `folds` leaves out no fold. Every view has a place for each class.
-        classes, places = self._classes, (folds + 1) * self._classes
-        viewed = words.bags.withColumn("view", F.expr(f"pmod(hash(_terms), {folds})"))
-        self._texts = TermBlocks.of(viewed, "text", [*words.keys, "label", "view"], words.pairs)
+        names, classes, places = words.classes, self._classes, (folds + 1) * self._classes
+        self._texts = words.blocks
+        if "view" not in words.keys:
+            self._texts = TermBlocks.of(with_views(words.bags, folds), "text", [*words.keys, "view"], words.pairs)
 
         def is_seen(keys: pa.RecordBatch) -> np.ndarray:
             views, labels = np.divmod(np.arange(places)[:, None], classes)
-            return (keys["label"].to_numpy() == labels) & (keys["view"].to_numpy() != views)
+            return (class_numbers(keys, names) == labels) & (keys["view"].to_numpy() != views)
 
         per_term = self._texts.term_sums([words.terms], is_seen, places)
         smoothed = per_term.withColumn("mass", F.expr(f"transform(mass, one -> one + {double(smoothing)})"))
@@ -59,12 +68,15 @@ class ClassEvidence:
 
     def out_of_fold(self) -> DataFrame:
         """The keys of the training texts, each with the evidence that the folds without it give."""
-        return self._features(self._texts, self._words.keys)
+        return self._features(self._texts, out_of_fold=True).select(*self._words.keys, "evidence")
 
     def transform(self, rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
         """`keys`, the first of them unique, with the evidence that all training texts give. Unknown terms add none."""
-        viewed = rows.withColumn("view", F.lit(self._folds))
-        return self._features(TermBlocks.of(viewed, text, [*keys, "view"], self._words.pairs), keys)
+        return self.transform_blocks(TermBlocks.of(rows, text, keys, self._words.pairs))
+
+    def transform_blocks(self, texts: TermBlocks) -> DataFrame:
+        """`transform` for texts that are tokenised already."""
+        return self._features(texts, out_of_fold=False)
 
     def _log_odds(self, masses: str) -> str:
         """SQL that sets each class's mass against that of the other classes of the same view."""
@@ -73,11 +85,12 @@ class ClassEvidence:
         odds = "aggregate(own, 0D, (sum, one) -> sum + one, sum -> transform(own, one -> ln(one / (sum - one))))"
         return f"flatten(transform({views}, own -> {odds}))"
 
-    def _features(self, texts: TermBlocks, keys: Sequence[str]) -> DataFrame:
-        classes = self._classes
+    def _features(self, texts: TermBlocks, out_of_fold: bool) -> DataFrame:
+        classes, in_folds = self._classes, self._folds * self._classes
 
         def summed(block: Block) -> Iterator[pa.RecordBatch]:
-            views, (sizes, places) = block.keys["view"].to_numpy().astype(np.int64), block.bags
+            sizes, places = block.bags
+            views = block.keys["view"].to_numpy().astype(np.int64) if out_of_fold else np.zeros(len(sizes), np.int64)
             # Each view has its own copy of the dictionary, in which its texts look their terms up.
             ratios = np.hstack(np.split(block.values, len(block.values) // classes))
             viewed = Bags(sizes, places + (views * len(block.idf)).repeat(sizes))
@@ -86,5 +99,6 @@ class ClassEvidence:
             evidence = (sums * block.bags.scales(block.idf)).round(6) + 0.0
             yield block.keys.append_column("evidence", arrays(evidence.T))
 
-        schema, places = texts.keys[:].add("evidence", ArrayType(DoubleType())), (self._folds + 1) * classes
-        return texts.map([self._terms], F.col("ratios"), places, summed, schema).select(*keys, "evidence")
+        first, width = (0, in_folds) if out_of_fold else (in_folds, classes)
+        schema = texts.keys[:].add("evidence", ArrayType(DoubleType()))
+        return texts.map([self._terms], F.slice("ratios", first + 1, width), width, summed, schema)
