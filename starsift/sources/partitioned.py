@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql.types import StructType
 
 
@@ -24,5 +24,13 @@ class Partitioned(NamedTuple):
     def schema(self) -> StructType:
         return self.rows.schema
 
-    def write(self, path: str, mode: str = "error") -> None:
-        self.rows.hint("rebalance", *self.by).write.parquet(path, mode, partitionBy=list(self.by))
+    def write(self, path: str, mode: str = "error", measures: Sequence[Column] = ()) -> list[Any]:
+        """Store the rows and return the aggregates `measures` of them.
+
+        These are taken after the shuffle, where Spark counts a task once even if it had to run again.
+        """
+        gathered, written = self.rows.hint("rebalance", *self.by), Observation()
+        if measures:
+            gathered = gathered.observe(written, *measures)
+        gathered.write.parquet(path, mode, partitionBy=list(self.by))
+        return list(written.get.values()) if measures else []

@@ -14,15 +14,15 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import iso_text, year_month
 from starsift.functions.expressions import column, constant, quoted
 from starsift.operators.columns import require_columns
-from starsift.operators.joins import lookup
+from starsift.operators.joins import LookupTable, lookup
 from starsift.operators.reviews import review_time
-from starsift.runtime import local_frame
+from starsift.runtime import checkpoint, local_frame
 from starsift.sources import files
 from starsift.sources.partitioned import Partitioned
 from starsift.sources.releases import Release, latest, publish
@@ -54,6 +54,14 @@ class _Contents(NamedTuple):
     loads: list[str]
 
 
+class _Batch(NamedTuple):
+    """The distinct `digests` of a batch, a condition that holds for the months that it touches, and its `size`."""
+
+    digests: LookupTable
+    is_touched: Column
+    size: int
+
+
 class ReviewStore:
     """The table at a location. A row is known by its `export_name` and its `row_no` there."""
 
@@ -115,21 +123,22 @@ class ReviewStore:
         types = before.types | {key: _common_type(before.types.get(key, kind), kind) for key, kind in arriving.items()}
         rows = _converted(batch.drop(*_DERIVED), types).withColumn("export_name", F.lit(name))
         rows = rows.withColumn("review_ts", review_time(rows)).withColumn(MONTH, year_month("review_ts"))
-        fresh = self._not_sent_before(before, rows, types) if before.exports else rows
+        fresh, batch_size = self._not_sent_before(before, rows, types) if before.exports else (rows, None)
         is_widened = any(types[key] != kind for key, kind in before.types.items())
         if is_widened:
             fresh = fresh.unionByName(_converted(self._rows(before), types), allowMissingColumns=True)
 
         with publish(self.spark, self.location) as release:
-            Partitioned(fresh, [MONTH]).write(self._folder(release.name))
-            written = self._rows(_Contents(types, [], [release.name])).where(F.col("export_name") == name)
-            added, first_row, last_row = written.selectExpr("count(*)", "min(row_no)", "max(row_no)").first()
+            is_own = F.col("export_name") == name
+            own_row = F.when(is_own, F.col("row_no"))
+            span = [F.count_if(is_own), F.min(own_row), F.max(own_row)]
+            added, first_row, last_row = Partitioned(fresh, [MONTH]).write(self._folder(release.name), measures=span)
             if added and any(export.name == name for export in before.exports):
                 raise ValueError(f"The store holds another export named {name!r}; give this one a name of its own.")
             exports = before.exports + [Export(name, list(arriving), first_row, last_row)] * bool(added)
             is_whole = is_widened or not before.loads
             loads = [release.name] if is_whole else before.loads + [release.name] * bool(added)
-            skipped = batch.count() - added if before.exports else 0
+            skipped = batch_size - added if before.exports else 0
             counts = local_frame(self.spark, [(name, added, skipped)], "export_name string, added long, skipped long")
             release.write({"row_counts": counts, "column_changes": self._column_changes(before.types, arriving)})
             release.write_document("contents.json", json.dumps(_Contents(types, exports, loads)._asdict()))
@@ -137,20 +146,23 @@ class ReviewStore:
                 files.write_text(self.spark, f"{self.location}/{_MARKER}", "")
         return release
 
-    def _not_sent_before(self, contents: _Contents, rows: DataFrame, types: dict[str, str]) -> DataFrame:
-        """Only the months that the batch touches are read, and only digests of their rows are compared."""
-        months = [month for (month,) in rows.select(MONTH).distinct().collect()]
-        is_touched = F.col(MONTH).isin(list(filter(None, months))) | (F.isnull(MONTH) & F.lit(None in months))
-        stored, names_by_columns = _converted(self._rows(contents).where(is_touched), types), defaultdict(list)
+    def _not_sent_before(self, contents: _Contents, rows: DataFrame, types: dict[str, str]) -> tuple[DataFrame, int]:
+        """The rows to add, and the number of all `rows`.
+
+        Only the months that the batch touches are read, and only digests of their rows are compared.
+        """
+        fresh, stored, names_by_columns = rows, self._rows(contents), defaultdict(list)
         for export in contents.exports:
             names_by_columns[tuple(sorted({*export.columns} & {*rows.columns} - {"row_no"}))].append(export.name)
         for shared, names in names_by_columns.items():
             digest = _row_digest(shared, types).alias("_digest")
-            asked = rows.select(digest).distinct().withColumn("_was_sent", F.lit(True))
-            found = lookup(stored.where(F.col("export_name").isin(names)).select(digest), asked, ["_digest"])
-            marked = lookup(rows.select("*", digest), found.where("_was_sent").distinct(), ["_digest"])
-            rows = marked.where("_was_sent IS NULL").drop("_digest", "_was_sent")
-        return rows
+            batch = _digested(rows, digest)
+            held = _converted(stored.where(batch.is_touched & F.col("export_name").isin(names)), types).select(digest)
+            # A salted join reads its rows twice, first to find the hot keys.
+            found = batch.digests.attach(held if batch.digests.is_small else checkpoint(held))
+            marked = lookup(fresh.select("*", digest), found.where("_was_sent").distinct(), ["_digest"])
+            fresh = marked.where("_was_sent IS NULL").drop("_digest", "_was_sent")
+        return fresh, batch.size
 
     def _column_changes(self, stored: dict[str, str], arriving: dict[str, str]) -> DataFrame:
         pairs = ((name, stored.get(name), arriving.get(name)) for name in stored | arriving)
@@ -197,6 +209,17 @@ def _converted(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     )
 
 
+def _digested(rows: DataFrame, digest: Column) -> _Batch:
+    """All that the comparison needs to know of a batch, from one scan."""
+    observation = Observation()
+    measures = F.collect_set(MONTH), F.count_if(F.isnull(MONTH)), F.sum("count")
+    copies = rows.groupBy(digest, MONTH).count().observe(observation, *measures)
+    # The digest covers the date, so it occurs in one month only.
+    digests = LookupTable(copies.select("_digest", F.lit(True).alias("_was_sent")), ["_digest"])
+    months, undated, size = observation.get.values()
+    return _Batch(digests, F.col(MONTH).isin(sorted(months)) | (F.isnull(MONTH) & F.lit(undated > 0)), size or 0)
+
+
 def _row_digest(names: Sequence[str], types: dict[str, str]) -> Column:
     def exact_text(name: str) -> Column:
         # Adding zero turns -0.0 into 0.0, which is the same number but would be another text.

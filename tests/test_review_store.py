@@ -17,7 +17,7 @@ from starsift.sources.partitioned import Partitioned
 from starsift.sources.releases import Release
 from starsift.sources.review_store import ReviewStore, loads_to_combine
 from starsift.sources.tables import load
-from tests.support import assert_same_rows, physical_plan, settings
+from tests.support import LARGE_SCALE, assert_same_rows, physical_plan, settings
 
 COLUMNS = "row_no long, review_date string, review_text string"
 
@@ -96,6 +96,46 @@ def test_a_stored_type_widens_without_loss_and_only_the_months_of_a_batch_are_co
     assert re.search(r"PartitionFilters: \[[^]]*year_month[^]]*2020-01", "".join(stored_plans))
 
 
+@pytest.mark.parametrize("limits", [{}, LARGE_SCALE], ids=["broadcast", "salted"])
+def test_a_merge_reads_the_batch_twice_the_history_once_and_nothing_back(spark, output, limits):
+    def counted(rows, reads):
+        def as_read(value):
+            reads.add(1)
+            return value
+
+        return rows.where(F.udf(as_read, "boolean", useArrow=False).asNondeterministic()(F.lit(True)))
+
+    class CountingStore(ReviewStore):
+        def _scan(self, contents):
+            return counted(super()._scan(contents), stored_reads)
+
+    stored_reads, batch_reads = (spark.sparkContext.accumulator(0) for _ in range(2))
+    reviews = [(row_no, "2020-01-05", f"Review {row_no}") for row_no in range(30)]
+    store = CountingStore(spark, output)
+    with settings(spark, limits):
+        store.replace(local_frame(spark, reviews[:20], COLUMNS), "old")
+        assert stored_reads.value == 0
+        release = store.merge(counted(local_frame(spark, reviews[20:], COLUMNS), batch_reads), "new")
+    assert release.table("row_counts").collect() == [("new", 10, 0)]
+    assert (stored_reads.value, batch_reads.value) == (20, 20)
+
+
+@pytest.mark.parametrize("limits", [{}, LARGE_SCALE], ids=["broadcast", "salted"])
+def test_counts_and_spans_cover_null_and_repeated_row_numbers_and_empty_batches(spark, output, limits):
+    def counts(rows, name: str, columns: str = COLUMNS):
+        return tuple(store.merge(local_frame(spark, rows, columns), name).table("row_counts").first()[1:])
+
+    store, good, blank = ReviewStore(spark, output), ("2020-01-05", "Good"), (None, None)
+    with settings(spark, limits):
+        store.replace(local_frame(spark, [(1, *good), (1, *good), (None, *blank)], COLUMNS), "old")
+        assert counts([], "empty") == (0, 0)
+        batch = [(5, *good, 1), (5, *good, 1), (5, "2020-01-05", "Bad", 1), (None, "soon", None, 2), (7, *blank, 3)]
+        assert counts([*batch, (6, None, "", 4), (6, None, "", 4)], "new", f"{COLUMNS}, votes int") == (4, 3)
+        widening = [(8, *good, 9), (8, "2020-01-05", "Bad", 1), (9, "2020-01-05", "Bad", 2**40)]
+        assert counts(widening, "wide", f"{COLUMNS}, votes long") == (1, 2)
+    assert sorted(row.row_no or 0 for row in store.history().collect()) == [0, 0, 1, 1, 2, 3, 3, 4]
+
+
 def test_compaction_combines_the_small_loads_and_changes_no_row_even_after_a_stop(spark, output, monkeypatch):
     def export(name: str, size: int):
         dates = ["2020-01-05", "2020-02-05", None]
