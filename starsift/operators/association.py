categorical_association: count combinations once for all pairs

Symptom: Comparing three columns of 1,500,000 reviews shuffled 154 MB, twice the size of the whole table.
Evidence: Each user name crossed both large shuffles once per pair: 2,718,204 rows (74 MB) to count the cells and 2,352,741 rows (79 MB) to total them per value.
Fix: Count each combination of values once, partition these counts by the column with the most values, and only then form the pairs. One window gives the cells and that column's totals, so a hot value costs a row per combination of the other columns.
Effect: at 1 GB of input CPU 487 -> 425 s, shuffle 1.70 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 1917 -> 1303 s, shuffle 10.34 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 570 -> 268 MB; with hot keys, at 1 GB of input CPU 474 -> 370 s, shuffle 1.70 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import column, quoted, settled
@@ -14,7 +15,7 @@ from starsift.functions.grades import correlation_strength, vif_label
 from starsift.functions.text import folded
 from starsift.operators.joins import LookupTable, lookup
 from starsift.operators.ordering import running_totals
-from starsift.runtime import checkpoint, local_frame
+from starsift.runtime import checkpoint, local_frame, measured_checkpoint, parallelism
 
 HIGH_CORRELATION = 0.70
 # A residual below this share of the sum of squares is rounding noise: the fit is perfect.
@@ -81,25 +82,22 @@ def categorical_association(frame: DataFrame, columns: Sequence[str]) -> DataFra
     """Bias-corrected Cramér's V and the rate of equal values for each pair of null-free text columns.
 
     Chi-square is `n * (sum(observed² / (row total * column total)) - 1)`, so the empty cells, which
-    are nearly all of them, need no rows.
+    are nearly all of them, need no rows. It is summed over the rows of one joint count, each of
+    which adds its part of its cell.
     """
-    cells = checkpoint(_pairs(frame, columns, "string").groupBy(*_PAIR, "a", "b").agg(F.count("*").alias("cell")))
-    totals_a = cells.groupBy(*_PAIR, "a").agg(F.sum("cell").alias("total_a"))
-    per_b = lookup(cells, totals_a, [*_PAIR, "a"]).groupBy(*_PAIR, "b").agg(
-        F.expr("sum(cell) AS total_b"),
-        F.expr("sum(cell / total_a * cell) AS weighted"),
-        F.expr("sum(cell / total_a) AS level_share"),
-        F.expr("sum(cell / total_a / total_a) AS inverse_a"),
-        F.sum(F.when(folded("a") == folded("b"), F.col("cell")).otherwise(0)).alias("matches"),
-    )
-    sums = per_b.groupBy(*_PAIR).agg(
-        F.expr("double(sum(total_b)) AS n"),
-        # The cells of one value of `a` have shares that add up to 1.
-        F.expr("bigint(round(sum(level_share))) AS r"),
-        F.expr("count(*) AS k"),
-        F.expr("sum(total_b) * greatest(sum(weighted / total_b) - 1, 0D) AS plain"),
-        F.expr("sum(total_b) * sum(inverse_a) * sum(1 / total_b) AS inverse_expected"),
-        F.expr("100 * sum(matches) / sum(total_b) AS match_pct"),
+    values = (column(name).cast("string").alias(_slot(place)) for place, name in enumerate(columns))
+    estimates = F.array(*(F.approx_count_distinct(_slot(place)) for place in range(len(columns))))
+    joint, levels = measured_checkpoint(frame.groupBy(*values).count(), estimates)
+    parts = _with_totals(joint, sorted(range(len(columns)), key=levels.__getitem__))
+    matches = F.when(folded("a") == folded("b"), F.col("count")).otherwise(0)
+    sums = parts.groupBy("place_a", "place_b").agg(
+        F.expr("double(sum(count)) AS n"),
+        # The parts of one value of `a` have shares that add up to 1.
+        F.expr("bigint(round(sum(count / total_a))) AS r"),
+        F.expr("count_if(is_first_of_b) AS k"),
+        F.expr("sum(count) * greatest(sum(count / total_a * cell / total_b) - 1, 0D) AS plain"),
+        F.expr("sum(count) * sum(count / total_a / total_a) * sum(count / total_b / total_b) AS inverse_expected"),
+        (100 * F.sum(matches) / F.sum("count")).alias("match_pct"),
     )
     # All four deviations of a 2 x 2 table are equal, so Yates' correction follows from the plain statistic.
     corrected = "pow(greatest(sqrt(plain / inverse_expected) - 0.5D, 0D), 2) * inverse_expected"
@@ -109,23 +107,58 @@ def categorical_association(frame: DataFrame, columns: Sequence[str]) -> DataFra
         "try_divide(least((r - 1) * (n - r), (k - 1) * (n - k)), n - 1) AS divisor",
     )
     effect = "greatest(chi_square / n - (r - 1) / (n - 1) * (k - 1), 0D)"
-    return tested.selectExpr(
-        "name_a AS column_a",
-        "name_b AS column_b",
-        "r AS levels_a",
-        "k AS levels_b",
+    return tested.withColumn("names", F.lit(list(columns))).selectExpr(
+        "names[least(place_a, place_b)] AS column_a",
+        "names[greatest(place_a, place_b)] AS column_b",
+        "if(place_a < place_b, r, k) AS levels_a",
+        "if(place_a < place_b, k, r) AS levels_b",
         "chi_square",
         f"if(divisor > 0, sqrt({effect} / divisor), NULL) AS cramers_v",
         "match_pct",
     )
 
 
-def _pairs(frame: DataFrame, columns: Sequence[str], data_type: str) -> DataFrame:
-    """One row per input row and pair of columns, with the two values in `a` and `b`."""
-    names = {name: F.lit(name) for name in columns}
-    values = {name: column(name).cast(data_type) for name in columns}
-    cells = [cell for a, b in combinations(columns, 2) for cell in (names[a], names[b], values[a], values[b])]
-    return frame.select(F.stack(F.lit(len(cells) // 4), *cells).alias(*_PAIR, "a", "b"))
+def _with_totals(joint: DataFrame, places: Sequence[int]) -> DataFrame:
+    """The `_pairs` of all columns of a joint count, with the rows in their `cell`, in `total_a` and in `total_b`.
+
+    `places` lists the columns from the fewest values to the most. So the totals of the largest column are never looked
+    up, and however hot a value of `b` is, it has only a row for each combination of the smaller columns.
+    """
+
+    def summed(counts: DataFrame, size: int) -> DataFrame:
+        return counts.groupBy(*map(_slot, places[:size])).agg(F.sum("count").alias("count"))
+
+    smaller = checkpoint(summed(joint, len(places) - 1))
+    totals_a = smaller.select(_as_a(places[:-1]), "count").groupBy("place_a", "a").agg(F.sum("count").alias("total_a"))
+    among_smaller = (_pairs(summed(smaller, size), places[:size]) for size in range(2, len(places)))
+    pairs = reduce(DataFrame.unionByName, among_smaller, _pairs(joint, places))
+    per_b = Window.partitionBy("b", "place_a", "place_b").orderBy("a")
+    totals = {
+        "cell": F.sum("count").over(per_b.rangeBetween(Window.currentRow, Window.currentRow)),
+        "total_b": F.sum("count").over(per_b.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "is_first_of_b": F.row_number().over(per_b) == 1,
+    }
+    return lookup(pairs.withColumns(totals), totals_a, ["place_a", "a"])
+
+
+def _pairs(counts: DataFrame, places: Sequence[int]) -> DataFrame:
+    """One row per row of `counts` and pair of the last column, as `b`, with an earlier one, as `a`.
+
+    The rows are partitioned by `b` before they are paired, so all these pairs share one shuffle.
+    """
+    *earlier, last = places
+    by_b = counts.withColumnRenamed(_slot(last), "b").repartition(parallelism(counts.sparkSession), "b")
+    return by_b.select(_as_a(earlier), F.lit(last).alias("place_b"), "b", "count")
+
+
+def _as_a(places: Sequence[int]) -> Column:
+    """A row for each of these columns, with its `place_a` and its value `a`."""
+    cells = (cell for place in places for cell in (F.lit(place), F.col(_slot(place))))
+    return F.stack(F.lit(len(places)), *cells).alias("place_a", "a")
+
+
+def _slot(place: int) -> str:
+    return f"_value_{place}"
 
 
 def _complete_cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

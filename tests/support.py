@@ -64,6 +64,20 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(frame: DataFrame) -> list[tuple[list[str], int]]:
+    """Run `frame` and give the columns and the number of rows of each of its shuffles."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield node.schema().fieldNames(), node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        for child in [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size())):
+            yield from below(child)
+
+    frame.collect()
+    return [(list(names), rows) for names, rows in below(frame._jdf.queryExecution().executedPlan().executedPlan())]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for a block."""

@@ -1,4 +1,5 @@
 import re
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ from starsift.operators.crosstabs import crosstab_by_column
 from starsift.operators.duplicates import duplicate_summary, first_per_key
 from starsift.operators.profiling import approx_cardinality, column_profile
 from starsift.plans import profiling, reference_sql, statistics
-from tests.support import assert_same_rows, data_dir, run_sql
+from tests.support import LARGE_SCALE, assert_same_rows, data_dir, run_sql, settings, shuffles
 
 
 def summary(spark, values):
@@ -79,6 +80,34 @@ def test_chi_square_covers_empty_cells_and_corrects_two_by_two_tables(spark, tab
     assert (row.cramers_v is None) == (len(table) == 1)
 
 
+@pytest.mark.parametrize("columns", [["brand", "maker", "user"], ["user", "brand", "maker"]])
+def test_association_shuffles_each_combination_once_for_all_pairs_even_with_a_hot_value(spark, columns):
+    user = "if(id % 5 = 0, 'guest', concat('user', id)) AS user"
+    frame = spark.range(2_000).selectExpr("string(id % 2) AS brand", "string(id % 3) AS maker", user)
+    *small, largest = sorted(rows for _, rows in shuffles(association.categorical_association(frame, columns)))
+    # 1,600 users occur once, and the guest with each of the six combinations of brand and maker.
+    assert largest == 1_606 and sum(small) < 100
+
+
+@pytest.mark.parametrize("limits", [{}, LARGE_SCALE], ids=["broadcast", "salted"])
+def test_association_keeps_the_order_of_columns_and_counts_null_empty_and_repeated_values(spark, limits):
+    names, labels = ["the.user", "count", "b", "a"], [None, "", "x", " X", "y"]
+    rows = [(f"{n * n % 17}", labels[n % 5], labels[n * n % 7 % 3], labels[n % 11 % 4]) for n in range(90)] * 2
+    frame = spark.createDataFrame(rows, ", ".join(f"`{name}` string" for name in names))
+    with settings(spark, limits):
+        found = {row[:2]: row for row in association.categorical_association(frame, names).collect()}
+        assert association.categorical_association(frame.limit(0), names).isEmpty()
+    assert set(found) == set(combinations(names, 2))
+    for (name_a, a), (name_b, b) in combinations(zip(names, zip(*rows)), 2):
+        observed = pd.crosstab(np.array([*map(repr, a)]), np.array([*map(repr, b)])).to_numpy()
+        expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / len(rows)
+        matches = sum(None not in (x, y) and x.strip().lower() == y.strip().lower() for x, y in zip(a, b))
+        row = found[name_a, name_b]
+        assert (row.levels_a, row.levels_b) == observed.shape
+        assert row.chi_square == pytest.approx(((observed - expected) ** 2 / expected).sum())
+        assert row.match_pct == pytest.approx(100 * matches / len(rows))
+
+
 def test_cell_text_rounds_exact_halves_to_even(spark):
     counts = {"a": (1, 16), "b": (3, 16), "c": (7, 2_000), "d": (1, 3)}
     rows = [(name, "yes" if n < part else "no") for name, (part, whole) in counts.items() for n in range(whole)]
